@@ -1,0 +1,33 @@
+"""What the service really sends: keys and JSON types, counted without assuming a schema."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from clearwell.functions.expressions import quoted
+from clearwell.functions.json_values import json_kind, parse_strictly
+from clearwell.operators.records import member_kinds, with_json, with_members
+from clearwell.operators.rows import number_report
+
+
+def kinds_of(records: DataFrame, *fields: str) -> DataFrame:
+    """For each record that is a JSON object, its ``record_id`` and the JSON type of some fields."""
+    wanted = ", ".join(f"{quoted(name)}: variant" for name in fields)
+    parsed = with_json(records, "fields", parse_strictly("payload", f"struct<{wanted}>"))
+    kinds = (json_kind(F.col("fields")[name]).alias(name) for name in fields)
+    return parsed.where(F.isnotnull("fields")).select("record_id", *kinds)
+
+
+def kind_histogram(records: DataFrame, field: str) -> DataFrame:
+    """How many records give ``field`` each JSON type, the most frequent first."""
+    counts = kinds_of(records, field).groupBy(F.col(field).alias("kind"))
+    counts = counts.agg(F.count("*").alias("n_records"))
+    ranked = number_report(counts, [-F.col("n_records"), F.col("kind")])
+    return ranked.select("kind", "position", "n_records")
+
+
+def envelope_keys(pages: DataFrame) -> DataFrame:
+    """Responses by status, top-level key and JSON type. Other bodies count as ``unreadable``."""
+    unreadable = F.create_map(F.lit(""), F.lit("unreadable"))
+    kinds = F.coalesce(member_kinds(F.col("members")), unreadable)
+    keys = with_members(pages, "body").select("http_status", F.explode(kinds).alias("field", "kind"))
+    return keys.groupBy("http_status", "field", "kind").agg(F.count("*").alias("n_responses"))
