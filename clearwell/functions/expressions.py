@@ -34,6 +34,12 @@ def none_null(*columns: str) -> Column:
     return F.expr(" AND ".join(f"{quoted(name)} IS NOT NULL" for name in columns))
 
 
+def text_array(texts: Iterable[str]) -> Column:
+    """A constant array, built in one call to the JVM where ``lit`` makes several per element."""
+    escaped = (text.replace("\\", "\\\\").replace("'", "\\'") for text in texts)
+    return F.expr("array(" + ", ".join(f"'{text}'" for text in escaped) + ")")
+
+
 def quoted(name: str) -> str:
     """A column name as it must be written in a SQL expression."""
     return "`" + name.replace("`", "``") + "`"

@@ -2,7 +2,7 @@
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, FloatType, StructField
+from pyspark.sql.types import ArrayType, DoubleType, FloatType, StructField, StructType
 
 from clearwell.functions.expressions import ColumnOrName, as_column, holds, quoted
 
@@ -14,6 +14,9 @@ def is_missing(field: StructField) -> Column:
     name = quoted(field.name)
     if isinstance(field.dataType, DoubleType | FloatType):
         return F.expr(f"{name} IS NULL OR isnan({name})")
+    if isinstance(field.dataType, ArrayType) and isinstance(field.dataType.elementType, StructType):
+        # One member tells as much as the whole list, and the others then need not be read.
+        name += "." + quoted(field.dataType.elementType.names[0])
     return F.expr(f"{name} IS NULL")
 
 

@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 
 from clearwell.functions.expressions import ColumnOrName, as_column, holds
 
-_CLOCK = r"([01][0-9]|2[0-3]):[0-5][0-9]"
-_ISO_8601 = (
-    r"^[0-9]{4}-[0-9]{2}-[0-9]{2}"
-    rf"(T{_CLOCK}:[0-5][0-9](\.[0-9]+)?(Z|[+-]{_CLOCK})?)?\z"
-)
+_CLOCK = r"(?:[01][0-9]|2[0-3]):[0-5][0-9]"
+
+# What may follow an ISO-8601 date: a time, then optionally a fraction and a zone.
+ISO_TIME = rf"T{_CLOCK}:[0-5][0-9](?:\.[0-9]+)?(?:Z|[+-]{_CLOCK})?"
+
+_ISO_8601 = rf"\A[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}(?:{ISO_TIME})?\z"
 _DATE_LENGTH = len("yyyy-MM-dd")
 _OFFSET_LENGTH = len("+HH:mm")
 

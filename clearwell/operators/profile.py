@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from clearwell.functions.expressions import text_array
 from clearwell.functions.measures import finite_or_null, is_infinite, is_missing
 from clearwell.operators.joins import join_skewed
 from clearwell.operators.rows import number_report
@@ -50,7 +51,7 @@ def null_counts(rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     counts = rows.groupBy(*by).agg(
         F.count("*").alias("n_rows"), _missing_by_column(rows).alias("_missing")
     )
-    by_name = F.map_from_arrays(F.lit(rows.columns), "_missing")
+    by_name = F.map_from_arrays(text_array(rows.columns), "_missing")
     flat = counts.select("*", F.explode(by_name).alias("column_name", "n_missing"))
     total = _total(F.col("_missing")).alias("n_missing_total")
     return flat.select(*by, "column_name", "n_rows", "n_missing", total)

@@ -1,11 +1,9 @@
 """JSON records judged against an explicit schema and turned into typed rows.
 
-These operators take one record per row: its text in ``payload`` and, once ``with_members`` has
-run, its top-level keys and values in ``members``. Nothing is coerced: a quoted number is no
-measure and a bare number is no code. Absent keys and nulls are allowed at any depth.
+These operators take one record per row, with its text in ``payload``. Nothing is coerced: a quoted
+number is no measure and a bare number is no code. Absent keys and nulls are allowed at any depth.
 """
 
-from collections import defaultdict
 from collections.abc import Iterator, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -21,7 +19,8 @@ from pyspark.sql.types import (
     TimestampType,
 )
 
-from clearwell.functions.expressions import any_of, let
+from clearwell.functions.expressions import any_of, holds, let, text_array
+from clearwell.functions.json_patterns import record_pattern
 from clearwell.functions.json_values import (
     as_elements,
     as_members,
@@ -43,19 +42,9 @@ _WIRE_KINDS = {
 }
 
 
-def with_json(rows: DataFrame, name: str, parsed: Column) -> DataFrame:
-    """Add a column that parses JSON text into variants, once per row.
-
-    JSON lets an object repeat a key, and most readers keep the last value. Spark calls such text
-    malformed unless the session allows it, so this turns that setting on.
-    """
-    rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    return with_computed(rows, name, parsed)
-
-
 def with_members(records: DataFrame, text: str = "payload") -> DataFrame:
     """Add ``members``, which is null unless the text is a well-formed JSON object."""
-    return with_json(records, "members", parse_members(text))
+    return with_computed(records, "members", parse_members(text))
 
 
 def objects_only(records: DataFrame) -> DataFrame:
@@ -63,29 +52,25 @@ def objects_only(records: DataFrame) -> DataFrame:
     return with_members(records).where(F.col("members").isNotNull())
 
 
-def rejection_reason(members: Column, payload: Column, schema: StructType) -> Column:
+def rejection_reason(schema: StructType, members: Column | None = None) -> Column:
     """The first reason why a record cannot be loaded, or null if it can.
 
-    In order: ``malformed``, ``not_object``, ``unknown_field``, ``wrong_type``, ``bad_date``.
+    In order: ``malformed``, ``not_object``, ``unknown_field``, ``wrong_type``, ``bad_date``. Only
+    the records that do not plainly fit are parsed; give their ``members`` if they are at hand.
     """
-    is_json = parse_strictly(payload, "variant").isNotNull()
+    is_json = parse_strictly("payload", "variant").isNotNull()
     unreadable = F.when(is_json, "not_object").otherwise("malformed")
-    return F.when(members.isNull(), unreadable).otherwise(schema_fault(members, schema))
 
+    def inspect(found: Column) -> Column:
+        return F.when(found.isNull(), unreadable).otherwise(_schema_fault(found, schema))
 
-def schema_fault(members: Column, schema: StructType) -> Column:
-    """``unknown_field``, ``wrong_type`` or ``bad_date`` for an object that breaks the schema."""
-    instants = [field.name for field in schema if isinstance(field.dataType, TimestampType)]
-    bad_date = any_of(let(as_string(members[name]), is_invalid_instant) for name in instants)
-    return (
-        F.when(_has_unknown_key(members, schema), "unknown_field")
-        .when(_has_wrong_type(members, schema), "wrong_type")
-        .when(bad_date, "bad_date")
-    )
+    plainly_fits = holds(F.col("payload").rlike(record_pattern(schema)))
+    return F.when(~plainly_fits, let(parse_members("payload") if members is None else members, inspect))
 
 
 def is_unloadable(members: Column, schema: StructType) -> Column:
-    return members.isNull() | schema_fault(members, schema).isNotNull()
+    """True unless ``members`` are those of an object that fits the schema."""
+    return let(members, lambda found: found.isNull() | _schema_fault(found, schema).isNotNull())
 
 
 def wire_schema(schema: StructType) -> StructType:
@@ -103,9 +88,11 @@ def type_records(records: DataFrame, schema: StructType, keep: Sequence[str]) ->
     return _typed(records, F.col("payload"), schema, keep)
 
 
-def judge_records(records: DataFrame, schema: StructType, keep: Sequence[str]) -> DataFrame:
+def judge_records(
+    records: DataFrame, schema: StructType, keep: Sequence[str], members: Column | None = None
+) -> DataFrame:
     """The ``keep`` columns with either the typed fields or else a ``reason`` and the ``payload``."""
-    reason = rejection_reason(F.col("members"), F.col("payload"), schema)
+    reason = rejection_reason(schema, members)
     loadable = F.col("reason").isNull()
     judged = with_computed(records, "reason", reason).select(
         *keep,
@@ -149,11 +136,12 @@ def schema_drift(objects: DataFrame, schema: StructType, by: str) -> DataFrame:
         label = F.lit(drift).alias("drift")
         return F.transform(keys, lambda key: F.struct(key.alias("field"), label))
 
+    fields = text_array(schema.names)
     findings = F.concat(
         labelled("tally", F.array(F.lit(""))),
         labelled("unknown", _unknown_keys(members, schema)),
-        labelled("retyped", _retyped_keys(members, schema)),
-        labelled("vanished", F.array_except(F.lit(schema.names), F.map_keys(members))),
+        labelled("retyped", F.array_intersect(_retyped_keys(members, schema), fields)),
+        labelled("vanished", F.array_except(fields, F.map_keys(members))),
     )
     counts = objects.select(by, F.inline(findings)).groupBy(by, "field", "drift")
     counts = counts.agg(F.count("*").alias("n_records"))
@@ -173,22 +161,32 @@ def member_kinds(members: Column) -> Column:
 
 def _typed(records: DataFrame, text: Column, schema: StructType, keep: Sequence[str]) -> DataFrame:
     wire = wire_schema(schema)
-    parsed = records.select(*keep, F.from_json(text, wire).alias("_fields"))
+    parsed = with_computed(records, "_fields", F.from_json(text, wire))
     return parsed.select(*keep, "_fields.*").withColumns(conformed_columns(wire, schema))
 
 
+def _schema_fault(members: Column, schema: StructType) -> Column:
+    instants = [field.name for field in schema if isinstance(field.dataType, TimestampType)]
+    bad_date = any_of(let(as_string(members[name]), is_invalid_instant) for name in instants)
+    return (
+        F.when(_has_unknown_key(members, schema), "unknown_field")
+        .when(_has_wrong_type(members, schema), "wrong_type")
+        .when(bad_date, "bad_date")
+    )
+
+
 def _unknown_keys(members: Column, schema: StructType) -> Column:
-    return F.filter(F.map_keys(members), lambda key: ~key.isin(schema.names))
+    return F.array_except(F.map_keys(members), text_array(schema.names))
 
 
 def _retyped_keys(members: Column, schema: StructType) -> Column:
-    names_by_kind = defaultdict(list)
-    for field in schema:
-        names_by_kind[_wire_kind(field.dataType)].append(field.name)
+    """The keys whose value is of the wrong kind, unknown keys being expected to hold strings."""
+    kinds = {field.name: _wire_kind(field.dataType) for field in schema}
+    not_strings = {name: kind for name, kind in kinds.items() if kind != "string"}
 
     def is_retyped(key: Column, value: Column) -> Column:
-        choices = (F.when(key.isin(names), kind) for kind, names in names_by_kind.items())
-        return ~json_kind(value).isin(F.lit("null"), F.coalesce(*choices))
+        special = (F.when(key == name, kind) for name, kind in not_strings.items())
+        return ~json_kind(value).isin(F.coalesce(*special, F.lit("string")), F.lit("null"))
 
     return F.map_keys(F.map_filter(members, is_retyped))
 

@@ -60,7 +60,8 @@ def network_codes() -> Column:
 
 
 def n_networks() -> Column:
-    return list_length(NETWORKS).alias("n_reseaux")
+    # Counting one member spares reading the others.
+    return list_length(f"{NETWORKS}.code").alias("n_reseaux")
 
 
 def networks_text() -> Column:

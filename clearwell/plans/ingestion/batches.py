@@ -7,13 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from clearwell.operators.joins import join_skewed
-from clearwell.operators.records import (
-    is_unloadable,
-    judge_records,
-    rejection_reason,
-    type_records,
-    with_members,
-)
+from clearwell.operators.records import judge_records, rejection_reason, type_records
 from clearwell.operators.rows import with_computed
 from clearwell.plans.quality.batches import batch_checks, profile_batches
 from clearwell.schema import RESULT, SAMPLED_AT, SCOPE
@@ -46,8 +40,8 @@ def load_records(records: DataFrame, warehouse: Warehouse) -> DataFrame:
 
 def quarantine(records: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Publish the records that cannot be loaded, unchanged and each with its ``reason``."""
-    reason = rejection_reason(F.col("members"), F.col("payload"), RESULT)
-    rejected = with_computed(with_members(records), "reason", reason).where(F.isnotnull("reason"))
+    judged = with_computed(records, "reason", rejection_reason(RESULT))
+    rejected = judged.where(F.isnotnull("reason"))
     return warehouse.replace(QUARANTINE, rejected.select(*_REJECTED.names))
 
 
@@ -56,7 +50,7 @@ def load_passing_batches(batches: DataFrame, records: DataFrame, warehouse: Ware
 
     The other batches are listed with their ``failed_checks``. If none passes, the table stays.
     """
-    unloadable = {"n_unloadable": is_unloadable(F.col("members"), RESULT)}
+    unloadable = {"n_unloadable": rejection_reason(RESULT, F.col("members")).isNotNull()}
     verdicts = {check.name: check.passed() for check in batch_checks()}
     verdicts["schema"] = F.col("n_unloadable") == 0
     failed = F.array_compact(F.array(*(F.when(~passed, name) for name, passed in verdicts.items())))
@@ -115,7 +109,7 @@ def load_totals(warehouse: Warehouse) -> DataFrame:
 def _append_judged(
     records: DataFrame, change: Transaction, typed: str, rejected: str
 ) -> dict[str, DataFrame]:
-    judged = judge_records(with_members(records), RESULT, _IDS)
+    judged = judge_records(records, RESULT, _IDS)
     route = F.when(F.isnull("reason"), typed).otherwise(rejected)
     return change.append_routed(judged, route, {typed: _TYPED.names, rejected: _REJECTED.names})
 

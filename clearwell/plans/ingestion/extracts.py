@@ -10,6 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from clearwell.functions.json_patterns import envelope_pattern
 from clearwell.functions.json_values import as_members, as_string, member
 from clearwell.operators.chains import follow_links
 from clearwell.operators.conform import conform
@@ -179,8 +180,9 @@ def _only(extracts: DataFrame, pages: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def _audited_walk(extracts: DataFrame, pages: DataFrame) -> DataFrame:
-    has_bad_record = F.exists("data", lambda element: is_unloadable(as_members(element), RESULT))
-    return walk(extracts, pages, has_bad_record.alias("has_bad_record"))
+    plainly_fits = F.col("body").rlike(envelope_pattern("data", RESULT))
+    found_bad = F.exists("data", lambda element: is_unloadable(as_members(element), RESULT))
+    return walk(extracts, pages, F.when(~plainly_fits, found_bad).alias("has_bad_record"))
 
 
 def _receipts(extracts: DataFrame, walked: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ from clearwell.functions.json_values import (
     member,
     parse_strictly,
 )
-from clearwell.operators.records import with_json
+from clearwell.operators.rows import with_computed
 from clearwell.schema import REFERENCE, SAMPLED_AT
 from clearwell.storage.warehouse import Warehouse
 
@@ -33,7 +33,7 @@ def open_pages(pages: DataFrame) -> DataFrame:
     also says where the extract goes on, with a ``next`` that is text or null.
     """
     succeeded = holds(F.col("http_status") < 400)
-    opened = with_json(pages, "_page", F.when(succeeded, parse_strictly("body", _ENVELOPE)))
+    opened = with_computed(pages, "_page", F.when(succeeded, parse_strictly("body", _ENVELOPE)))
     data, link = F.col("_page.data"), F.col("_page.next")
     is_sound = data.isNotNull() & json_kind(link).isin("string", "null")
     return opened.select(

@@ -42,7 +42,7 @@ def score_samples(results: DataFrame, cutoff: datetime) -> DataFrame:
     The model sees the season, the parameters to be analysed and the commune's verdicts in earlier
     months. It never sees a sample's own results; ``label`` is there to evaluate it.
     """
-    examples = _examples(materialize(_samples(results)))
+    examples = materialize(_examples(materialize(_samples(results))))
     training = examples.where(F.col(SAMPLED_AT) < cutoff)
     upcoming = examples.where(F.col(SAMPLED_AT) >= cutoff)
 
@@ -74,16 +74,14 @@ def _samples(results: DataFrame) -> DataFrame:
 def _examples(samples: DataFrame) -> DataFrame:
     season = F.col("month") * (tau / 12)
     own = F.array(F.sin(season), F.cos(season), F.log(F.bit_count("parameters")))
-    bits = F.sequence(F.lit(0), F.lit(_PARAMETER_BITS - 1))
-    listed = F.transform(bits, lambda bit: F.getbit("parameters", bit).cast("double"))
-    described = join_skewed(samples, _track_records(samples), [COMMUNE, "month"]).select(
+    bits = ", ".join(f"getbit(parameters, {bit})" for bit in range(_PARAMETER_BITS))
+    listed = F.expr(f"array({bits})").cast("array<double>")
+    return join_skewed(samples, _track_records(samples), [COMMUNE, "month"]).select(
         SAMPLE,
         SAMPLED_AT,
         (F.col("bact") | F.col("pc")).cast("int").alias("label"),
-        F.concat("record", own).alias("dense"),
-        "parameters",
+        array_to_vector(F.concat("record", own, listed)).alias("features"),
     )
-    return materialize(described).withColumn("features", array_to_vector(F.concat("dense", listed)))
 
 
 def _track_records(samples: DataFrame) -> DataFrame:

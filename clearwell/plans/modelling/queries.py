@@ -32,8 +32,8 @@ def build_star_schema(
 
 def stage_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every raw row with tidy text, a usable or null measure, and its sampling day."""
-    staged = staging.stage(read_table(spark, data_dir, "raw_results"))
-    return staged.select(*SCALAR_FIELDS, "jour_prelevement", n_networks())
+    results = read_table(spark, data_dir, "raw_results").select("*", n_networks())
+    return staging.stage(results).select(*SCALAR_FIELDS, "jour_prelevement", "n_reseaux")
 
 
 def intermediate_results(

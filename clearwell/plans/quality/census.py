@@ -5,14 +5,14 @@ from pyspark.sql import functions as F
 
 from clearwell.functions.expressions import quoted
 from clearwell.functions.json_values import json_kind, parse_strictly
-from clearwell.operators.records import member_kinds, with_json, with_members
-from clearwell.operators.rows import number_report
+from clearwell.operators.records import member_kinds, with_members
+from clearwell.operators.rows import number_report, with_computed
 
 
 def kinds_of(records: DataFrame, *fields: str) -> DataFrame:
     """For each record that is a JSON object, its ``record_id`` and the JSON type of some fields."""
     wanted = ", ".join(f"{quoted(name)}: variant" for name in fields)
-    parsed = with_json(records, "fields", parse_strictly("payload", f"struct<{wanted}>"))
+    parsed = with_computed(records, "fields", parse_strictly("payload", f"struct<{wanted}>"))
     kinds = (json_kind(F.col("fields")[name]).alias(name) for name in fields)
     return parsed.where(F.isnotnull("fields")).select("record_id", *kinds)
 

@@ -7,8 +7,8 @@ from clearwell.functions.json_values import as_number, as_string, parse_strictly
 from clearwell.functions.measures import finite_or_null
 from clearwell.operators.joins import join_skewed
 from clearwell.operators.keyed import greatest_per_key
-from clearwell.operators.records import is_unloadable, type_records, with_json, with_members
-from clearwell.operators.rows import stack
+from clearwell.operators.records import rejection_reason, type_records
+from clearwell.operators.rows import stack, with_computed
 from clearwell.schema import MEASURE, REFERENCE, RESULT, SCOPE
 from clearwell.storage.scratch import materialize
 from clearwell.storage.warehouse import Transaction
@@ -28,13 +28,8 @@ def reload_scopes(batches: DataFrame, records: DataFrame, change: Transaction, t
     Records of another scope than the one requested are left out, so that a scope is only ever
     changed by its own batches. The new rows carry their ``batch_id``.
     """
-    tallies = (
-        with_members(records)
-        .groupBy("batch_id")
-        .agg(
-            F.count("*").alias("n_records"),
-            F.count_if(is_unloadable(F.col("members"), RESULT)).alias("n_bad"),
-        )
+    tallies = records.groupBy("batch_id").agg(
+        F.count("*").alias("n_records"), F.count(rejection_reason(RESULT)).alias("n_bad")
     )
     judged = materialize(batches.join(tallies, "batch_id", "left").fillna(0, ["n_records", "n_bad"]))
     is_usable = (F.col("n_records") > 0) & (F.col("n_bad") == 0)
@@ -53,7 +48,7 @@ def preview_reload(results: DataFrame, batches: DataFrame, records: DataFrame) -
     """The analyses that each scope's newest batch has ``added``, ``removed`` or ``changed``."""
     newest = materialize(newest_per_scope(batches))
     wanted = f"struct<{REFERENCE}:variant,{MEASURE}:variant>"
-    fetched = with_json(records, "record", parse_strictly("payload", wanted)).select(
+    fetched = with_computed(records, "record", parse_strictly("payload", wanted)).select(
         "batch_id",
         as_string(F.col("record")[REFERENCE]).alias(REFERENCE),
         as_number(F.col("record")[MEASURE]).alias(MEASURE),

@@ -1,6 +1,6 @@
 """A Spark session with the settings that suit these jobs.
 
-Results do not depend on these settings: every job also runs in a session made elsewhere.
+Every job also runs in a session made elsewhere, in any time zone.
 """
 
 from collections.abc import Callable, Iterable, Mapping
@@ -37,9 +37,15 @@ def build_session(
     for key, value in _SQL_DEFAULTS.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
+    accept_repeated_keys(spark)
     return spark
 
 
+def accept_repeated_keys(spark: SparkSession) -> None:
+    """Let a nested JSON object repeat a key and keep its last value; Spark would call it malformed."""
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+
 def side_by_side(spark: SparkSession, jobs: Iterable[Callable[[], T]]) -> list[T]:
     """Submit independent Spark jobs together, so that one's stragglers do not idle the cluster."""
     with ThreadPoolExecutor() as pool:

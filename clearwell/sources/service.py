@@ -94,8 +94,8 @@ def fetch_pages(
                     row = {"extract_id": extract["extract_id"], **response}
                     yield pa.RecordBatch.from_pylist([row], _ARROW_RESPONSE)
 
-    requests = extracts.select("extract_id", "first_url")
-    return requests.repartition(policy.connections, "extract_id").mapInArrow(fetch, _RESPONSE)
+    requests = extracts.select("extract_id", "first_url").repartition(policy.connections, "first_url")
+    return requests.sortWithinPartitions("first_url").mapInArrow(fetch, _RESPONSE)
 
 
 def _follow(url: str | None, transport: Transport, policy: FetchPolicy) -> Iterator[dict]:

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from clearwell.schema import RESULT
+from clearwell.session import accept_repeated_keys
 
 _RESULT_FIELDS = ", ".join(f"{field.name} {field.dataType.simpleString()}" for field in RESULT)
 
@@ -33,10 +34,25 @@ SCHEMAS = {
     ),
 }
 
+_JSON_TABLES = ("api_pages", "wire_records")
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a table under its declared schema, which spares a pass over the file footers."""
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    rows = spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    if name not in _JSON_TABLES:
+        return rows
+    accept_repeated_keys(spark)
+    return spread(rows)
+
+
+def spread(scan: DataFrame) -> DataFrame:
+    """Share a scan among the cores if it has too few splits for them; a large one is left alone.
+
+    Splits are cut by compressed size, and a few compressed megabytes of JSON take seconds to parse.
+    """
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores) if scan.rdd.getNumPartitions() * 2 < cores else scan
 
 
 def read_as_stored(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -48,6 +64,8 @@ def stream_table(
     spark: SparkSession, data_dir: str, name: str, files_per_batch: int = 10_000
 ) -> DataFrame:
     """Read a table as a stream of the files that land in it."""
+    if name in _JSON_TABLES:
+        accept_repeated_keys(spark)
     reader = spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch)
     # A stream's plain path must be a folder, whereas a pattern matches a single file too.
     return reader.parquet(f"{data_dir}/{{{name}.parquet}}")

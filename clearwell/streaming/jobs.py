@@ -14,7 +14,6 @@ from clearwell.functions.measures import is_infinite, is_missing
 from clearwell.functions.times import utc_date
 from clearwell.operators.profile import time_span
 from clearwell.operators.records import judge_records
-from clearwell.operators.rows import with_computed
 from clearwell.plans.common import is_failure
 from clearwell.plans.ingestion.pages import REJECTED_RESPONSE_COLUMNS, open_pages, page_elements
 from clearwell.plans.refresh.feed import merge_feed
@@ -30,6 +29,7 @@ from clearwell.schema import (
     SAMPLE,
     SAMPLED_AT,
 )
+from clearwell.sources.tables import spread
 from clearwell.storage.warehouse import Transaction, Warehouse
 from clearwell.streaming import sink
 
@@ -58,12 +58,12 @@ def ingest_pages(pages: DataFrame, warehouse: Warehouse, every: str | None = Non
     )
 
     def append(batch: DataFrame, change: Transaction) -> None:
-        change.append_routed(batch, route, tables)
+        elements = page_elements(open_pages(spread(batch)), usable=F.isnotnull("data"))
+        keep = [*REJECTED_RESPONSE_COLUMNS, "pos"]
+        judged = judge_records(elements, RESULT, keep, as_members(F.col("element")))
+        change.append_routed(judged, route, tables)
 
-    elements = page_elements(open_pages(pages), usable=F.isnotnull("data"))
-    records = with_computed(elements, "members", as_members(F.col("element")))
-    judged = judge_records(records, RESULT, [*REJECTED_RESPONSE_COLUMNS, "pos"])
-    return sink.start(judged, warehouse, STREAMED_RESULTS, append, every)
+    return sink.start(pages, warehouse, STREAMED_RESULTS, append, every)
 
 
 def land_deliveries(feed: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:

@@ -1,7 +1,10 @@
 """Comparing a Spark result with rows computed some other way."""
 
+import io
 import math
 from collections.abc import Iterable, Sequence
+from contextlib import redirect_stdout
+from datetime import UTC, datetime
 from pathlib import Path
 
 import duckdb
@@ -22,9 +25,9 @@ def run_sql(data_dir: str | Path, sql: str) -> pa.Table:
         return database.sql(sql).to_arrow_table()
 
 
-def assert_matches_sql(result: DataFrame, data_dir: str | Path, sql: str) -> None:
+def assert_matches_sql(result: pa.Table, data_dir: str | Path, sql: str) -> None:
     """Same column names and types, and the same rows in any order."""
-    actual, expected = _plain(result.toArrow()), _plain(run_sql(data_dir, sql))
+    actual, expected = _plain(result), _plain(run_sql(data_dir, sql))
     assert actual.schema == expected.schema
     assert_same_rows(_tuples(actual), _tuples(expected))
 
@@ -38,9 +41,21 @@ def assert_same_rows(actual: Iterable[Sequence], expected: Iterable[Sequence]) -
 
 
 def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
-    """Some or all columns as sorted tuples."""
+    """Some or all columns as tuples in ascending order, with instants in UTC."""
     selected = frame.select(*columns) if columns else frame
-    return sorted(map(tuple, selected.collect()), key=_sort_key)
+    rows = [tuple(map(_in_utc, row)) for row in selected.collect()]
+    return sorted(rows, key=lambda row: [(value is not None, value) for value in row])
+
+
+def plan_of(frame: DataFrame) -> str:
+    """The physical plan as text; after an action on ``frame``, the final adaptive one."""
+    with redirect_stdout(io.StringIO()) as printed:
+        frame.explain("formatted")
+    return printed.getvalue()
+
+
+def _in_utc(value: object) -> object:
+    return value.astimezone(UTC) if isinstance(value, datetime) else value
 
 
 def _plain(table: pa.Table) -> pa.Table:
