@@ -2,7 +2,8 @@
 
 import argparse
 import inspect
-from collections.abc import Sequence
+import logging
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,7 +12,7 @@ from clearwell import catalog
 from clearwell.plans.ingestion.extracts import ingest
 from clearwell.plans.ingestion.fetching import fetch_scopes
 from clearwell.plans.ingestion.loads import RAW_TABLE
-from clearwell.schema import COMMUNE, DEFAULT_COMMUNE, DEFAULT_PARAMETER, PARAMETER
+from clearwell.schema import COMMUNE, DEFAULT_COMMUNE, DEFAULT_PARAMETER, PARAMETER, SAMPLED_AT
 from clearwell.session import build_session
 from clearwell.sources import service
 from clearwell.storage.warehouse import Warehouse
@@ -39,6 +40,12 @@ def _parser() -> argparse.ArgumentParser:
     fetch.add_argument("--page-size", type=int, default=service.PAGE_SIZE)
     fetch.add_argument("--connections", type=int, default=service.FetchPolicy.connections)
 
+    compact = commands.add_parser("compact", help="rewrite a table in even, sorted files")
+    compact.set_defaults(command=_compact)
+    compact.add_argument("--warehouse", required=True, help="folder of the published tables")
+    compact.add_argument("--table", default=RAW_TABLE)
+    compact.add_argument("--order", nargs="+", default=[COMMUNE, PARAMETER, SAMPLED_AT])
+
     shown = argparse.ArgumentParser(add_help=False)
     shown.add_argument("--output", help="new folder to write the whole result to, as Parquet")
     shown.add_argument("--rows", type=int, default=20, help="rows to print without --output")
@@ -81,17 +88,24 @@ def _ingest(spark: SparkSession, options: argparse.Namespace) -> int:
     return 1
 
 
+def _compact(spark: SparkSession, options: argparse.Namespace) -> int:
+    Warehouse(spark, options.warehouse).compact(options.table, options.order)
+    return 0
+
+
 def _sql(spark: SparkSession, options: argparse.Namespace) -> int:
     Warehouse(spark, options.warehouse).register_views()
     return _deliver(spark.sql(options.statement), options)
 
 
 def _run(spark: SparkSession, options: argparse.Namespace) -> int:
-    settings = {setting.name: getattr(options, setting.name) for setting in _settings(options.query)}
+    logging.basicConfig(format="%(message)s")
+    logging.getLogger("clearwell").setLevel(logging.INFO)
+    settings = {each.name: getattr(options, each.name) for each in _settings(options.query)}
     return _deliver(options.query(spark, options.data, **settings), options)
 
 
-def _settings(query) -> list[inspect.Parameter]:
+def _settings(query: Callable[..., DataFrame]) -> list[inspect.Parameter]:
     """A query's parameters after the session and the input folder."""
     return list(inspect.signature(query).parameters.values())[2:]
 

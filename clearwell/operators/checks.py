@@ -2,10 +2,11 @@
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from types import UnionType
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, NumericType, StructField, TimestampType
+from pyspark.sql.types import ArrayType, NumericType, StructField, TimestampNTZType, TimestampType
 
 from clearwell.functions.measures import is_missing
 from clearwell.operators.profile import duplicate_count
@@ -71,7 +72,7 @@ def numeric(field: StructField) -> Check:
 
 def timestamp(field: StructField) -> Check:
     """Every value is an instant."""
-    return _typed("timestamp", field, TimestampType, nulls_fail=True)
+    return _typed("timestamp", field, TimestampType | TimestampNTZType, nulls_fail=True)
 
 
 def array(field: StructField) -> Check:
@@ -118,7 +119,7 @@ def disagreements(rows: DataFrame, key: str, columns: Sequence[str]) -> DataFram
     return counts.where(F.col("n_values") > 1)
 
 
-def _typed(kind: str, field: StructField, wanted: type[DataType], nulls_fail: bool) -> Check:
+def _typed(kind: str, field: StructField, wanted: type | UnionType, nulls_fail: bool) -> Check:
     has_type = F.lit(isinstance(field.dataType, wanted))
     fails = F.when(F.isnull(field.name), nulls_fail).otherwise(~has_type)
     return Check(f"{kind}({field.name})", F.count_if(fails), provided=has_type)

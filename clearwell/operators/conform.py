@@ -98,4 +98,5 @@ def _refuse_unknown(source: StructType, target: StructType, prefix: str) -> None
 def _outline(data_type: DataType) -> str:
     if isinstance(data_type, ArrayType):
         return f"array of {_outline(data_type.elementType)}"
-    return {"float": "double", "void": "absent"}.get(data_type.typeName(), data_type.typeName())
+    name = data_type.typeName()
+    return {"float": "double", "timestamp_ntz": "timestamp", "void": "absent"}.get(name, name)

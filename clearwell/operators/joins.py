@@ -5,6 +5,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from clearwell.functions.expressions import quoted
+from clearwell.storage.scratch import materialize
+
+# The most words of packed ids that are broadcast: 64 MB, for up to 256 million ids.
+BROADCAST_WORDS = 4_000_000
+
 _KEY_HASH = "_key_hash"
 
 
@@ -22,3 +28,26 @@ def join_skewed(
     key_hash = F.xxhash64(*keys)
     left, right = rows.withColumn(_KEY_HASH, key_hash), lookup.withColumn(_KEY_HASH, key_hash)
     return left.join(right, [_KEY_HASH, *keys], how).drop(_KEY_HASH)
+
+
+def where_id_in(
+    rows: DataFrame, wanted: DataFrame, key: str, broadcast_words: int = BROADCAST_WORDS
+) -> DataFrame:
+    """The rows whose integer ``key`` is among those of ``wanted``, for rows too heavy to shuffle.
+
+    Ids are mostly consecutive, so they are packed as bits, 64 to a word. The words are counted and
+    broadcast if they are few enough; beyond that this is an ordinary semi-join. Either way the scan
+    skips what lies outside the range of the ids.
+    """
+    word = F.expr(f"shiftright(bigint({quoted(key)}), 6)").alias("_word")
+    bit = F.expr(f"shiftleft(1L, int({quoted(key)} & 63))")
+    words = materialize(wanted.groupBy(word).agg(F.bit_or(bit).alias("_bits")).dropna())
+    span = (F.min("_word") * 64, F.max("_word") * 64 + 63)
+    n_words, low, high = words.agg(F.count("*"), *span).first()
+
+    in_range = rows.where(F.col(key).between(low, high)).select("*", word)
+    if n_words <= broadcast_words:
+        joined = in_range.join(F.broadcast(words), "_word")
+    else:
+        joined = join_skewed(in_range, words, ["_word"])
+    return joined.where(F.col("_bits").bitwiseAND(bit) != 0).select(*rows.columns)

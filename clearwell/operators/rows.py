@@ -50,8 +50,9 @@ def unnest(
 
     Null and empty lists give no row, and repeated entries all stay.
     """
-    flat = rows.select(*keep, F.explode(entries).alias("_entry"))
-    return flat.select(*keep, *(F.col("_entry")[old].alias(new) for old, new in members.items()))
+    # Zipping the members, unlike exploding the list itself, lets the scan skip the other members.
+    wanted = F.arrays_zip(*(F.col(entries)[old].alias(new) for old, new in members.items()))
+    return rows.select(*keep, F.inline(wanted))
 
 
 def first_rows(rows: DataFrame, order: Sequence[str], count: int) -> DataFrame:

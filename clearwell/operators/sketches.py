@@ -1,6 +1,7 @@
 """Profiles from summaries of fixed size, for tables too large to shuffle by value."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from math import ceil
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -10,6 +11,11 @@ from clearwell.functions.expressions import quoted
 # 2^14 registers give a standard error of 0.8 % in about 16 kB.
 _LOG_REGISTERS = 14
 
+# Every scan task yields its own sketches. They are merged in this many parts, not all in one task.
+_PARTS = 128
+
+_SMALLEST_SHARE = 0.001
+
 
 def distinct_sketch(column: str) -> Column:
     """Aggregate: a mergeable HyperLogLog sketch of a column's distinct non-null values."""
@@ -25,27 +31,32 @@ def merged_estimate(sketches: str) -> Column:
 
 def approx_cardinalities(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Per column, its exact ``n_filled`` and its ``approx_distinct`` values, from one scan."""
-    figures = (
-        F.struct(
-            F.lit(name).alias("column_name"),
-            F.count(name).alias("n_filled"),
-            F.hll_sketch_estimate(distinct_sketch(name)).alias("approx_distinct"),
-        )
-        for name in columns
+
+    def summary(name: str) -> list[Column]:
+        return [F.count(name).alias("n_filled"), distinct_sketch(name).alias("sketch")]
+
+    by_column = _summarize(rows, columns, summary).groupBy("column_name")
+    return by_column.agg(
+        F.sum("n_filled").alias("n_filled"), merged_estimate("sketch").alias("approx_distinct")
     )
-    return rows.agg(F.array(*figures).alias("figures")).select(F.inline("figures"))
 
 
 def frequent_values(rows: DataFrame, columns: Sequence[str], share: float) -> DataFrame:
     """The values that fill at least ``share`` of a text column's non-null cells, with ``n_rows``.
 
-    A first scan keeps ``2 / share`` counters per column, which cannot miss a frequent value and
-    bounds the candidates that are broadcast. A second scan counts those candidates only.
+    A value that is frequent overall is frequent in some part of the table, so a first scan takes
+    the ``2 / share`` most frequent values of each part. That cannot miss one, and it bounds the
+    candidates that are broadcast. A second scan counts those candidates exactly.
     """
-    counters = rows.freqItems(list(columns), share / 2).toDF(*columns)
-    candidates = counters.unpivot([], list(columns), "column_name", "values").select(
-        "column_name", F.explode("values").alias("value"), F.lit(True).alias("is_candidate")
-    )
+    if not _SMALLEST_SHARE <= share <= 1:
+        raise ValueError(f"the share must lie between {_SMALLEST_SHARE} and 1")
+    count = ceil(2 / share)
+
+    def summary(name: str) -> list[Column]:
+        return [F.expr(f"approx_top_k({quoted(name)}, {count}, {10 * count}).item").alias("top")]
+
+    leaders = _summarize(rows, columns, summary).select("column_name", F.explode("top").alias("value"))
+    candidates = leaders.distinct().withColumn("is_candidate", F.lit(True))
     cells = rows.unpivot([], list(columns), "column_name", "value").where("value IS NOT NULL")
     flagged = cells.join(F.broadcast(candidates), ["column_name", "value"], "left")
     candidate = F.when(F.col("is_candidate"), F.col("value")).alias("value")
@@ -53,3 +64,15 @@ def frequent_values(rows: DataFrame, columns: Sequence[str], share: float) -> Da
     held = F.col("n_rows") / F.sum("n_rows").over(Window.partitionBy("column_name"))
     frequent = counts.withColumn("_held", held).where(F.col("_held") >= share)
     return frequent.where("value IS NOT NULL").drop("_held")
+
+
+def _summarize(
+    rows: DataFrame, columns: Sequence[str], summary: Callable[[str], list[Column]]
+) -> DataFrame:
+    """One row of ``summary`` aggregates per ``column_name`` and part of the table."""
+    summaries = F.array(*(F.struct(F.lit(name).alias("column_name"), *summary(name)) for name in columns))
+    parts = rows.select(*columns, (F.spark_partition_id() % _PARTS).alias("_part"))
+    # A row of nulls counts for nothing, and gives even an empty table its summaries.
+    blank = rows.sparkSession.range(0, 1, 1, 1).select(F.lit(0).alias("_part"))
+    parts = parts.unionByName(blank, allowMissingColumns=True)
+    return parts.groupBy("_part").agg(summaries.alias("all")).select(F.inline("all"))

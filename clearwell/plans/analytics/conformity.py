@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from clearwell.functions.expressions import none_null
 from clearwell.functions.text import lower_bound, upper_bound
 from clearwell.operators.sequences import runs, slice_by_time
-from clearwell.plans.common import fails_limits, measured, sampling_year
-from clearwell.schema import COMMUNE, DEPARTMENT, MEASURE, REFERENCE, SAMPLE, SAMPLED_AT, SCOPE
+from clearwell.plans.common import fails_limits, measured, per_sample, sampling_year
+from clearwell.schema import COMMUNE, DEPARTMENT, MEASURE, REFERENCE, SAMPLED_AT, SCOPE
 
 # The binding limit and the guide value of a parameter, both written as text.
 _THRESHOLDS = {"limite": "limite_qualite_parametre", "reference": "reference_qualite_parametre"}
@@ -45,21 +45,14 @@ def exceedances(results: DataFrame) -> DataFrame:
 
 def rates(results: DataFrame) -> DataFrame:
     """Yearly counts of samples and their rate of conformity, per commune, department and in all."""
-    samples = (
-        results.where(F.isnotnull(SAMPLE))
-        .groupBy(SAMPLE)
-        .agg(
-            *(F.min(name).alias(name) for name in (COMMUNE, DEPARTMENT, SAMPLED_AT)),
-            F.some(fails_limits()).alias("fails"),
-        )
-        .where(none_null(COMMUNE, DEPARTMENT, SAMPLED_AT))
-    )
+    samples = per_sample(results, {"fails": (F.some, fails_limits())}, (COMMUNE, DEPARTMENT))
+    placed = samples.where(none_null(COMMUNE, DEPARTMENT, "sampled_at"))
     zones = [
         F.col(COMMUNE).alias("commune"),
         F.col(DEPARTMENT).alias("departement"),
         F.lit("all").alias("total"),
     ]
-    zoned = samples.unpivot([sampling_year(), "fails"], zones, "level", "zone")
+    zoned = placed.unpivot([sampling_year("sampled_at"), "fails"], zones, "level", "zone")
     counts = zoned.groupBy("level", "zone", "annee").agg(
         F.count("*").alias("n_samples"),
         F.count_if("fails").alias("n_failing"),

@@ -10,10 +10,12 @@ from pyspark.sql import functions as F
 from clearwell.functions.expressions import none_null
 from clearwell.operators.graphs import connected_components, nearest_sources
 from clearwell.operators.joins import join_skewed
-from clearwell.plans.common import READING, measured, network_codes, reading_figures, sampling_year
+from clearwell.plans.common import READING, measured, per_network, reading_figures, sampling_year
 from clearwell.schema import (
     BACTERIOLOGICAL_VERDICT,
     COMMUNE,
+    NETWORK_CODE,
+    NETWORKS,
     PARAMETER,
     SAMPLE,
     SAMPLED_AT,
@@ -22,15 +24,14 @@ from clearwell.schema import (
 )
 from clearwell.storage.scratch import materialize
 
-_NETWORK = "code_reseau"
-_LINK = (COMMUNE, _NETWORK, "annee")
+_LINK = (COMMUNE, NETWORK_CODE, "annee")
 
 
 def yearly_results(results: DataFrame) -> DataFrame:
     """Yearly figures per network, parameter and unit. A reading counts once for each network."""
-    served = _per_network(measured(results, *SERIES, SAMPLED_AT), *READING).distinct()
+    served = per_network(measured(results, *SERIES, SAMPLED_AT), *READING).distinct()
     n_readings, *values = reading_figures("mean", "max")
-    return served.groupBy(_NETWORK, PARAMETER, UNIT, sampling_year()).agg(
+    return served.groupBy(NETWORK_CODE, PARAMETER, UNIT, sampling_year()).agg(
         n_readings, F.count_distinct(COMMUNE).alias("n_communes"), *values
     )
 
@@ -38,7 +39,7 @@ def yearly_results(results: DataFrame) -> DataFrame:
 def coverage(listing: DataFrame, results: DataFrame) -> DataFrame:
     """Each listed commune, network and year with its samples, and its last sample up to then."""
     sample = (COMMUNE, SAMPLE, SAMPLED_AT)
-    sampled = _per_network(results.where(none_null(*sample)), *sample).select("*", sampling_year())
+    sampled = per_network(results.where(none_null(*sample)), *sample).select("*", sampling_year())
     listed = listing.where(none_null(*_LINK)).select(*_LINK, F.lit(True).alias("is_listed"))
     years = (
         sampled.unionByName(listed, allowMissingColumns=True)
@@ -50,7 +51,7 @@ def coverage(listing: DataFrame, results: DataFrame) -> DataFrame:
         )
     )
     # A link is down to one row a year here, so its window is small whatever its size was.
-    so_far = Window.partitionBy(COMMUNE, _NETWORK).orderBy("annee")
+    so_far = Window.partitionBy(COMMUNE, NETWORK_CODE).orderBy("annee")
     dated = years.withColumn("last_sampled_at", F.max("last_in_year").over(so_far))
     return dated.where("is_listed").select(*_LINK, "n_samples", "last_sampled_at")
 
@@ -58,8 +59,8 @@ def coverage(listing: DataFrame, results: DataFrame) -> DataFrame:
 def zones(results: DataFrame) -> DataFrame:
     """Each commune with its zone: all that shared networks connect it to, however indirectly."""
     uses = results.where(F.isnotnull(COMMUNE))
-    uses = uses.select(COMMUNE, F.explode_outer(network_codes()).alias(_NETWORK)).distinct()
-    commune, network = _node(COMMUNE), _node(_NETWORK)
+    uses = uses.select(COMMUNE, F.explode_outer(f"{NETWORKS}.code").alias(NETWORK_CODE)).distinct()
+    commune, network = _node(COMMUNE), _node(NETWORK_CODE)
     edges = uses.select(commune.alias("a"), F.coalesce(network, commune).alias("b"))
     nodes = materialize(connected_components(edges).select(_commune_of("node"), "component"))
     sizes = nodes.groupBy("component").agg(
@@ -78,7 +79,7 @@ def exposure(results: DataFrame, listing: DataFrame) -> DataFrame:
     sources = failures.select(year.alias("graph"), _node(COMMUNE, year).alias("node"))
     links = listing.select(*_LINK).dropna().distinct()
     edges = links.select(
-        year.alias("graph"), _node(COMMUNE, year).alias("a"), _node(_NETWORK, year).alias("b")
+        year.alias("graph"), _node(COMMUNE, year).alias("a"), _node(NETWORK_CODE, year).alias("b")
     )
     reached = nearest_sources(edges, sources).select(
         F.substring_index("node", ":", 1).cast("int").alias("annee"),
@@ -89,10 +90,6 @@ def exposure(results: DataFrame, listing: DataFrame) -> DataFrame:
     return reached.where(F.isnotnull(COMMUNE))
 
 
-def _per_network(results: DataFrame, *keep: str) -> DataFrame:
-    return results.select(*keep, F.explode(network_codes()).alias(_NETWORK))
-
-
 def _node(code: str, year: Column | None = None) -> Column:
     """``year:kind:code``, since a commune and a network may well have the same code."""
     kind = ":c:" if code == COMMUNE else ":n:"

@@ -1,5 +1,7 @@
 """Definitions that jobs of several stages share."""
 
+from collections.abc import Callable, Mapping, Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -10,10 +12,13 @@ from clearwell.functions.times import utc_year
 from clearwell.schema import (
     BACTERIOLOGICAL_VERDICT,
     CHEMICAL_VERDICT,
+    COMMUNE,
     MEASURE,
     NETWORK,
+    NETWORK_CODE,
     NETWORKS,
     REFERENCE,
+    SAMPLE,
     SAMPLED_AT,
     SERIES,
 )
@@ -37,8 +42,8 @@ def reading_figures(*statistics: str) -> list[Column]:
     return [F.count("*").alias("n_readings"), *figures]
 
 
-def sampling_year() -> Column:
-    return utc_year(SAMPLED_AT).alias("annee")
+def sampling_year(instant: str = SAMPLED_AT) -> Column:
+    return utc_year(instant).alias("annee")
 
 
 def fails_limits() -> Column:
@@ -54,9 +59,29 @@ def is_failure(verdict: str) -> Column:
     return holds(F.col(verdict) == "N")
 
 
-def network_codes() -> Column:
-    """The codes in a row's network list, each once: a list may name one network several times."""
-    return F.array_distinct(F.array_compact(F.col(f"{NETWORKS}.code")))
+def per_network(results: DataFrame, *keep: str) -> DataFrame:
+    """The ``keep`` columns for each ``code_reseau`` of a row, once even if its list repeats it."""
+    codes = F.explode(F.array_distinct(f"{NETWORKS}.code")).alias(NETWORK_CODE)
+    return results.select(*keep, codes).where(F.isnotnull(NETWORK_CODE))
+
+
+def per_sample(
+    results: DataFrame,
+    figures: Mapping[str, tuple[Callable[[Column], Column], Column]],
+    places: Sequence[str] = (COMMUNE,),
+) -> DataFrame:
+    """One row per sample, with its earliest date (``sampled_at``) and its least code per place.
+
+    Each figure is an aggregate that can be applied to its own results, such as ``F.max``, with the
+    column to apply it to. Taking the least of a text makes Spark sort what it aggregates, so the
+    rows are first reduced by hashing, with the places as part of the key.
+    """
+    first = (how(column).alias(name) for name, (how, column) in figures.items())
+    again = (how(F.col(name)).alias(name) for name, (how, _) in figures.items())
+    by_place = results.where(F.isnotnull(SAMPLE)).groupBy(SAMPLE, *places)
+    reduced = by_place.agg(F.min(SAMPLED_AT).alias("sampled_at"), *first)
+    least = (F.min(name).alias(name) for name in ("sampled_at", *places))
+    return reduced.groupBy(SAMPLE).agg(*least, *again)
 
 
 def n_networks() -> Column:

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from clearwell.operators.joins import join_skewed
+from clearwell.operators.joins import where_id_in
 from clearwell.operators.records import judge_records, rejection_reason, type_records
 from clearwell.operators.rows import with_computed
 from clearwell.plans.quality.batches import batch_checks, profile_batches
@@ -58,12 +58,12 @@ def load_passing_batches(batches: DataFrame, records: DataFrame, warehouse: Ware
     judged = materialize(profile.select("batch_id", *SCOPE, failed.alias("failed_checks")))
 
     passes = F.size("failed_checks") == 0
-    passing = materialize(judged.where(passes).select("batch_id"))
-    typed = type_records(join_skewed(records, passing, ["batch_id"], "left_semi"), RESULT, _IDS)
+    passing = judged.where(passes)
     with warehouse.transaction() as change:
         change.replace(REJECTED_BATCHES, judged.where(~passes))
-        change.declare(CHECKED_RECORDS, typed.schema)
+        change.declare(CHECKED_RECORDS, _TYPED)
         if not passing.isEmpty():
+            typed = type_records(where_id_in(records, passing, "batch_id"), RESULT, _IDS)
             change.replace(CHECKED_RECORDS, typed)
     return warehouse.table(CHECKED_RECORDS)
 
@@ -83,7 +83,7 @@ def load_new_batches(records: DataFrame, warehouse: Warehouse, commits: int = 8)
     for in_range in _ranges(pending, commits):
         with warehouse.transaction() as change:
             wanted = pending.where(in_range)
-            new = join_skewed(records.where(in_range), wanted, ["batch_id"], "left_semi")
+            new = where_id_in(records, wanted, "batch_id")
             if LEDGER in change and not wanted.where("is_begun").isEmpty():
                 known = _ids(change.table(LOADED_RECORDS), change.table(REJECTED_RECORDS))
                 new = new.join(known.where(in_range), "record_id", "left_anti")

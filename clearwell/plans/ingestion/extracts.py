@@ -14,14 +14,13 @@ from clearwell.functions.json_patterns import envelope_pattern
 from clearwell.functions.json_values import as_members, as_string, member
 from clearwell.operators.chains import follow_links
 from clearwell.operators.conform import conform
-from clearwell.operators.joins import join_skewed
+from clearwell.operators.joins import join_skewed, where_id_in
 from clearwell.operators.keyed import greatest_per_key
 from clearwell.operators.records import is_unloadable, wire_schema
 from clearwell.operators.rows import where_equal, where_listed
 from clearwell.plans.ingestion.loads import RAW_TABLE, look_up
 from clearwell.plans.ingestion.pages import open_pages
 from clearwell.schema import COMMUNE, PARAMETER, REFERENCE, RESULT, SCOPE
-from clearwell.storage.scratch import materialize
 from clearwell.storage.warehouse import Warehouse
 
 RUN_LOG = "ingest_receipts"
@@ -104,19 +103,18 @@ def ingest(
     The table and the run log change in one commit. If no extract succeeded, the table stays.
     """
     if scopes is not None:
-        extracts, pages = _only(where_listed(extracts, scopes.select(*SCOPE)), pages)
-    walked = materialize(_audited_walk(extracts, pages))
+        extracts = where_listed(extracts, scopes.select(*SCOPE))
+        pages = where_id_in(pages, extracts, "extract_id")
+    walked = _audited_walk(extracts, pages)
     with warehouse.transaction() as change:
         change.declare(table, RESULT)
         receipts = change.upsert(RUN_LOG, _receipts(extracts, walked), ["extract_id"])
         successes = receipts.where(F.col("outcome") == "ok")
         latest = greatest_per_key(successes, SCOPE, ["started_at", "extract_id"])
-        chosen = join_skewed(walked, latest.select("extract_id"), ["extract_id"], "left_semi")
-        chosen = materialize(chosen.select("response_id", "n_records"))
-        n_fetched = chosen.agg(F.sum("n_records")).first()[0] or 0
-        n_rows = 0
+        n_fetched, n_rows = latest.agg(F.sum("n_fetched")).first()[0] or 0, 0
         if n_fetched:
-            records = _typed_records(pages.join(chosen, "response_id", "left_semi"))
+            chosen = join_skewed(walked, latest.select("extract_id"), ["extract_id"], "left_semi")
+            records = _typed_records(where_id_in(pages, chosen, "response_id"))
             n_rows = change.replace(table, records).count()
     stored = look_up(warehouse, table)
     failures = receipts.where(F.col("outcome") != "ok")
@@ -135,7 +133,7 @@ def ingest_scope(
 ) -> IngestReport:
     """Replace the table with the latest successful extract of one commune and parameter."""
     requested = where_equal(extracts, {COMMUNE: commune, PARAMETER: parameter})
-    return ingest(*_only(requested, pages), warehouse, table=table)
+    return ingest(requested, where_id_in(pages, requested, "extract_id"), warehouse, table=table)
 
 
 def reconcile_counts(extracts: DataFrame, pages: DataFrame) -> DataFrame:
@@ -173,12 +171,6 @@ def reconcile_counts(extracts: DataFrame, pages: DataFrame) -> DataFrame:
     return every_extract.fillna(0, ["n_received", "n_distinct"]).withColumn("verdict", verdict)
 
 
-def _only(extracts: DataFrame, pages: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Some extracts and their pages. Once written, a few extracts are seen to be few and broadcast."""
-    extracts = materialize(extracts)
-    return extracts, join_skewed(pages, extracts.select("extract_id"), ["extract_id"], "left_semi")
-
-
 def _audited_walk(extracts: DataFrame, pages: DataFrame) -> DataFrame:
     plainly_fits = F.col("body").rlike(envelope_pattern("data", RESULT))
     found_bad = F.exists("data", lambda element: is_unloadable(as_members(element), RESULT))

@@ -33,9 +33,8 @@ def fetch_scopes(
     A scope that the service fails to deliver does not stop the others. A task that is lost fetches
     its scopes again, and only the attempt that finishes is kept.
     """
-    # A fixed layout gives every scope the same id even if its task has to run again.
-    laid_out = scopes.select(*SCOPE).dropna().distinct().repartition(policy.connections, *SCOPE)
-    requests = laid_out.sortWithinPartitions(*SCOPE).withColumns(
+    wanted = scopes.select(*SCOPE).dropna().distinct().coalesce(policy.connections)
+    requests = wanted.withColumns(
         {
             "page_size": F.lit(page_size),
             "started_at": F.lit(datetime.now(UTC)),

@@ -11,15 +11,8 @@ from pyspark.sql import functions as F
 from clearwell.functions.expressions import none_null
 from clearwell.functions.times import month_number, utc_date
 from clearwell.operators.joins import join_skewed
-from clearwell.plans.common import is_failure
-from clearwell.schema import (
-    BACTERIOLOGICAL_VERDICT,
-    CHEMICAL_VERDICT,
-    COMMUNE,
-    PARAMETER,
-    SAMPLE,
-    SAMPLED_AT,
-)
+from clearwell.plans.common import is_failure, per_sample
+from clearwell.schema import BACTERIOLOGICAL_VERDICT, CHEMICAL_VERDICT, COMMUNE, PARAMETER, SAMPLE
 from clearwell.storage.scratch import materialize
 
 _FAILURES = {"bact": BACTERIOLOGICAL_VERDICT, "pc": CHEMICAL_VERDICT}
@@ -43,8 +36,8 @@ def score_samples(results: DataFrame, cutoff: datetime) -> DataFrame:
     months. It never sees a sample's own results; ``label`` is there to evaluate it.
     """
     examples = materialize(_examples(materialize(_samples(results))))
-    training = examples.where(F.col(SAMPLED_AT) < cutoff)
-    upcoming = examples.where(F.col(SAMPLED_AT) >= cutoff)
+    training = examples.where(F.col("sampled_at") < cutoff)
+    upcoming = examples.where(F.col("sampled_at") >= cutoff)
 
     n_samples, n_failed = training.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
     if n_failed in (0, n_samples):
@@ -57,18 +50,10 @@ def score_samples(results: DataFrame, cutoff: datetime) -> DataFrame:
 
 def _samples(results: DataFrame) -> DataFrame:
     bit = F.expr(f"shiftleft(1L, pmod(hash({PARAMETER}), {_PARAMETER_BITS}))")
-    samples = (
-        results.where(F.isnotnull(SAMPLE))
-        .groupBy(SAMPLE)
-        .agg(
-            F.min(COMMUNE).alias(COMMUNE),
-            F.min(SAMPLED_AT).alias(SAMPLED_AT),
-            F.bit_or(bit).alias("parameters"),
-            *(F.some(is_failure(verdict)).alias(name) for name, verdict in _FAILURES.items()),
-        )
-    )
-    placed = samples.where(none_null(COMMUNE, SAMPLED_AT))
-    return placed.withColumn("month", month_number(utc_date(SAMPLED_AT)))
+    failures = {name: (F.some, is_failure(verdict)) for name, verdict in _FAILURES.items()}
+    samples = per_sample(results, {"parameters": (F.bit_or, bit), **failures})
+    placed = samples.where(none_null(COMMUNE, "sampled_at"))
+    return placed.withColumn("month", month_number(utc_date("sampled_at")))
 
 
 def _examples(samples: DataFrame) -> DataFrame:
@@ -78,7 +63,7 @@ def _examples(samples: DataFrame) -> DataFrame:
     listed = F.expr(f"array({bits})").cast("array<double>")
     return join_skewed(samples, _track_records(samples), [COMMUNE, "month"]).select(
         SAMPLE,
-        SAMPLED_AT,
+        "sampled_at",
         (F.col("bact") | F.col("pc")).cast("int").alias("label"),
         array_to_vector(F.concat("record", own, listed)).alias("features"),
     )

@@ -10,11 +10,12 @@ from clearwell.functions.text import clean_text, plain_number
 from clearwell.operators import checks
 from clearwell.operators.rows import stack, with_computed
 from clearwell.operators.similarity import one_edit_pairs
-from clearwell.plans.common import network_codes
+from clearwell.plans.common import per_network
 from clearwell.schema import (
     COMMUNE,
     DEPARTMENT,
     MEASURE,
+    NETWORK_CODE,
     PARAMETER,
     REFERENCE,
     RESULT_TEXT,
@@ -60,15 +61,10 @@ def row_rules() -> list[checks.Check]:
 
 def unlisted_codes(results: DataFrame, listing: DataFrame) -> DataFrame:
     """The communes and networks that results mention but the network listing lacks."""
-    relations = {
-        "commune": (F.col(COMMUNE), F.col(COMMUNE)),
-        "reseau": (F.explode(network_codes()), F.col("code_reseau")),
-    }
+    relations = {"commune": (results, COMMUNE), "reseau": (per_network(results), NETWORK_CODE)}
     orphans = {
-        name: checks.orphans(
-            results.select(mentioned.alias("code")), listing.select(listed.alias("code")), ["code"]
-        )
-        for name, (mentioned, listed) in relations.items()
+        name: checks.orphans(mentions, listing, [code]).withColumnRenamed(code, "code")
+        for name, (mentions, code) in relations.items()
     }
     return stack(orphans, "relation")
 

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 
 from clearwell.operators.joins import join_skewed
+from clearwell.operators.rows import where_listed
 from clearwell.plans.common import READING, measured, reading_figures, readings, sampling_year
 from clearwell.plans.refresh.feed import DELIVERY_ORDER, latest_deliveries
 from clearwell.schema import REFERENCE, SAMPLED_AT, SERIES
@@ -34,15 +35,18 @@ def refresh(
     an arriving analysis, current or superseded, falls in it.
     """
     results, deliveries = results.select(*READING), feed.select(*READING, *DELIVERY_ORDER)
-    arrived = (feed if arrivals is None else arrivals).select(REFERENCE).distinct()
-    versions = join_skewed(results.union(feed.select(*READING)), arrived, [REFERENCE], "left_semi")
+    arrived = (feed if arrivals is None else arrivals).select(REFERENCE)
+    versions = where_listed(results.union(feed.select(*READING)), arrived)
     touched = measured(versions, *SERIES, SAMPLED_AT).select(*SERIES, sampling_year())
     touched = materialize(touched.distinct())
 
-    winners = materialize(latest_deliveries(deliveries).select(*READING))
-    current = join_skewed(results, winners, [REFERENCE], "left_anti").unionByName(winners)
-    in_touched = join_skewed(current.select("*", sampling_year()), touched, _GROUP, "left_semi")
+    def in_touched(rows: DataFrame) -> DataFrame:
+        return join_skewed(rows.select(*READING, sampling_year()), touched, _GROUP, "left_semi")
+
+    delivered = feed.select(REFERENCE).distinct()
+    standing = join_skewed(in_touched(results), delivered, [REFERENCE], "left_anti")
+    current = standing.unionByName(in_touched(latest_deliveries(deliveries)))
     with warehouse.transaction() as change:
         change.delete(YEARLY_INDICATORS, touched)
-        change.append(YEARLY_INDICATORS, yearly_indicators(in_touched))
+        change.append(YEARLY_INDICATORS, yearly_indicators(current))
     return warehouse.table(YEARLY_INDICATORS)

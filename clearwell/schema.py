@@ -19,6 +19,7 @@ SAMPLED_AT = "date_prelevement"
 MEASURE = "resultat_numerique"
 RESULT_TEXT = "resultat_alphanumerique"
 NETWORKS = "reseaux"
+NETWORK_CODE = "code_reseau"
 
 # The fields of a result as the service names them, in storage order.
 FIELDS = (

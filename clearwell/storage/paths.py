@@ -3,9 +3,13 @@
 from __future__ import annotations
 
 import re
+from threading import Lock
 
 from pyspark import SparkContext
 
+# HDFS refuses to rename onto an existing file. Other file systems do not, so threads take turns.
+_RENAMING = Lock()
+
 
 class SharedPath:
     """A file or folder on HDFS, an object store or a local disk, by way of Hadoop's client."""
@@ -52,7 +56,11 @@ class SharedPath:
         """Move the file to ``target`` unless that exists; tell whether it moved."""
         files, path = self._resolve()
         _, target_path = target._resolve()
-        return not files.exists(target_path) and files.rename(path, target_path)
+        with _RENAMING:
+            moved = not files.exists(target_path) and files.rename(path, target_path)
+        if not moved and not files.exists(target_path):
+            raise OSError(f"cannot rename {self} to {target}")
+        return moved
 
     def create_until_exit(self) -> None:
         """Create this folder, which must be new, and have it removed when the application ends."""

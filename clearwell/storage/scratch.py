@@ -34,7 +34,7 @@ def _shared_root(spark: SparkSession) -> str:
     root = spark.conf.get(_SETTING, None) or context.getCheckpointDir()
     if root:
         return root
-    if context.master.split("[")[0] != "local":
+    if not context.master.startswith("local"):
         raise RuntimeError(f"set {_SETTING} to a folder that all executors share")
     return f"file://{tempfile.gettempdir()}"
 

@@ -11,11 +11,11 @@ from __future__ import annotations
 import json
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from copy import deepcopy
 from functools import partial
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from clearwell.operators.joins import join_skewed
@@ -31,7 +31,7 @@ class UnknownTableError(LookupError):
 
 
 class ConcurrentCommitError(RuntimeError):
-    """Another writer committed first; nothing of this transaction was published."""
+    """Another writer changed the same table first; nothing of this transaction was published."""
 
 
 class Warehouse:
@@ -61,19 +61,37 @@ class Warehouse:
         for name in snapshot.names():
             snapshot.table(name).createOrReplaceTempView(name)
 
+    def compact(self, name: str, order: Sequence[str]) -> None:
+        """Rewrite a table in even files sorted by ``order``.
+
+        This undoes the small files that appends leave, and lets filters and merges on the leading
+        columns skip most files.
+        """
+        with self.transaction() as change:
+            rows = change.table(name)
+            # The file of origin cuts through a value that is too frequent for one task.
+            clustered = rows.repartitionByRange(*order, "_metadata.file_path")
+            change.replace(name, clustered.sortWithinPartitions(*order))
+
     @contextmanager
     def transaction(self) -> Iterator[Transaction]:
-        """Changes that are published together if the block ends without an error."""
-        state = self._last_commit()
-        before = json.dumps(state)
-        yield Transaction(self, state)
-        if json.dumps(state) == before:
-            return
-        state["version"] += 1
+        """Changes that are published together if the block ends without an error.
+
+        Writers may overlap as long as they change different tables.
+        """
+        base = self._last_commit()
+        changed = deepcopy(base)
+        yield Transaction(self, changed)
+        published = changed == base
+        while not published:
+            published = self._try_commit(_carry_over(base, changed, self._last_commit()))
+
+    def _try_commit(self, state: dict) -> bool:
+        """Publish ``state`` as the next version, unless another writer has just taken that."""
+        version = state["version"] + 1
         draft = self.root / "commits" / f"{uuid4().hex}.draft"
-        draft.write_text(json.dumps(state))
-        if not draft.rename_if_free(self.root / "commits" / f"{state['version']:012d}.json"):
-            raise ConcurrentCommitError(f"version {state['version']} of {self.root} already exists")
+        draft.write_text(json.dumps(state | {"version": version}))
+        return draft.rename_if_free(self.root / "commits" / f"{version:012d}.json")
 
     def _last_commit(self) -> dict:
         commit = (self.root / "commits").last_match("*.json")
@@ -170,15 +188,14 @@ class Transaction(Snapshot):
         """
         if not self._tables[name]["paths"]:
             return
-
-        def matching(rows: DataFrame, how: str) -> DataFrame:
-            return join_skewed(rows, keys, keys.columns, how)
-
         stored = self.table(name)
-        hits = matching(stored.select(*keys.columns, "_metadata.file_path"), "left_semi")
-        touched = {_relative(row[0]) for row in hits.select("file_path").distinct().collect()}
+        # If the keys are few enough to broadcast, Spark joins before it looks for distinct rows.
+        holders = stored.select(*keys.columns, "_metadata.file_path").distinct()
+        hits = holders.join(keys, keys.columns, "left_semi").select("file_path").distinct()
+        touched = {_relative(file) for (file,) in hits.collect()}
         if touched:
-            survivors = matching(self._read(name, sorted(touched)), "left_anti")
+            affected = self._read(name, sorted(touched))
+            survivors = join_skewed(affected, keys, keys.columns, "left_anti")
             untouched = {_relative(file) for file in stored.inputFiles()} - touched
             rewritten = self._write(name, survivors.select(*stored.columns))
             self._tables[name]["paths"] = [*sorted(untouched), rewritten]
@@ -206,6 +223,20 @@ class Transaction(Snapshot):
         return folder
 
 
+def _carry_over(base: dict, changed: dict, latest: dict) -> dict:
+    """``latest`` with the tables and marks that a transaction has changed since ``base``."""
+    for section in ("tables", "marks"):
+        for name in base[section].keys() | changed[section].keys():
+            before, after = base[section].get(name), changed[section].get(name)
+            if before == after:
+                continue
+            if latest[section].pop(name, None) != before:
+                raise ConcurrentCommitError(f"{name} was changed by another writer")
+            if after is not None:
+                latest[section][name] = after
+    return latest
+
+
 def _relative(file_uri: str) -> str:
     """A data file's path as commits list it, which stays valid if the warehouse is moved."""
     return file_uri.rsplit("/data/", 1)[1]

@@ -1,7 +1,8 @@
+import pytest
 from pyspark.sql import functions as F
 
-from clearwell.operators.joins import join_skewed
-from tests.compare import plan_of
+from clearwell.operators.joins import join_skewed, where_id_in
+from tests.compare import plan_of, rows_of
 
 
 def test_a_frequent_key_is_split_where_a_plain_join_leaves_it_whole(spark, settings):
@@ -22,3 +23,16 @@ def test_a_frequent_key_is_split_where_a_plain_join_leaves_it_whole(spark, setti
     assert sorted(split.collect()) == sorted(plain.collect())
     assert "skew=true" in plan_of(split)
     assert "skew=true" not in plan_of(plain)
+
+
+@pytest.mark.parametrize(("limit", "is_broadcast"), [(6, True), (5, False)])
+def test_packed_ids_are_broadcast_only_within_the_limit(spark, settings, limit, is_broadcast):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    wanted = [-(2**63), -65, -64, -1, 0, 31, 32, 63, 64, 2**63 - 1]
+    rows, listed = (
+        spark.createDataFrame([(number,) for number in numbers], "id long")
+        for numbers in ([*wanted, 63, None, -63, -2, 1, 62, 65, 128], [*wanted, 0, None])
+    )
+    kept = where_id_in(rows, listed, "id", limit)
+    assert rows_of(kept) == [(number,) for number in sorted([*wanted, 63])]
+    assert ("BroadcastHashJoin" in plan_of(kept)) == is_broadcast

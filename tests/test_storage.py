@@ -31,13 +31,30 @@ def test_a_failed_write_publishes_none_of_its_transaction(spark, warehouse):
         warehouse.table("others")
 
 
-def test_the_second_of_two_concurrent_writers_is_refused(spark, warehouse):
+def test_the_second_of_two_writers_of_one_table_is_refused(spark, warehouse):
     with pytest.raises(ConcurrentCommitError), warehouse.transaction() as slow:
         slow.append("numbers", spark.range(1))
         warehouse.replace("numbers", spark.range(5, 6))
     assert ids(warehouse.table("numbers")) == [5]
 
 
+def test_concurrent_writers_of_different_tables_both_succeed(spark, warehouse):
+    warehouse.replace("obsolete", spark.range(1))
+    with warehouse.transaction() as slow:
+        slow.append("numbers", spark.range(1))
+        slow.drop("obsolete")
+        warehouse.replace("others", spark.range(1))
+    assert warehouse.snapshot().names() == ["numbers", "others"]
+
+
+def test_compaction_keeps_the_rows_in_fewer_files(spark, warehouse):
+    before = warehouse.replace("numbers", spark.range(0, 40, 1, 20).selectExpr("id % 7 AS id"))
+    warehouse.compact("numbers", ["id"])
+    after = warehouse.table("numbers")
+    assert after.columns == ["id"] and ids(after) == ids(before)
+    assert len(after.inputFiles()) < len(before.inputFiles())
+
+
 def test_an_upsert_rewrites_only_the_files_that_hold_its_keys(spark, warehouse):
     before = warehouse.replace("numbers", spark.range(0, 9, 1, 3).withColumn("age", F.lit("old")))
     with warehouse.transaction() as change:
