@@ -42,7 +42,7 @@ def record_pattern(schema: StructType) -> str:
 
 
 def envelope_pattern(key: str, schema: StructType) -> str:
-    """Matches an object whose members are scalars, but for an array of such records under ``key``."""
+    """Matches an object with an array of such records under ``key``, and otherwise scalars."""
     scalar = rf"{_STRING}{_SPACE}:{_SPACE}(?:{_STRING}|{_NUMBER}|true|false|null)"
     scalars = rf"(?:{scalar}{_before_next('}')})*+"
     records = _member(key, _value(ArrayType(schema)))

@@ -39,7 +39,7 @@ def parse_strictly(text: ColumnOrName, schema: str) -> Column:
 
 
 def parse_members(text: ColumnOrName) -> Column:
-    """The members of a JSON object, null for any other text. A repeated key keeps its last value."""
+    """The members of a JSON object, null for other text. A repeated key keeps its last value."""
 
     def last_values(members: Column) -> Column:
         keys = F.array_distinct(F.map_keys(members))

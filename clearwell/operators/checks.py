@@ -86,7 +86,7 @@ def rule(name: str, condition: Column) -> Check:
 
 
 def unaccepted_values(rows: DataFrame, accepted: Mapping[str, Sequence[str]]) -> DataFrame:
-    """``column_name``, ``value`` and ``n_rows`` for each non-null value outside its column's list."""
+    """``column_name``, ``value`` and ``n_rows`` for each non-null value that is not accepted."""
     strays = [
         F.when(~F.col(name).isin(*values), F.col(name)).alias(name)
         for name, values in accepted.items()
@@ -105,7 +105,7 @@ def orphans(children: DataFrame, parents: DataFrame, keys: Sequence[str]) -> Dat
 
 
 def disagreements(rows: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
-    """Per key, each ``column_name`` in which its rows hold several non-null values (``n_values``)."""
+    """Per key, each ``column_name`` with several non-null values, counted in ``n_values``."""
 
     def as_text(name: str) -> Column:
         # Two instants can print alike when the clocks go back, so they are compared as numbers.

@@ -1,4 +1,4 @@
-"""Connectivity and distances in undirected graphs, given as edges between text nodes ``a`` and ``b``.
+"""Connectivity and distances in undirected graphs whose edges join text nodes ``a`` and ``b``.
 
 One Spark pass per hop is hopeless on long chains. The edges are therefore cut into blocks of
 bounded size, a task settles everything inside its block, and Spark iterates only over what crosses
@@ -13,10 +13,11 @@ from math import ceil
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clearwell.operators.joins import join_skewed
+from clearwell.operators.rows import stack
 from clearwell.storage.scratch import materialize
 
 # About how many edges one task holds in memory.
@@ -24,7 +25,7 @@ BLOCK_EDGES = 250_000
 
 
 def connected_components(edges: DataFrame, block_edges: int = BLOCK_EDGES) -> DataFrame:
-    """``node`` and ``component`` for every end of an edge; a component is named by one of its nodes."""
+    """The ``component`` of every ``node``. A component is named by one of its nodes."""
     return _components(materialize(edges.select("a", "b")), block_edges, depth=0)
 
 
@@ -34,46 +35,39 @@ def nearest_sources(
     """``node``, ``distance`` and nearest ``source``, the least on ties, for all that is reachable.
 
     Both the edges and the ``node`` rows of ``sources`` carry an integer ``graph``, which numbers
-    graphs that have no node in common.
+    graphs that have no node in common. If each of these fits a block, one pass is enough.
     """
-    edges = materialize(edges.select("graph", "a", "b"))
-    starts = sources.select("graph", "node", F.lit(0).alias("distance"), F.col("node").alias("source"))
-    best = starts.drop("graph")
-    if edges.groupBy("graph").count().where(F.col("count") > block_edges).isEmpty():
-        found = _spread(*(rows.withColumnRenamed("graph", "block") for rows in (edges, starts)))
-        return best.union(found).groupBy("node").agg(_closest().alias("to")).select("node", "to.*")
-
-    blocks = materialize(_blocks_by_component(edges, block_edges))
-    homes = materialize(blocks.select(F.explode(F.array("a", "b")).alias("node"), "block").distinct())
-    on_border = materialize(homes.groupBy("node").count().where(F.col("count") > 1).select("node"))
-    frontier = best = materialize(best.distinct())
-    while not frontier.isEmpty():
-        seeds = homes.join(frontier, "node")
-        found = _spread(blocks.join(seeds.select("block").distinct(), "block", "left_semi"), seeds)
-        known_and_new = best.withColumn("new", F.lit(False)).union(found.withColumn("new", F.lit(True)))
-        merged = known_and_new.groupBy("node").agg(_closest("new").alias("to"))
-        merged = materialize(merged.select("node", "to.*"))
-        best = merged.drop("new")
-        frontier = merged.where("new").drop("new").join(on_border, "node", "left_semi")
-    return best
+    edges = materialize(edges.select(F.col("graph").alias("block"), "a", "b"))
+    seeds = sources.select(
+        F.col("graph").alias("block"),
+        "node",
+        F.lit(0).alias("distance"),
+        F.col("node").alias("source"),
+    )
+    if edges.groupBy("block").count().where(F.col("count") > block_edges).isEmpty():
+        linked = seeds.join(_homes(edges), ["block", "node"], "left_semi")
+        return _closest(seeds.drop("block").union(_spread(edges, linked)))
+    blocks = materialize(_blocks_by_component(edges.drop("block"), block_edges))
+    return _spread_across_blocks(blocks, seeds.drop("block"))
 
 
 def _components(edges: DataFrame, block_edges: int, depth: int) -> DataFrame:
     """Contract each block to its local roots, then solve the smaller graph that links the roots."""
-    n_blocks = ceil(2 * edges.count() / block_edges)
-    local_roots = partial(_local_roots, salt=depth)
-    if n_blocks <= 1:
-        return edges.coalesce(1).mapInPandas(local_roots, "node string, component string")
-
+    n_blocks = max(1, ceil(2 * edges.count() / block_edges))
     # Ranges keep a node's neighbours together, and split a hub by its neighbours.
     blocks = edges.union(edges.select("b", "a")).repartitionByRange(n_blocks, "a", "b")
-    roots = materialize(blocks.mapInPandas(local_roots, "node string, root string"))
+    contracted = blocks.mapInPandas(partial(_local_roots, salt=depth), "node string, root string")
+    roots = materialize(contracted)
+    if n_blocks == 1:
+        return roots.withColumnRenamed("root", "component")
+
+    # A node that lies in several blocks has a root in each, and so links those roots.
     parents = materialize(roots.groupBy("node").agg(F.min("root").alias("parent")))
     links = roots.join(parents, "node").where(F.col("root") != F.col("parent"))
-    links = materialize(links.select(F.col("parent").alias("a"), F.col("root").alias("b")).distinct())
+    links = materialize(links.select("parent", "root").distinct().toDF("a", "b"))
     above = _components(links, block_edges, depth + 1).withColumnRenamed("node", "parent")
-    labelled = join_skewed(parents, above, ["parent"], "left")
-    return materialize(labelled.select("node", F.coalesce("component", "parent").alias("component")))
+    component = F.coalesce("component", "parent").alias("component")
+    return materialize(join_skewed(parents, above, ["parent"], "left").select("node", component))
 
 
 def _local_roots(batches: Iterator[pd.DataFrame], salt: int) -> Iterator[pd.DataFrame]:
@@ -99,7 +93,7 @@ def _local_roots(batches: Iterator[pd.DataFrame], salt: int) -> Iterator[pd.Data
 
 def _blocks_by_component(edges: DataFrame, block_edges: int) -> DataFrame:
     """Number the edges by ``block``, cutting only the components that are too large for one."""
-    components = _components(edges.select("a", "b"), block_edges, depth=0)
+    components = _components(edges, block_edges, depth=0)
     labelled = materialize(join_skewed(edges, components.withColumnRenamed("node", "a"), ["a"]))
     sized = join_skewed(labelled, labelled.groupBy("component").count(), ["component"])
     cut = F.when(F.col("count") > block_edges, F.struct("a", "b"))
@@ -107,6 +101,26 @@ def _blocks_by_component(edges: DataFrame, block_edges: int) -> DataFrame:
     return blocks.select(F.spark_partition_id().alias("block"), "a", "b")
 
 
+def _spread_across_blocks(blocks: DataFrame, sources: DataFrame) -> DataFrame:
+    """Spread inside blocks again and again, until no node that two blocks share gets any closer."""
+    homes = materialize(_homes(blocks))
+    shared = materialize(homes.groupBy("node").count().where(F.col("count") > 1).select("node"))
+    frontier = best = materialize(sources.distinct())
+    while not frontier.isEmpty():
+        seeds = homes.join(frontier, "node")
+        active = blocks.join(seeds.select("block").distinct(), "block", "left_semi")
+        offers = stack({False: best, True: _spread(active, seeds)}, "is_new")
+        merged = materialize(_closest(offers, "is_new"))
+        best = merged.drop("is_new")
+        frontier = merged.where("is_new").drop("is_new").join(shared, "node", "left_semi")
+    return best
+
+
+def _homes(blocks: DataFrame) -> DataFrame:
+    """Each ``node`` with every ``block`` that has one of its edges."""
+    return blocks.select(F.explode(F.array("a", "b")).alias("node"), "block").distinct()
+
+
 def _spread(blocks: DataFrame, seeds: DataFrame) -> DataFrame:
     # Each side gets its own block column, as Spark cannot cogroup on one that they share.
     blocks = blocks.select(F.col("block").alias("edge_block"), "a", "b")
@@ -131,5 +145,6 @@ def _spread_in_block(edges: pd.DataFrame, seeds: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame(settled.values(), columns=["node", "distance", "source"])
 
 
-def _closest(*carried: str) -> Column:
-    return F.min(F.struct("distance", "source", *carried))
+def _closest(offers: DataFrame, *tie_breakers: str) -> DataFrame:
+    best = F.min(F.struct("distance", "source", *tie_breakers))
+    return offers.groupBy("node").agg(best.alias("best")).select("node", "best.*")

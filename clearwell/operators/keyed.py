@@ -26,7 +26,7 @@ def greatest_per_key(
 
 
 def latest_label(label: str, instant: str) -> Column:
-    """Aggregate: the most recent non-blank value. Undated ones are oldest; the greatest wins ties."""
+    """Aggregate: the latest non-blank value, the greatest on ties. Undated ones are oldest."""
     text = clean_text(label)
     dated = F.when(text.isNotNull(), F.struct(instant, text.alias("text")))
     return F.max(dated)["text"].alias(label)

@@ -47,7 +47,7 @@ def shape(rows: DataFrame) -> list[Column]:
 
 
 def null_counts(rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Per group and ``column_name``: ``n_rows``, ``n_missing`` and the group's ``n_missing_total``."""
+    """Per group and ``column_name``: ``n_rows``, ``n_missing`` and the total over all columns."""
     counts = rows.groupBy(*by).agg(
         F.count("*").alias("n_rows"), _missing_by_column(rows).alias("_missing")
     )
@@ -71,7 +71,7 @@ def distinct_values(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def numeric_health(rows: DataFrame, measure: str, by: Sequence[str] = ()) -> DataFrame:
-    """Per group, how many measures are missing, infinite or negative, and the range of the finite."""
+    """Per group, the missing, infinite and negative measures, and the range of the finite ones."""
     finite = finite_or_null(measure)
     return rows.groupBy(*by).agg(
         F.count("*").alias("n_rows"),

@@ -65,7 +65,8 @@ def rejection_reason(schema: StructType, members: Column | None = None) -> Colum
         return F.when(found.isNull(), unreadable).otherwise(_schema_fault(found, schema))
 
     plainly_fits = holds(F.col("payload").rlike(record_pattern(schema)))
-    return F.when(~plainly_fits, let(parse_members("payload") if members is None else members, inspect))
+    members = parse_members("payload") if members is None else members
+    return F.when(~plainly_fits, let(members, inspect))
 
 
 def is_unloadable(members: Column, schema: StructType) -> Column:
@@ -91,7 +92,7 @@ def type_records(records: DataFrame, schema: StructType, keep: Sequence[str]) ->
 def judge_records(
     records: DataFrame, schema: StructType, keep: Sequence[str], members: Column | None = None
 ) -> DataFrame:
-    """The ``keep`` columns with either the typed fields or else a ``reason`` and the ``payload``."""
+    """The ``keep`` columns with either the typed fields or a ``reason`` and the ``payload``."""
     reason = rejection_reason(schema, members)
     loadable = F.col("reason").isNull()
     judged = with_computed(records, "reason", reason).select(
@@ -118,7 +119,8 @@ def field_census(objects: DataFrame, lists: Sequence[str] = ()) -> DataFrame:
         return F.struct(F.lit(prefix).alias("prefix"), member_kinds(found).alias("kinds"))
 
     levels = F.concat(F.array(prefixed("", members)), *map(inside, lists))
-    keys = objects.select(F.inline(levels)).select("prefix", F.explode("kinds").alias("key", "kind"))
+    by_level = objects.select(F.inline(levels))
+    keys = by_level.select("prefix", F.explode("kinds").alias("key", "kind"))
     return keys.groupBy(F.concat("prefix", "key").alias("field"), "kind").agg(
         F.count("*").alias("n_values")
     )

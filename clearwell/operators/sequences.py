@@ -25,7 +25,7 @@ _CLOSES_SLICE = "_closes_slice"
 
 @dataclass(frozen=True)
 class Combiner:
-    """An associative operation, both over the rows of a window and over columns. Nulls are skipped."""
+    """An associative operation that skips nulls, over the rows of a window and over columns."""
 
     over_rows: Callable[[Column], Column]
     over_columns: Callable[..., Column]
@@ -124,7 +124,8 @@ def runs(sliced: DataFrame, keys: Sequence[str], order: str, value: str) -> Data
 
     def fuse(pieces: DataFrame, lane: Column, may_continue: Column) -> DataFrame:
         window = Window.partitionBy(*keys, _SLICE).orderBy("first")
-        same = (F.row_number().over(window) > 1) & F.lag(value).over(window).eqNullSafe(F.col(value))
+        has_previous = F.row_number().over(window) > 1
+        same = has_previous & F.lag(value).over(window).eqNullSafe(F.col(value))
         marked = pieces.withColumn(_SLICE, lane).withColumns(
             {
                 "_opens": ~(may_continue & same),

@@ -25,7 +25,7 @@ def distinct_sketch(column: str) -> Column:
 
 
 def merged_estimate(sketches: str) -> Column:
-    """Aggregate: the number of distinct values behind several sketches, shared ones counting once."""
+    """Aggregate: the distinct values behind several sketches, shared ones counting once."""
     return F.hll_sketch_estimate(F.hll_union_agg(sketches))
 
 
@@ -55,7 +55,8 @@ def frequent_values(rows: DataFrame, columns: Sequence[str], share: float) -> Da
     def summary(name: str) -> list[Column]:
         return [F.expr(f"approx_top_k({quoted(name)}, {count}, {10 * count}).item").alias("top")]
 
-    leaders = _summarize(rows, columns, summary).select("column_name", F.explode("top").alias("value"))
+    tops = _summarize(rows, columns, summary)
+    leaders = tops.select("column_name", F.explode("top").alias("value"))
     candidates = leaders.distinct().withColumn("is_candidate", F.lit(True))
     cells = rows.unpivot([], list(columns), "column_name", "value").where("value IS NOT NULL")
     flagged = cells.join(F.broadcast(candidates), ["column_name", "value"], "left")
@@ -70,7 +71,8 @@ def _summarize(
     rows: DataFrame, columns: Sequence[str], summary: Callable[[str], list[Column]]
 ) -> DataFrame:
     """One row of ``summary`` aggregates per ``column_name`` and part of the table."""
-    summaries = F.array(*(F.struct(F.lit(name).alias("column_name"), *summary(name)) for name in columns))
+    labelled = (F.struct(F.lit(name).alias("column_name"), *summary(name)) for name in columns)
+    summaries = F.array(*labelled)
     parts = rows.select(*columns, (F.spark_partition_id() % _PARTS).alias("_part"))
     # A row of nulls counts for nothing, and gives even an empty table its summaries.
     blank = rows.sparkSession.range(0, 1, 1, 1).select(F.lit(0).alias("_part"))

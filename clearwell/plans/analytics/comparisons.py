@@ -21,7 +21,7 @@ from clearwell.schema import (
 
 
 def highest_peaks(results: DataFrame, count: int = 10) -> DataFrame:
-    """Per parameter, unit and year, the communes with the highest measure and when it first came."""
+    """Per parameter, unit and year, the communes with the highest peaks, and when each came."""
     # The least of (negated measure, date) is the greatest measure at its earliest date.
     peak = F.min(F.struct(-F.col(MEASURE), SAMPLED_AT, MEASURE))
     peaks = (

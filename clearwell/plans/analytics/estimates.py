@@ -19,7 +19,8 @@ _RANK_ACCURACY = 2_000
 def measure_percentiles(results: DataFrame) -> DataFrame:
     """The median and upper percentiles of each parameter, unit and year."""
     estimates = F.percentile_approx(MEASURE, list(_PERCENTILES.values()), _RANK_ACCURACY)
-    groups = measured(results, PARAMETER, UNIT, SAMPLED_AT).groupBy(PARAMETER, UNIT, sampling_year())
+    usable = measured(results, PARAMETER, UNIT, SAMPLED_AT)
+    groups = usable.groupBy(PARAMETER, UNIT, sampling_year())
     return groups.agg(
         F.count("*").alias("n_values"),
         *(estimates[place].alias(name) for place, name in enumerate(_PERCENTILES)),

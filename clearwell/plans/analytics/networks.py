@@ -22,7 +22,6 @@ from clearwell.schema import (
     SERIES,
     UNIT,
 )
-from clearwell.storage.scratch import materialize
 
 _LINK = (COMMUNE, NETWORK_CODE, "annee")
 
@@ -62,7 +61,7 @@ def zones(results: DataFrame) -> DataFrame:
     uses = uses.select(COMMUNE, F.explode_outer(f"{NETWORKS}.code").alias(NETWORK_CODE)).distinct()
     commune, network = _node(COMMUNE), _node(NETWORK_CODE)
     edges = uses.select(commune.alias("a"), F.coalesce(network, commune).alias("b"))
-    nodes = materialize(connected_components(edges).select(_commune_of("node"), "component"))
+    nodes = connected_components(edges).select(_commune_of("node"), "component")
     sizes = nodes.groupBy("component").agg(
         F.min(COMMUNE).alias("zone"),
         F.count(COMMUNE).alias("n_communes"),
@@ -72,7 +71,7 @@ def zones(results: DataFrame) -> DataFrame:
 
 
 def exposure(results: DataFrame, listing: DataFrame) -> DataFrame:
-    """Per year, the communes that networks connect to a bacteriological failure, and how closely."""
+    """Per year, the communes that networks link to a bacteriological failure, and how closely."""
     year = F.col("annee")
     failures = results.where(F.col(BACTERIOLOGICAL_VERDICT) == "N")
     failures = failures.select(COMMUNE, sampling_year()).dropna().distinct()

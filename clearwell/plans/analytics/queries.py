@@ -64,7 +64,7 @@ def top_communes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def results_by_actor(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give the range and mean of each parameter for every management unit, distributor and owner."""
+    """Give each parameter's range and mean for every management unit, distributor and owner."""
     return comparisons.by_actor(read_table(spark, data_dir, "raw_results"))
 
 

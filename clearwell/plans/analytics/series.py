@@ -102,4 +102,5 @@ def stand_ins(results: DataFrame) -> DataFrame:
     known = F.when(F.isnotnull("filled_value"), known)
     sliced = slice_by_time(instants, SAMPLED_AT)
     offers = with_running(sliced, SERIES, SAMPLED_AT, "last_known", known, MAX).where("wanted")
-    return join_skewed(dated.where(lacks_measure), offers, at).select(REFERENCE, *at, "last_known.*")
+    filled = join_skewed(dated.where(lacks_measure), offers, at)
+    return filled.select(REFERENCE, *at, "last_known.*")

@@ -51,7 +51,7 @@ def filter_requested_scopes(spark: SparkSession, data_dir: str) -> DataFrame:
 def filter_period(
     spark: SparkSession, data_dir: str, start: str = "2024-01-01", end: str = "2025-01-01"
 ) -> DataFrame:
-    """Give the results sampled from ``start`` until just before ``end`` (ISO-8601, UTC by default)."""
+    """Give the results sampled in a period, its end excluded. Both ends are ISO-8601 text."""
     results = read_table(spark, data_dir, "raw_results").select(*_ESSENTIALS)
     return rows.where_between(results, SAMPLED_AT, *map(datetime.fromisoformat, (start, end)))
 

@@ -140,7 +140,8 @@ def _ranges(pending: DataFrame, count: int) -> Iterator[Column]:
     """Conditions on ``batch_id`` with about equally many batches each, which scans can prune by."""
     batch = F.col("batch_id")
     shares = [step / count for step in range(1, count + 1)]
-    low, last, cuts = pending.agg(F.min(batch), F.max(batch), F.percentile_approx(batch, shares)).first()
+    bounds = pending.agg(F.min(batch), F.max(batch), F.percentile_approx(batch, shares))
+    low, last, cuts = bounds.first()
     if cuts is None:
         return
     for high in sorted({*(cut for cut in cuts[:-1] if low <= cut < last), last}):

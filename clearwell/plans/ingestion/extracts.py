@@ -198,7 +198,8 @@ def _receipts(extracts: DataFrame, walked: DataFrame) -> DataFrame:
     )
     counts = ["n_pages", "n_fetched"]
     every_extract = extracts.join(walks, "extract_id", "left").fillna(0, counts)
-    return every_extract.select("extract_id", *SCOPE, "started_at", outcome.alias("outcome"), *counts)
+    judged = every_extract.withColumn("outcome", outcome)
+    return judged.select("extract_id", *SCOPE, "started_at", "outcome", *counts)
 
 
 def _typed_records(pages: DataFrame) -> DataFrame:

@@ -54,7 +54,7 @@ def look_up(warehouse: Warehouse, table: str = RAW_TABLE) -> LoadReceipt:
 
 
 def load_text_dated(rows: DataFrame, warehouse: Warehouse, table: str) -> DataFrame:
-    """Publish an extract whose dates are still text, quarantining the rows where they are invalid."""
+    """Publish an extract whose dates are still text, quarantining the rows with invalid ones."""
     has_invalid_date = is_invalid_instant(SAMPLED_AT)
     conformed = conform(rows.where(~has_invalid_date), RESULT)
     with warehouse.transaction() as change:

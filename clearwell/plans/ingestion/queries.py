@@ -17,11 +17,12 @@ from clearwell.schema import (
     FIELDS,
     MEASURE,
     REFERENCE,
+    SAMPLE,
     SAMPLED_AT,
     SCALAR_FIELDS,
     SCOPE,
 )
-from clearwell.sources.tables import read_as_stored, read_table
+from clearwell.sources.tables import read_as_stored, read_table, spread
 from clearwell.storage.warehouse import Warehouse
 
 
@@ -47,7 +48,9 @@ def ingest_all_scopes(
     return warehouse.table(loads.RAW_TABLE).select(*SCALAR_FIELDS, n_networks())
 
 
-def ingest_receipts(spark: SparkSession, data_dir: str, destination: str | None = None) -> DataFrame:
+def ingest_receipts(
+    spark: SparkSession, data_dir: str, destination: str | None = None
+) -> DataFrame:
     """Log how every extract ended, with the pages and records that it got."""
     receipts = extracts.log_receipts(*_landed(spark, data_dir), Warehouse(spark, destination))
     return receipts.select("extract_id", "outcome", "n_pages", "n_fetched")
@@ -109,7 +112,7 @@ def replace_raw_table(
 ) -> DataFrame:
     """Swap the whole raw table for a typed extract, and read it back."""
     warehouse = Warehouse(spark, destination)
-    loads.replace_results(read_as_stored(spark, data_dir, "raw_results"), warehouse)
+    loads.replace_results(spread(read_as_stored(spark, data_dir, "raw_results"), SAMPLE), warehouse)
     return warehouse.table(loads.RAW_TABLE).select(*SCALAR_FIELDS, n_networks())
 
 
@@ -132,7 +135,9 @@ def conform_schema(spark: SparkSession, data_dir: str, destination: str | None =
 def parse_utc(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the older extract's text dates as instants, marking each ok, missing or invalid."""
     dates = read_table(spark, data_dir, "narrow_results").select(
-        REFERENCE, F.col(SAMPLED_AT).alias("date_text"), parse_instant(SAMPLED_AT).alias("sampled_at")
+        REFERENCE,
+        F.col(SAMPLED_AT).alias("date_text"),
+        parse_instant(SAMPLED_AT).alias("sampled_at"),
     )
     status = F.when(F.isnotnull("sampled_at"), "ok").when(F.col("date_text") != "", "invalid")
     return dates.withColumn("status", status.otherwise("missing"))

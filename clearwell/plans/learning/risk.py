@@ -30,7 +30,7 @@ _REGULARISATION = 0.02
 
 
 def score_samples(results: DataFrame, cutoff: datetime) -> DataFrame:
-    """Fit a logistic model on the samples before ``cutoff``, and give the later ones their ``risk``.
+    """Fit a logistic model on the samples before ``cutoff``, and give later ones their ``risk``.
 
     The model sees the season, the parameters to be analysed and the commune's verdicts in earlier
     months. It never sees a sample's own results; ``label`` is there to evaluate it.

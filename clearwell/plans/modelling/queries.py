@@ -17,7 +17,7 @@ from clearwell.schema import (
     SCALAR_FIELDS,
     SERIES,
 )
-from clearwell.sources.tables import read_table
+from clearwell.sources.tables import read_table, spread
 from clearwell.storage.warehouse import Warehouse
 
 
@@ -26,7 +26,7 @@ def build_star_schema(
 ) -> DataFrame:
     """Build, test and publish all models together, and report the size of each."""
     warehouse = Warehouse(spark, destination)
-    star_schema.build(read_table(spark, data_dir, "raw_results"), warehouse)
+    star_schema.build(spread(read_table(spark, data_dir, "raw_results"), SAMPLE), warehouse)
     return star_schema.inventory(warehouse.snapshot())
 
 

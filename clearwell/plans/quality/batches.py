@@ -12,6 +12,7 @@ from clearwell.functions.expressions import holds, let
 from clearwell.functions.json_values import as_string, json_kind
 from clearwell.functions.times import parse_instant
 from clearwell.operators.checks import Check
+from clearwell.operators.profile import time_span
 from clearwell.operators.records import with_members
 from clearwell.schema import (
     COMMUNE,
@@ -37,38 +38,15 @@ def profile_batches(
     A record is parsed once and becomes a few *facts*: its keys, its reference and its two codes.
     Equal facts are merged before batches are, so a huge batch is spread over many tasks.
     """
-    members = F.col("members")
-    is_object = members.isNotNull()
-    filled = F.filter(F.map_values(members), lambda value: ~F.is_variant_null(value))
-    tallies = {
-        "n_rows": is_object,
-        "n_filled": F.array_size(filled),
-        "n_not_numeric": ~json_kind(members[MEASURE]).isin("number", "null", "absent"),
-        "n_undated": is_object & F.isnull("sampled_at"),
-        "n_not_listed": is_object & (json_kind(members[NETWORKS]) != "array"),
-        **(more_tallies or {}),
-    }
-    dated = with_members(records).withColumn(
-        "sampled_at", let(as_string(members[SAMPLED_AT]), parse_instant)
-    )
-    per_record = dated.select(
-        "batch_id",
-        "sampled_at",
-        _facts(members).alias("facts"),
-        *(tally.cast("long").alias(name) for name, tally in tallies.items()),
-    )
-    facts = per_record.select("batch_id", "sampled_at", *tallies, F.inline_outer("facts"))
-    distinct_facts = facts.groupBy("batch_id", "topic", "is_text", "value").agg(
-        F.min("sampled_at").alias("date_min"),
-        F.max("sampled_at").alias("date_max"),
-        *(F.sum(name).alias(name) for name in tallies),
-    )
+    tallies = _record_tallies() | dict(more_tallies or {})
+    facts = _distinct_facts(records, tallies)
 
     topic, value = F.col("topic"), F.col("value")
     # Every record has exactly one fact about its reference, so the tallies are read from those.
     counts = {name: F.sum(F.when(topic == REFERENCE, F.col(name))) for name in tallies}
+    n_references = F.count_if((topic == REFERENCE) & (F.col("n_rows") > 0))
+    counts["n_duplicates"] = counts["n_rows"] - n_references
     counts["n_columns"] = F.count_if(topic == "key")
-    counts["n_duplicates"] = counts["n_rows"] - F.count_if((topic == REFERENCE) & (F.col("n_rows") > 0))
     counts["n_missing"] = counts["n_rows"] * counts["n_columns"] - counts["n_filled"]
     others = {"date_min": F.min("date_min"), "date_max": F.max("date_max")}
     for code, label in _SCOPE_LABELS.items():
@@ -76,7 +54,7 @@ def profile_batches(
         counts[f"n_{label}s"] = F.count_if((topic == code) & value.isNotNull())
         others[f"any_{label}"] = F.max(text)
         others[f"{label}s"] = F.sort_array(F.collect_list(text))
-    figures = distinct_facts.groupBy("batch_id").agg(
+    figures = facts.groupBy("batch_id").agg(
         *(figure.alias(name) for name, figure in (counts | others).items())
     )
     return batches.join(figures, "batch_id", "left").fillna(0, list(counts))
@@ -129,6 +107,37 @@ def summary(profile: DataFrame) -> DataFrame:
     )
 
 
+def _record_tallies() -> dict[str, Column]:
+    """What each record adds to the counts of its batch."""
+    members = F.col("members")
+    is_object = members.isNotNull()
+    filled = F.filter(F.map_values(members), lambda value: ~F.is_variant_null(value))
+    return {
+        "n_rows": is_object,
+        "n_filled": F.array_size(filled),
+        "n_not_numeric": ~json_kind(members[MEASURE]).isin("number", "null", "absent"),
+        "n_undated": is_object & F.isnull("sampled_at"),
+        "n_not_listed": is_object & (json_kind(members[NETWORKS]) != "array"),
+    }
+
+
+def _distinct_facts(records: DataFrame, tallies: Mapping[str, Column]) -> DataFrame:
+    """Each batch's distinct facts, with the dates and tallies of the records that state them."""
+    members = F.col("members")
+    sampled_at = let(as_string(members[SAMPLED_AT]), parse_instant)
+    dated = with_members(records).withColumn("sampled_at", sampled_at)
+    per_record = dated.select(
+        "batch_id",
+        "sampled_at",
+        _facts(members).alias("facts"),
+        *(tally.cast("long").alias(name) for name, tally in tallies.items()),
+    )
+    facts = per_record.select("batch_id", "sampled_at", *tallies, F.inline_outer("facts"))
+    return facts.groupBy("batch_id", "topic", "is_text", "value").agg(
+        *time_span("sampled_at"), *(F.sum(name).alias(name) for name in tallies)
+    )
+
+
 def _facts(members: Column) -> Column:
     def fact(topic: str, is_text: Column, value: Column) -> Column:
         return F.struct(F.lit(topic).alias("topic"), is_text.alias("is_text"), value.alias("value"))

@@ -29,5 +29,6 @@ def envelope_keys(pages: DataFrame) -> DataFrame:
     """Responses by status, top-level key and JSON type. Other bodies count as ``unreadable``."""
     unreadable = F.create_map(F.lit(""), F.lit("unreadable"))
     kinds = F.coalesce(member_kinds(F.col("members")), unreadable)
-    keys = with_members(pages, "body").select("http_status", F.explode(kinds).alias("field", "kind"))
+    opened = with_members(pages, "body")
+    keys = opened.select("http_status", F.explode(kinds).alias("field", "kind"))
     return keys.groupBy("http_status", "field", "kind").agg(F.count("*").alias("n_responses"))

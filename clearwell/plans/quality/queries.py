@@ -51,7 +51,8 @@ def duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 def table_shape(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the rows and columns of each table of results."""
     tables = {name: read_as_stored(spark, data_dir, name) for name in _RESULT_TABLES}
-    return stack({name: rows.agg(*profile.shape(rows)) for name, rows in tables.items()}, "table_name")
+    shapes = {name: rows.agg(*profile.shape(rows)) for name, rows in tables.items()}
+    return stack(shapes, "table_name")
 
 
 def duplicate_count(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,7 +65,8 @@ def duplicate_count(spark: SparkSession, data_dir: str) -> DataFrame:
 def time_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the period that each table of results covers, and its rows without a usable date."""
     dates = {name: read_table(spark, data_dir, name).select(SAMPLED_AT) for name in _RESULT_TABLES}
-    dates["narrow_results"] = dates["narrow_results"].withColumn(SAMPLED_AT, parse_instant(SAMPLED_AT))
+    still_text = dates["narrow_results"]
+    dates["narrow_results"] = still_text.withColumn(SAMPLED_AT, parse_instant(SAMPLED_AT))
     return stack(dates, "table_name").groupBy("table_name").agg(*profile.time_coverage(SAMPLED_AT))
 
 
@@ -79,7 +81,7 @@ def null_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def null_counts_by_parameter(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Break missing cells down by parameter: a gap that is normal for one is a fault for another."""
+    """Count missing cells by parameter, since a gap is normal for one and a fault for another."""
     counts = profile.null_counts(read_table(spark, data_dir, "raw_results"), [PARAMETER])
     share = F.col("n_missing") / F.col("n_rows")
     return counts.drop("n_missing_total").withColumn("missing_share", share)
@@ -120,7 +122,8 @@ def table_checks(
     """
     tables = {name: read_as_stored(spark, data_dir, name) for name in _RESULT_TABLES}
     reports = {
-        name: checks.run_checks(rows, stored.structural_checks(rows)) for name, rows in tables.items()
+        name: checks.run_checks(rows, stored.structural_checks(rows))
+        for name, rows in tables.items()
     }
     requested = {COMMUNE: commune, PARAMETER: parameter}
     scope = where_equal(tables["raw_results"], requested)

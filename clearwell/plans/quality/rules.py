@@ -77,7 +77,12 @@ def contradicted_measures(results: DataFrame) -> DataFrame:
     tested = with_computed(results, "text_value", plain_number(RESULT_TEXT))
     failing = tested.where(written.isNotNull() & problem.isNotNull())
     return failing.select(
-        REFERENCE, PARAMETER, RESULT_TEXT, written, measure.alias("measure"), problem.alias("problem")
+        REFERENCE,
+        PARAMETER,
+        RESULT_TEXT,
+        written,
+        measure.alias("measure"),
+        problem.alias("problem"),
     )
 
 

@@ -22,7 +22,8 @@ def result_versions(feed: DataFrame) -> DataFrame:
     deliveries = deliveries.select(REFERENCE, RESULT_TEXT, *DELIVERY_ORDER).distinct()
     ordered = deliveries.withColumn("arrival", F.struct(*DELIVERY_ORDER))
     # Any number of deliveries can share an instant, so the calendar would not split them.
-    stretches = runs(slice_by_range(ordered, [REFERENCE], "arrival"), [REFERENCE], "arrival", RESULT_TEXT)
+    sliced = slice_by_range(ordered, [REFERENCE], "arrival")
+    stretches = runs(sliced, [REFERENCE], "arrival", RESULT_TEXT)
     sliced = slice_by_range(stretches, [REFERENCE], "first")
     return with_running(sliced, [REFERENCE], "first", "n_earlier", F.lit(1), SUM).select(
         REFERENCE,
@@ -37,7 +38,8 @@ def result_versions(feed: DataFrame) -> DataFrame:
 
 def distributor_periods(results: DataFrame) -> DataFrame:
     """The gapless periods over which a commune's samples name the same distributor."""
-    named = results.select(COMMUNE, SAMPLED_AT, clean_text(_DISTRIBUTOR).alias(_DISTRIBUTOR)).dropna()
+    name = clean_text(_DISTRIBUTOR).alias(_DISTRIBUTOR)
+    named = results.select(COMMUNE, SAMPLED_AT, name).dropna()
     instants = named.groupBy(COMMUNE, SAMPLED_AT).agg(F.max(_DISTRIBUTOR).alias(_DISTRIBUTOR))
     return runs(slice_by_time(instants, SAMPLED_AT), [COMMUNE], SAMPLED_AT, _DISTRIBUTOR).select(
         COMMUNE,
@@ -55,4 +57,5 @@ def arrival_delays(feed: DataFrame, results: DataFrame) -> DataFrame:
     new = first.join(results.select(REFERENCE).distinct(), REFERENCE, "left_anti").select("first.*")
     delay = F.datediff(utc_date("received_at"), utc_date(SAMPLED_AT))
     delays = new.select(PARAMETER, delay.alias("days")).dropna()
-    return exact_quantiles(delays, [PARAMETER], "days", _DELAYS).withColumnRenamed("n", "n_analyses")
+    ranked = exact_quantiles(delays, [PARAMETER], "days", _DELAYS)
+    return ranked.withColumnRenamed("n", "n_analyses")

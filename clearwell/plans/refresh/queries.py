@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from clearwell.plans.ingestion.loads import RAW_TABLE, replace_results
 from clearwell.plans.refresh import feed, history, indicators, scopes
-from clearwell.schema import MEASURE, REFERENCE, RESULT_TEXT, SAMPLED_AT, SCOPE
-from clearwell.sources.tables import read_table
+from clearwell.schema import MEASURE, REFERENCE, RESULT_TEXT, SAMPLE, SAMPLED_AT, SCOPE
+from clearwell.sources.tables import read_table, spread
 from clearwell.storage.warehouse import Warehouse
 
 
@@ -22,7 +22,9 @@ def incremental_load(
     with warehouse.transaction() as change:
         feed.merge_feed(read_table(spark, data_dir, "result_feed"), change, RAW_TABLE)
     merged = warehouse.table(RAW_TABLE).fillna("kept", ["origin"])
-    return merged.select(REFERENCE, *SCOPE, SAMPLED_AT, RESULT_TEXT, MEASURE, "origin", "delivery_id")
+    return merged.select(
+        REFERENCE, *SCOPE, SAMPLED_AT, RESULT_TEXT, MEASURE, "origin", "delivery_id"
+    )
 
 
 def refresh_scopes(spark: SparkSession, data_dir: str, destination: str | None = None) -> DataFrame:
@@ -70,9 +72,11 @@ def publication_delay(spark: SparkSession, data_dir: str) -> DataFrame:
 def _with_raw_table(spark: SparkSession, data_dir: str, destination: str | None) -> Warehouse:
     warehouse = Warehouse(spark, destination)
     if RAW_TABLE not in warehouse.snapshot():
-        replace_results(read_table(spark, data_dir, "raw_results"), warehouse, allow_empty=True)
+        results = spread(read_table(spark, data_dir, "raw_results"), SAMPLE)
+        replace_results(results, warehouse, allow_empty=True)
     return warehouse
 
 
 def _fetched(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    return read_table(spark, data_dir, "record_batches"), read_table(spark, data_dir, "wire_records")
+    batches = read_table(spark, data_dir, "record_batches")
+    return batches, read_table(spark, data_dir, "wire_records")

@@ -31,7 +31,8 @@ def reload_scopes(batches: DataFrame, records: DataFrame, change: Transaction, t
     tallies = records.groupBy("batch_id").agg(
         F.count("*").alias("n_records"), F.count(rejection_reason(RESULT)).alias("n_bad")
     )
-    judged = materialize(batches.join(tallies, "batch_id", "left").fillna(0, ["n_records", "n_bad"]))
+    every_batch = batches.join(tallies, "batch_id", "left")
+    judged = materialize(every_batch.fillna(0, ["n_records", "n_bad"]))
     is_usable = (F.col("n_records") > 0) & (F.col("n_bad") == 0)
     change.upsert(UNUSABLE_BATCHES, judged.where(~is_usable), ["batch_id"])
 

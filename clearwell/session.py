@@ -17,6 +17,9 @@ _STARTUP_SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
     # Recording a Python call site for every column makes wide plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Jobs of many steps keep needing the same generated code; these two let it be reused.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 _SQL_DEFAULTS = {
@@ -47,7 +50,7 @@ def build_session(
 
 
 def accept_repeated_keys(spark: SparkSession) -> None:
-    """Let a nested JSON object repeat a key and keep its last value; Spark would call it malformed."""
+    """Let a nested JSON object repeat a key, as JSON allows, and keep its last value."""
     spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
 
 

@@ -94,7 +94,8 @@ def fetch_pages(
                     row = {"extract_id": extract["extract_id"], **response}
                     yield pa.RecordBatch.from_pylist([row], _ARROW_RESPONSE)
 
-    requests = extracts.select("extract_id", "first_url").repartition(policy.connections, "first_url")
+    requests = extracts.select("extract_id", "first_url")
+    requests = requests.repartition(policy.connections, "first_url")
     return requests.sortWithinPartitions("first_url").mapInArrow(fetch, _RESPONSE)
 
 

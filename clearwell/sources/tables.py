@@ -34,7 +34,8 @@ SCHEMAS = {
     ),
 }
 
-_JSON_TABLES = ("api_pages", "wire_records")
+# The tables that hold JSON text, with their row ids.
+_JSON_TABLES = {"api_pages": "response_id", "wire_records": "record_id"}
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -43,16 +44,17 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     if name not in _JSON_TABLES:
         return rows
     accept_repeated_keys(spark)
-    return spread(rows)
+    return spread(rows, _JSON_TABLES[name])
 
 
-def spread(scan: DataFrame) -> DataFrame:
+def spread(scan: DataFrame, by: str) -> DataFrame:
     """Share a scan among the cores if it has too few splits for them; a large one is left alone.
 
-    Splits are cut by compressed size, and a few compressed megabytes of JSON take seconds to parse.
+    Splits are cut by compressed size, and a few compressed megabytes can take seconds to parse or
+    to write again.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if scan.rdd.getNumPartitions() * 2 < cores else scan
+    return scan.repartition(cores, by) if scan.rdd.getNumPartitions() * 2 < cores else scan
 
 
 def read_as_stored(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

@@ -43,7 +43,9 @@ CONFORMITY_ALERTS = "conformity_alerts"
 BATCH_COMPLETION = "batch_completion"
 
 
-def ingest_pages(pages: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
+def ingest_pages(
+    pages: DataFrame, warehouse: Warehouse, every: str | None = None
+) -> StreamingQuery:
     """Append the typed records of each page as it lands, without waiting for its whole extract."""
     place = ("response_id", "pos", "extract_id")
     tables = {
@@ -58,7 +60,8 @@ def ingest_pages(pages: DataFrame, warehouse: Warehouse, every: str | None = Non
     )
 
     def append(batch: DataFrame, change: Transaction) -> None:
-        elements = page_elements(open_pages(spread(batch)), usable=F.isnotnull("data"))
+        opened = open_pages(spread(batch, "response_id"))
+        elements = page_elements(opened, usable=F.isnotnull("data"))
         keep = [*REJECTED_RESPONSE_COLUMNS, "pos"]
         judged = judge_records(elements, RESULT, keep, as_members(F.col("element")))
         change.append_routed(judged, route, tables)
@@ -66,7 +69,9 @@ def ingest_pages(pages: DataFrame, warehouse: Warehouse, every: str | None = Non
     return sink.start(pages, warehouse, STREAMED_RESULTS, append, every)
 
 
-def land_deliveries(feed: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
+def land_deliveries(
+    feed: DataFrame, warehouse: Warehouse, every: str | None = None
+) -> StreamingQuery:
     """Append each delivery once, however long after the first its copies come."""
 
     def append_new(batch: DataFrame, change: Transaction) -> None:
@@ -81,7 +86,9 @@ def land_deliveries(feed: DataFrame, warehouse: Warehouse, every: str | None = N
     return sink.start(feed, warehouse, LANDED_DELIVERIES, append_new, every)
 
 
-def upsert_results(feed: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
+def upsert_results(
+    feed: DataFrame, warehouse: Warehouse, every: str | None = None
+) -> StreamingQuery:
     """Keep the last delivery of each analysis, in whatever order the deliveries land."""
 
     def merge(batch: DataFrame, change: Transaction) -> None:
@@ -138,7 +145,9 @@ def track_completion(
     counts = (
         announcements.unionByName(arrivals, allowMissingColumns=True)
         .groupBy("batch_id")
-        .agg(F.max("expected_rows").alias("expected_rows"), F.count("record_id").alias("n_received"))
+        .agg(
+            F.max("expected_rows").alias("expected_rows"), F.count("record_id").alias("n_received")
+        )
     )
     expected, received = F.col("expected_rows"), F.col("n_received")
     state = (

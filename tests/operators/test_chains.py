@@ -32,7 +32,8 @@ def test_chains_are_walked_alike_in_rows_and_by_doubling(spark, short_chain):
         [(chain, *link, f"note {link[0]}") for chain in chains for link in chains[chain].items()],
         "chain long, node string, target string, note string",
     )
-    starts = spark.createDataFrame([(chain, "0") for chain in [*chains, 99]], "chain long, start string")
+    first_nodes = [(chain, "0") for chain in [*chains, 99]]
+    starts = spark.createDataFrame(first_nodes, "chain long, start string")
     walked = follow_links(links, starts, short_chain)
     expected = [step for chain, targets in chains.items() for step in walk_by_hand(chain, targets)]
     assert rows_of(walked, "chain", "step", "node", "target_exists", "note") == expected

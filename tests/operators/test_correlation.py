@@ -19,7 +19,7 @@ def test_correlations_use_the_shared_observations_only(spark, settings):
         "rare": {number: value for number, value in base.items() if number < 9},
         "sparse": {number: value**2 for number, value in base.items() if number % 8 == 0},
     }
-    cells = [(number, name, value) for name in variables for number, value in variables[name].items()]
+    cells = [(number, name, x) for name in variables for number, x in variables[name].items()]
     lower_repeats = [(number, name, value - 1) for number, name, value in cells[::5]]
     rows = spark.createDataFrame(cells + lower_repeats, "sample long, name string, value double")
 
@@ -31,5 +31,6 @@ def test_correlations_use_the_shared_observations_only(spark, settings):
         if len(shared) >= 10:
             expected.append((a, b, len(shared), correlation(x, y) if varies else None))
     found = pairwise_correlations(rows, "sample", ["name"], "value", min_shared=10)
-    ordered = found.select(F.least("a.name", "b.name"), F.greatest("a.name", "b.name"), "n", "correlation")
+    names = ("a.name", "b.name")
+    ordered = found.select(F.least(*names), F.greatest(*names), "n", "correlation")
     assert_same_rows(ordered.collect(), expected)

@@ -14,7 +14,8 @@ def test_a_frequent_key_is_split_where_a_plain_join_leaves_it_whole(spark, setti
             "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
         }
     )
-    rows = spark.range(0, 60_000, 1, 8).selectExpr("if(id % 3 = 0, 0, id % 500) AS key", "md5(string(id)) AS x")
+    numbers = spark.range(0, 60_000, 1, 8)
+    rows = numbers.selectExpr("if(id % 3 = 0, 0, id % 500) AS key", "md5(string(id)) AS x")
     sizes = rows.groupBy("key").count()
     plain, split = (
         joined.groupBy("key").agg(F.max("x"), F.max("count"))

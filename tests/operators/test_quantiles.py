@@ -7,7 +7,7 @@ import pytest
 from clearwell.operators.quantiles import BINS, exact_quantiles
 from tests.compare import rows_of
 
-QUANTILES = {"low": Fraction(1, 4), "mid": Fraction(1, 2), "high": Fraction(19, 20), "top": Fraction(1)}
+QUANTILES = {f"p{percent}": Fraction(percent, 100) for percent in (25, 50, 95, 100)}
 
 
 @pytest.mark.parametrize("bins", [BINS, 16])

@@ -22,7 +22,8 @@ def reasons(spark, payloads, schema=RESULT):
 
 def matches(spark, texts, pattern):
     records = frame(spark, "wire_records", wire({1: texts}))
-    return [found for _, found in rows_of(records.select("record_id", F.col("payload").rlike(pattern)))]
+    matched = records.select("record_id", F.col("payload").rlike(pattern))
+    return [found for _, found in rows_of(matched)]
 
 
 def reason_by_hand(payload):
@@ -57,7 +58,8 @@ def mistyped(text, chance):
     """``text`` with a character or two inserted, dropped or replaced."""
     for _ in range(chance.choice([1, 1, 2])):
         at = chance.randrange(len(text) + 1)
-        text = text[:at] + chance.choice(["", *'{}[],:"\\ \n01.e-']) + text[at + chance.randrange(2) :]
+        typed = chance.choice(["", *'{}[],:"\\ \n01.e-'])
+        text = text[:at] + typed + text[at + chance.randrange(2) :]
     return text
 
 
@@ -114,7 +116,8 @@ def test_the_record_pattern_clears_exactly_the_days_of_a_common_year(spark):
 
 def test_a_very_long_text_is_kept_whole(spark):
     conclusion = 'une "ligne"\n' * 50_000
-    records = frame(spark, "wire_records", wire({1: [{"conclusion_conformite_prelevement": conclusion}]}))
+    payload = {"conclusion_conformite_prelevement": conclusion}
+    records = frame(spark, "wire_records", wire({1: [payload]}))
     judged = judge_records(records, RESULT, [])
     assert rows_of(judged, "reason", "conclusion_conformite_prelevement") == [(None, conclusion)]
 

@@ -2,6 +2,7 @@
 
 import random
 from datetime import timedelta
+from functools import partial
 from itertools import groupby
 
 import pytest
@@ -21,7 +22,7 @@ def series():
     def points(count):
         hours = sorted(chance.sample(range(0, 2400, 6), count))
         values = [chance.choice([1, 1, 1, 1, 7, None]) for _ in hours]
-        return [(utc("1969-12-01") + timedelta(hours=at), value) for at, value in zip(hours, values)]
+        return list(zip((utc("1969-12-01") + timedelta(hours=at) for at in hours), values))
 
     return {"dense": points(250), "lone": points(1), "sparse": points(14)}
 
@@ -49,7 +50,7 @@ def test_previous_reaches_across_slices(sliced, series):
     ]
 
 
-@pytest.mark.parametrize(("how", "combine"), [(SUM, sum), (MAX, lambda seen: max(seen, default=None))])
+@pytest.mark.parametrize(("how", "combine"), [(SUM, sum), (MAX, partial(max, default=None))])
 def test_running_values_cover_all_earlier_rows(sliced, series, how, combine):
     running = sequences.with_running(sliced, ["key"], "at", "so_far", F.col("value"), how)
     assert rows_of(running, "key", "at", "so_far") == [

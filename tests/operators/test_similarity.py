@@ -15,10 +15,12 @@ def is_one_edit(first, second):
 
 def test_pairs_equal_those_found_by_comparing_all(spark):
     chance = random.Random(8)
-    texts = {"".join(chance.choices("ab é\u0301\U0001d400", k=chance.randint(1, 5))) for _ in range(400)}
+    alphabet = "ab é\N{COMBINING ACUTE ACCENT}\N{MATHEMATICAL BOLD CAPITAL A}"
+    texts = {"".join(chance.choices(alphabet, k=chance.randint(1, 5))) for _ in range(400)}
     long = "".join(chance.choices("ab", k=3000))
     texts |= {long, long + "a", long[:-1] + "c"}
-    pairs = one_edit_pairs(spark.createDataFrame([(text,) for text in texts], "text string"), "text")
+    rows = spark.createDataFrame([(text,) for text in texts], "text string")
+    pairs = one_edit_pairs(rows, "text")
     expected = [pair for pair in combinations(sorted(texts), 2) if is_one_edit(*pair)]
     assert rows_of(pairs, "a.text", "b.text") == expected
 

@@ -39,7 +39,7 @@ def test_percentiles_are_measures_of_nearly_the_right_rank(spark, data_dir):
     )
     groups = {group[:3]: group[3] for group in groups if None not in group}
     found = rows_of(analytics.approx_measure_quantiles(spark, data_dir))
-    assert [row[:4] for row in found] == sorted((*key, len(values)) for key, values in groups.items())
+    assert [row[:4] for row in found] == sorted((*key, len(groups[key])) for key in groups)
     for row in found:
         values = groups[row[:3]]
         slack = 0.001 * len(values) + 1

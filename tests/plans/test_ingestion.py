@@ -39,7 +39,8 @@ def test_receipts_name_the_first_fault_of_each_walk(spark, warehouse):
     )
     for _ in range(2):
         extracts.log_receipts(runs, fetched, warehouse)
-    assert rows_of(warehouse.table(extracts.RUN_LOG), "extract_id", "outcome", "n_pages", "n_fetched") == [
+    run_log = warehouse.table(extracts.RUN_LOG)
+    assert rows_of(run_log, "extract_id", "outcome", "n_pages", "n_fetched") == [
         (1, "ok", 3, 3),
         (2, "no_response", 1, 1),
         (3, "loop", 1, 1),
@@ -111,14 +112,16 @@ def test_unpacking_keeps_each_element_as_json_and_quarantines_other_responses(sp
 
 
 def test_rejected_payloads_are_quarantined_beside_the_typed_rows(spark, warehouse):
-    typed = batches.load_records(frame(spark, "wire_records", wire({1: [record(), ' {"x']})), warehouse)
+    records = frame(spark, "wire_records", wire({1: [record(), ' {"x']}))
+    typed = batches.load_records(records, warehouse)
     assert typed.columns == ["record_id", "batch_id", *FIELDS]
     assert rows_of(typed, "reseaux") == [([("N1", "BOURG", None)],)]
     assert rows_of(warehouse.table(batches.QUARANTINE)) == [(2, 1, "malformed", ' {"x')]
 
 
 def test_the_gate_loads_whole_batches_and_keeps_the_table_if_none_passes(spark, warehouse):
-    payloads = {1: [record("A1"), record("A2")], 2: [record(code_commune="B")] * 2, 3: [record(), "0"]}
+    foreign = record(code_commune="B")
+    payloads = {1: [record("A1"), record("A2")], 2: [foreign, foreign], 3: [record(), "0"]}
     announced = frame(spark, "record_batches", [batch(1, 2), batch(2, None), batch(3, 1)])
     records = frame(spark, "wire_records", wire(payloads))
     for offered in (announced, announced.where("batch_id > 1")):

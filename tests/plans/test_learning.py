@@ -65,7 +65,8 @@ def test_risk_does_not_see_the_verdict_that_it_predicts(spark):
             return last_verdict if month == 35 else "N" if commune == "dirty" and month % 3 else "C"
 
         rows = frame(spark, "raw_results", monthly_samples(verdict_of))
-        return dict(rows_of(risk.score_samples(rows, utc("2024-01-01")), "code_prelevement", "risk"))
+        scored = risk.score_samples(rows, utc("2024-01-01"))
+        return dict(rows_of(scored, "code_prelevement", "risk"))
 
     if_failed, if_passed = scores("N"), scores("C")
     assert if_failed == pytest.approx(if_passed)
@@ -84,7 +85,8 @@ def test_forecasts_beat_the_national_median(spark, data_dir, readings):
     past = usable[usable.taken < utc("2025-01-01")]
     held_out = usable[usable.taken.between(utc("2025-01-01"), utc("2026-01-01"), inclusive="left")]
     actual = medians(held_out, SERIES)
-    assert found.actual.to_dict() == actual[actual.index.isin(medians(past, SERIES).index)].to_dict()
+    has_history = actual.index.isin(medians(past, SERIES).index)
+    assert found.actual.to_dict() == actual[has_history].to_dict()
 
     def error(predicted):
         return np.abs(np.log1p(predicted) - np.log1p(found.actual)).sum()

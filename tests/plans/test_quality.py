@@ -41,7 +41,7 @@ def test_table_checks_fail_where_they_should(spark, tmp_path):
 @pytest.mark.parametrize(
     ("name", "expected"),
     [
-        ("filter_scope", r"PushedFilters: .*EqualTo\(code_commune,45234\).*EqualTo\(code_parametre"),
+        ("filter_scope", r"PushedFilters: .*EqualTo\(code_commune,.*EqualTo\(code_parametre,"),
         ("filter_period", r"PushedFilters: .*GreaterThanOrEqual\(date_prelevement.*LessThan"),
         ("raw_summary", r"ReadSchema: struct<date_prelevement:timestamp,reference_analyse:string>"),
         ("network_indicators", r"ReadSchema: .*reseaux:array<struct<code:string>>"),
@@ -63,6 +63,8 @@ def test_a_report_scans_its_large_table_once(spark, folders, name):
     assert len(re.findall(r"Location: .*(raw_results|wire_records)", plan)) == 1
 
 
-@pytest.mark.parametrize("name", ["unnest_networks", "stage_results", "concat_batches", "parse_utc"])
+@pytest.mark.parametrize(
+    "name", ["unnest_networks", "stage_results", "concat_batches", "parse_utc"]
+)
 def test_row_by_row_queries_do_not_shuffle(spark, folders, name):
     assert "Exchange" not in plan_of(catalog.queries()[name](spark, folders["realistic"]))

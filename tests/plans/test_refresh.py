@@ -8,7 +8,12 @@ from tests.samples import batch, delivery, frame, record, result, utc, wire
 
 def test_the_feed_may_come_in_pieces_in_any_order(spark, warehouse):
     replace_results(frame(spark, "raw_results", map(result, ["A1", "A1", "A2", None])), warehouse)
-    earlier = [delivery(9, 0, "A1"), delivery(2, 0, "B1"), delivery(3, 0, None), delivery(4, 5, "B2")]
+    earlier = [
+        delivery(9, 0, "A1"),
+        delivery(2, 0, "B1"),
+        delivery(3, 0, None),
+        delivery(4, 5, "B2"),
+    ]
     later = [delivery(5, 1, "A1"), delivery(6, 0, "B1"), delivery(3, 0, None), delivery(7, 1, "B2")]
     for piece in (later, earlier, later):
         with warehouse.transaction() as change:
@@ -28,9 +33,10 @@ def test_a_scope_is_reloaded_from_its_newest_usable_batch_only(spark, warehouse)
     replace_results(frame(spark, "raw_results", stored), warehouse)
     batches = frame(spark, "record_batches", [batch(1, 2), batch(2, 2, day=1), batch(3, 0, "B")])
     payloads = {1: [record("fresh"), record("foreign", code_commune="B")], 2: [record(), "{"]}
+    records = frame(spark, "wire_records", wire(payloads))
     for _ in range(2):
         with warehouse.transaction() as change:
-            scopes.reload_scopes(batches, frame(spark, "wire_records", wire(payloads)), change, RAW_TABLE)
+            scopes.reload_scopes(batches, records, change, RAW_TABLE)
     reloaded = rows_of(warehouse.table(RAW_TABLE), "reference_analyse", "batch_id")
     assert reloaded == [("elsewhere", None), ("fresh", 1)]
     unusable = warehouse.table(scopes.UNUSABLE_BATCHES)

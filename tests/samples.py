@@ -157,9 +157,11 @@ class _Awkward:
     NAMES = ("Régie", "RÉGIE", "Re\u0301gie", " Régie ", "Regie", "Régies", "\u00a0Régie", "", " ")
     NETWORKS = ("N1", "N2", " N1", "45234", "", None)
     DEBITS = ("35 %", "12,5 %", "40%", "7.5  %", "5, %", " 5 %", "5 %\n", "n.c.", "", None)
-    MEASURES = (0.0, -0.0, 0.1, 1.5, 1.5, 2.0, 2.00001, 3.0, 50.0, -1.0, 4000.0, nan, inf, -inf, None)
+    FINITE = (0.0, -0.0, 0.1, 1.5, 1.5, 2.0, 2.00001, 3.0, 50.0, -1.0, 4000.0)
+    MEASURES = (*FINITE, nan, inf, -inf, None)
     TEXTS = ("1,5", " 2 ", "2.0", "-1", "<0,05", ">300", "0", "1,", "3\n", "Clair", "", None)
-    LIMITS = ("<=50 mg/L", "<= 1,5", ">=0.1 et <=2 u", ">=3", "< 2.5", "<=x <=2", "annexe", "", None)
+    BOUNDS = ("<=50 mg/L", "<= 1,5", ">=0.1 et <=2 u", ">=3")
+    LIMITS = (*BOUNDS, "< 2.5", "<=x <=2", "annexe", "", None)
     INSTANTS = (
         "1969-12-31T23:59:59.999999",
         "2022-01-01",
@@ -272,7 +274,7 @@ class _Awkward:
             "limite_qualite_parametre": self.pick(self.LIMITS),
             "reference_qualite_parametre": self.pick(self.LIMITS),
             "reseaux": self.maybe([entries]),
-            **{name: self.pick(["N", "C", "C", "D", "S", "c", ""] + [None] * 20) for name in VERDICTS},
+            **{name: self.pick([*"NCCDSc", ""] + [None] * 20) for name in VERDICTS},
         }
 
     def entry(self) -> dict | None:
@@ -287,7 +289,8 @@ class _Awkward:
         }
 
     def element(self, dirty: bool) -> object:
-        sent = record(f"A{self.chance.randrange(700)}", resultat_numerique=self.pick([1.5, 50.0, None]))
+        reference = f"A{self.chance.randrange(700)}"
+        sent = record(reference, resultat_numerique=self.pick([1.5, 50.0, None]))
         if not dirty or self.rarely(3):
             return sent
         if self.rarely(6):
@@ -313,9 +316,11 @@ class _Awkward:
         length = self.pick([1, 1, 2, 4])
         for place in range(1, length + 1):
             for _ in range(self.pick([1] * 8 + [0, 2])):
-                link = f"p{place + 1}" if place < length else self.pick([None, None, None, "", "p1"])
+                endings = [None, None, None, "", "p1"]
+                link = f"p{place + 1}" if place < length else self.pick(endings)
                 link = self.pick([f"p{place + 2}", f"p{place}", 2]) if self.rarely(15) else link
                 body = page(self.elements(), link, count=self.pick([1, 2, 5, "2", 2.5, None]))
                 odd_bodies = [self.broken(body), '{"data": []}', '{"next": null, "data": {}}', "[]"]
                 status = self.pick([None, 400, 500]) if self.rarely(15) else self.pick([200, 399])
-                yield number, f"p{place}", status, self.pick(odd_bodies) if self.rarely(12) else body
+                sent = self.pick(odd_bodies) if self.rarely(12) else body
+                yield number, f"p{place}", status, sent

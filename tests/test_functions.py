@@ -46,7 +46,8 @@ def test_only_strict_iso_text_is_a_valid_date(apply):
 
 def test_the_calendar_is_utc_on_both_sides_of_the_epoch(apply):
     instants = [utc("2023-12-31T23:59:59.999999"), utc("1969-12-31T23:59:59.5"), None]
-    assert apply(times.utc_date, instants, "timestamp") == [date(2023, 12, 31), date(1969, 12, 31), None]
+    days = apply(times.utc_date, instants, "timestamp")
+    assert days == [date(2023, 12, 31), date(1969, 12, 31), None]
     assert apply(times.utc_year, instants, "timestamp") == [2023, 1969, None]
 
 
@@ -70,7 +71,8 @@ def test_numbers_are_read_with_a_comma_or_a_point(apply):
     limits = [">=180 et <=1050 µS/cm", "<= 0,1 µg/L", "< 2.5", None]
     assert apply(text.lower_bound, limits) == [180, None, None, None]
     assert apply(text.upper_bound, limits) == [1050, 0.1, None, None]
-    assert apply(text.percentage, ["12,5 %", "40%", "40 % env.", "\u0664\u0660 %"]) == [12.5, 40, None, None]
+    debits = ["12,5 %", "40%", "40 % env.", "\N{ARABIC-INDIC DIGIT FOUR} %"]
+    assert apply(text.percentage, debits) == [12.5, 40, None, None]
     assert apply(text.plain_number, [" -12,4 ", "3.", "<0,05", "1e3"]) == [-12.4, None, None, None]
 
 
@@ -87,7 +89,8 @@ def test_constant_arrays_keep_quotes_and_backslashes(apply):
 def test_an_object_must_be_the_whole_text(apply):
     others = ['{"a":1} x', '{"a":1}{"a":2}', '{"a":1},{"a":2}', '{"a":1}]}', '{"a":1,}', "{'a':1}"]
     others += ['{"a":NaN}', '{"a":[1,x],"b":2}', '{"a":"\n"}', '[{"a":1}]', "null", "", None]
-    sizes = apply(lambda value: F.size(json_values.parse_members(value)), [' {"a":1}\n', "{}", *others])
+    texts = [' {"a":1}\n', "{}", *others]
+    sizes = apply(lambda value: F.size(json_values.parse_members(value)), texts)
     assert sizes == [1, 0] + [None] * len(others)
 
 

@@ -23,7 +23,8 @@ def outcomes(request, spark, folders):
         result = QUERIES[name](spark, folders[dataset])
         return result, result.toArrow()
 
-    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    selected = (item for item in request.session.items if item.module is request.module)
+    cases = [item.callspec.params for item in selected]
     wanted = dict.fromkeys((case["dataset"], case["name"]) for case in cases)
     pool = ThreadPoolExecutor(6)
     yield {case: pool.submit(run, *case) for case in wanted}

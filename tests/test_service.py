@@ -41,14 +41,19 @@ def fetch(spark, warehouse, communes, answers):
 
 def test_every_attempt_is_landed_once_and_one_bad_scope_stops_no_other(spark, warehouse):
     answers = {
-        first("A%26B"): [(503, "busy"), (200, '{"data": ['), (206, page([record("A1")], "opaque-2"))],
+        first("A%26B"): [
+            (503, "busy"),
+            (200, '{"data": ['),
+            (206, page([record("A1")], "opaque-2")),
+        ],
         "opaque-2": [(206, page([], "opaque-3"))],
         "opaque-3": [(429, ""), (200, page([record("A2")], ""))],
         first("gone"): [(404, "no"), (200, page([record("never asked for")]))],
         first("loop"): [(200, page([record("L1")], first("loop")))] * 2,
     }
     extracts, pages = fetch(spark, warehouse, ["A&B", "A&B", "gone", "loop", "mute", None], answers)
-    landed = rows_of(pages.join(extracts, "extract_id"), "code_commune", "response_id", "http_status")
+    by_scope = pages.join(extracts, "extract_id")
+    landed = rows_of(by_scope, "code_commune", "response_id", "http_status")
     assert [(commune, status) for commune, _, status in landed] == [
         *(("A&B", status) for status in (503, 200, 206, 206, 429, 200)),
         ("gone", 404),

@@ -6,7 +6,6 @@ from contextlib import contextmanager
 
 import pytest
 from pyspark.errors import StreamingQueryException
-from pyspark.sql import functions as F
 
 from clearwell import catalog
 from clearwell.schema import FIELDS
@@ -72,7 +71,7 @@ def test_a_replayed_micro_batch_takes_effect_once(spark, warehouse, tmp_path, cr
         samples.write_table(file, "wire_records", samples.wire(payloads))
 
     def log_counts(target):
-        counts = stream_table(spark, str(tmp_path), "wire_records").groupBy("batch_id").agg(F.count("*").alias("n"))
+        counts = stream_table(spark, str(tmp_path), "wire_records").groupBy("batch_id").count()
         query = sink.start(counts, target, "log", lambda rows, change: change.append("log", rows))
         query.awaitTermination()
 
