@@ -37,6 +37,7 @@ def _parser() -> argparse.ArgumentParser:
     fetch.add_argument("--commune", default=DEFAULT_COMMUNE)
     fetch.add_argument("--parameter", default=DEFAULT_PARAMETER)
     fetch.add_argument("--scopes", help=f"CSV of {COMMUNE} and {PARAMETER}, to fetch many scopes")
+    fetch.add_argument("--partial", action="store_true", help="publish even if some scopes failed")
     fetch.add_argument("--page-size", type=int, default=service.PAGE_SIZE)
     fetch.add_argument("--connections", type=int, default=service.FetchPolicy.connections)
 
@@ -80,7 +81,7 @@ def _ingest(spark: SparkSession, options: argparse.Namespace) -> int:
     landed = fetch_scopes(
         scopes, options.endpoint, warehouse, options.page_size, service.http_get, policy
     )
-    report = ingest(*landed, warehouse, table=options.table)
+    report = ingest(*landed, warehouse, table=options.table, require_all=not options.partial)
     print(report)
     if report.failures.isEmpty():
         return 0 if report.published else 1

@@ -1,4 +1,4 @@
-"""Data-quality checks on a typed table. They report; they never stop a job by themselves."""
+"""Data-quality checks on a typed table. They only report, unless they are enforced."""
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
@@ -12,6 +12,10 @@ from clearwell.functions.measures import is_missing
 from clearwell.operators.profile import duplicate_count
 
 
+class CheckFailedError(RuntimeError):
+    """An enforced check did not pass."""
+
+
 @dataclass(frozen=True)
 class Check:
     """A figure that must equal ``expected``, and optionally a further condition that must hold."""
@@ -40,6 +44,13 @@ def run_checks(rows: DataFrame, checks: Sequence[Check], by: Sequence[str] = ())
     return rows.groupBy(*by).agg(lines.alias("lines")).select(*by, F.inline("lines"))
 
 
+def enforce(report: DataFrame, shown: int = 20) -> None:
+    """Raise if any check of a report failed, naming the first few."""
+    failures = report.where(~F.col("passed")).drop("passed").orderBy("check_name").take(shown)
+    if failures:
+        raise CheckFailedError("; ".join(str(failure.asDict()) for failure in failures))
+
+
 def row_count(expected: int | Column) -> Check:
     """There are exactly as many rows as expected; an unknown expectation fails."""
     return Check("row_count", F.count("*"), expected)

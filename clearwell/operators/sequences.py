@@ -45,6 +45,11 @@ def slice_by_range(rows: DataFrame, keys: Sequence[str], order: str) -> DataFram
     return rows.repartitionByRange(*keys, order).withColumn(_SLICE, F.spark_partition_id())
 
 
+def unsliced(rows: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
+    """Stands in for ``slice_by_range`` where every key is known to be small enough for one task."""
+    return rows.withColumn(_SLICE, F.lit(0))
+
+
 def with_previous(sliced: DataFrame, keys: Sequence[str], order: str, name: str) -> DataFrame:
     """Add, as ``name``, the ``order`` of the key's previous row."""
     inside = _inside_slice(keys).orderBy(order)

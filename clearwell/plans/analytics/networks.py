@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from clearwell.functions.expressions import none_null
 from clearwell.operators.graphs import connected_components, nearest_sources
 from clearwell.operators.joins import join_skewed
+from clearwell.operators.skew import per_key
 from clearwell.plans.common import READING, measured, per_network, reading_figures, sampling_year
 from clearwell.schema import (
     BACTERIOLOGICAL_VERDICT,
@@ -28,11 +29,15 @@ _LINK = (COMMUNE, NETWORK_CODE, "annee")
 
 def yearly_results(results: DataFrame) -> DataFrame:
     """Yearly figures per network, parameter and unit. A reading counts once for each network."""
-    served = per_network(measured(results, *SERIES, SAMPLED_AT), *READING).distinct()
+    subject = (NETWORK_CODE, PARAMETER, UNIT)
     n_readings, *values = reading_figures("mean", "max")
-    return served.groupBy(NETWORK_CODE, PARAMETER, UNIT, sampling_year()).agg(
-        n_readings, F.count_distinct(COMMUNE).alias("n_communes"), *values
-    )
+    figures = (n_readings, F.count_distinct(COMMUNE).alias("n_communes"), *values)
+
+    def by_year(rows: DataFrame) -> DataFrame:
+        return rows.distinct().groupBy(*subject, sampling_year()).agg(*figures)
+
+    served = per_network(measured(results, *SERIES, SAMPLED_AT), *READING)
+    return per_key(served, subject, by_year)
 
 
 def coverage(listing: DataFrame, results: DataFrame) -> DataFrame:

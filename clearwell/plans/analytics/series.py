@@ -20,7 +20,8 @@ from clearwell.operators.sequences import (
     with_previous,
     with_running,
 )
-from clearwell.plans.common import READING, measured, reading_figures, readings
+from clearwell.operators.skew import per_key
+from clearwell.plans.common import READING, measured, per_series, reading_figures
 from clearwell.schema import MEASURE, REFERENCE, SAMPLED_AT, SCOPE, SERIES, UNIT
 
 _MICROS_PER_DAY = 86_400 * 10**6
@@ -30,19 +31,27 @@ _MICROS_PER_YEAR = 365.25 * _MICROS_PER_DAY
 def monthly_trend(results: DataFrame) -> DataFrame:
     """Monthly figures of each series, beside its mean in the same month of the year before."""
     month = F.trunc(utc_date(SAMPLED_AT), "month").alias("month_start")
-    months = readings(results).groupBy(*SERIES, month).agg(*reading_figures("min", "mean", "max"))
-    # A series is down to one row a month here, so its window is small whatever its size was.
+    # A series is down to one row a month in this window, so it is small whatever its size was.
     calendar = Window.partitionBy(*SERIES).orderBy(month_number("month_start"))
     year_before = F.max("value_mean").over(calendar.rangeBetween(-12, -12))
-    return months.withColumn("mean_year_before", year_before)
+
+    def by_month(readings: DataFrame) -> DataFrame:
+        months = readings.groupBy(*SERIES, month).agg(*reading_figures("min", "mean", "max"))
+        return months.withColumn("mean_year_before", year_before)
+
+    return per_series(results, by_month)
 
 
 def sampling_gaps(results: DataFrame) -> DataFrame:
     """Each instant at which a scope was sampled, with the previous one and the days between."""
-    instants = results.select(*SCOPE, SAMPLED_AT).where(none_null(*SCOPE, SAMPLED_AT)).distinct()
-    linked = with_previous(slice_by_time(instants, SAMPLED_AT), SCOPE, SAMPLED_AT, "previous_at")
+
+    def link(rows: DataFrame) -> DataFrame:
+        instants = slice_by_time(rows.distinct(), SAMPLED_AT)
+        return with_previous(instants, SCOPE, SAMPLED_AT, "previous_at")
+
+    dated = results.select(*SCOPE, SAMPLED_AT).where(none_null(*SCOPE, SAMPLED_AT))
     elapsed = F.unix_micros(SAMPLED_AT) - F.unix_micros("previous_at")
-    return linked.withColumn("gap_days", elapsed / _MICROS_PER_DAY)
+    return per_key(dated, SCOPE, link).withColumn("gap_days", elapsed / _MICROS_PER_DAY)
 
 
 def latest(results: DataFrame) -> DataFrame:
@@ -56,35 +65,38 @@ def latest(results: DataFrame) -> DataFrame:
 
 def rolling(results: DataFrame, span: timedelta = timedelta(days=365)) -> DataFrame:
     """At each instant of a series, the count, mean and maximum of its readings over ``span``."""
-    instants = readings(results).groupBy(*SERIES, SAMPLED_AT)
-    instants = instants.agg(*reading_figures("max"), F.sum(MEASURE).alias("total"))
     values = {"n_readings": SUM, "total": SUM, "value_max": MAX}
+
+    def over_spans(readings: DataFrame) -> DataFrame:
+        by_instant = readings.groupBy(*SERIES, SAMPLED_AT)
+        instants = by_instant.agg(*reading_figures("max"), F.sum(MEASURE).alias("total"))
+        return trailing(instants, SERIES, SAMPLED_AT, span, values)
+
     mean = (F.col("total") / F.col("n_readings")).alias("value_mean")
-    spans = trailing(instants, SERIES, SAMPLED_AT, span, values)
+    spans = per_series(results, over_spans)
     return spans.select(*SERIES, SAMPLED_AT, "n_readings", mean, "value_max")
 
 
 def slopes(results: DataFrame, min_instants: int = 10) -> DataFrame:
     """The least-squares change per year of each series sampled at enough distinct instants."""
     years = F.unix_micros(SAMPLED_AT) / _MICROS_PER_YEAR
-    fits = (
-        readings(results)
-        .groupBy(*SERIES)
-        .agg(
+
+    def fit(readings: DataFrame) -> DataFrame:
+        return readings.groupBy(*SERIES).agg(
             *reading_figures("mean"),
             snap_to_zero(F.regr_slope(MEASURE, years)).alias("slope_per_year"),
             F.count_distinct(SAMPLED_AT).alias("n_instants"),
         )
-    )
-    return fits.where(F.col("n_instants") >= min_instants).drop("n_instants")
+
+    return per_series(results, fit).where(F.col("n_instants") >= min_instants).drop("n_instants")
 
 
 def outliers(results: DataFrame, reach: float = 3.0, min_readings: int = 12) -> DataFrame:
     """The readings more than ``reach`` interquartile ranges beyond their series' quartiles."""
     quartiles = {"q1": Fraction(1, 4), "q3": Fraction(3, 4)}
     q1, q3, measure = F.col("q1"), F.col("q3"), F.col(MEASURE)
-    judged = exact_quantiles(readings(results), SERIES, MEASURE, quartiles)
-    judged = judged.where((F.col("n") >= min_readings) & (q3 > q1))
+    usual = per_series(results, lambda rows: exact_quantiles(rows, SERIES, MEASURE, quartiles))
+    judged = usual.where((F.col("n") >= min_readings) & (q3 > q1))
     compared = join_skewed(measured(results, *SERIES, SAMPLED_AT), judged, SERIES)
     is_far = (measure > q3 + reach * (q3 - q1)) | (measure < q1 - reach * (q3 - q1))
     return compared.where(is_far).select(*READING, *quartiles).distinct()
@@ -93,14 +105,18 @@ def outliers(results: DataFrame, reach: float = 3.0, min_readings: int = 12) ->
 def stand_ins(results: DataFrame) -> DataFrame:
     """Each row without a measure, with the last finite measure of its series before it."""
     at = (*SERIES, SAMPLED_AT)
-    dated = results.where(none_null(*at))
     lacks_measure = is_missing(results.schema[MEASURE])
-    instants = dated.groupBy(*at).agg(
-        F.max(finite_or_null(MEASURE)).alias("filled_value"), F.some(lacks_measure).alias("wanted")
-    )
-    known = F.struct(F.col(SAMPLED_AT).alias("filled_from"), "filled_value")
-    known = F.when(F.isnotnull("filled_value"), known)
-    sliced = slice_by_time(instants, SAMPLED_AT)
-    offers = with_running(sliced, SERIES, SAMPLED_AT, "last_known", known, MAX).where("wanted")
-    filled = join_skewed(dated.where(lacks_measure), offers, at)
+    offer = F.struct(F.col(SAMPLED_AT).alias("filled_from"), "filled_value")
+    known = F.when(F.isnotnull("filled_value"), offer)
+
+    def carry_forward(rows: DataFrame) -> DataFrame:
+        instants = rows.groupBy(*at).agg(
+            F.max(finite_or_null(MEASURE)).alias("filled_value"),
+            F.some(lacks_measure).alias("wanted"),
+        )
+        sliced = slice_by_time(instants, SAMPLED_AT)
+        return with_running(sliced, SERIES, SAMPLED_AT, "last_known", known, MAX).where("wanted")
+
+    dated = results.where(none_null(*at))
+    filled = join_skewed(dated.where(lacks_measure), per_key(dated, SERIES, carry_forward), at)
     return filled.select(REFERENCE, *at, "last_known.*")

@@ -9,6 +9,7 @@ from clearwell.functions.expressions import holds, none_null
 from clearwell.functions.lists import list_length, list_text
 from clearwell.functions.measures import is_finite
 from clearwell.functions.times import utc_year
+from clearwell.operators.skew import Job, per_key
 from clearwell.schema import (
     BACTERIOLOGICAL_VERDICT,
     CHEMICAL_VERDICT,
@@ -36,6 +37,12 @@ def readings(results: DataFrame) -> DataFrame:
     return measured(results, *SERIES, SAMPLED_AT).select(*READING).distinct()
 
 
+def per_series(results: DataFrame, job: Job) -> DataFrame:
+    """Apply a job of several steps to the readings, shuffling all but the largest series once."""
+    usable = measured(results, *SERIES, SAMPLED_AT).select(*READING)
+    return per_key(usable, SERIES, lambda rows: job(rows.distinct()))
+
+
 def reading_figures(*statistics: str) -> list[Column]:
     """Aggregates: ``n_readings``, then ``value_<statistic>`` for any of min, mean and max."""
     figures = (F.expr(f"{name}({MEASURE})").alias(f"value_{name}") for name in statistics)

@@ -44,7 +44,7 @@ class IngestReport:
 
     def __str__(self) -> str:
         if not self.published:
-            return f"no extract succeeded; the table keeps its {self.n_stored} rows"
+            return f"nothing was published; the table keeps its {self.n_stored} rows"
         return (
             f"fetched {self.n_fetched} records, built {self.n_rows} rows of "
             f"{self.n_columns} columns, stored {self.n_stored} rows"
@@ -96,11 +96,13 @@ def ingest(
     warehouse: Warehouse,
     scopes: DataFrame | None = None,
     table: str = RAW_TABLE,
+    require_all: bool = False,
 ) -> IngestReport:
     """Replace the table with the records of each scope's latest successful extract.
 
     ``scopes`` lists the commune and parameter codes to load; by default, all that were extracted.
-    The table and the run log change in one commit. If no extract succeeded, the table stays.
+    The table and the run log change in one commit. The table stays as it is if no extract
+    succeeded or, with ``require_all``, if any scope would be missing from it.
     """
     if scopes is not None:
         extracts = where_listed(extracts, scopes.select(*SCOPE))
@@ -109,10 +111,11 @@ def ingest(
     with warehouse.transaction() as change:
         change.declare(table, RESULT)
         receipts = change.upsert(RUN_LOG, _receipts(extracts, walked), ["extract_id"])
-        successes = receipts.where(F.col("outcome") == "ok")
-        latest = greatest_per_key(successes, SCOPE, ["started_at", "extract_id"])
-        n_fetched, n_rows = latest.agg(F.sum("n_fetched")).first()[0] or 0, 0
-        if n_fetched:
+        latest = _latest_successes(receipts)
+        totals = latest.agg(F.sum("n_fetched"), F.every(F.isnotnull("extract_id")))
+        n_fetched, is_complete = totals.fillna(0).first()
+        n_rows = 0
+        if n_fetched and (is_complete or not require_all):
             chosen = join_skewed(walked, latest.select("extract_id"), ["extract_id"], "left_semi")
             records = _typed_records(where_id_in(pages, chosen, "response_id"))
             n_rows = change.replace(table, records).count()
@@ -202,6 +205,12 @@ def _receipts(extracts: DataFrame, walked: DataFrame) -> DataFrame:
     return judged.select("extract_id", *SCOPE, "started_at", "outcome", *counts)
 
 
+def _latest_successes(receipts: DataFrame) -> DataFrame:
+    """Each scope's latest extract that can be loaded, with nulls if it has none."""
+    success = F.when(F.col("outcome") == "ok", F.struct("started_at", "extract_id", "n_fetched"))
+    return receipts.groupBy(*SCOPE).agg(F.max(success).alias("latest")).select("latest.*")
+
+
 def _typed_records(pages: DataFrame) -> DataFrame:
     page = F.from_json("body", f"data array<{wire_schema(RESULT).simpleString()}>")
     return conform(pages.select(F.inline(page["data"])), RESULT)

@@ -1,11 +1,13 @@
 """Loading typed extracts into the raw table."""
 
 import logging
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
 from clearwell.functions.times import is_invalid_instant
+from clearwell.operators.checks import Check, enforce, run_checks
 from clearwell.operators.conform import conform
 from clearwell.schema import RESULT, SAMPLED_AT
 from clearwell.storage.warehouse import Warehouse
@@ -31,16 +33,23 @@ class LoadReceipt:
 
 
 def replace_results(
-    rows: DataFrame, warehouse: Warehouse, table: str = RAW_TABLE, allow_empty: bool = False
+    rows: DataFrame,
+    warehouse: Warehouse,
+    table: str = RAW_TABLE,
+    allow_empty: bool = False,
+    gate: Sequence[Check] = (),
 ) -> LoadReceipt:
     """Make ``rows``, under the explicit schema, the whole content of the table.
 
-    Scopes that ``rows`` lacks are gone afterwards. If the load fails, the table is as it was.
+    Scopes that ``rows`` lacks are gone afterwards. If the load fails, or the written rows fail a
+    check of the ``gate``, the table is as it was.
     """
     with warehouse.transaction() as change:
         written = change.replace(table, conform(rows, RESULT))
         if not allow_empty and written.isEmpty():
             raise EmptyLoadError(f"refusing to replace {table} with no rows")
+        if gate:
+            enforce(run_checks(written, gate))
     receipt = look_up(warehouse, table)
     _log.info("%s: stored %d rows", table, receipt.n_rows)
     return receipt

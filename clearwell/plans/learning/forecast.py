@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from clearwell.functions.times import utc_year
 from clearwell.operators.joins import join_skewed
 from clearwell.operators.quantiles import exact_quantiles
-from clearwell.plans.common import readings
+from clearwell.plans.common import per_series
 from clearwell.schema import MEASURE, PARAMETER, SAMPLED_AT, SERIES, UNIT
 
 _QUARTILES = {"q1": Fraction(1, 4), "median": Fraction(1, 2), "q3": Fraction(3, 4)}
@@ -19,17 +19,22 @@ _MEDIAN_VARIANCE = 0.86
 
 def backtest(results: DataFrame, year: int) -> DataFrame:
     """The ``actual`` median of each series in ``year`` beside the one ``predicted`` from before."""
-    usable = readings(results).where((F.col(MEASURE) >= 0) & (utc_year(SAMPLED_AT) <= year))
-    periods = usable.withColumn("is_past", utc_year(SAMPLED_AT) < year)
-    quartiles = exact_quantiles(periods, [*SERIES, "is_past"], MEASURE, _QUARTILES)
+
+    def by_period(readings: DataFrame) -> DataFrame:
+        periods = readings.withColumn("is_past", utc_year(SAMPLED_AT) < year)
+        return exact_quantiles(periods, [*SERIES, "is_past"], MEASURE, _QUARTILES)
+
+    usable = results.where((F.col(MEASURE) >= 0) & (utc_year(SAMPLED_AT) <= year))
+    quartiles = per_series(usable, by_period)
     actual = quartiles.where(~F.col("is_past")).select(*SERIES, F.col("median").alias("actual"))
     return actual.join(_predict(quartiles.where("is_past")), list(SERIES))
 
 
 def forecast(results: DataFrame) -> DataFrame:
     """The ``predicted`` median of every series, from all of its history."""
-    usable = readings(results).where(F.col(MEASURE) >= 0)
-    return _predict(exact_quantiles(usable, SERIES, MEASURE, _QUARTILES))
+    usable = results.where(F.col(MEASURE) >= 0)
+    history = per_series(usable, lambda rows: exact_quantiles(rows, SERIES, MEASURE, _QUARTILES))
+    return _predict(history)
 
 
 def _predict(history: DataFrame) -> DataFrame:

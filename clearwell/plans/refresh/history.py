@@ -1,6 +1,8 @@
 """What was in force when, and how long results take to arrive."""
 
+from collections.abc import Callable
 from fractions import Fraction
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,7 +10,15 @@ from pyspark.sql import functions as F
 from clearwell.functions.text import clean_text
 from clearwell.functions.times import utc_date
 from clearwell.operators.quantiles import exact_quantiles
-from clearwell.operators.sequences import SUM, runs, slice_by_range, slice_by_time, with_running
+from clearwell.operators.sequences import (
+    SUM,
+    runs,
+    slice_by_range,
+    slice_by_time,
+    unsliced,
+    with_running,
+)
+from clearwell.operators.skew import per_key
 from clearwell.plans.refresh.feed import DELIVERY_ORDER
 from clearwell.schema import COMMUNE, PARAMETER, REFERENCE, RESULT_TEXT, SAMPLED_AT
 
@@ -18,14 +28,17 @@ _DELAYS = {"median_days": Fraction(1, 2), "p95_days": Fraction(19, 20), "max_day
 
 def result_versions(feed: DataFrame) -> DataFrame:
     """One numbered row per stretch of an analysis's deliveries that state the same result."""
-    deliveries = feed.where(F.isnotnull(REFERENCE))
-    deliveries = deliveries.select(REFERENCE, RESULT_TEXT, *DELIVERY_ORDER).distinct()
-    ordered = deliveries.withColumn("arrival", F.struct(*DELIVERY_ORDER))
-    # Any number of deliveries can share an instant, so the calendar would not split them.
-    sliced = slice_by_range(ordered, [REFERENCE], "arrival")
-    stretches = runs(sliced, [REFERENCE], "arrival", RESULT_TEXT)
-    sliced = slice_by_range(stretches, [REFERENCE], "first")
-    return with_running(sliced, [REFERENCE], "first", "n_earlier", F.lit(1), SUM).select(
+    key = [REFERENCE]
+
+    def number(rows: DataFrame, cut: Callable[..., DataFrame]) -> DataFrame:
+        stretches = runs(cut(rows.distinct(), key, "arrival"), key, "arrival", RESULT_TEXT)
+        return with_running(cut(stretches, key, "first"), key, "first", "n_earlier", F.lit(1), SUM)
+
+    arrival = F.struct(*DELIVERY_ORDER).alias("arrival")
+    deliveries = feed.where(F.isnotnull(REFERENCE)).select(REFERENCE, RESULT_TEXT, arrival)
+    # Any number of deliveries can share an instant, so the calendar would not split a heavy key.
+    ordinary, heavy = (partial(number, cut=cut) for cut in (unsliced, slice_by_range))
+    return per_key(deliveries, key, ordinary, heavy).select(
         REFERENCE,
         (F.col("n_earlier") + 1).cast("int").alias("version"),
         RESULT_TEXT,

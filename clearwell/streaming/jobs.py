@@ -1,8 +1,8 @@
 """Tables kept current from streams of pages, deliveries and records.
 
 Rows arrive up to months late and none may be dropped, so there are no watermarks. Streaming state
-is used where it is small: a row per day, per batch or per alarm. What would need a row of state
-for every delivery is looked up in the target table instead.
+is used where it is small: a row per day or per batch. What would need a row of state for every
+delivery is looked up in a table instead.
 """
 
 from pyspark.sql import DataFrame
@@ -14,6 +14,7 @@ from clearwell.functions.measures import is_infinite, is_missing
 from clearwell.functions.times import utc_date
 from clearwell.operators.profile import time_span
 from clearwell.operators.records import judge_records
+from clearwell.operators.rows import where_listed
 from clearwell.plans.common import is_failure
 from clearwell.plans.ingestion.pages import REJECTED_RESPONSE_COLUMNS, open_pages, page_elements
 from clearwell.plans.refresh.feed import merge_feed
@@ -39,6 +40,7 @@ UNUSABLE_RESPONSES = "unusable_responses"
 LANDED_DELIVERIES = "landed_deliveries"
 CURRENT_RESULTS = "current_results"
 DAILY_QUALITY = "daily_quality"
+ALARMING_DELIVERIES = "alarming_deliveries"
 CONFORMITY_ALERTS = "conformity_alerts"
 BATCH_COMPLETION = "batch_completion"
 
@@ -75,13 +77,7 @@ def land_deliveries(
     """Append each delivery once, however long after the first its copies come."""
 
     def append_new(batch: DataFrame, change: Transaction) -> None:
-        new = batch.dropDuplicates(["delivery_id"])
-        if LANDED_DELIVERIES in change:
-            # Ids mostly rise with time, so this range spares reading most of the landed files.
-            low, high = batch.agg(F.min("delivery_id"), F.max("delivery_id")).first()
-            landed = change.table(LANDED_DELIVERIES).where(F.col("delivery_id").between(low, high))
-            new = new.join(landed, "delivery_id", "left_anti")
-        change.append(LANDED_DELIVERIES, new)
+        _append_unseen(batch, change, LANDED_DELIVERIES)
 
     return sink.start(feed, warehouse, LANDED_DELIVERIES, append_new, every)
 
@@ -119,18 +115,20 @@ def raise_alerts(feed: DataFrame, warehouse: Warehouse, every: str | None = None
     alarming = feed.where(F.isnotnull(SAMPLE) & (bact | pc)).select(
         "delivery_id", "received_at", SAMPLE, COMMUNE, bact.alias("bact"), pc.alias("pc")
     )
-    alerts = (
-        alarming.dropDuplicates(["delivery_id"])
-        .groupBy(SAMPLE)
-        .agg(
+
+    def update(batch: DataFrame, change: Transaction) -> None:
+        news = _append_unseen(batch, change, ALARMING_DELIVERIES)
+        concerned = where_listed(change.table(ALARMING_DELIVERIES), news.select(SAMPLE))
+        alerts = concerned.groupBy(SAMPLE).agg(
             F.min("received_at").alias("first_received_at"),
             F.min(COMMUNE).alias(COMMUNE),
             F.some("bact").alias("bact"),
             F.some("pc").alias("pc"),
             F.count("*").alias("n_deliveries"),
         )
-    )
-    return _keep_current(alerts, warehouse, CONFORMITY_ALERTS, SAMPLE, every)
+        change.upsert(CONFORMITY_ALERTS, alerts, [SAMPLE])
+
+    return sink.start(alarming, warehouse, CONFORMITY_ALERTS, update, every)
 
 
 def track_completion(
@@ -160,6 +158,17 @@ def track_completion(
     return _keep_current(states, warehouse, BATCH_COMPLETION, "batch_id", every)
 
 
+def _append_unseen(deliveries: DataFrame, change: Transaction, table: str) -> DataFrame:
+    """Append the deliveries that the table lacks, each once, and return them."""
+    new = deliveries.dropDuplicates(["delivery_id"])
+    if table in change:
+        # Ids mostly rise with time, so this range spares reading most of the stored files.
+        low, high = deliveries.agg(F.min("delivery_id"), F.max("delivery_id")).first()
+        seen = change.table(table).where(F.col("delivery_id").between(low, high))
+        new = new.join(seen, "delivery_id", "left_anti")
+    return change.append(table, new)
+
+
 def _keep_current(
     totals: DataFrame, warehouse: Warehouse, table: str, key: str, every: str | None
 ) -> StreamingQuery:

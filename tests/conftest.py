@@ -55,9 +55,15 @@ def data_root():
 
 @pytest.fixture(scope="session")
 def folders(data_root, tmp_path_factory):
-    """Folders of input tables: realistic ones, deliberately awkward ones and empty ones."""
-    awkward, empty = tmp_path_factory.mktemp("awkward"), tmp_path_factory.mktemp("empty")
-    for name, rows in samples.awkward_tables(seed=7).items():
-        samples.write_table(awkward / f"{name}.parquet", name, rows)
-        samples.write_table(empty / f"{name}.parquet", name, [])
-    return {"realistic": str(data_root / "sf0.01"), "awkward": str(awkward), "empty": str(empty)}
+    """Folders of input tables: realistic, deliberately awkward, skewed and empty ones."""
+    awkward = samples.awkward_tables(seed=7)
+    built = {
+        "awkward": awkward,
+        "skewed": samples.skewed_tables(seed=8),
+        "empty": dict.fromkeys(awkward, []),
+    }
+    root = tmp_path_factory.mktemp("tables")
+    for dataset, tables in built.items():
+        for name, rows in tables.items():
+            samples.write_table(root / dataset / f"{name}.parquet", name, rows)
+    return {"realistic": str(data_root / "sf0.01")} | {name: str(root / name) for name in built}

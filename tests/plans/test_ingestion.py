@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from clearwell.operators.checks import CheckFailedError, unique
 from clearwell.operators.conform import SchemaMismatchError
 from clearwell.plans.ingestion import batches, extracts, loads, pages
 from clearwell.schema import FIELDS, RESULT
@@ -72,11 +73,13 @@ def test_ingestion_replaces_the_whole_table_unless_nothing_succeeded(spark, ware
     assert not extracts.ingest_scope(runs, fetched, warehouse, "C", "1340").published
     assert references(warehouse) == ["A1", "A1"]
 
-    extracts.ingest(runs, fetched, warehouse, scopes=runs.where("code_commune IN ('B', 'C')"))
+    others = runs.where("code_commune IN ('B', 'C')")
+    assert not extracts.ingest(runs, fetched, warehouse, others, require_all=True).published
+    extracts.ingest(runs, fetched, warehouse, others)
     assert references(warehouse) == ["B1"]
 
 
-def test_a_load_that_is_empty_foreign_or_broken_leaves_the_table(spark, warehouse):
+def test_a_load_that_is_empty_foreign_broken_or_gated_leaves_the_table(spark, warehouse):
     rows = frame(spark, "raw_results", [result("A1"), result("A2")])
     assert loads.replace_results(rows, warehouse) == loads.LoadReceipt(loads.RAW_TABLE, 1, 2, 32)
     with pytest.raises(loads.EmptyLoadError):
@@ -85,6 +88,8 @@ def test_a_load_that_is_empty_foreign_or_broken_leaves_the_table(spark, warehous
         loads.replace_results(rows.withColumn("extra", F.lit(1)), warehouse)
     with pytest.raises(Exception, match="not ISO-8601"):
         loads.replace_results(rows.withColumn("date_prelevement", F.lit("soon")), warehouse)
+    with pytest.raises(CheckFailedError, match="unique"):
+        loads.replace_results(rows.union(rows), warehouse, gate=[unique("reference_analyse")])
     assert references(warehouse) == ["A1", "A2"]
     assert loads.replace_results(rows.limit(0), warehouse, allow_empty=True).n_rows == 0
 

@@ -146,6 +146,19 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
     return _Awkward(random.Random(seed)).tables()
 
 
+def skewed_tables(seed: int) -> dict[str, list[dict]]:
+    """The awkward tables, with most results in one series and most deliveries for one analysis."""
+    tables, chance = awkward_tables(seed), random.Random(seed)
+    for number in range(1000, 7000):
+        taken = utc("2022-01-01") + timedelta(hours=chance.randrange(30_000))
+        measure = chance.choice([chance.gauss(20, 0.01)] * 30 + [None, 2000.0])
+        reading = {"date_prelevement": taken, "resultat_numerique": measure}
+        tables["raw_results"].append(result(f"H{number}", **reading))
+        text = chance.choice(["1", "1", "1", "2", None])
+        tables["result_feed"].append(delivery(number, number % 3, resultat_alphanumerique=text))
+    return tables
+
+
 def _arrow(table: str, rows: Iterable[dict]) -> pa.Table:
     return pa.Table.from_pylist(list(rows), pa.schema(_COLUMNS[table]))
 

@@ -14,6 +14,18 @@ DEFINITIONS = catalog.sql_definitions()
 DATASETS = ("realistic", "awkward", "empty")
 EMPTY_LOAD = ("empty", "replace_raw_table")
 
+# The queries that take another way for a heavy key.
+SPLITTING = (
+    "measure_trend",
+    "sampling_gaps",
+    "rolling_mean",
+    "trend_slopes",
+    "measure_outliers",
+    "fill_missing_measures",
+    "network_indicators",
+    "result_history",
+)
+
 
 @pytest.fixture(scope="module")
 def outcomes(request, spark, folders):
@@ -40,6 +52,14 @@ def test_query_matches_its_sql(outcomes, folders, dataset, name):
     assert rows.num_rows > 0 or dataset == "empty"
 
 
+@pytest.mark.parametrize("name", SPLITTING)
+@pytest.mark.parametrize("dataset", ["skewed"])
+def test_a_heavy_key_is_split_off_and_gives_the_same_result(outcomes, folders, dataset, name):
+    result, rows = outcomes[dataset, name].result()
+    assert "Union" in plan_of(result)
+    assert_matches_sql(rows, folders[dataset], DEFINITIONS[name])
+
+
 @pytest.mark.parametrize(("dataset", "name"), [EMPTY_LOAD])
 def test_an_empty_extract_is_refused(outcomes, dataset, name):
     with pytest.raises(EmptyLoadError):
