@@ -6,7 +6,7 @@ number is no measure and a bare number is no code. Absent keys and nulls are all
 
 from collections.abc import Iterator, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     ArrayType,
@@ -47,11 +47,6 @@ def with_members(records: DataFrame, text: str = "payload") -> DataFrame:
     return with_computed(records, "members", parse_members(text))
 
 
-def objects_only(records: DataFrame) -> DataFrame:
-    """The records that are well-formed JSON objects, with their ``members``."""
-    return with_members(records).where(F.col("members").isNotNull())
-
-
 def rejection_reason(schema: StructType, members: Column | None = None) -> Column:
     """The first reason why a record cannot be loaded, or null if it can.
 
@@ -104,61 +99,26 @@ def judge_records(
     return _typed(judged, F.col("_loadable"), schema, [*keep, "reason", "payload"])
 
 
-def field_census(objects: DataFrame, lists: Sequence[str] = ()) -> DataFrame:
-    """How often each key occurs with each JSON type: ``field``, ``kind``, ``n_values``.
-
-    The keys of the objects inside the named ``lists`` are reported as ``list.key``.
-    """
-    members = F.col("members")
-
-    def inside(name: str) -> Column:
-        entries = F.coalesce(as_elements(members[name]), F.array())
-        return F.transform(entries, lambda entry: prefixed(f"{name}.", as_members(entry)))
-
-    def prefixed(prefix: str, found: Column) -> Column:
-        return F.struct(F.lit(prefix).alias("prefix"), member_kinds(found).alias("kinds"))
-
-    levels = F.concat(F.array(prefixed("", members)), *map(inside, lists))
-    by_level = objects.select(F.inline(levels))
-    keys = by_level.select("prefix", F.explode("kinds").alias("key", "kind"))
-    return keys.groupBy(F.concat("prefix", "key").alias("field"), "kind").agg(
-        F.count("*").alias("n_values")
-    )
+def unknown_keys(members: Column, schema: StructType) -> Column:
+    """The keys of a record that the schema lacks."""
+    return F.array_except(F.map_keys(members), text_array(schema.names))
 
 
-def schema_drift(objects: DataFrame, schema: StructType, by: str) -> DataFrame:
-    """Per group, the top-level keys that are ``unknown``, ``retyped`` or have ``vanished``.
+def absent_keys(members: Column, schema: StructType) -> Column:
+    """The fields of the schema that a record lacks."""
+    return F.array_except(text_array(schema.names), F.map_keys(members))
 
-    A key has vanished when every record of the group lacks it. Only departures from the schema
-    are shuffled, along with one tally per record.
-    """
-    members = F.col("members")
-
-    def labelled(drift: str, keys: Column) -> Column:
-        label = F.lit(drift).alias("drift")
-        return F.transform(keys, lambda key: F.struct(key.alias("field"), label))
-
-    fields = text_array(schema.names)
-    findings = F.concat(
-        labelled("tally", F.array(F.lit(""))),
-        labelled("unknown", _unknown_keys(members, schema)),
-        labelled("retyped", F.array_intersect(_retyped_keys(members, schema), fields)),
-        labelled("vanished", F.array_except(fields, F.map_keys(members))),
-    )
-    counts = objects.select(by, F.inline(findings)).groupBy(by, "field", "drift")
-    counts = counts.agg(F.count("*").alias("n_records"))
 
-    drift, n_records = F.col("drift"), F.col("n_records")
-    # Unknown keys, whose number has no bound, stay out of the window that holds the tally.
-    known_keys = Window.partitionBy(by, F.when(drift == "unknown", F.col("field")))
-    counts = counts.withColumn("_n_objects", F.max(n_records).over(known_keys))
-    vanished = (drift == "vanished") & (n_records == F.col("_n_objects"))
-    return counts.where(drift.isin("unknown", "retyped") | vanished).drop("_n_objects")
+def retyped_keys(members: Column, schema: StructType) -> Column:
+    """The keys whose value is of the wrong kind, unknown keys being expected to hold strings."""
+    kinds = {field.name: _wire_kind(field.dataType) for field in schema}
+    not_strings = {name: kind for name, kind in kinds.items() if kind != "string"}
 
+    def is_retyped(key: Column, value: Column) -> Column:
+        special = (F.when(key == name, kind) for name, kind in not_strings.items())
+        return ~json_kind(value).isin(F.coalesce(*special, F.lit("string")), F.lit("null"))
 
-def member_kinds(members: Column) -> Column:
-    """A map from each key to the JSON type of its value."""
-    return F.transform_values(members, lambda _, value: json_kind(value))
+    return F.map_keys(F.map_filter(members, is_retyped))
 
 
 def _typed(records: DataFrame, text: Column, schema: StructType, keep: Sequence[str]) -> DataFrame:
@@ -177,28 +137,12 @@ def _schema_fault(members: Column, schema: StructType) -> Column:
     )
 
 
-def _unknown_keys(members: Column, schema: StructType) -> Column:
-    return F.array_except(F.map_keys(members), text_array(schema.names))
-
-
-def _retyped_keys(members: Column, schema: StructType) -> Column:
-    """The keys whose value is of the wrong kind, unknown keys being expected to hold strings."""
-    kinds = {field.name: _wire_kind(field.dataType) for field in schema}
-    not_strings = {name: kind for name, kind in kinds.items() if kind != "string"}
-
-    def is_retyped(key: Column, value: Column) -> Column:
-        special = (F.when(key == name, kind) for name, kind in not_strings.items())
-        return ~json_kind(value).isin(F.coalesce(*special, F.lit("string")), F.lit("null"))
-
-    return F.map_keys(F.map_filter(members, is_retyped))
-
-
 def _has_unknown_key(members: Column, schema: StructType) -> Column:
     def in_entries(entries: Column, entry_schema: StructType) -> Column:
         return F.exists(entries, lambda entry: _has_unknown_key(as_members(entry), entry_schema))
 
     nested = [in_entries(*found) for found in _nested_lists(members, schema)]
-    return any_of([F.size(_unknown_keys(members, schema)) > 0, *nested])
+    return any_of([F.size(unknown_keys(members, schema)) > 0, *nested])
 
 
 def _has_wrong_type(members: Column, schema: StructType) -> Column:
@@ -210,7 +154,7 @@ def _has_wrong_type(members: Column, schema: StructType) -> Column:
         return F.exists(entries, is_wrong)
 
     nested = [in_entries(*found) for found in _nested_lists(members, schema)]
-    return any_of([F.size(_retyped_keys(members, schema)) > 0, *nested])
+    return any_of([F.size(retyped_keys(members, schema)) > 0, *nested])
 
 
 def _nested_lists(members: Column, schema: StructType) -> Iterator[tuple[Column, StructType]]:

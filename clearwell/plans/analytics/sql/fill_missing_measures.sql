@@ -2,7 +2,7 @@ WITH gaps AS (
     SELECT reference_analyse, code_commune, code_parametre, code_unite, date_prelevement
     FROM ({{stored_rows}})
     WHERE coalesce(isnan(resultat_numerique), true)
-        AND COLUMNS(['code_commune', 'code_parametre', 'code_unite', 'date_prelevement']) IS NOT NULL
+        AND COLUMNS('^(code_commune|code_parametre|code_unite|date_prelevement)$') IS NOT NULL
 ),
 known AS (
     SELECT

@@ -13,4 +13,6 @@ a_year_on AS (
         value_mean AS mean_year_before
     FROM months
 )
-SELECT * FROM months LEFT JOIN a_year_on USING (code_commune, code_parametre, code_unite, month_start)
+SELECT *
+FROM months
+LEFT JOIN a_year_on USING (code_commune, code_parametre, code_unite, month_start)

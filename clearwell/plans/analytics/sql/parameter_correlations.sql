@@ -9,10 +9,12 @@ pairs AS (
         a.code_parametre AS parametre_a, a.code_unite AS unite_a,
         b.code_parametre AS parametre_b, b.code_unite AS unite_b,
         count(*) AS n_samples,
-        if(min(a.value) < max(a.value) AND min(b.value) < max(b.value), corr(a.value, b.value), NULL)
-            AS pearson
+        CASE WHEN min(a.value) < max(a.value) AND min(b.value) < max(b.value)
+            THEN corr(a.value, b.value)
+        END AS pearson
     FROM cells AS a
-    JOIN cells AS b ON a.code_prelevement = b.code_prelevement AND a.code_parametre < b.code_parametre
+    JOIN cells AS b USING (code_prelevement)
+    WHERE a.code_parametre < b.code_parametre
     GROUP BY ALL
     HAVING count(*) >= 30
 )

@@ -4,7 +4,9 @@ WITH RECURSIVE uses AS (
     WHERE code_commune IS NOT NULL
 ),
 reach AS (
-    SELECT DISTINCT code_commune AS origin, code_commune FROM raw_results WHERE code_commune IS NOT NULL
+    SELECT DISTINCT code_commune AS origin, code_commune
+    FROM raw_results
+    WHERE code_commune IS NOT NULL
     UNION
     SELECT origin, neighbour.code_commune
     FROM reach

@@ -19,6 +19,10 @@ from clearwell.storage.warehouse import Transaction, Warehouse
 EXTRACTS = "extract_runs"
 PAGES = "api_pages"
 
+# A reader decodes thousands of rows of a row group at once. With bodies of a megabyte that compress
+# tenfold, row groups of the usual size would take gigabytes each.
+_SMALL_ROW_GROUPS = {"parquet.block.size": 8 * 2**20, "parquet.page.size.row.check.min": 4}
+
 
 def fetch_scopes(
     scopes: DataFrame,
@@ -51,6 +55,6 @@ def _append_numbered(change: Transaction, table: str, rows: DataFrame, key: str)
     """Append rows under ids that rise within each task and lie above all ids of earlier runs."""
     first_id = change.marks.get(key, 0) + 1
     numbered = rows.select((F.monotonically_increasing_id() + first_id).alias(key), "*")
-    added = change.append(table, numbered)
+    added = change.append(table, numbered, **_SMALL_ROW_GROUPS)
     change.marks[key] = added.agg(F.max(key)).first()[0] or first_id
     return added

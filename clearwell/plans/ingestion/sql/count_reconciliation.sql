@@ -14,7 +14,9 @@ received AS (
 SELECT
     runs.extract_id,
     if(
-        json_type(page, '$.count') IN ('BIGINT', 'UBIGINT'), try_cast(page ->> 'count' AS BIGINT), NULL
+        json_type(page, '$.count') IN ('BIGINT', 'UBIGINT'),
+        try_cast(page ->> 'count' AS BIGINT),
+        NULL
     ) AS n_announced,
     coalesce(n_elements, 0) AS n_received,
     coalesce(n_references, 0) AS n_distinct,

@@ -1,6 +1,6 @@
 WITH staged AS (
     SELECT
-        nullif(trim(COLUMNS('^(code_(commune|parametre|prelevement)|reference_analyse)$'), ' '), ''),
+        nullif(trim(COLUMNS('^(code_.*|reference_analyse)$'), ' '), ''),
         coalesce([trim(r.code, ' ') FOR r IN reseaux IF trim(r.code, ' ') <> ''], []) AS networks
     FROM raw_results
 ),
@@ -19,7 +19,8 @@ UNION ALL
 SELECT 'fact_analyse', count(DISTINCT reference_analyse), count(*) - count(reference_analyse)
 FROM staged
 UNION ALL
-SELECT 'dim_reseau', (SELECT count(DISTINCT network) FROM links), count(*) FILTER (len(networks) = 0)
+SELECT
+    'dim_reseau', (SELECT count(DISTINCT network) FROM links), count(*) FILTER (len(networks) = 0)
 FROM staged
 UNION ALL
 SELECT

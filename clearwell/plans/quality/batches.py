@@ -8,12 +8,12 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clearwell.functions.expressions import holds, let
+from clearwell.functions.expressions import holds, let, text_array
 from clearwell.functions.json_values import as_string, json_kind
 from clearwell.functions.times import parse_instant
 from clearwell.operators.checks import Check
 from clearwell.operators.profile import time_span
-from clearwell.operators.records import with_members
+from clearwell.operators.records import absent_keys, unknown_keys, with_members
 from clearwell.schema import (
     COMMUNE,
     FIELDS,
@@ -21,6 +21,7 @@ from clearwell.schema import (
     NETWORKS,
     PARAMETER,
     REFERENCE,
+    RESULT,
     SAMPLED_AT,
     SCOPE,
 )
@@ -35,8 +36,8 @@ def profile_batches(
 
     ``more_tallies`` names further conditions on a record's ``members`` to count.
 
-    A record is parsed once and becomes a few *facts*: its keys, its reference and its two codes.
-    Equal facts are merged before batches are, so a huge batch is spread over many tasks.
+    A record is parsed once and becomes a few *facts*: its reference, its two codes and any unknown
+    keys. Equal facts are merged before batches are, so a huge batch is spread over many tasks.
     """
     tallies = _record_tallies() | dict(more_tallies or {})
     facts = _distinct_facts(records, tallies)
@@ -46,7 +47,7 @@ def profile_batches(
     counts = {name: F.sum(F.when(topic == REFERENCE, F.col(name))) for name in tallies}
     n_references = F.count_if((topic == REFERENCE) & (F.col("n_rows") > 0))
     counts["n_duplicates"] = counts["n_rows"] - n_references
-    counts["n_columns"] = F.count_if(topic == "key")
+    counts["n_columns"] = F.bit_count(F.bit_or("known_keys")) + F.count_if(topic == "key")
     counts["n_missing"] = counts["n_rows"] * counts["n_columns"] - counts["n_filled"]
     others = {"date_min": F.min("date_min"), "date_max": F.max("date_max")}
     for code, label in _SCOPE_LABELS.items():
@@ -129,20 +130,33 @@ def _distinct_facts(records: DataFrame, tallies: Mapping[str, Column]) -> DataFr
     per_record = dated.select(
         "batch_id",
         "sampled_at",
+        _known_keys(members).alias("known_keys"),
         _facts(members).alias("facts"),
         *(tally.cast("long").alias(name) for name, tally in tallies.items()),
     )
-    facts = per_record.select("batch_id", "sampled_at", *tallies, F.inline_outer("facts"))
+    facts = per_record.select("*", F.inline_outer("facts"))
     return facts.groupBy("batch_id", "topic", "is_text", "value").agg(
-        *time_span("sampled_at"), *(F.sum(name).alias(name) for name in tallies)
+        *time_span("sampled_at"),
+        F.bit_or("known_keys").alias("known_keys"),
+        *(F.sum(name).alias(name) for name in tallies),
     )
 
 
+def _known_keys(members: Column) -> Column:
+    """The schema's fields that a record has, one bit each."""
+    fields, all_bits = text_array(FIELDS), F.lit(2 ** len(FIELDS) - 1).cast("long")
+
+    def without(bits: Column, absent: Column) -> Column:
+        return bits - F.pow(2, F.array_position(fields, absent) - 1).cast("long")
+
+    return F.aggregate(absent_keys(members, RESULT), all_bits, without)
+
+
 def _facts(members: Column) -> Column:
     def fact(topic: str, is_text: Column, value: Column) -> Column:
         return F.struct(F.lit(topic).alias("topic"), is_text.alias("is_text"), value.alias("value"))
 
-    keys = F.transform(F.map_keys(members), lambda key: fact("key", F.lit(True), key))
+    keys = F.transform(unknown_keys(members, RESULT), lambda key: fact("key", F.lit(True), key))
     values = (
         fact(name, as_string(members[name]).isNotNull(), members[name].cast("string"))
         for name in (REFERENCE, *SCOPE)

@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clearwell.functions.times import parse_instant
-from clearwell.operators import checks, profile, records, sketches
+from clearwell.operators import census, checks, profile, sketches
 from clearwell.operators.joins import join_skewed
 from clearwell.operators.rows import stack, where_equal
-from clearwell.plans.quality import batches, census, rules, stored
+from clearwell.plans.quality import batches, rules, stored
 from clearwell.schema import (
     COMMUNE,
     DEFAULT_COMMUNE,
@@ -152,14 +152,13 @@ def batch_quality_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def field_census(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the keys of the JSON records and of their network entries by JSON type."""
-    objects = records.objects_only(read_table(spark, data_dir, "wire_records"))
-    return records.field_census(objects, [NETWORKS])
+    return census.field_census(read_table(spark, data_dir, "wire_records"), [NETWORKS])
 
 
 def value_kind(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give, record by record, the JSON types in which the measure, date and networks arrived."""
-    wire = read_table(spark, data_dir, "wire_records")
-    return census.kinds_of(wire, MEASURE, SAMPLED_AT, NETWORKS)
+    records = read_table(spark, data_dir, "wire_records")
+    return census.kinds_of(records, [MEASURE, SAMPLED_AT, NETWORKS], keep=["record_id"])
 
 
 def type_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -169,15 +168,17 @@ def type_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def envelope_census(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the top-level keys of the service's responses under each HTTP status."""
-    return census.envelope_keys(read_table(spark, data_dir, "api_pages"))
+    pages = read_table(spark, data_dir, "api_pages")
+    counts = census.top_level_census(pages, "body", by=["http_status"])
+    return counts.withColumnRenamed("count", "n_responses")
 
 
 def schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the fields that are new, gone or of another type in each batch."""
-    objects = records.objects_only(read_table(spark, data_dir, "wire_records"))
+    drift = census.schema_drift(read_table(spark, data_dir, "wire_records"), RESULT, "batch_id")
     landings = read_table(spark, data_dir, "record_batches").select("batch_id", "landed_at")
-    drift = join_skewed(records.schema_drift(objects, RESULT, "batch_id"), landings, ["batch_id"])
-    return drift.select("batch_id", "field", "drift", "landed_at", "n_records")
+    dated = join_skewed(drift, landings, ["batch_id"])
+    return dated.select("batch_id", "field", "drift", "landed_at", "n_records")
 
 
 def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:

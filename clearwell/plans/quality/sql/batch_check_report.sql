@@ -1,4 +1,6 @@
-SELECT batch_id, check_name, observed, expected, coalesce(observed = expected AND holds, false) AS passed
+SELECT
+    batch_id, check_name, observed, expected,
+    coalesce(observed = expected AND holds, false) AS passed
 FROM ({{batch_figures}}), LATERAL (
     VALUES
         ('rows', n_rows, expected_rows, true),

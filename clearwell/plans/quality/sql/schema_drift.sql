@@ -14,7 +14,8 @@ drifts AS (
     UNION ALL
     SELECT batch_id, field, 'vanished' FROM expected ANTI JOIN members USING (batch_id, field)
 )
-SELECT batch_id, field, drift, make_timestamp(epoch_us(landed_at)) AS landed_at, count(*) AS n_records
+SELECT
+    batch_id, field, drift, make_timestamp(epoch_us(landed_at)) AS landed_at, count(*) AS n_records
 FROM drifts
 JOIN record_batches USING (batch_id)
 GROUP BY ALL

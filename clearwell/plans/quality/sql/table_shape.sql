@@ -6,4 +6,5 @@ FROM raw_results
 UNION ALL
 SELECT 'result_feed', count(*), (SELECT count(*) FROM (DESCRIBE result_feed)) FROM result_feed
 UNION ALL
-SELECT 'narrow_results', count(*), (SELECT count(*) FROM (DESCRIBE narrow_results)) FROM narrow_results
+SELECT 'narrow_results', count(*), (SELECT count(*) FROM (DESCRIBE narrow_results))
+FROM narrow_results

@@ -4,7 +4,8 @@ WITH deliveries AS (
     WHERE reference_analyse IS NOT NULL
 ),
 marked AS (
-    SELECT *, lag([resultat_alphanumerique]) OVER w IS DISTINCT FROM [resultat_alphanumerique] AS opens
+    SELECT
+        *, lag([resultat_alphanumerique]) OVER w IS DISTINCT FROM [resultat_alphanumerique] AS opens
     FROM deliveries
     WINDOW w AS (PARTITION BY reference_analyse ORDER BY received_at, delivery_id)
 ),

@@ -142,9 +142,9 @@ class Transaction(Snapshot):
         added = [field for field in schema if field.name not in stored.names]
         entry["schema"] = StructType([*stored, *added]).jsonValue()
 
-    def append(self, name: str, rows: DataFrame) -> DataFrame:
+    def append(self, name: str, rows: DataFrame, **parquet_options: int | str) -> DataFrame:
         """Add rows to a table, creating it if need be, and read just those rows back."""
-        folder = self._write(name, rows)
+        folder = self._write(name, rows, **parquet_options)
         self._tables[name]["paths"].append(folder)
         return self._read(name, [folder])
 
@@ -216,10 +216,10 @@ class Transaction(Snapshot):
         if foreign:
             raise ValueError(f"table {name} has no column {', '.join(foreign)}")
 
-    def _write(self, name: str, rows: DataFrame) -> str:
+    def _write(self, name: str, rows: DataFrame, **parquet_options: int | str) -> str:
         self._admit(name, rows.schema)
         folder = f"{name}-{uuid4().hex}"
-        rows.write.parquet(str(self._data / folder))
+        rows.write.options(**parquet_options).parquet(str(self._data / folder))
         return folder
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from clearwell.functions.json_patterns import envelope_pattern, record_pattern
+from clearwell.operators.census import kinds_of
 from clearwell.operators.records import judge_records, rejection_reason
 from clearwell.schema import FIELDS, RESULT
 from tests.compare import plan_of, rows_of
@@ -105,6 +106,18 @@ def test_the_page_pattern_clears_only_pages_of_loadable_records(spark):
         assert not any(reason_by_hand(json.dumps(element)) for element in json.loads(body)["data"])
 
 
+def test_members_that_are_skipped_must_still_be_well_formed(spark):
+    chance = random.Random(3)
+    payloads = [SPARSE[:end] for end in range(len(SPARSE))]
+    payloads += [mistyped(SPARSE, chance) for _ in range(4000)]
+    rows = wire({1: payloads})
+    objects = kinds_of(frame(spark, "wire_records", rows), ["nom_uge"], keep=["record_id"])
+    unreadable = ("malformed", "not_object")
+    assert rows_of(objects, "record_id") == [
+        (row["record_id"],) for row in rows if reason_by_hand(row["payload"]) not in unreadable
+    ]
+
+
 def test_the_record_pattern_clears_exactly_the_days_of_a_common_year(spark):
     days = [f"2023-{month:02}-{day:02}" for month in range(14) for day in range(33)]
     cleared = matches(spark, [{"date_prelevement": day} for day in days], record_pattern(RESULT))

@@ -1,9 +1,13 @@
 import random
+from collections import Counter
 from itertools import combinations
 
+import pytest
+
 from clearwell.operators.similarity import one_edit_pairs
+from clearwell.plans.quality.queries import similar_actor_names
 from clearwell.plans.quality.rules import likely_typos
-from tests.compare import rows_of
+from tests.compare import rows_of, run_sql
 
 
 def is_one_edit(first, second):
@@ -25,6 +29,16 @@ def test_pairs_equal_those_found_by_comparing_all(spark):
     assert rows_of(pairs, "a.text", "b.text") == expected
 
 
+@pytest.mark.parametrize("dataset", ["realistic", "awkward"])
+def test_no_mistyped_distributor_is_missed(spark, folders, dataset):
+    column = run_sql(folders[dataset], "SELECT nom_distributeur FROM raw_results")[0].to_pylist()
+    counts = Counter(name.strip(" ") for name in column if name and name.strip(" "))
+    pairs = [pair for pair in combinations(sorted(counts), 2) if is_one_edit(*pair)]
+    assert pairs and rows_of(similar_actor_names(spark, folders[dataset])) == [
+        (a, b, counts[a], counts[b]) for a, b in pairs
+    ]
+
+
 def test_names_are_trimmed_and_counted_before_they_are_paired(spark):
     names = ["EAUX", " EAUX ", "EAU", "AEUX", "X", "", " ", None]
     rows = spark.createDataFrame([(name,) for name in names], "owner string")

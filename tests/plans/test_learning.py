@@ -1,6 +1,7 @@
 """Models judged on data that they were not fitted on, or against a plain computation."""
 
 from datetime import timedelta
+from itertools import product
 
 import numpy as np
 import pytest
@@ -102,6 +103,14 @@ def test_a_forecast_shrugs_off_a_hundredfold_slip(spark):
     assert rows_of(forecast.forecast(rows), "predicted") == [(pytest.approx(10.0),)]
 
 
+def test_a_forecast_does_not_see_the_year_that_it_predicts(spark):
+    dated = {"2024-12-31T23:59:59": 4.0, "2025-01-01": 90.0, "2025-12-31": 70.0, "2026-01-01": 1.0}
+    rows = [result(date_prelevement=utc(at), resultat_numerique=x) for at, x in dated.items()]
+    rows += [*rows, result(code_commune="new in 2025"), result(resultat_numerique=np.nan)]
+    found = forecast.backtest(frame(spark, "raw_results", rows), 2025)
+    assert rows_of(found, "actual", "predicted") == [(70.0, pytest.approx(4.0))]
+
+
 def test_clusters_are_tight_in_rank_space(spark, data_dir, readings):
     found = queries.cluster_communes(spark, data_dir).toArrow().to_pandas()
     found = found.set_index("code_commune").sort_index()
@@ -113,3 +122,16 @@ def test_clusters_are_tight_in_rank_space(spark, data_dir, readings):
     within = ranks - ranks.groupby(found.cluster).transform("mean")
     assert set(found.cluster) == set(range(5))
     assert (within**2).to_numpy().sum() < 0.2 * ((ranks - ranks.mean()) ** 2).to_numpy().sum()
+
+
+def test_planted_profiles_are_found_despite_odd_rows(spark):
+    rows = [
+        result(code_commune=f"{level}-{twin}", code_parametre=code, resultat_numerique=measure)
+        for level, twin, code in product(range(5), range(8), profiles.PROFILE_PARAMETERS)
+        for measure in (10.0**level, 10.0**level, np.inf, None)
+    ]
+    rows += [result(code_commune="incomplete"), result(code_commune=None)]
+    found = profiles.cluster(frame(spark, "raw_results", rows))
+    assert rows_of(found, "code_commune", "median_7102", "cluster") == [
+        (f"{level}-{twin}", 10.0**level, level) for level, twin in product(range(5), range(8))
+    ]
