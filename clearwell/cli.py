@@ -1,20 +1,22 @@
 """Ingest drinking-water results from the service, and run queries on them."""
 
-import argparse
 import inspect
 import logging
+from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clearwell import catalog
-from clearwell.plans.ingestion.extracts import ingest
+from clearwell.plans.ingestion.extracts import as_batches, ingest
 from clearwell.plans.ingestion.fetching import fetch_scopes
 from clearwell.plans.ingestion.loads import RAW_TABLE
+from clearwell.plans.quality import batches
 from clearwell.schema import COMMUNE, DEFAULT_COMMUNE, DEFAULT_PARAMETER, PARAMETER, SAMPLED_AT
 from clearwell.session import build_session
 from clearwell.sources import service
+from clearwell.storage.scratch import materialize
 from clearwell.storage.warehouse import Warehouse
 
 
@@ -24,63 +26,9 @@ def main(arguments: Sequence[str] | None = None) -> int:
     return options.command(build_session(options.master), options)
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="clearwell", description=__doc__)
-    parser.add_argument("--master", help="Spark master, if not set by spark-submit")
-    commands = parser.add_subparsers(required=True)
-
-    fetch = commands.add_parser("ingest", help="fetch scopes and replace the raw table with them")
-    fetch.set_defaults(command=_ingest)
-    fetch.add_argument("--endpoint", required=True, help="url of the service's results")
-    fetch.add_argument("--warehouse", required=True, help="folder of the published tables")
-    fetch.add_argument("--table", default=RAW_TABLE)
-    fetch.add_argument("--commune", default=DEFAULT_COMMUNE)
-    fetch.add_argument("--parameter", default=DEFAULT_PARAMETER)
-    fetch.add_argument("--scopes", help=f"CSV of {COMMUNE} and {PARAMETER}, to fetch many scopes")
-    fetch.add_argument("--partial", action="store_true", help="publish even if some scopes failed")
-    fetch.add_argument("--page-size", type=int, default=service.PAGE_SIZE)
-    fetch.add_argument("--connections", type=int, default=service.FetchPolicy.connections)
-
-    compact = commands.add_parser("compact", help="rewrite a table in even, sorted files")
-    compact.set_defaults(command=_compact)
-    compact.add_argument("--warehouse", required=True, help="folder of the published tables")
-    compact.add_argument("--table", default=RAW_TABLE)
-    compact.add_argument("--order", nargs="+", default=[COMMUNE, PARAMETER, SAMPLED_AT])
-
-    shown = argparse.ArgumentParser(add_help=False)
-    shown.add_argument("--output", help="new folder to write the whole result to, as Parquet")
-    shown.add_argument("--rows", type=int, default=20, help="rows to print without --output")
-
-    sql = commands.add_parser("sql", help="query a warehouse with Spark SQL", parents=[shown])
-    sql.set_defaults(command=_sql)
-    sql.add_argument("--warehouse", required=True, help="folder of the published tables")
-    sql.add_argument("statement")
-
-    run = commands.add_parser("run", help="run a ready-made query")
-    names = run.add_subparsers(required=True, metavar="QUERY")
-    for name, query in catalog.queries().items():
-        purpose = inspect.getdoc(query)
-        headline = purpose.splitlines()[0].replace("%", "%%")
-        one = names.add_parser(name, help=headline, description=purpose, parents=[shown])
-        one.set_defaults(command=_run, query=query)
-        one.add_argument("--data", required=True, help="folder of the input tables")
-        for setting in _settings(query):
-            kind = int if setting.annotation is int else str
-            one.add_argument(f"--{setting.name}", type=kind, default=setting.default)
-    return parser
-
-
-def _ingest(spark: SparkSession, options: argparse.Namespace) -> int:
-    if options.scopes:
-        scopes = spark.read.csv(options.scopes, header=True)
-    else:
-        codes = {COMMUNE: F.lit(options.commune), PARAMETER: F.lit(options.parameter)}
-        scopes = spark.range(1).withColumns(codes)
+def _ingest(spark: SparkSession, options: Namespace) -> int:
     warehouse = Warehouse(spark, options.warehouse)
-    policy = service.FetchPolicy(connections=options.connections)
-    landed = fetch_scopes(
-        scopes, options.endpoint, warehouse, options.page_size, service.http_get, policy
-    )
+    landed = _fetch(warehouse, options)
     report = ingest(*landed, warehouse, table=options.table, require_all=not options.partial)
     print(report)
     if report.failures.isEmpty():
@@ -89,31 +37,110 @@ def _ingest(spark: SparkSession, options: argparse.Namespace) -> int:
     return 1
 
 
-def _compact(spark: SparkSession, options: argparse.Namespace) -> int:
+def _review(spark: SparkSession, options: Namespace) -> int:
+    landed = _fetch(Warehouse(spark, options.warehouse), options)
+    profile = materialize(batches.profile_batches(*as_batches(*landed)))
+    batches.summary(profile).show(truncate=False)
+    report = batches.report(profile)
+    report.orderBy("passed", "batch_id", "check_name").show(truncate=False)
+    return 0 if report.where(~F.col("passed")).isEmpty() else 1
+
+
+def _compact(spark: SparkSession, options: Namespace) -> int:
     Warehouse(spark, options.warehouse).compact(options.table, options.order)
     return 0
 
 
-def _sql(spark: SparkSession, options: argparse.Namespace) -> int:
+def _sql(spark: SparkSession, options: Namespace) -> int:
     Warehouse(spark, options.warehouse).register_views()
     return _deliver(spark.sql(options.statement), options)
 
 
-def _run(spark: SparkSession, options: argparse.Namespace) -> int:
+def _run(spark: SparkSession, options: Namespace) -> int:
     logging.basicConfig(format="%(message)s")
     logging.getLogger("clearwell").setLevel(logging.INFO)
     settings = {each.name: getattr(options, each.name) for each in _settings(options.query)}
     return _deliver(options.query(spark, options.data, **settings), options)
 
 
-def _settings(query: Callable[..., DataFrame]) -> list[inspect.Parameter]:
-    """A query's parameters after the session and the input folder."""
-    return list(inspect.signature(query).parameters.values())[2:]
+def _fetch(warehouse: Warehouse, options: Namespace) -> tuple[DataFrame, DataFrame]:
+    if options.scopes:
+        scopes = warehouse.spark.read.csv(options.scopes, header=True)
+    else:
+        codes = {COMMUNE: F.lit(options.commune), PARAMETER: F.lit(options.parameter)}
+        scopes = warehouse.spark.range(1).withColumns(codes)
+    policy = service.FetchPolicy(connections=options.connections)
+    return fetch_scopes(
+        scopes, options.endpoint, warehouse, options.page_size, service.http_get, policy
+    )
 
 
-def _deliver(result: DataFrame, options: argparse.Namespace) -> int:
+def _deliver(result: DataFrame, options: Namespace) -> int:
     if options.output:
         result.write.parquet(options.output)
     else:
         result.show(options.rows, truncate=False)
     return 0
+
+
+def _parser() -> ArgumentParser:
+    parser = ArgumentParser(prog="clearwell", description=__doc__)
+    parser.add_argument("--master", help="Spark master, if not set by spark-submit")
+    commands = parser.add_subparsers(required=True)
+
+    def warehouse_command(name: str, command: Callable, purpose: str) -> ArgumentParser:
+        added = commands.add_parser(name, help=purpose)
+        added.set_defaults(command=command)
+        added.add_argument("--warehouse", required=True, help="folder of the published tables")
+        return added
+
+    load = warehouse_command("ingest", _ingest, "fetch scopes and replace the raw table with them")
+    _add_fetch_options(load)
+    load.add_argument("--table", default=RAW_TABLE)
+    load.add_argument("--partial", action="store_true", help="publish even if some scopes failed")
+
+    _add_fetch_options(warehouse_command("review", _review, "fetch scopes and check their quality"))
+
+    compact = warehouse_command("compact", _compact, "rewrite a table in even, sorted files")
+    compact.add_argument("--table", default=RAW_TABLE)
+    compact.add_argument("--order", nargs="+", default=[COMMUNE, PARAMETER, SAMPLED_AT])
+
+    sql = warehouse_command("sql", _sql, "query a warehouse with Spark SQL")
+    sql.add_argument("statement")
+    _add_output_options(sql)
+
+    _add_queries(commands.add_parser("run", help="run a ready-made query"))
+    return parser
+
+
+def _add_fetch_options(parser: ArgumentParser) -> None:
+    parser.add_argument("--endpoint", required=True, help="url of the service's results")
+    parser.add_argument("--commune", default=DEFAULT_COMMUNE)
+    parser.add_argument("--parameter", default=DEFAULT_PARAMETER)
+    parser.add_argument("--scopes", help=f"CSV of {COMMUNE} and {PARAMETER}, to fetch many scopes")
+    parser.add_argument("--page-size", type=int, default=service.PAGE_SIZE)
+    parser.add_argument("--connections", type=int, default=service.FetchPolicy.connections)
+
+
+def _add_output_options(parser: ArgumentParser) -> None:
+    parser.add_argument("--output", help="new folder to write the whole result to, as Parquet")
+    parser.add_argument("--rows", type=int, default=20, help="rows to print without --output")
+
+
+def _add_queries(parser: ArgumentParser) -> None:
+    names = parser.add_subparsers(required=True, metavar="QUERY")
+    for name, query in catalog.queries().items():
+        purpose = inspect.getdoc(query)
+        headline = purpose.splitlines()[0].replace("%", "%%")
+        one = names.add_parser(name, help=headline, description=purpose)
+        one.set_defaults(command=_run, query=query)
+        one.add_argument("--data", required=True, help="folder of the input tables")
+        _add_output_options(one)
+        for setting in _settings(query):
+            kind = int if setting.annotation is int else str
+            one.add_argument(f"--{setting.name}", type=kind, default=setting.default)
+
+
+def _settings(query: Callable[..., DataFrame]) -> list[inspect.Parameter]:
+    """A query's parameters after the session and the input folder."""
+    return list(inspect.signature(query).parameters.values())[2:]

@@ -19,7 +19,7 @@ from clearwell.operators.keyed import greatest_per_key
 from clearwell.operators.records import is_unloadable, wire_schema
 from clearwell.operators.rows import where_equal, where_listed
 from clearwell.plans.ingestion.loads import RAW_TABLE, look_up
-from clearwell.plans.ingestion.pages import open_pages
+from clearwell.plans.ingestion.pages import open_pages, page_elements
 from clearwell.schema import COMMUNE, PARAMETER, REFERENCE, RESULT, SCOPE
 from clearwell.storage.warehouse import Warehouse
 
@@ -83,6 +83,22 @@ def sound_pages(extracts: DataFrame, pages: DataFrame) -> DataFrame:
     )
 
 
+def as_batches(extracts: DataFrame, pages: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Extracts in the form that the quality review takes: batches, and their records as JSON.
+
+    A batch holds the records of the pages that its extract reached, and expects as many as the
+    first page announced.
+    """
+    walked = walk(extracts, pages, F.col("n_announced")).where(F.isnull("fault"))
+    announced = walked.where(F.col("step") == 1).select("extract_id", "n_announced")
+    batches = extracts.join(announced, "extract_id", "left").select(
+        F.col("extract_id").alias("batch_id"), *SCOPE, F.col("n_announced").alias("expected_rows")
+    )
+    reached = open_pages(where_id_in(pages, walked, "response_id"))
+    records = page_elements(reached, usable=F.isnull("fault"))
+    return batches, records.select(F.col("extract_id").alias("batch_id"), "payload")
+
+
 def log_receipts(extracts: DataFrame, pages: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Record in the run log how each extract ended and how much it fetched."""
     with warehouse.transaction() as change:

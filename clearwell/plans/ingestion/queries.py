@@ -11,6 +11,7 @@ from clearwell.functions.times import parse_instant
 from clearwell.operators.profile import shape
 from clearwell.plans.common import n_networks, networks_text
 from clearwell.plans.ingestion import batches, extracts, loads, pages
+from clearwell.plans.quality.batches import profile_batches, verdicts
 from clearwell.schema import (
     DEFAULT_COMMUNE,
     DEFAULT_PARAMETER,
@@ -66,6 +67,12 @@ def count_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     return extracts.reconcile_counts(*_landed(spark, data_dir))
 
 
+def extract_quality_checks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Put the records of every extract through the quality review, before any of them is loaded."""
+    profile = profile_batches(*extracts.as_batches(*_landed(spark, data_dir)))
+    return verdicts(profile).withColumnRenamed("batch_id", "extract_id")
+
+
 def unpack_pages(spark: SparkSession, data_dir: str, destination: str | None = None) -> DataFrame:
     """Split the sound pages into one row per record, with its position in the page."""
     landed = read_table(spark, data_dir, "api_pages")

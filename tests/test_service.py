@@ -2,6 +2,7 @@
 
 import gzip
 import io
+import re
 from urllib.error import HTTPError
 from urllib.response import addinfourl
 
@@ -106,6 +107,16 @@ def test_the_command_line_ingests_a_scope_and_queries_it(warehouse, monkeypatch,
     assert capsys.readouterr().out.count("BOURG") == 2
 
 
+def test_the_command_line_reviews_a_scope_without_loading_it(warehouse, monkeypatch, capsys):
+    arguments = ["review", "--endpoint", ENDPOINT, "--warehouse", str(warehouse.root)]
+    for second, status in (("A2", 0), ("A1", 1)):
+        body = page([record("A1"), record(second)], count=2)
+        monkeypatch.setattr(service, "http_get", scripted({first("45234"): [(200, body)]}))
+        assert cli.main(arguments) == status
+    assert re.search(r"unique *\|1 *\|0 *\|false", capsys.readouterr().out)
+    assert "raw_results" not in warehouse.snapshot()
+
+
 def test_the_command_line_passes_settings_to_a_query(spark, folders, tmp_path):
     output = str(tmp_path / "result")
     arguments = ["--data", folders["awkward"], "--count", "3", "--output", output]
