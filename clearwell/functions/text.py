@@ -12,7 +12,7 @@ _NUMBER = r"[0-9]+(?:[.,][0-9]+)?"
 
 def clean_text(text: ColumnOrName) -> Column:
     """Text without its outer spaces, null if nothing is left. Case and Unicode form stay."""
-    return F.when(F.trim(text) != "", F.trim(text))
+    return F.nullif(F.trim(text), F.lit(""))
 
 
 def name_key(name: ColumnOrName) -> Column:

@@ -132,5 +132,5 @@ def disagreements(rows: DataFrame, key: str, columns: Sequence[str]) -> DataFram
 
 def _typed(kind: str, field: StructField, wanted: type | UnionType, nulls_fail: bool) -> Check:
     has_type = F.lit(isinstance(field.dataType, wanted))
-    fails = F.when(F.isnull(field.name), nulls_fail).otherwise(~has_type)
+    fails = F.when(is_missing(field), nulls_fail).otherwise(~has_type)
     return Check(f"{kind}({field.name})", F.count_if(fails), provided=has_type)

@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from clearwell.functions.expressions import text_array
 from clearwell.functions.measures import finite_or_null, is_infinite, is_missing
-from clearwell.operators.joins import join_skewed
 from clearwell.operators.rows import number_report
 from clearwell.storage.scratch import materialize
 
@@ -27,7 +26,8 @@ def duplicate_count(*keys: str) -> Column:
 
 def missing_cells(rows: DataFrame) -> Column:
     """Aggregate: the missing cells in all top-level columns."""
-    return _total(_missing_by_column(rows))
+    per_row = sum(is_missing(field).cast("long") for field in rows.schema)
+    return F.coalesce(F.sum(per_row), F.lit(0))
 
 
 def time_span(instant: str) -> list[Column]:
@@ -48,13 +48,12 @@ def shape(rows: DataFrame) -> list[Column]:
 
 def null_counts(rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Per group and ``column_name``: ``n_rows``, ``n_missing`` and the total over all columns."""
-    counts = rows.groupBy(*by).agg(
-        F.count("*").alias("n_rows"), _missing_by_column(rows).alias("_missing")
-    )
+    by_column = F.array(*(F.count_if(is_missing(field)) for field in rows.schema))
+    counts = rows.groupBy(*by).agg(F.count("*").alias("n_rows"), by_column.alias("_missing"))
     by_name = F.map_from_arrays(text_array(rows.columns), "_missing")
     flat = counts.select("*", F.explode(by_name).alias("column_name", "n_missing"))
-    total = _total(F.col("_missing")).alias("n_missing_total")
-    return flat.select(*by, "column_name", "n_rows", "n_missing", total)
+    total = F.aggregate("_missing", F.lit(0).cast("long"), lambda so_far, count: so_far + count)
+    return flat.select(*by, "column_name", "n_rows", "n_missing", total.alias("n_missing_total"))
 
 
 def null_ranking(rows: DataFrame) -> DataFrame:
@@ -86,18 +85,10 @@ def numeric_health(rows: DataFrame, measure: str, by: Sequence[str] = ()) -> Dat
 def repeated_versions(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The distinct rows, with their ``n_copies``, of the keys that several rows hold.
 
-    The repeated keys are found from the key columns alone, so only their rows are compared in full.
+    The repeated keys are found from the key columns alone. If they are few enough to broadcast,
+    Spark joins first and compares only their rows; otherwise whole rows are shuffled just once.
     """
-    packed = rows.withColumn("_key", F.struct(*keys))
-    repeated = packed.groupBy(*keys).count().where(F.col("count") > 1)
-    repeated = repeated.select(F.struct(*keys).alias("_key"))
-    held = join_skewed(packed, materialize(repeated), ["_key"], "left_semi")
-    return held.groupBy(*rows.columns).agg(F.count("*").alias("n_copies"))
-
-
-def _missing_by_column(rows: DataFrame) -> Column:
-    return F.array(*(F.count_if(is_missing(field)) for field in rows.schema))
-
-
-def _total(counts: Column) -> Column:
-    return F.aggregate(counts, F.lit(0).cast("long"), lambda total, count: total + count)
+    repeated = materialize(rows.groupBy(*keys).count().where(F.col("count") > 1).select(*keys))
+    versions = rows.groupBy(*rows.columns).agg(F.count("*").alias("n_copies"))
+    same_key = [versions[key].eqNullSafe(repeated[key]) for key in keys]
+    return versions.join(repeated, same_key, "left_semi")

@@ -67,6 +67,5 @@ def load_text_dated(rows: DataFrame, warehouse: Warehouse, table: str) -> DataFr
     has_invalid_date = is_invalid_instant(SAMPLED_AT)
     conformed = conform(rows.where(~has_invalid_date), RESULT)
     with warehouse.transaction() as change:
-        change.replace(table, conformed)
-        change.replace(INVALID_DATES, rows.where(has_invalid_date))
+        change.replace_all({table: conformed, INVALID_DATES: rows.where(has_invalid_date)})
     return warehouse.table(table)

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from clearwell.functions.measures import is_missing
 from clearwell.operators import checks, profile
 from clearwell.operators.conform import require_types
 from clearwell.schema import (
@@ -37,7 +38,7 @@ def table_health(results: DataFrame) -> DataFrame:
         F.count_distinct(COMMUNE).alias("n_communes"),
         F.count_distinct(PARAMETER).alias("n_parametres"),
         *profile.time_coverage(SAMPLED_AT),
-        (F.count_if(F.isnull(NETWORKS)) == 0).alias("structure_ok"),
+        (F.count_if(is_missing(results.schema[NETWORKS])) == 0).alias("structure_ok"),
     )
 
 

@@ -26,6 +26,8 @@ _SQL_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     # Unlike the legacy encoding, this one has the statistics that let date filters skip files.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Lets one pass write loaded and rejected rows to their folders without sorting them first.
+    "spark.sql.maxConcurrentOutputFileWriters": "4",
     # Streams keep their state for good, so it belongs on disk rather than on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

@@ -68,6 +68,8 @@ def stream_table(
     """Read a table as a stream of the files that land in it."""
     if name in _JSON_TABLES:
         accept_repeated_keys(spark)
-    reader = spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch)
+    # By default, a file dated a week before the newest one would be ignored.
+    limits = {"maxFilesPerTrigger": files_per_batch, "maxFileAge": "36500d"}
+    reader = spark.readStream.schema(SCHEMAS[name]).options(**limits)
     # A stream's plain path must be a folder, whereas a pattern matches a single file too.
     return reader.parquet(f"{data_dir}/{{{name}.parquet}}")

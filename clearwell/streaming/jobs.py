@@ -101,7 +101,7 @@ def watch_daily_quality(
         F.count("*").alias("n_rows"),
         F.count_if(F.isnull(REFERENCE)).alias("n_null_references"),
         F.count_if(F.isnull(SAMPLED_AT)).alias("n_null_dates"),
-        F.count_if(F.isnull(NETWORKS)).alias("n_null_lists"),
+        F.count_if(is_missing(RESULT[NETWORKS])).alias("n_null_lists"),
         F.count_if(is_missing(RESULT[MEASURE])).alias("n_missing"),
         F.count_if(is_infinite(MEASURE)).alias("n_infinite"),
         *time_span(SAMPLED_AT),

@@ -47,6 +47,7 @@ def test_table_checks_fail_where_they_should(spark, tmp_path):
         ("network_indicators", r"ReadSchema: .*reseaux:array<struct<code:string>>"),
         ("stage_results", r"ReadSchema: .*reseaux:array<struct<code:string>>"),
         ("null_ranking", r"ReadSchema: .*reseaux:array<struct<code:string>>"),
+        ("duplicate_keys", r"BroadcastHashJoin LeftSemi.*\n *:- Scan parquet"),
         ("preview_networks", r"TakeOrderedAndProject"),
         ("top_communes", r"row_number\(\), 10, Partial"),
     ],

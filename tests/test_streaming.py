@@ -1,6 +1,8 @@
 """Streams fed out of order, stopped at the worst moments and restarted."""
 
+import os
 import random
+import time
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
@@ -20,7 +22,7 @@ STREAMS = {name: query for name, query in catalog.queries().items() if name.star
 
 @pytest.fixture(scope="module")
 def resumed(spark, tmp_path_factory):
-    """Every stream after two runs, between which more shuffled rows have landed."""
+    """Every stream after two runs, between which more rows have landed in months-old files."""
     root = tmp_path_factory.mktemp("streams")
     tables = samples.awkward_tables(seed=11)
     for name in tables:
@@ -29,6 +31,8 @@ def resumed(spark, tmp_path_factory):
         for name in tables:
             file = root / f"{name}.parquet" / f"{part}.parquet"
             samples.write_table(file, name, tables[name][part::2])
+            dated = time.time() - part * 90 * 86_400
+            os.utime(file, (dated, dated))
         with ThreadPoolExecutor() as pool:
             runs = {
                 name: pool.submit(query, spark, str(root), str(root / name))
