@@ -6,12 +6,12 @@ from block to block.
 """
 
 import heapq
-from collections import defaultdict
-from collections.abc import Iterator
+from collections import defaultdict, deque
+from collections.abc import Iterable, Iterator
 from functools import partial
+from hashlib import blake2s
 from math import ceil
 
-import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -26,7 +26,7 @@ BLOCK_EDGES = 250_000
 
 def connected_components(edges: DataFrame, block_edges: int = BLOCK_EDGES) -> DataFrame:
     """The ``component`` of every ``node``. A component is named by one of its nodes."""
-    return _components(materialize(edges.select("a", "b")), block_edges, depth=0)
+    return _lay_out(materialize(edges.select("a", "b")), block_edges).drop("place")
 
 
 def nearest_sources(
@@ -51,52 +51,62 @@ def nearest_sources(
     return _spread_across_blocks(blocks, seeds.drop("block"))
 
 
-def _components(edges: DataFrame, block_edges: int, depth: int) -> DataFrame:
-    """Contract each block to its local roots, then solve the smaller graph that links the roots."""
+def _lay_out(edges: DataFrame, block_edges: int, depth: int = 0) -> DataFrame:
+    """Each ``node`` with its ``component``, and a ``place`` that sorts it near its neighbours.
+
+    Every block is reduced to one root per local component, and the smaller graph that links those
+    roots is laid out in the same way.
+    """
     n_blocks = max(1, ceil(2 * edges.count() / block_edges))
     # Ranges keep a node's neighbours together, and split a hub by its neighbours.
     blocks = edges.union(edges.select("b", "a")).repartitionByRange(n_blocks, "a", "b")
-    contracted = blocks.mapInPandas(partial(_local_roots, salt=depth), "node string, root string")
-    roots = materialize(contracted)
+    explore = partial(_explore_block, salt=depth)
+    roots = materialize(blocks.mapInPandas(explore, "node string, root string, rank int"))
     if n_blocks == 1:
-        return roots.withColumnRenamed("root", "component")
+        return roots.select("node", "root", F.array("rank")).toDF("node", "component", "place")
 
     # A node that lies in several blocks has a root in each, and so links those roots.
-    parents = materialize(roots.groupBy("node").agg(F.min("root").alias("parent")))
+    first_root = (F.min("root").alias("parent"), F.min_by("rank", "root").alias("rank"))
+    parents = materialize(roots.groupBy("node").agg(*first_root))
     links = roots.join(parents, "node").where(F.col("root") != F.col("parent"))
     links = materialize(links.select("parent", "root").distinct().toDF("a", "b"))
-    above = _components(links, block_edges, depth + 1).withColumnRenamed("node", "parent")
-    component = F.coalesce("component", "parent").alias("component")
-    return materialize(join_skewed(parents, above, ["parent"], "left").select("node", component))
+    above = _lay_out(links, block_edges, depth + 1).withColumnRenamed("node", "parent")
+    laid_out = join_skewed(parents, above, ["parent"], "left").select(
+        "node",
+        F.coalesce("component", "parent").alias("component"),
+        F.array_append(F.coalesce("place", F.array()), F.col("rank")).alias("place"),
+    )
+    return materialize(laid_out)
 
 
-def _local_roots(batches: Iterator[pd.DataFrame], salt: int) -> Iterator[pd.DataFrame]:
-    """Map each node of a block to the first node of its local component.
+def _explore_block(batches: Iterator[pd.DataFrame], salt: int) -> Iterator[pd.DataFrame]:
+    """Each node of a block with the root of its local component and its breadth-first rank.
 
-    First is meant in an order that is shuffled anew at every depth, so that no naming of the nodes
-    can keep the graph from shrinking.
+    Roots are picked in an order that is shuffled anew at every depth, so that no naming of the
+    nodes can keep the graph from shrinking.
     """
-    ends = [batch[["a", "b"]].to_numpy() for batch in batches]
-    if not ends:
-        return
-    codes, nodes = pd.factorize(np.concatenate(ends).ravel(), sort=True)
-    shuffled = np.argsort(pd.util.hash_array(nodes, hash_key=f"{salt:016d}"), kind="stable")
-    nodes, ends = nodes[shuffled], np.argsort(shuffled)[codes].reshape(-1, 2)
-
-    root = np.arange(len(nodes))
-    while len(ends := ends[root[ends[:, 0]] != root[ends[:, 1]]]):
-        np.minimum.at(root, root[ends].max(axis=1), root[ends].min(axis=1))
-        while (root[root] != root).any():
-            root = root[root]
-    yield pd.DataFrame({0: nodes, 1: nodes[root]})
+    neighbours = _neighbours(batches)
+    visited = {}
+    for root in sorted(neighbours, key=lambda node: blake2s(f"{salt} {node}".encode()).digest()):
+        pending = deque([root])
+        while pending:
+            node = pending.popleft()
+            if node not in visited:
+                visited[node] = (node, root, len(visited))
+                pending += neighbours[node]
+    yield pd.DataFrame(visited.values(), columns=["node", "root", "rank"])
 
 
 def _blocks_by_component(edges: DataFrame, block_edges: int) -> DataFrame:
-    """Number the edges by ``block``, cutting only the components that are too large for one."""
-    components = _components(edges, block_edges, depth=0)
-    labelled = materialize(join_skewed(edges, components.withColumnRenamed("node", "a"), ["a"]))
+    """Number the edges by ``block``.
+
+    Only components too large for one block are cut, and into neighbourhoods, so that a path seldom
+    crosses from one block to another.
+    """
+    layout = _lay_out(edges, block_edges).withColumnRenamed("node", "a")
+    labelled = materialize(join_skewed(edges, layout, ["a"]))
     sized = join_skewed(labelled, labelled.groupBy("component").count(), ["component"])
-    cut = F.when(F.col("count") > block_edges, F.struct("a", "b"))
+    cut = F.when(F.col("count") > block_edges, F.struct("place", "a", "b"))
     blocks = sized.repartitionByRange(ceil(edges.count() / block_edges), "component", cut)
     return blocks.select(F.spark_partition_id().alias("block"), "a", "b")
 
@@ -130,10 +140,7 @@ def _spread(blocks: DataFrame, seeds: DataFrame) -> DataFrame:
 
 
 def _spread_in_block(edges: pd.DataFrame, seeds: pd.DataFrame) -> pd.DataFrame:
-    neighbours = defaultdict(list)
-    for a, b in zip(edges["a"], edges["b"]):
-        neighbours[a].append(b)
-        neighbours[b].append(a)
+    neighbours = _neighbours([edges])
     queue = sorted(zip(seeds["distance"], seeds["source"], seeds["node"]))
     settled = {}
     while queue:
@@ -145,6 +152,15 @@ def _spread_in_block(edges: pd.DataFrame, seeds: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame(settled.values(), columns=["node", "distance", "source"])
 
 
+def _neighbours(batches: Iterable[pd.DataFrame]) -> dict[str, list[str]]:
+    neighbours = defaultdict(list)
+    for edges in batches:
+        for a, b in zip(edges["a"], edges["b"]):
+            neighbours[a].append(b)
+            neighbours[b].append(a)
+    return neighbours
+
+
 def _closest(offers: DataFrame, *tie_breakers: str) -> DataFrame:
     best = F.min(F.struct("distance", "source", *tie_breakers))
     return offers.groupBy("node").agg(best.alias("best")).select("node", "best.*")

@@ -3,9 +3,11 @@
 import random
 from collections import defaultdict
 from itertools import pairwise
+from unittest.mock import Mock
 
 import pytest
 
+from clearwell.operators import graphs
 from clearwell.operators.graphs import BLOCK_EDGES, connected_components, nearest_sources
 from tests.compare import rows_of
 
@@ -57,3 +59,14 @@ def test_the_nearest_source_is_the_least_of_the_closest(spark, block_edges):
         block_edges,
     )
     assert rows_of(found) == sorted((node, *nearest) for node, nearest in best.items())
+
+
+def test_a_long_path_with_scattered_names_takes_few_passes(spark, monkeypatch):
+    spread = Mock(wraps=graphs._spread)
+    monkeypatch.setattr(graphs, "_spread", spread)
+    path = [f"p{number}" for number in random.Random(7).sample(range(3000), 3000)]
+    edges = spark.createDataFrame([(1, *edge) for edge in pairwise(path)], ["graph", "a", "b"])
+    start = spark.createDataFrame([(1, path[0])], ["graph", "node"])
+    found = nearest_sources(edges, start, block_edges=1500)
+    assert rows_of(found, "distance", "node") == list(enumerate(path))
+    assert spread.call_count <= 20
