@@ -23,7 +23,8 @@ from clearwell.storage.warehouse import Warehouse
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run one command and return its exit status."""
     options = _parser().parse_args(arguments)
-    return options.command(build_session(options.master), options)
+    settings = dict(setting.split("=", 1) for setting in options.conf)
+    return options.command(build_session(options.master, settings), options)
 
 
 def _ingest(spark: SparkSession, options: Namespace) -> int:
@@ -86,6 +87,7 @@ def _deliver(result: DataFrame, options: Namespace) -> int:
 def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="clearwell", description=__doc__)
     parser.add_argument("--master", help="Spark master, if not set by spark-submit")
+    parser.add_argument("--conf", action="append", default=[], help="a Spark setting, as KEY=VALUE")
     commands = parser.add_subparsers(required=True)
 
     def warehouse_command(name: str, command: Callable, purpose: str) -> ArgumentParser:

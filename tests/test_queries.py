@@ -14,6 +14,15 @@ DEFINITIONS = catalog.sql_definitions()
 DATASETS = ("realistic", "awkward", "empty")
 EMPTY_LOAD = ("empty", "replace_raw_table")
 
+WHOLE_ROW_PROFILES = (
+    "raw_quality_summary",
+    "duplicate_keys",
+    "null_counts",
+    "null_ranking",
+    "null_counts_by_parameter",
+    "approx_column_cardinality",
+)
+
 # The queries that take another way for a heavy key.
 SPLITTING = (
     "measure_trend",
@@ -80,3 +89,12 @@ def test_plan_has_no_cross_join_or_row_at_a_time_python(outcomes, dataset, name)
     plan = plan_of(result)
     for operator in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"):
         assert operator not in plan
+
+
+@pytest.mark.parametrize("name", [name for name in QUERIES if name not in WHOLE_ROW_PROFILES])
+@pytest.mark.parametrize("dataset", ["realistic"])
+def test_the_long_text_column_is_read_only_if_it_is_returned(outcomes, dataset, name):
+    result, _ = outcomes[dataset, name].result()
+    column = "conclusion_conformite_prelevement"
+    scans = [line for line in plan_of(result).splitlines() if line.startswith("ReadSchema")]
+    assert scans and (column in result.columns or not any(column in scan for scan in scans))
