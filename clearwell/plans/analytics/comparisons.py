@@ -38,7 +38,11 @@ def highest_peaks(results: DataFrame, count: int = 10) -> DataFrame:
 
 
 def by_actor(results: DataFrame) -> DataFrame:
-    """The measures of each management unit, distributor and owner, per parameter and unit."""
+    """The measures of each management unit, distributor and owner, per parameter and unit.
+
+    Names are only trimmed, so other spellings are other actors here. Copies of a result count once
+    for each of its actors.
+    """
     names = [clean_text(column).alias(role) for role, column in ACTOR_ROLES.items()]
     reading = (PARAMETER, UNIT, REFERENCE, SAMPLED_AT, MEASURE)
     by_role = measured(results, PARAMETER, UNIT).unpivot(reading, names, "role", "actor")

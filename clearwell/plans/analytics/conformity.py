@@ -14,7 +14,11 @@ _THRESHOLDS = {"limite": "limite_qualite_parametre", "reference": "reference_qua
 
 
 def episodes(results: DataFrame) -> DataFrame:
-    """Each unbroken run of a commune's failing instants, and the conforming one that ended it."""
+    """Each unbroken run of a commune's failing instants, and the conforming one that ended it.
+
+    An instant fails if any of its rows does. One that was waived or not measured neither ends an
+    episode nor prolongs it, and an episode still open has no ``cleared_at``.
+    """
     judged = results.select(COMMUNE, SAMPLED_AT, fails_limits().alias("fails")).dropna()
     instants = judged.groupBy(COMMUNE, SAMPLED_AT).agg(F.some("fails").alias("fails"))
     spells = runs(slice_by_time(instants, SAMPLED_AT), [COMMUNE], SAMPLED_AT, "fails")
@@ -28,7 +32,11 @@ def episodes(results: DataFrame) -> DataFrame:
 
 
 def exceedances(results: DataFrame) -> DataFrame:
-    """Per kind of threshold, scope and year, the results judged and those outside their bounds."""
+    """Per kind of threshold, scope and year, the results judged and those outside their bounds.
+
+    Bounds are read from the text that each row carries, with no conversion of units, and a measure
+    on a bound is within it. Copies of a result count once.
+    """
     result = (*SCOPE, REFERENCE, SAMPLED_AT, MEASURE)
     texts = [F.col(column).alias(kind) for kind, column in _THRESHOLDS.items()]
     stated = measured(results, *SCOPE, SAMPLED_AT).unpivot(result, texts, "kind", "text")
@@ -44,7 +52,11 @@ def exceedances(results: DataFrame) -> DataFrame:
 
 
 def rates(results: DataFrame) -> DataFrame:
-    """Yearly counts of samples and their rate of conformity, per commune, department and in all."""
+    """Yearly counts of samples and their rate of conformity, per commune, department and in all.
+
+    Each sample is put in one commune, department and year, so that all levels add up alike. Samples
+    without a verdict are counted but do not enter the rate.
+    """
     samples = per_sample(results, {"fails": (F.some, fails_limits())}, (COMMUNE, DEPARTMENT))
     placed = samples.where(none_null(COMMUNE, DEPARTMENT, "sampled_at"))
     zones = [

@@ -61,7 +61,10 @@ def coverage(listing: DataFrame, results: DataFrame) -> DataFrame:
 
 
 def zones(results: DataFrame) -> DataFrame:
-    """Each commune with its zone: all that shared networks connect it to, however indirectly."""
+    """Each commune with its zone: all that shared networks connect it to, however indirectly.
+
+    A zone is named after its least commune code. A commune without networks is a zone by itself.
+    """
     uses = results.where(F.isnotnull(COMMUNE))
     uses = uses.select(COMMUNE, F.explode_outer(f"{NETWORKS}.code").alias(NETWORK_CODE)).distinct()
     commune, network = _node(COMMUNE), _node(NETWORK_CODE)
@@ -76,7 +79,11 @@ def zones(results: DataFrame) -> DataFrame:
 
 
 def exposure(results: DataFrame, listing: DataFrame) -> DataFrame:
-    """Per year, the communes that networks link to a bacteriological failure, and how closely."""
+    """Per year, the communes that networks link to a bacteriological failure, and how closely.
+
+    One hop joins two communes that the listing gives a common network in that year. A commune that
+    failed is 0 hops from itself, listed or not.
+    """
     year = F.col("annee")
     failures = results.where(F.col(BACTERIOLOGICAL_VERDICT) == "N")
     failures = failures.select(COMMUNE, sampling_year()).dropna().distinct()

@@ -92,7 +92,11 @@ def slopes(results: DataFrame, min_instants: int = 10) -> DataFrame:
 
 
 def outliers(results: DataFrame, reach: float = 3.0, min_readings: int = 12) -> DataFrame:
-    """The readings more than ``reach`` interquartile ranges beyond their series' quartiles."""
+    """The readings more than ``reach`` interquartile ranges beyond their series' quartiles.
+
+    Quartiles, unlike a mean and deviation, are not moved by the very slips being sought. Series
+    that are short or have no spread are not judged.
+    """
     quartiles = {"q1": Fraction(1, 4), "q3": Fraction(3, 4)}
     q1, q3, measure = F.col("q1"), F.col("q3"), F.col(MEASURE)
     usual = per_series(results, lambda rows: exact_quantiles(rows, SERIES, MEASURE, quartiles))
@@ -103,7 +107,11 @@ def outliers(results: DataFrame, reach: float = 3.0, min_readings: int = 12) ->
 
 
 def stand_ins(results: DataFrame) -> DataFrame:
-    """Each row without a measure, with the last finite measure of its series before it."""
+    """Each row without a measure, with the last finite measure of its series before it.
+
+    Only strictly earlier instants are used, and the greatest measure if that instant has several.
+    ``filled_from`` shows how stale the stand-in is.
+    """
     at = (*SERIES, SAMPLED_AT)
     lacks_measure = is_missing(results.schema[MEASURE])
     offer = F.struct(F.col(SAMPLED_AT).alias("filled_from"), "filled_value")

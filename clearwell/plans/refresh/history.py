@@ -27,7 +27,11 @@ _DELAYS = {"median_days": Fraction(1, 2), "p95_days": Fraction(19, 20), "max_day
 
 
 def result_versions(feed: DataFrame) -> DataFrame:
-    """One numbered row per stretch of an analysis's deliveries that state the same result."""
+    """One numbered row per stretch of an analysis's deliveries that state the same result.
+
+    A resend opens no version, but a return to an earlier result does. The current version has no
+    ``valid_to``.
+    """
     key = [REFERENCE]
 
     def number(rows: DataFrame, cut: Callable[..., DataFrame]) -> DataFrame:
@@ -50,7 +54,11 @@ def result_versions(feed: DataFrame) -> DataFrame:
 
 
 def distributor_periods(results: DataFrame) -> DataFrame:
-    """The gapless periods over which a commune's samples name the same distributor."""
+    """The gapless periods over which a commune's samples name the same distributor.
+
+    A distributor that comes back opens a new period. Where the rows of one instant disagree, the
+    greatest name holds.
+    """
     name = clean_text(_DISTRIBUTOR).alias(_DISTRIBUTOR)
     named = results.select(COMMUNE, SAMPLED_AT, name).dropna()
     instants = named.groupBy(COMMUNE, SAMPLED_AT).agg(F.max(_DISTRIBUTOR).alias(_DISTRIBUTOR))
@@ -64,7 +72,11 @@ def distributor_periods(results: DataFrame) -> DataFrame:
 
 
 def arrival_delays(feed: DataFrame, results: DataFrame) -> DataFrame:
-    """Per parameter, the days from sampling to the first delivery of analyses not stored yet."""
+    """Per parameter, the days from sampling to the first delivery of analyses not stored yet.
+
+    Days are UTC calendar days. Corrections are left out, since they say nothing about how late a
+    new result can be.
+    """
     by_analysis = feed.where(F.isnotnull(REFERENCE)).groupBy(REFERENCE)
     first = by_analysis.agg(F.min(F.struct(*DELIVERY_ORDER, PARAMETER, SAMPLED_AT)).alias("first"))
     new = first.join(results.select(REFERENCE).distinct(), REFERENCE, "left_anti").select("first.*")

@@ -46,7 +46,11 @@ def reload_scopes(batches: DataFrame, records: DataFrame, change: Transaction, t
 
 
 def preview_reload(results: DataFrame, batches: DataFrame, records: DataFrame) -> DataFrame:
-    """The analyses that each scope's newest batch has ``added``, ``removed`` or ``changed``."""
+    """The analyses that each scope's newest batch has ``added``, ``removed`` or ``changed``.
+
+    An analysis is compared by its greatest finite measure on each side. Scopes without a batch
+    would not be touched, and are left out.
+    """
     newest = materialize(newest_per_scope(batches))
     wanted = f"struct<{REFERENCE}:variant,{MEASURE}:variant>"
     fetched = with_computed(records, "record", parse_strictly("payload", wanted)).select(

@@ -2,13 +2,16 @@ import random
 from itertools import combinations
 from statistics import correlation
 
+import pytest
 from pyspark.sql import functions as F
 
 from clearwell.operators.correlation import pairwise_correlations
 from tests.compare import assert_same_rows
 
 
-def test_correlations_use_the_shared_observations_only(spark, settings):
+@pytest.mark.parametrize("matrix_cells", [1000, 20])
+def test_correlations_use_the_shared_observations_only(spark, settings, monkeypatch, matrix_cells):
+    monkeypatch.setattr("clearwell.operators.correlation._MATRIX_CELLS", matrix_cells)
     settings({"spark.sql.execution.arrow.maxRecordsPerBatch": "17"})
     chance = random.Random(9)
     base = {number: chance.gauss(0, 1) for number in range(120)}

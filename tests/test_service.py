@@ -107,6 +107,17 @@ def test_the_command_line_ingests_a_scope_and_queries_it(warehouse, monkeypatch,
     assert capsys.readouterr().out.count("BOURG") == 2
 
 
+def test_a_list_of_scopes_is_published_in_part_only_on_request(warehouse, monkeypatch, tmp_path):
+    scopes = tmp_path / "scopes.csv"
+    scopes.write_text("code_commune,code_parametre\n01004,1340\ngone,1340\n")
+    answers = {first("01004"): [(200, page([record()]))], first("gone"): [(404, "")]}
+    monkeypatch.setattr(service, "http_get", scripted(answers))
+    options = ["--endpoint", ENDPOINT, "--warehouse", str(warehouse.root), "--scopes", str(scopes)]
+    for flags, n_stored in (([], 0), (["--partial"], 1)):
+        assert cli.main(["ingest", *options, *flags]) == 1
+        assert warehouse.table("raw_results").count() == n_stored
+
+
 def test_the_command_line_reviews_a_scope_without_loading_it(warehouse, monkeypatch, capsys):
     arguments = ["review", "--endpoint", ENDPOINT, "--warehouse", str(warehouse.root)]
     for second, status in (("A2", 0), ("A1", 1)):

@@ -85,3 +85,33 @@ def test_a_replayed_micro_batch_takes_effect_once(spark, warehouse, tmp_path, cr
     land(1, {1: ["{}"]})
     log_counts(warehouse)
     assert rows_of(warehouse.table("log")) == [(1, 2), (1, 3)]
+
+
+def test_running_streams_share_a_warehouse_and_pick_up_new_files(spark, warehouse, tmp_path):
+    def land(part, deliveries):
+        hidden = tmp_path / "result_feed.parquet" / f".{part}"
+        samples.write_table(hidden, "result_feed", deliveries)
+        hidden.rename(hidden.with_name(f"{part}.parquet"))
+
+    def failing(number, day):
+        verdict = {"code_prelevement": "S1", "conformite_limites_pc_prelevement": "N"}
+        return samples.delivery(number, day, **verdict)
+
+    land(0, [failing(2, 5)])
+    feed = stream_table(spark, str(tmp_path), "result_feed")
+    starters = (jobs.land_deliveries, jobs.raise_alerts, jobs.upsert_results)
+    running = [start(feed, warehouse, every="200 milliseconds") for start in starters]
+    try:
+        for query in running:
+            query.processAllAvailable()
+        land(1, [failing(2, 5), failing(1, 0), samples.delivery(3, 9, code_prelevement="S1")])
+        for query in running:
+            query.processAllAvailable()
+    finally:
+        for query in running:
+            query.stop()
+    assert rows_of(warehouse.table(jobs.LANDED_DELIVERIES), "delivery_id") == [(1,), (2,), (3,)]
+    assert rows_of(warehouse.table(jobs.CURRENT_RESULTS), "delivery_id") == [(3,)]
+    assert rows_of(warehouse.table(jobs.CONFORMITY_ALERTS)) == [
+        ("S1", samples.utc("2026-01-01"), "45234", False, True, 2)
+    ]
