@@ -1,32 +1,40 @@
-"""Connectivity and distances in undirected graphs whose edges join text nodes ``a`` and ``b``.
+"""Connectivity and distances in undirected graphs whose edges join the nodes ``a`` and ``b``.
 
 One Spark pass per hop is hopeless on long chains. The edges are therefore cut into blocks of
-bounded size, a task settles everything inside its block, and Spark iterates only over what crosses
-from block to block.
+bounded size, a task settles everything inside its block with array steps over integer ids, and
+Spark iterates only over what crosses from block to block. Nodes are texts or integers.
 """
 
-import heapq
-from collections import defaultdict, deque
-from collections.abc import Iterable, Iterator
-from functools import partial
-from hashlib import blake2s
+from collections.abc import Iterator
 from math import ceil
 
-import pandas as pd
-from pyspark.sql import DataFrame
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
+from clearwell.functions.arrays import offsets, ranges, run_starts
 from clearwell.operators.joins import join_skewed
 from clearwell.operators.rows import stack
-from clearwell.storage.scratch import materialize
+from clearwell.session import shuffle_partitions
+from clearwell.storage.scratch import materialize, release
 
 # About how many edges one task holds in memory.
-BLOCK_EDGES = 250_000
+BLOCK_EDGES = 1_000_000
 
+# After so many passes, the improvements that each has written are folded into one table.
+_PASSES_PER_FOLD = 8
 
-def connected_components(edges: DataFrame, block_edges: int = BLOCK_EDGES) -> DataFrame:
+
+def connected_components(
+    edges: DataFrame, block_edges: int = BLOCK_EDGES, min_blocks: int = 1
+) -> DataFrame:
     """The ``component`` of every ``node``. A component is named by one of its nodes."""
-    return _lay_out(materialize(edges.select("a", "b")), block_edges).drop("place")
+    edges = materialize(edges.select("a", "b"))
+    laid_out = _lay_out(edges, block_edges, min_blocks)
+    release(edges)
+    return laid_out.drop("place")
 
 
 def nearest_sources(
@@ -37,64 +45,58 @@ def nearest_sources(
     Both the edges and the ``node`` rows of ``sources`` carry an integer ``graph``, which numbers
     graphs that have no node in common. If each of these fits a block, one pass is enough.
     """
-    edges = materialize(edges.select(F.col("graph").alias("block"), "a", "b"))
+    blocks = materialize(edges.select(F.col("graph").alias("block"), "a", "b"))
     seeds = sources.select(
         F.col("graph").alias("block"),
         "node",
         F.lit(0).alias("distance"),
         F.col("node").alias("source"),
     )
-    if edges.groupBy("block").count().where(F.col("count") > block_edges).isEmpty():
-        linked = seeds.join(_homes(edges), ["block", "node"], "left_semi")
-        return _closest(seeds.drop("block").union(_spread(edges, linked)))
-    blocks = materialize(_blocks_by_component(edges.drop("block"), block_edges))
-    return _spread_across_blocks(blocks, seeds.drop("block"))
+    if blocks.groupBy("block").count().where(F.col("count") > block_edges).isEmpty():
+        entries = seeds.join(_homes(blocks), ["block", "node"], "left_semi")
+    else:
+        by_graph, blocks = blocks, _blocks_by_component(blocks.drop("block"), block_edges)
+        release(by_graph)
+        entries = _settle_borders(blocks, seeds.drop("block"))
+    return _closest(seeds.drop("block").union(_spread(blocks, entries)))
 
 
-def _lay_out(edges: DataFrame, block_edges: int, depth: int = 0) -> DataFrame:
+def _lay_out(edges: DataFrame, block_edges: int, min_blocks: int = 1, depth: int = 0) -> DataFrame:
     """Each ``node`` with its ``component``, and a ``place`` that sorts it near its neighbours.
 
     Every block is reduced to one root per local component, and the smaller graph that links those
-    roots is laid out in the same way.
+    roots is laid out in the same way. Roots are picked in an order that is shuffled anew at every
+    depth, so that no naming of the nodes can keep the graph from shrinking.
     """
-    n_blocks = max(1, ceil(2 * edges.count() / block_edges))
+    n_blocks = max(min_blocks, ceil(2 * edges.count() / block_edges))
     # Ranges keep a node's neighbours together, and split a hub by its neighbours.
     blocks = edges.union(edges.select("b", "a")).repartitionByRange(n_blocks, "a", "b")
-    explore = partial(_explore_block, salt=depth)
-    roots = materialize(blocks.mapInPandas(explore, "node string, root string, rank int"))
+    lots = (F.xxhash64(F.lit(depth), end).alias(f"lot_{end}") for end in "ab")
+    node = edges.schema["a"].dataType.simpleString()
+    roots = blocks.select("*", *lots).mapInArrow(
+        _explore_block, f"node {node}, root {node}, rank long"
+    )
     if n_blocks == 1:
-        return roots.select("node", "root", F.array("rank")).toDF("node", "component", "place")
+        placed = roots.select("node", "root", F.array("rank"))
+        return materialize(placed.toDF("node", "component", "place"))
 
     # A node that lies in several blocks has a root in each, and so links those roots.
+    roots = materialize(roots)
     first_root = (F.min("root").alias("parent"), F.min_by("rank", "root").alias("rank"))
-    parents = materialize(roots.groupBy("node").agg(*first_root))
+    parents = roots.groupBy("node").agg(*first_root)
     links = roots.join(parents, "node").where(F.col("root") != F.col("parent"))
     links = materialize(links.select("parent", "root").distinct().toDF("a", "b"))
-    above = _lay_out(links, block_edges, depth + 1).withColumnRenamed("node", "parent")
-    laid_out = join_skewed(parents, above, ["parent"], "left").select(
-        "node",
-        F.coalesce("component", "parent").alias("component"),
-        F.array_append(F.coalesce("place", F.array()), F.col("rank")).alias("place"),
+    above = _lay_out(links, block_edges, depth=depth + 1)
+    joined = join_skewed(parents, above.withColumnRenamed("node", "parent"), ["parent"], "left")
+    laid_out = materialize(
+        joined.select(
+            "node",
+            F.coalesce("component", "parent").alias("component"),
+            F.array_append(F.coalesce("place", F.array()), F.col("rank")).alias("place"),
+        )
     )
-    return materialize(laid_out)
-
-
-def _explore_block(batches: Iterator[pd.DataFrame], salt: int) -> Iterator[pd.DataFrame]:
-    """Each node of a block with the root of its local component and its breadth-first rank.
-
-    Roots are picked in an order that is shuffled anew at every depth, so that no naming of the
-    nodes can keep the graph from shrinking.
-    """
-    neighbours = _neighbours(batches)
-    visited = {}
-    for root in sorted(neighbours, key=lambda node: blake2s(f"{salt} {node}".encode()).digest()):
-        pending = deque([root])
-        while pending:
-            node = pending.popleft()
-            if node not in visited:
-                visited[node] = (node, root, len(visited))
-                pending += neighbours[node]
-    yield pd.DataFrame(visited.values(), columns=["node", "root", "rank"])
+    release(roots, links, above)
+    return laid_out
 
 
 def _blocks_by_component(edges: DataFrame, block_edges: int) -> DataFrame:
@@ -103,27 +105,40 @@ def _blocks_by_component(edges: DataFrame, block_edges: int) -> DataFrame:
     Only components too large for one block are cut, and into neighbourhoods, so that a path seldom
     crosses from one block to another.
     """
-    layout = _lay_out(edges, block_edges).withColumnRenamed("node", "a")
-    labelled = materialize(join_skewed(edges, layout, ["a"]))
+    layout = _lay_out(edges, block_edges)
+    labelled = materialize(join_skewed(edges, layout.withColumnRenamed("node", "a"), ["a"]))
     sized = join_skewed(labelled, labelled.groupBy("component").count(), ["component"])
     cut = F.when(F.col("count") > block_edges, F.struct("place", "a", "b"))
-    blocks = sized.repartitionByRange(ceil(edges.count() / block_edges), "component", cut)
-    return blocks.select(F.spark_partition_id().alias("block"), "a", "b")
+    ranged = sized.repartitionByRange(ceil(edges.count() / block_edges), "component", cut)
+    blocks = materialize(ranged.select(F.spark_partition_id().alias("block"), "a", "b"))
+    release(layout, labelled)
+    return blocks
+
 
+def _settle_borders(blocks: DataFrame, sources: DataFrame) -> DataFrame:
+    """The sources and the nodes that blocks share, with their final distances, once per block.
 
-def _spread_across_blocks(blocks: DataFrame, sources: DataFrame) -> DataFrame:
-    """Spread inside blocks again and again, until no node that two blocks share gets any closer."""
+    A pass spreads inside the blocks whose border got closer, and writes only what it improves.
+    """
     homes = materialize(_homes(blocks))
-    shared = materialize(homes.groupBy("node").count().where(F.col("count") > 1).select("node"))
-    frontier = best = materialize(sources.distinct())
+    borders = materialize(homes.groupBy("node").count().where(F.col("count") > 1).select("node"))
+    frontier = known = materialize(sources.distinct())
+    written = [frontier]
     while not frontier.isEmpty():
         seeds = homes.join(frontier, "node")
         active = blocks.join(seeds.select("block").distinct(), "block", "left_semi")
-        offers = stack({False: best, True: _spread(active, seeds)}, "is_new")
-        merged = materialize(_closest(offers, "is_new"))
-        best = merged.drop("is_new")
-        frontier = merged.where("is_new").drop("is_new").join(shared, "node", "left_semi")
-    return best
+        reached = _spread(active, seeds).join(borders, "node", "left_semi")
+        winners = _closest(stack({False: known, True: reached}, "is_new"), "is_new")
+        frontier = materialize(winners.where("is_new").drop("is_new"))
+        if len(written) == _PASSES_PER_FOLD:
+            known = materialize(_closest(known))
+            release(*written)
+            written = [known]
+        known = known.union(frontier)
+        written.append(frontier)
+    entries = materialize(homes.join(_closest(known), "node"))
+    release(homes, borders, *written)
+    return entries
 
 
 def _homes(blocks: DataFrame) -> DataFrame:
@@ -132,35 +147,103 @@ def _homes(blocks: DataFrame) -> DataFrame:
 
 
 def _spread(blocks: DataFrame, seeds: DataFrame) -> DataFrame:
-    # Each side gets its own block column, as Spark cannot cogroup on one that they share.
-    blocks = blocks.select(F.col("block").alias("edge_block"), "a", "b")
-    seeds = seeds.select(F.col("block").alias("seed_block"), "node", "distance", "source")
-    paired = blocks.groupBy("edge_block").cogroup(seeds.groupBy("seed_block"))
-    return paired.applyInPandas(_spread_in_block, "node string, distance int, source string")
-
-
-def _spread_in_block(edges: pd.DataFrame, seeds: pd.DataFrame) -> pd.DataFrame:
-    neighbours = _neighbours([edges])
-    queue = sorted(zip(seeds["distance"], seeds["source"], seeds["node"]))
-    settled = {}
-    while queue:
-        distance, source, node = heapq.heappop(queue)
-        if node not in settled:
-            settled[node] = (node, distance, source)
-            for neighbour in neighbours[node]:
-                heapq.heappush(queue, (distance + 1, source, neighbour))
-    return pd.DataFrame(settled.values(), columns=["node", "distance", "source"])
-
-
-def _neighbours(batches: Iterable[pd.DataFrame]) -> dict[str, list[str]]:
-    neighbours = defaultdict(list)
-    for edges in batches:
-        for a, b in zip(edges["a"], edges["b"]):
-            neighbours[a].append(b)
-            neighbours[b].append(a)
-    return neighbours
+    node = blocks.schema["a"].dataType.simpleString()
+
+    def grouped(rows: DataFrame, key: str, *columns: str) -> GroupedData:
+        # Each side gets its own block column, as Spark cannot cogroup on one that they share.
+        keyed = rows.select(F.col("block").alias(key), *columns)
+        return keyed.repartition(shuffle_partitions(rows), key).groupBy(key)
+
+    edges = grouped(blocks, "edge_block", "a", "b")
+    paired = edges.cogroup(grouped(seeds, "seed_block", "node", "distance", "source"))
+    return paired.applyInArrow(_spread_in_block, f"node {node}, distance int, source {node}")
 
 
 def _closest(offers: DataFrame, *tie_breakers: str) -> DataFrame:
     best = F.min(F.struct("distance", "source", *tie_breakers))
     return offers.groupBy("node").agg(best.alias("best")).select("node", "best.*")
+
+
+def _explore_block(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each node of a block with the root of its local component and its breadth-first rank."""
+    batches = [batch for batch in batches if batch.num_rows]
+    if not batches:
+        return
+    edges = pa.Table.from_batches(batches)
+    names, (a, b) = _numbered(edges["a"], edges["b"])
+    lots = np.empty(len(names), np.int64)
+    lots[a], lots[b] = edges["lot_a"].to_numpy(), edges["lot_b"].to_numpy()
+    by_lot = np.argsort(lots)
+    turn = np.argsort(by_lot)
+    root = by_lot[_least_connected(len(names), turn[a], turn[b])[turn]]
+
+    roots = np.flatnonzero(root == np.arange(len(names)))
+    distance, _ = _breadth_first(len(names), a, b, roots, np.zeros_like(roots), roots)
+    rank = np.argsort(np.lexsort((distance, root)))
+    yield pa.record_batch({"node": names, "root": names.take(root), "rank": rank})
+
+
+def _spread_in_block(edges: pa.Table, seeds: pa.Table) -> pa.Table:
+    seeds = seeds.sort_by("source")
+    names, (a, b, starts) = _numbered(edges["a"], edges["b"], seeds["node"])
+    distance, seed = _breadth_first(
+        len(names), a, b, starts, seeds["distance"].to_numpy(), np.arange(len(starts))
+    )
+    reached = np.flatnonzero(distance >= 0)
+    return pa.table(
+        {
+            "node": names.take(reached),
+            "distance": distance[reached],
+            "source": seeds["source"].take(seed[reached]),
+        }
+    )
+
+
+def _numbered(*columns: pa.ChunkedArray) -> tuple[pa.Array, list[np.ndarray]]:
+    """The distinct nodes, and each column as positions among them."""
+    names = pc.unique(pa.concat_arrays([column.combine_chunks() for column in columns]))
+    return names, [pc.index_in(column, names).to_numpy().astype(np.int64) for column in columns]
+
+
+def _least_connected(n_nodes: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """The least node of each node's component: trees hook onto lesser ones and are flattened."""
+    label = np.arange(n_nodes)
+    while len(a):
+        np.minimum.at(label, np.maximum(a, b), np.minimum(a, b))
+        while not np.array_equal(above := label[label], label):
+            label = above
+        apart = label[a] != label[b]
+        a, b = label[a[apart]], label[b[apart]]
+    return label
+
+
+def _breadth_first(
+    n_nodes: int,
+    a: np.ndarray,
+    b: np.ndarray,
+    starts: np.ndarray,
+    head_starts: np.ndarray,
+    labels: np.ndarray,
+) -> tuple[np.ndarray, np.ndarray]:
+    """Each node's distance (-1 if out of reach) and the least label among its closest starts."""
+    tails, heads = np.concatenate([a, b]), np.concatenate([b, a])
+    degree = np.bincount(tails, minlength=n_nodes)
+    first, neighbours = offsets(degree), heads[np.argsort(tails)]
+    order = np.argsort(head_starts)
+    starts, head_starts, labels = starts[order], head_starts[order], labels[order]
+
+    distance, nearest = np.full(n_nodes, -1, np.int32), np.zeros(n_nodes, np.int64)
+    nodes = offered = np.empty(0, np.int64)
+    level = entered = 0
+    while len(nodes) or entered < len(starts):
+        level = level + 1 if len(nodes) else head_starts[entered]
+        joining = slice(entered, entered := np.searchsorted(head_starts, level, "right"))
+        nodes, offered = np.append(nodes, starts[joining]), np.append(offered, labels[joining])
+        best = np.lexsort((offered, nodes))
+        best = best[run_starts(nodes[best])]
+        best = best[distance[nodes[best]] < 0]
+        nodes, offered = nodes[best], offered[best]
+        distance[nodes], nearest[nodes] = level, offered
+        offered = np.repeat(offered, degree[nodes])
+        nodes = neighbours[ranges(first[nodes], degree[nodes])]
+    return distance, nearest

@@ -69,7 +69,8 @@ def zones(results: DataFrame) -> DataFrame:
     uses = uses.select(COMMUNE, F.explode_outer(f"{NETWORKS}.code").alias(NETWORK_CODE)).distinct()
     commune, network = _node(COMMUNE), _node(NETWORK_CODE)
     edges = uses.select(commune.alias("a"), F.coalesce(network, commune).alias("b"))
-    nodes = connected_components(edges).select(_commune_of("node"), "component")
+    cores = results.sparkSession.sparkContext.defaultParallelism
+    nodes = connected_components(edges, min_blocks=cores).select(_commune_of("node"), "component")
     sizes = nodes.groupBy("component").agg(
         F.min(COMMUNE).alias("zone"),
         F.count(COMMUNE).alias("n_communes"),

@@ -62,6 +62,11 @@ class SharedPath:
             raise OSError(f"cannot rename {self} to {target}")
         return moved
 
+    def remove(self) -> None:
+        """Delete the file, or the folder with its content, if it exists."""
+        files, path = self._resolve()
+        files.delete(path, True)
+
     def create_until_exit(self) -> None:
         """Create this folder, which must be new, and have it removed when the application ends."""
         files, path = self._resolve()

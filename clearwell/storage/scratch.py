@@ -1,8 +1,11 @@
 """Intermediate results in shared storage, where losing an executor cannot lose them."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import cache
 from uuid import uuid4
+from weakref import WeakKeyDictionary
 
 from pyspark import SparkContext
 from pyspark.sql import DataFrame, SparkSession
@@ -10,6 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from clearwell.storage.paths import SharedPath
 
 _SETTING = "spark.checkpoint.dir"
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+_MATERIALIZED: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def scratch_folder(spark: SparkSession) -> str:
@@ -26,7 +32,27 @@ def materialize(rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
     folder = scratch_folder(spark)
     rows.write.parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    stored = spark.read.schema(rows.schema).parquet(folder)
+    _MATERIALIZED[stored] = folder
+    return stored
+
+
+def release(*frames: DataFrame) -> None:
+    """Remove the files behind results of ``materialize`` that nothing will read again."""
+    for frame in frames:
+        SharedPath(frame.sparkSession.sparkContext, _MATERIALIZED.pop(frame)).remove()
+
+
+@contextmanager
+def transient_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have each action in the block free its shuffle files, rather than a garbage collection."""
+    before = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        if before != "true":
+            spark.conf.set(_SHUFFLE_CLEANUP, before)
 
 
 def _shared_root(spark: SparkSession) -> str:
