@@ -49,7 +49,8 @@ class UnigramCounter:
             self._automaton.add_word(piece.replace(SPACE_SIGN, " "), (len(piece), score))
         self._automaton.make_automaton()
         self._alphabet = {piece for piece in self._automaton if len(piece) == 1}
-        self._spans_words = any(re.search("[^ ] ", piece) for piece in self._automaton)
+        fuses_spaces = not (byte_fallback or " " in self._alphabet)
+        self._spans_words = fuses_spaces or any(re.search("[^ ] ", one) for one in self._automaton)
         self._counted: dict[str, int] = {}
 
     @classmethod
@@ -73,7 +74,7 @@ class UnigramCounter:
     def count(self, texts: pa.Array) -> pa.Array:
         """The number of tokens of each text.
 
-        If no piece reaches into the next word, every path passes between words, and each distinct
+        If no token reaches into the next word, every path passes between words, and each distinct
         word is counted on its own.
         """
         plain = texts.fill_null("").to_pylist()
@@ -108,7 +109,7 @@ class UnigramCounter:
                 best[end], pieces[end] = score, pieces[end - length] + 1
                 if length == 1 and last in strangers:
                     if self._byte_fallback:
-                        pieces[end] += len(word[last].encode()) - 1
+                        pieces[end] += len(word[last].replace(" ", SPACE_SIGN).encode()) - 1
                     elif unknown_until == last:
                         pieces[end] -= 1
                     unknown_until = end
