@@ -5,10 +5,12 @@ number as text and cannot tell an absent key from a null. Values are therefore f
 variants, and an object as a map of its *members*.
 """
 
+from secrets import token_hex
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from clearwell.functions.expressions import ColumnOrName, as_column, let
+from clearwell.functions.expressions import ColumnOrName, as_column, let, text_array
 
 MEMBERS = "map<string,variant>"
 
@@ -18,6 +20,8 @@ _STRICT = {
     "columnNameOfCorruptRecord": "corrupt",
 }
 
+_OPENING_KEY, _CLOSING_KEY = token_hex(8), token_hex(8)
+
 # How ``schema_of_variant`` names the scalars that are not numbers.
 _SCALAR_KINDS = "map('STRING', 'string', 'VOID', 'null', 'BOOLEAN', 'boolean')"
 
@@ -25,17 +29,20 @@ _SCALAR_KINDS = "map('STRING', 'string', 'VOID', 'null', 'BOOLEAN', 'boolean')"
 def parse_strictly(text: ColumnOrName, schema: str) -> Column:
     """The text as a value of ``schema``; null unless all of it is one well-formed such value.
 
-    Spark stops reading at the end of the first value and salvages parts of broken ones. Parsing
-    the text inside a wrapper with a closing marker exposes both cases.
+    Spark stops reading at the end of the first value and salvages parts of broken ones. So the text
+    is parsed as the only element of a list in a wrapper. Text that closes the list to smuggle in
+    more either adds a key to the wrapper or loses one of the two that it cannot guess.
     """
-    wrapped = F.concat(F.lit('{"values":['), as_column(text), F.lit('],"closed":true}'))
-    wrapper = f"values array<{schema}>, closed boolean, corrupt string"
+    opening, closing = f'{{"wrapper":{{"{_OPENING_KEY}":[', f'],"{_CLOSING_KEY}":null}}}}'
+    wrapped = F.concat(F.lit(opening), as_column(text), F.lit(closing))
 
     def only_value(parsed: Column) -> Column:
-        is_whole = parsed["closed"] & parsed["corrupt"].isNull() & (F.size(parsed["values"]) == 1)
-        return F.when(is_whole, parsed["values"][0])
+        values = F.get(F.map_values(parsed["wrapper"]), 0)
+        is_intact = F.map_keys(parsed["wrapper"]) == text_array([_OPENING_KEY, _CLOSING_KEY])
+        return F.when(is_intact & parsed["corrupt"].isNull() & (F.size(values) == 1), values[0])
 
-    return let(F.from_json(wrapped, wrapper, _STRICT), only_value)
+    layout = f"wrapper map<string, array<{schema}>>, corrupt string"
+    return let(F.from_json(wrapped, layout, _STRICT), only_value)
 
 
 def parse_members(text: ColumnOrName) -> Column:

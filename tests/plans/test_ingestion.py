@@ -79,6 +79,26 @@ def test_ingestion_replaces_the_whole_table_unless_nothing_succeeded(spark, ware
     assert references(warehouse) == ["B1"]
 
 
+def test_text_that_goes_on_after_its_json_is_never_loaded(spark, warehouse):
+    payloads = [
+        '{"code_commune":"1"}],"x":[1',
+        '{"code_commune":"1"}],"closed":true}',
+        '{"code_commune":"1"}],"x":[{}',
+        '{"code_commune":"1"}]}}',
+        '{}]},"wrapper":{"values":[{"code_commune":"1"}',
+        '{"code_commune":"1"},{}',
+    ]
+    typed = batches.load_records(frame(spark, "wire_records", wire({1: payloads})), warehouse)
+    assert typed.isEmpty()
+    assert rows_of(warehouse.table(batches.QUARANTINE), "reason") == [("malformed",)] * 6
+
+    loads.replace_results(frame(spark, "raw_results", [result("kept")]), warehouse)
+    body = page([{"reference_analyse": "A"}], count=1) + '],"data":[{"reference_analyse":"B"}'
+    report = extracts.ingest(*landed(spark, [extract(1)], (1, "p1", 200, body)), warehouse)
+    assert rows_of(report.failures, "outcome") == [("bad_body",)]
+    assert references(warehouse) == ["kept"]
+
+
 def test_a_load_that_is_empty_foreign_broken_or_gated_leaves_the_table(spark, warehouse):
     rows = frame(spark, "raw_results", [result("A1"), result("A2")])
     assert loads.replace_results(rows, warehouse) == loads.LoadReceipt(loads.RAW_TABLE, 1, 2, 32)
