@@ -22,7 +22,7 @@ class Check:
 
     name: str
     observed: Column
-    expected: int | Column = 0
+    expected: int | Column | None = 0
     provided: Column | None = None
 
     def passed(self) -> Column:
@@ -51,7 +51,7 @@ def enforce(report: DataFrame, shown: int = 20) -> None:
         raise CheckFailedError("; ".join(str(failure.asDict()) for failure in failures))
 
 
-def row_count(expected: int | Column) -> Check:
+def row_count(expected: int | Column | None) -> Check:
     """There are exactly as many rows as expected; an unknown expectation fails."""
     return Check("row_count", F.count("*"), expected)
 

@@ -8,12 +8,16 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, FloatType, StructField, TimestampType
 
 from clearwell.functions.expressions import text_array
 from clearwell.functions.measures import finite_or_null, is_infinite, is_missing
 from clearwell.operators.rows import number_report
 from clearwell.storage.scratch import materialize
 
+# The most bytes of repeated keys that are broadcast.
+BROADCAST_KEY_BYTES = 32 << 20
+
 
 def duplicate_count(*keys: str) -> Column:
     """Aggregate: the rows whose key another row already has. Null keys are equal to each other."""
@@ -82,13 +86,36 @@ def numeric_health(rows: DataFrame, measure: str, by: Sequence[str] = ()) -> Dat
     )
 
 
-def repeated_versions(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The distinct rows, with their ``n_copies``, of the keys that several rows hold.
+def repeated_versions(rows: DataFrame, keys: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
+    """``keys``, ``keep`` and ``n_copies`` for each distinct row of a key that several rows hold.
 
-    The repeated keys are found from the key columns alone. If they are few enough to broadcast,
-    Spark joins first and compares only their rows; otherwise whole rows are shuffled just once.
+    Rows are compared by their digest, so nothing wide is shuffled. If the repeated keys are few
+    enough to broadcast, only their rows are digested.
     """
     repeated = materialize(rows.groupBy(*keys).count().where(F.col("count") > 1).select(*keys))
-    versions = rows.groupBy(*rows.columns).agg(F.count("*").alias("n_copies"))
-    same_key = [versions[key].eqNullSafe(repeated[key]) for key in keys]
-    return versions.join(repeated, same_key, "left_semi")
+    n_bytes = repeated.agg(F.sum(F.octet_length(F.to_json(F.struct(*keys))))).first()[0] or 0
+
+    def only(wanted: DataFrame, among: DataFrame) -> DataFrame:
+        return among.join(wanted, [among[key].eqNullSafe(wanted[key]) for key in keys], "left_semi")
+
+    def versions(some: DataFrame) -> DataFrame:
+        copies = some.groupBy(*keys, *keep, row_digest(some)).agg(F.count("*").alias("n_copies"))
+        return copies.select(*keys, *keep, "n_copies")
+
+    if n_bytes <= BROADCAST_KEY_BYTES:
+        return versions(only(F.broadcast(repeated), among=rows))
+    return only(repeated, among=versions(rows))
+
+
+def row_digest(rows: DataFrame) -> Column:
+    """The SHA-256 of a row's JSON form, in which null, NaN and empty values all differ."""
+
+    def exact(field: StructField) -> Column:
+        # JSON would round instants to milliseconds, and tell the two zeros apart.
+        if isinstance(field.dataType, TimestampType):
+            return F.unix_micros(field.name)
+        is_float = isinstance(field.dataType, DoubleType | FloatType)
+        return F.col(field.name) + 0.0 if is_float else F.col(field.name)
+
+    encoded = F.to_json(F.struct(*(exact(field).alias(field.name) for field in rows.schema)))
+    return F.unhex(F.sha2(encoded, 256)).alias("digest")

@@ -3,7 +3,7 @@
 Only records that are JSON objects are reviewed. A value is missing if it is absent or null.
 """
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -86,9 +86,9 @@ def verdicts(profile: DataFrame) -> DataFrame:
     return profile.select("batch_id", rows, columns, unique, "n_missing", *content)
 
 
-def report(profile: DataFrame) -> DataFrame:
+def report(profile: DataFrame, checks: Sequence[Check] = ()) -> DataFrame:
     """One row per batch and check, with the figure observed and the figure expected."""
-    lines = F.array(*(check.report_line() for check in batch_checks()))
+    lines = F.array(*(check.report_line() for check in checks or batch_checks()))
     return profile.select("batch_id", F.inline(lines))
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from clearwell.functions.times import parse_instant
 from clearwell.operators import census, checks, profile, sketches
 from clearwell.operators.joins import join_skewed
+from clearwell.operators.records import judge_records
 from clearwell.operators.rows import stack, where_equal
 from clearwell.plans.quality import batches, rules, stored
 from clearwell.schema import (
@@ -57,9 +58,9 @@ def table_shape(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def duplicate_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, in each table of results, the rows that repeat an analysis reference."""
-    keys = {name: read_table(spark, data_dir, name).select(REFERENCE) for name in _RESULT_TABLES}
-    by_table = stack(keys, "table_name").groupBy("table_name")
-    return by_table.agg(profile.duplicate_count(REFERENCE).alias("n_duplicates"))
+    surplus = profile.duplicate_count(REFERENCE).alias("n_duplicates")
+    counts = {name: read_table(spark, data_dir, name).agg(surplus) for name in _RESULT_TABLES}
+    return stack(counts, "table_name")
 
 
 def time_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,7 +68,8 @@ def time_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     dates = {name: read_table(spark, data_dir, name).select(SAMPLED_AT) for name in _RESULT_TABLES}
     still_text = dates["narrow_results"]
     dates["narrow_results"] = still_text.withColumn(SAMPLED_AT, parse_instant(SAMPLED_AT))
-    return stack(dates, "table_name").groupBy("table_name").agg(*profile.time_coverage(SAMPLED_AT))
+    spans = {name: rows.agg(*profile.time_coverage(SAMPLED_AT)) for name, rows in dates.items()}
+    return stack(spans, "table_name")
 
 
 def null_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -110,29 +112,30 @@ def frequent_values(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.withColumnRenamed("n_rows", "approx_rows")
 
 
-def table_checks(
-    spark: SparkSession,
-    data_dir: str,
-    commune: str = DEFAULT_COMMUNE,
-    parameter: str = DEFAULT_PARAMETER,
-) -> DataFrame:
-    """Run the structural checks on each table of results, and the full set on one stored scope.
+def table_checks(spark: SparkSession, data_dir: str, batch: int | None = None) -> DataFrame:
+    """Run the structural checks on each table of results, and the full set on one typed batch.
 
-    The scope is expected to have as many rows as the service announced for its newest batch.
+    All the loadable records of the batch are held against the scope that it asked for and the count
+    that it was promised. By default it is the newest batch of the default scope.
     """
     tables = {name: read_as_stored(spark, data_dir, name) for name in _RESULT_TABLES}
     reports = {
         name: checks.run_checks(rows, stored.structural_checks(rows))
         for name, rows in tables.items()
     }
-    requested = {COMMUNE: commune, PARAMETER: parameter}
-    scope = where_equal(tables["raw_results"], requested)
-    announced = where_equal(read_table(spark, data_dir, "record_batches"), requested).agg(
-        F.max_by("expected_rows", F.struct("landed_at", "batch_id"))
-    )
-    suite = stored.structural_checks(scope)
-    suite += stored.request_checks(commune, parameter, announced.scalar())
-    return stack(reports | {"scope": checks.run_checks(scope, suite)}, "dataset")
+    default = {COMMUNE: DEFAULT_COMMUNE, PARAMETER: DEFAULT_PARAMETER}
+    wanted = default if batch is None else {"batch_id": batch}
+    requests = where_equal(read_table(spark, data_dir, "record_batches"), wanted)
+    if request := requests.orderBy(F.desc("landed_at"), F.desc("batch_id")).first():
+        records = read_table(spark, data_dir, "wire_records")
+        judged = judge_records(records.where(F.col("batch_id") == request.batch_id), RESULT, [])
+        typed = judged.where(F.isnull("reason")).select(*RESULT.names)
+        suite = stored.structural_checks(typed)
+        suite += stored.request_checks(request[COMMUNE], request[PARAMETER], request.expected_rows)
+        reports["batch"] = checks.run_checks(typed, suite)
+    elif batch is not None:
+        raise LookupError(f"there is no batch {batch}")
+    return stack(reports, "dataset")
 
 
 def batch_quality_checks(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,3 +1,5 @@
-SELECT table_name, count(*) - count(DISTINCT [reference_analyse]) AS n_duplicates
+SELECT
+    table_name,
+    count(is_row) - count(DISTINCT [reference_analyse]) FILTER (is_row) AS n_duplicates
 FROM ({{result_tables}})
 GROUP BY table_name

@@ -1,6 +1,6 @@
 """Summaries of a stored table of results."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clearwell.functions.measures import is_missing
@@ -57,7 +57,7 @@ def scope_health(results: DataFrame) -> DataFrame:
 
 def repeated_references(results: DataFrame) -> DataFrame:
     """The references held by several rows. One version means exact copies; more mean a conflict."""
-    versions = profile.repeated_versions(results, [REFERENCE])
+    versions = profile.repeated_versions(results, [REFERENCE], keep=SCOPE)
     return versions.groupBy(REFERENCE).agg(
         (F.sum("n_copies") - 1).alias("n_duplicates"),
         F.count("*").alias("n_versions"),
@@ -76,7 +76,7 @@ def structural_checks(results: DataFrame) -> list[checks.Check]:
     ]
 
 
-def request_checks(commune: str, parameter: str, n_announced: int | Column) -> list[checks.Check]:
+def request_checks(commune: str, parameter: str, n_announced: int | None) -> list[checks.Check]:
     """What the extract of a single scope must satisfy as well."""
     return [
         checks.row_count(n_announced),

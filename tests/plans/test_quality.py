@@ -1,14 +1,17 @@
 """Reports that SQL does not state, and what the scans behind the main reports read."""
 
 import re
+from math import nan
 
 import pytest
 
 from clearwell import catalog
+from clearwell.operators import profile
 from clearwell.operators.conform import SchemaMismatchError
 from clearwell.plans.quality import queries, stored
+from clearwell.storage.scratch import materialize
 from tests.compare import plan_of, rows_of
-from tests.samples import batch, delivery, frame, result, write_table
+from tests.samples import batch, delivery, frame, record, result, utc, wire, write_table
 
 
 def test_a_table_with_text_dates_fails_validation(spark):
@@ -17,25 +20,45 @@ def test_a_table_with_text_dates_fails_validation(spark):
 
 
 def test_table_checks_fail_where_they_should(spark, tmp_path):
+    complete, foreign = [record("A1"), record("A2")], [record("A1"), record("B1", code_commune="B")]
     tables = {
         "raw_results": [result("A1"), result("A2"), result("A1", code_commune="B", reseaux=None)],
         "result_feed": [delivery(1, 0, date_prelevement=None)],
         "narrow_results": [{"date_prelevement": "2018-01-01", "reseaux": []}],
         "record_batches": [batch(1, 2), batch(2, 3, day=1)],
+        "wire_records": wire({1: complete, 2: [*foreign, "cut short"]}),
     }
     for name, rows in tables.items():
         write_table(tmp_path / f"{name}.parquet", name, rows)
     report = rows_of(queries.table_checks(spark, str(tmp_path)))
     assert len(report) == 23
     assert [line[:-1] for line in report if not line[-1]] == [
+        ("batch", "constant(code_commune)", 1, 0),
+        ("batch", "row_count", 2, 3),
         ("narrow_results", "column_count", 7, 32),
         ("narrow_results", "timestamp(date_prelevement)", 1, 0),
         ("raw_results", "array(reseaux)", 1, 0),
         ("raw_results", "unique(reference_analyse)", 1, 0),
         ("result_feed", "column_count", 34, 32),
         ("result_feed", "timestamp(date_prelevement)", 1, 0),
-        ("scope", "row_count", 2, 3),
     ]
+    chosen = queries.table_checks(spark, str(tmp_path), batch=1).where("dataset = 'batch'")
+    assert rows_of(chosen, "passed") == [(True,)] * 8
+
+
+@pytest.mark.parametrize("limit", [0, profile.BROADCAST_KEY_BYTES])
+def test_versions_are_told_apart_without_shuffling_their_text(spark, settings, monkeypatch, limit):
+    monkeypatch.setattr(profile, "BROADCAST_KEY_BYTES", limit)
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    alike = [{"resultat_numerique": zero} for zero in (0.0, -0.0)]
+    apart = [{"resultat_numerique": measure} for measure in (None, nan)]
+    apart += [{"reseaux": entries} for entries in (None, [], [None], [{}], [{"code": ""}])]
+    apart += [{}, {"nom_moa": ""}, {"date_prelevement": utc("2025-03-04T05:06:07.000001")}]
+    rows = frame(spark, "raw_results", [result(**changes) for changes in (alike + apart) * 2])
+    report = stored.repeated_references(materialize(rows))
+    assert rows_of(report) == [("A1", 23, 11, 1)]
+    shuffled = re.findall(r"\) Exchange\nInput .*", plan_of(report))
+    assert shuffled and not any("conclusion" in columns for columns in shuffled)
 
 
 @pytest.mark.parametrize(
