@@ -78,7 +78,7 @@ def bridge_analyse_reseau(spark: SparkSession, data_dir: str) -> DataFrame:
 def fact_analyse(spark: SparkSession, data_dir: str, destination: str | None = None) -> DataFrame:
     """Publish one fact per analysis, with its numeric limit and whether it exceeds it."""
     analyses = facts.analyses(read_table(spark, data_dir, "raw_results"))
-    return Warehouse(spark, destination).replace("fact_analyse", analyses)
+    return Warehouse(spark, destination).replace("fact_analyse", analyses).drop(SAMPLED_AT)
 
 
 def fact_prelevement(
