@@ -9,14 +9,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clearwell import catalog
-from clearwell.plans.ingestion.extracts import as_batches, ingest
-from clearwell.plans.ingestion.fetching import fetch_scopes
+from clearwell.plans.ingestion.extracts import RUN_LOG, as_batches, ingest
+from clearwell.plans.ingestion.fetching import fetch_scopes, new_run_name
 from clearwell.plans.ingestion.loads import RAW_TABLE
-from clearwell.plans.quality import batches
-from clearwell.schema import COMMUNE, DEFAULT_COMMUNE, DEFAULT_PARAMETER, PARAMETER, SAMPLED_AT
+from clearwell.plans.ingestion.review import REVIEW_CHECKS, REVIEW_SUMMARIES, store_review
+from clearwell.schema import (
+    COMMUNE,
+    DEFAULT_COMMUNE,
+    DEFAULT_PARAMETER,
+    PARAMETER,
+    SAMPLED_AT,
+    SCOPE,
+)
 from clearwell.session import build_session
 from clearwell.sources import service
-from clearwell.storage.scratch import materialize
+from clearwell.storage.compaction import TARGET_FILE_BYTES, compact
 from clearwell.storage.warehouse import Warehouse
 
 
@@ -28,32 +35,44 @@ def main(arguments: Sequence[str] | None = None) -> int:
 
 
 def _ingest(spark: SparkSession, options: Namespace) -> int:
-    warehouse = Warehouse(spark, options.warehouse)
-    landed = _fetch(warehouse, options)
-    report = ingest(*landed, warehouse, table=options.table, require_all=not options.partial)
+    warehouse = _warehouse(spark, options)
+    report = ingest(
+        *_fetch(warehouse, options),
+        warehouse,
+        table=options.table,
+        require_all=not options.partial,
+        gate=options.gate,
+    )
     print(report)
-    if report.failures.isEmpty():
-        return 0 if report.published else 1
-    report.failures.show(truncate=False)
-    return 1
+    n_failed = _print_failures(report.failures, "outcome", f"{RUN_LOG} in {warehouse.root}")
+    return 0 if report.published and not n_failed else 1
 
 
 def _review(spark: SparkSession, options: Namespace) -> int:
-    landed = _fetch(Warehouse(spark, options.warehouse), options)
-    profile = materialize(batches.profile_batches(*as_batches(*landed)))
-    batches.summary(profile).show(truncate=False)
-    report = batches.report(profile)
-    report.orderBy("passed", "batch_id", "check_name").show(truncate=False)
-    return 0 if report.where(~F.col("passed")).isEmpty() else 1
+    warehouse = _warehouse(spark, options)
+    landed = _fetch(warehouse, options)
+    with warehouse.transaction() as change:
+        checks = store_review(*as_batches(*landed), change)
+    print(f"stored {checks.count()} checks in {REVIEW_CHECKS}, and figures in {REVIEW_SUMMARIES}")
+    failed = checks.where(~F.col("passed"))
+    return 1 if _print_failures(failed, "check_name", f"{REVIEW_CHECKS} in {warehouse.root}") else 0
 
 
 def _compact(spark: SparkSession, options: Namespace) -> int:
-    Warehouse(spark, options.warehouse).compact(options.table, options.order)
+    layout = (options.together, options.then_by, options.file_mb << 20)
+    before, after = compact(_warehouse(spark, options), options.table, *layout)
+    print(f"before: {before}\nafter: {after}")
+    return 0
+
+
+def _superseded(spark: SparkSession, options: Namespace) -> int:
+    for path in _warehouse(spark, options).expire(options.keep).removable:
+        print(path)
     return 0
 
 
 def _sql(spark: SparkSession, options: Namespace) -> int:
-    Warehouse(spark, options.warehouse).register_views()
+    _warehouse(spark, options).register_views()
     return _deliver(spark.sql(options.statement), options)
 
 
@@ -71,11 +90,26 @@ def _fetch(warehouse: Warehouse, options: Namespace) -> tuple[DataFrame, DataFra
         codes = {COMMUNE: F.lit(options.commune), PARAMETER: F.lit(options.parameter)}
         scopes = warehouse.spark.range(1).withColumns(codes)
     policy = service.FetchPolicy(connections=options.connections)
+    run = options.resume or new_run_name()
+    print(f"fetching; if this is stopped, go on with --resume {run}")
     return fetch_scopes(
-        scopes, options.endpoint, warehouse, options.page_size, service.http_get, policy
+        scopes, options.endpoint, warehouse, options.page_size, service.http_get, policy, run
     )
 
 
+def _warehouse(spark: SparkSession, options: Namespace) -> Warehouse:
+    return Warehouse(spark, options.warehouse, options.dataset)
+
+
+def _print_failures(failures: DataFrame, reason: str, table: str) -> int:
+    """Print how many failures there are for each reason and where all are listed; count them."""
+    counts = dict(sorted(failures.groupBy(reason).count().collect()))
+    if counts:
+        totals = ", ".join(f"{count} {name}" for name, count in counts.items())
+        print(f"failed: {totals}; each is listed in table {table}")
+    return sum(counts.values())
+
+
 def _deliver(result: DataFrame, options: Namespace) -> int:
     if options.output:
         result.write.parquet(options.output)
@@ -94,18 +128,25 @@ def _parser() -> ArgumentParser:
         added = commands.add_parser(name, help=purpose)
         added.set_defaults(command=command)
         added.add_argument("--warehouse", required=True, help="folder of the published tables")
+        added.add_argument("--dataset", help="database of Spark's catalog to show the tables in")
         return added
 
     load = warehouse_command("ingest", _ingest, "fetch scopes and replace the raw table with them")
     _add_fetch_options(load)
     load.add_argument("--table", default=RAW_TABLE)
     load.add_argument("--partial", action="store_true", help="publish even if some scopes failed")
+    load.add_argument("--gate", action="store_true", help="load only what passes the review")
 
     _add_fetch_options(warehouse_command("review", _review, "fetch scopes and check their quality"))
 
-    compact = warehouse_command("compact", _compact, "rewrite a table in even, sorted files")
-    compact.add_argument("--table", default=RAW_TABLE)
-    compact.add_argument("--order", nargs="+", default=[COMMUNE, PARAMETER, SAMPLED_AT])
+    rewrite = warehouse_command("compact", _compact, "rewrite a table in even, sorted files")
+    rewrite.add_argument("--table", default=RAW_TABLE)
+    rewrite.add_argument("--together", nargs="+", default=SCOPE)
+    rewrite.add_argument("--then-by", nargs="*", default=[SAMPLED_AT])
+    rewrite.add_argument("--file-mb", type=int, default=TARGET_FILE_BYTES >> 20)
+
+    superseded = warehouse_command("superseded", _superseded, "list what only old versions need")
+    superseded.add_argument("--keep", type=int, required=True, help="number of versions to keep")
 
     sql = warehouse_command("sql", _sql, "query a warehouse with Spark SQL")
     sql.add_argument("statement")
@@ -122,6 +163,7 @@ def _add_fetch_options(parser: ArgumentParser) -> None:
     parser.add_argument("--scopes", help=f"CSV of {COMMUNE} and {PARAMETER}, to fetch many scopes")
     parser.add_argument("--page-size", type=int, default=service.PAGE_SIZE)
     parser.add_argument("--connections", type=int, default=service.FetchPolicy.connections)
+    parser.add_argument("--resume", metavar="RUN", help="fetch only what that run has not landed")
 
 
 def _add_output_options(parser: ArgumentParser) -> None:
@@ -139,7 +181,7 @@ def _add_queries(parser: ArgumentParser) -> None:
         one.add_argument("--data", required=True, help="folder of the input tables")
         _add_output_options(one)
         for setting in _settings(query):
-            kind = int if setting.annotation is int else str
+            kind = int if setting.annotation in (int, int | None) else str
             one.add_argument(f"--{setting.name}", type=kind, default=setting.default)
 
 

@@ -1,17 +1,19 @@
 """Joins that stay parallel when one key holds a large share of the rows."""
 
 from collections.abc import Sequence
+from uuid import uuid4
 
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clearwell.functions.expressions import quoted
-from clearwell.storage.scratch import materialize
 
 # The most words of packed ids that are broadcast: 64 MB, for up to 256 million ids.
 BROADCAST_WORDS = 4_000_000
 
-_KEY_HASH = "_key_hash"
+# Helper columns, under names that no input has by accident.
+_KEY_HASH, _WORD, _BITS = (f"_{name}_{uuid4().hex[:8]}" for name in ("key_hash", "word", "bits"))
 
 
 def join_skewed(
@@ -35,19 +37,18 @@ def where_id_in(
 ) -> DataFrame:
     """The rows whose integer ``key`` is among those of ``wanted``, for rows too heavy to shuffle.
 
-    Ids are mostly consecutive, so they are packed as bits, 64 to a word. The words are counted and
-    broadcast if they are few enough; beyond that this is an ordinary semi-join. Either way the scan
-    skips what lies outside the range of the ids.
+    Ids are mostly consecutive, so they are packed as bits, 64 to a word. The words are broadcast
+    if they are few enough, and the scan then skips what lies outside the range of the ids. Beyond
+    that this is an ordinary semi-join.
     """
-    word = F.expr(f"shiftright(bigint({quoted(key)}), 6)").alias("_word")
+    word = F.expr(f"shiftright(bigint({quoted(key)}), 6)").alias(_WORD)
     bit = F.expr(f"shiftleft(1L, int({quoted(key)} & 63))")
-    words = materialize(wanted.groupBy(word).agg(F.bit_or(bit).alias("_bits")).dropna())
-    span = (F.min("_word") * 64, F.max("_word") * 64 + 63)
-    n_words, low, high = words.agg(F.count("*"), *span).first()
-
-    in_range = rows.where(F.col(key).between(low, high)).select("*", word)
-    if n_words <= broadcast_words:
-        joined = in_range.join(F.broadcast(words), "_word")
+    words = wanted.groupBy(word).agg(F.bit_or(bit).alias(_BITS)).dropna()
+    few = words.limit(broadcast_words + 1).toArrow()
+    if few.num_rows <= broadcast_words:
+        low, high = (end or 0 for end in pc.min_max(few[_WORD]).as_py().values())
+        in_range = rows.where(F.col(key).between(low * 64, high * 64 + 63)).select("*", word)
+        joined = in_range.join(F.broadcast(rows.sparkSession.createDataFrame(few)), _WORD)
     else:
-        joined = join_skewed(in_range, words, ["_word"])
-    return joined.where(F.col("_bits").bitwiseAND(bit) != 0).select(*rows.columns)
+        joined = join_skewed(rows.select("*", word), words, [_WORD])
+    return joined.where(F.col(_BITS).bitwiseAND(bit) != 0).select(*rows.columns)

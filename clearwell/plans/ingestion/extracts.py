@@ -20,22 +20,28 @@ from clearwell.operators.records import is_unloadable, wire_schema
 from clearwell.operators.rows import where_equal, where_listed
 from clearwell.plans.ingestion.loads import RAW_TABLE, look_up
 from clearwell.plans.ingestion.pages import open_pages, page_elements
+from clearwell.plans.ingestion.review import hold_at_gate
 from clearwell.schema import COMMUNE, PARAMETER, REFERENCE, RESULT, SCOPE
+from clearwell.storage.scratch import materialize, release
 from clearwell.storage.warehouse import Warehouse
 
 RUN_LOG = "ingest_receipts"
 
+# The outcomes of an extract whose pages could not all be gathered.
+FETCH_FAULTS = ("blank_scope", "no_response", "loop", "http_error", "bad_body")
+
 _log = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
 class IngestReport:
-    """The count at each stage of an ingestion, and the extracts that failed with their outcome."""
+    """An ingestion's count at each stage, the extracts chosen, and those that failed and why."""
 
     n_fetched: int
     n_rows: int
     n_columns: int
     n_stored: int
+    chosen: DataFrame
     failures: DataFrame
 
     @property
@@ -89,14 +95,7 @@ def as_batches(extracts: DataFrame, pages: DataFrame) -> tuple[DataFrame, DataFr
     A batch holds the records of the pages that its extract reached, and expects as many as the
     first page announced.
     """
-    walked = walk(extracts, pages, F.col("n_announced")).where(F.isnull("fault"))
-    announced = walked.where(F.col("step") == 1).select("extract_id", "n_announced")
-    batches = extracts.join(announced, "extract_id", "left").select(
-        F.col("extract_id").alias("batch_id"), *SCOPE, F.col("n_announced").alias("expected_rows")
-    )
-    reached = open_pages(where_id_in(pages, walked, "response_id"))
-    records = page_elements(reached, usable=F.isnull("fault"))
-    return batches, records.select(F.col("extract_id").alias("batch_id"), "payload")
+    return _as_batches(extracts, pages, walk(extracts, pages, F.col("n_announced")))
 
 
 def log_receipts(extracts: DataFrame, pages: DataFrame, warehouse: Warehouse) -> DataFrame:
@@ -113,20 +112,30 @@ def ingest(
     scopes: DataFrame | None = None,
     table: str = RAW_TABLE,
     require_all: bool = False,
+    gate: bool = False,
 ) -> IngestReport:
     """Replace the table with the records of each scope's latest successful extract.
 
     ``scopes`` lists the commune and parameter codes to load; by default, all that were extracted.
     The table and the run log change in one commit. The table stays as it is if no extract
     succeeded or, with ``require_all``, if any scope would be missing from it.
+
+    With ``gate``, an extract succeeds only if the very records that would be loaded pass the whole
+    quality review. The review is stored too, and the first failed check is the extract's outcome.
     """
     if scopes is not None:
         extracts = where_listed(extracts, scopes.select(*SCOPE))
         pages = where_id_in(pages, extracts, "extract_id")
-    walked = _audited_walk(extracts, pages)
+    walked = materialize(_audited_walk(extracts, pages))
     with warehouse.transaction() as change:
         change.declare(table, RESULT)
-        receipts = change.upsert(RUN_LOG, _receipts(extracts, walked), ["extract_id"])
+        receipts = _receipts(extracts, walked)
+        if gate:
+            refusals = hold_at_gate(*_as_batches(extracts, pages, walked), change)
+            refusal = F.when(~F.col("outcome").isin(*FETCH_FAULTS), F.col("refusal"))
+            judged = receipts.join(refusals, "extract_id")
+            receipts = judged.withColumn("outcome", F.coalesce(refusal, "outcome")).drop("refusal")
+        receipts = change.upsert(RUN_LOG, receipts, ["extract_id"])
         latest = _latest_successes(receipts)
         totals = latest.agg(F.sum("n_fetched"), F.every(F.isnotnull("extract_id")))
         n_fetched, is_complete = totals.fillna(0).first()
@@ -135,9 +144,11 @@ def ingest(
             chosen = join_skewed(walked, latest.select("extract_id"), ["extract_id"], "left_semi")
             records = _typed_records(where_id_in(pages, chosen, "response_id"))
             n_rows = change.replace(table, records).count()
+    release(walked)
     stored = look_up(warehouse, table)
     failures = receipts.where(F.col("outcome") != "ok")
-    report = IngestReport(n_fetched, n_rows, stored.n_columns, stored.n_rows, failures)
+    counts = (n_fetched, n_rows, stored.n_columns, stored.n_rows)
+    report = IngestReport(*counts, latest.select("extract_id").dropna(), failures)
     _log.info("%s: %s", table, report)
     return report
 
@@ -193,7 +204,21 @@ def reconcile_counts(extracts: DataFrame, pages: DataFrame) -> DataFrame:
 def _audited_walk(extracts: DataFrame, pages: DataFrame) -> DataFrame:
     plainly_fits = F.col("body").rlike(envelope_pattern("data", RESULT))
     found_bad = F.exists("data", lambda element: is_unloadable(as_members(element), RESULT))
-    return walk(extracts, pages, F.when(~plainly_fits, found_bad).alias("has_bad_record"))
+    has_bad_record = F.when(~plainly_fits, found_bad).alias("has_bad_record")
+    return walk(extracts, pages, has_bad_record, F.col("n_announced"))
+
+
+def _as_batches(
+    extracts: DataFrame, pages: DataFrame, walked: DataFrame
+) -> tuple[DataFrame, DataFrame]:
+    sound = walked.where(F.isnull("fault"))
+    announced = sound.where(F.col("step") == 1).select("extract_id", "n_announced")
+    batches = extracts.join(announced, "extract_id", "left").select(
+        F.col("extract_id").alias("batch_id"), *SCOPE, F.col("n_announced").alias("expected_rows")
+    )
+    reached = open_pages(where_id_in(pages, sound, "response_id"))
+    records = page_elements(reached, usable=F.isnull("fault"))
+    return batches, records.select(F.col("extract_id").alias("batch_id"), "payload")
 
 
 def _receipts(extracts: DataFrame, walked: DataFrame) -> DataFrame:
@@ -208,7 +233,8 @@ def _receipts(extracts: DataFrame, walked: DataFrame) -> DataFrame:
         F.sum("n_records").alias("n_fetched"),
         F.bool_or("has_bad_record").alias("has_bad_record"),
     )
-    ending = F.coalesce("ending", F.lit("no_response"))
+    unanswered = F.when(F.isnull("first_url"), "blank_scope").otherwise("no_response")
+    ending = F.coalesce("ending", unanswered)
     outcome = (
         F.when(ending != "finished", ending)
         .when(F.col("n_fetched") == 0, "empty")

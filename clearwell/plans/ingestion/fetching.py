@@ -1,10 +1,14 @@
 """Landing live extracts in the warehouse, so that later steps never call the service again."""
 
 from datetime import UTC, datetime
+from math import ceil
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from clearwell.functions.expressions import any_of
+from clearwell.functions.text import clean_text
 from clearwell.schema import SCOPE
 from clearwell.sources.service import (
     PAGE_SIZE,
@@ -14,6 +18,8 @@ from clearwell.sources.service import (
     first_url,
     http_get,
 )
+from clearwell.sources.tables import SCHEMAS
+from clearwell.storage.scratch import materialize, release
 from clearwell.storage.warehouse import Transaction, Warehouse
 
 EXTRACTS = "extract_runs"
@@ -24,6 +30,10 @@ PAGES = "api_pages"
 _SMALL_ROW_GROUPS = {"parquet.block.size": 8 * 2**20, "parquet.page.size.row.check.min": 4}
 
 
+def new_run_name() -> str:
+    return datetime.now(UTC).strftime("%Y%m%dT%H%M%S.%fZ")
+
+
 def fetch_scopes(
     scopes: DataFrame,
     endpoint: str,
@@ -31,30 +41,50 @@ def fetch_scopes(
     page_size: int = PAGE_SIZE,
     transport: Transport = http_get,
     policy: FetchPolicy = FetchPolicy(),
+    run: str | None = None,
 ) -> tuple[DataFrame, DataFrame]:
-    """Extract each distinct scope once; return the extracts and responses that this run landed.
+    """Extract each distinct scope once; return the extracts and responses that ``run`` landed.
 
-    A scope that the service fails to deliver does not stop the others. A task that is lost fetches
-    its scopes again, and only the attempt that finishes is kept.
+    Scopes are committed in chunks, so a stop or a lost task costs one chunk at most. Under the name
+    of an earlier run, only the scopes that it has not landed are asked for. A scope that the
+    service fails to deliver does not stop the others. One with a blank code is not asked for, since
+    the service would read that as no filter, but is landed without a url and so reported as failed.
     """
-    wanted = scopes.select(*SCOPE).dropna().distinct().coalesce(policy.connections)
-    requests = wanted.withColumns(
-        {
-            "page_size": F.lit(page_size),
-            "started_at": F.lit(datetime.now(UTC)),
-            "first_url": first_url(endpoint, page_size),
-        }
-    )
+    run = run or new_run_name()
     with warehouse.transaction() as change:
-        extracts = _append_numbered(change, EXTRACTS, requests, "extract_id")
-        responses = fetch_pages(extracts, transport, policy)
-        return extracts, _append_numbered(change, PAGES, responses, "response_id")
+        for table in (EXTRACTS, PAGES):
+            change.declare(table, StructType.fromDDL(f"{SCHEMAS[table]}, run string"))
+
+    def landed(table: str) -> DataFrame:
+        return warehouse.table(table).where(F.col("run") == run).drop("run")
+
+    pending = materialize(scopes.select(*SCOPE).subtract(landed(EXTRACTS).select(*SCOPE)))
+    n_chunks = ceil(pending.count() / policy.scopes_per_commit)
+    is_blank = any_of(clean_text(code).isNull() for code in SCOPE)
+    for chunk in range(n_chunks):
+        wanted = pending.where(F.pmod(F.xxhash64(*SCOPE), n_chunks) == chunk)
+        requests = wanted.coalesce(policy.connections).withColumns(
+            {
+                "page_size": F.lit(page_size),
+                "started_at": F.lit(datetime.now(UTC)),
+                "first_url": F.when(~is_blank, first_url(endpoint, page_size)),
+            }
+        )
+        with warehouse.transaction() as change:
+            extracts = _append_numbered(change, EXTRACTS, requests, "extract_id", run)
+            responses = fetch_pages(extracts, transport, policy)
+            _append_numbered(change, PAGES, responses, "response_id", run)
+    release(pending)
+    return landed(EXTRACTS), landed(PAGES)
 
 
-def _append_numbered(change: Transaction, table: str, rows: DataFrame, key: str) -> DataFrame:
-    """Append rows under ids that rise within each task and lie above all ids of earlier runs."""
+def _append_numbered(
+    change: Transaction, table: str, rows: DataFrame, key: str, run: str
+) -> DataFrame:
+    """Append rows under ids that rise within each task and lie above all earlier ids."""
     first_id = change.marks.get(key, 0) + 1
-    numbered = rows.select((F.monotonically_increasing_id() + first_id).alias(key), "*")
+    number = (F.monotonically_increasing_id() + first_id).alias(key)
+    numbered = rows.select(number, "*", F.lit(run).alias("run"))
     added = change.append(table, numbered, **_SMALL_ROW_GROUPS)
     change.marks[key] = added.agg(F.max(key)).first()[0] or first_id
     return added

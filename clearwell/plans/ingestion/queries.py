@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from clearwell.functions.times import parse_instant
 from clearwell.operators.profile import shape
 from clearwell.plans.common import n_networks, networks_text
-from clearwell.plans.ingestion import batches, extracts, loads, pages
+from clearwell.plans.ingestion import batches, extracts, loads, pages, review
 from clearwell.plans.quality.batches import profile_batches, verdicts
 from clearwell.schema import (
     DEFAULT_COMMUNE,
@@ -49,6 +49,27 @@ def ingest_all_scopes(
     return warehouse.table(loads.RAW_TABLE).select(*SCALAR_FIELDS, n_networks())
 
 
+def fetch_check_load(
+    spark: SparkSession, data_dir: str, destination: str | None = None
+) -> DataFrame:
+    """Rebuild the raw table from the extracts that pass the quality review, and account for all.
+
+    An extract is ``loaded``, ``superseded`` by a later one of its scope, or has the name of the
+    first test that it failed.
+    """
+    warehouse, (runs, fetched) = Warehouse(spark, destination), _landed(spark, data_dir)
+    report = extracts.ingest(runs, fetched, warehouse, gate=True)
+    loaded = warehouse.table(review.REVIEW_SUMMARIES).join(report.chosen, "extract_id", "left_semi")
+    accounts = runs.join(report.failures, "extract_id", "left").join(loaded, "extract_id", "left")
+    outcome = F.coalesce(
+        F.when(F.col("outcome").isin(*extracts.FETCH_FAULTS), "fetch"),
+        "outcome",
+        F.when(F.isnull("n_rows"), "superseded").otherwise("loaded"),
+    )
+    n_stored = F.coalesce("n_rows", F.lit(0)).alias("n_stored")
+    return accounts.select("extract_id", outcome.alias("outcome"), n_stored, "date_max")
+
+
 def ingest_receipts(
     spark: SparkSession, data_dir: str, destination: str | None = None
 ) -> DataFrame:

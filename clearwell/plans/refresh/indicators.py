@@ -1,16 +1,22 @@
 """A stored table of yearly indicators that is corrected group by group."""
 
-from pyspark.sql import DataFrame
+from functools import reduce
+from operator import or_
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from clearwell.operators.joins import join_skewed
 from clearwell.operators.rows import where_listed
 from clearwell.plans.common import READING, measured, reading_figures, readings, sampling_year
-from clearwell.plans.refresh.feed import DELIVERY_ORDER, latest_deliveries
+from clearwell.plans.refresh.feed import DELIVERY_ORDER, newer_deliveries
 from clearwell.schema import REFERENCE, SAMPLED_AT, SERIES
-from clearwell.storage.scratch import materialize
-from clearwell.storage.warehouse import Warehouse
+from clearwell.storage.scratch import materialize, release
+from clearwell.storage.warehouse import Transaction, Warehouse
 
 YEARLY_INDICATORS = "yearly_indicators"
+# The last delivered reading of each analysis, as far as the indicators have taken it in.
+APPLIED_READINGS = "indicator_deliveries"
 
 _GROUP = (*SERIES, "annee")
 
@@ -21,32 +27,56 @@ def yearly_indicators(results: DataFrame) -> DataFrame:
 
 
 def rebuild(results: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """Publish the indicators of a full load."""
-    return warehouse.replace(YEARLY_INDICATORS, yearly_indicators(results))
+    """Publish the indicators of a full load, to which no delivery has been applied."""
+    with warehouse.transaction() as change:
+        change.drop(APPLIED_READINGS)
+        return change.replace(YEARLY_INDICATORS, yearly_indicators(results))
 
 
-def refresh(
-    results: DataFrame, feed: DataFrame, warehouse: Warehouse, arrivals: DataFrame | None = None
-) -> DataFrame:
-    """Bring the stored indicators in line with ``results`` as corrected by the whole ``feed``.
+def refresh(results: DataFrame, feed: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """Correct the indicators that were built from ``results`` by the deliveries in ``feed``.
 
-    ``arrivals`` are the deliveries since the last refresh, by default all of the feed. A maximum
-    cannot be taken back, so a group is recomputed from its readings, but only if some version of
-    an arriving analysis, current or superseded, falls in it.
+    The feed may be whole or only the latest arrivals, in any order. Deliveries that were applied or
+    superseded before change nothing, and if there are no others, nothing is written.
     """
-    results, deliveries = results.select(*READING), feed.select(*READING, *DELIVERY_ORDER)
-    arrived = (feed if arrivals is None else arrivals).select(REFERENCE)
-    versions = where_listed(results.union(feed.select(*READING)), arrived)
+    deliveries = feed.select(*READING, *DELIVERY_ORDER)
+    with warehouse.transaction() as change:
+        change.declare(APPLIED_READINGS, deliveries.schema)
+        news = materialize(newer_deliveries(deliveries, change.table(APPLIED_READINGS)))
+        if not news.isEmpty():
+            _apply(results.select(*READING), news, change)
+    release(news)
+    return warehouse.table(YEARLY_INDICATORS)
+
+
+def _apply(results: DataFrame, news: DataFrame, change: Transaction) -> None:
+    """A maximum cannot be taken back, so the groups that gain or lose a reading are recomputed."""
+    earlier = results.union(change.table(APPLIED_READINGS).select(*READING))
+    versions = where_listed(earlier, news.select(REFERENCE)).union(news.select(*READING))
     touched = measured(versions, *SERIES, SAMPLED_AT).select(*SERIES, sampling_year())
     touched = materialize(touched.distinct())
+    years = [year for (year,) in touched.select("annee").distinct().collect()]
+    change.upsert(APPLIED_READINGS, news, [REFERENCE])
 
     def in_touched(rows: DataFrame) -> DataFrame:
-        return join_skewed(rows.select(*READING, sampling_year()), touched, _GROUP, "left_semi")
+        dated = rows.where(_sampled_in(years)).select(*READING, sampling_year())
+        return join_skewed(dated, touched, _GROUP, "left_semi")
 
-    delivered = feed.select(REFERENCE).distinct()
-    standing = join_skewed(in_touched(results), delivered, [REFERENCE], "left_anti")
-    current = standing.unionByName(in_touched(latest_deliveries(deliveries)))
-    with warehouse.transaction() as change:
-        change.delete(YEARLY_INDICATORS, touched)
-        change.append(YEARLY_INDICATORS, yearly_indicators(current))
-    return warehouse.table(YEARLY_INDICATORS)
+    applied = change.table(APPLIED_READINGS)
+    standing = join_skewed(in_touched(results), applied.select(REFERENCE), [REFERENCE], "left_anti")
+    current = standing.unionByName(in_touched(applied))
+    change.swap(YEARLY_INDICATORS, touched, yearly_indicators(current))
+    release(touched)
+
+
+def _sampled_in(years: list[int]) -> Column:
+    """A range of dates for each run of years, by which a scan skips the other years' row groups."""
+
+    def new_year(year: int) -> Column:
+        return F.expr(f"make_timestamp({year}, 1, 1, 0, 0, 0, 'UTC')")
+
+    firsts = sorted(year for year in years if year - 1 not in years)
+    ends = sorted(year + 1 for year in years if year + 1 not in years)
+    date = F.col(SAMPLED_AT)
+    runs = ((date >= new_year(first)) & (date < new_year(end)) for first, end in zip(firsts, ends))
+    return reduce(or_, runs, F.lit(False))

@@ -8,7 +8,8 @@ long as the application.
 from pyspark.sql import DataFrame, SparkSession
 
 from clearwell.plans.ingestion.loads import RAW_TABLE, replace_results
-from clearwell.plans.refresh import feed, history, indicators, scopes
+from clearwell.plans.modelling import star_schema
+from clearwell.plans.refresh import feed, history, indicators, models, scopes
 from clearwell.schema import MEASURE, REFERENCE, RESULT_TEXT, SAMPLE, SAMPLED_AT, SCOPE
 from clearwell.sources.tables import read_table, spread
 from clearwell.storage.warehouse import Warehouse
@@ -21,7 +22,7 @@ def incremental_load(
     warehouse = _with_raw_table(spark, data_dir, destination)
     with warehouse.transaction() as change:
         feed.merge_feed(read_table(spark, data_dir, "result_feed"), change, RAW_TABLE)
-    merged = warehouse.table(RAW_TABLE).fillna("kept", ["origin"])
+    merged = warehouse.snapshot().with_lineage(RAW_TABLE).fillna("kept", ["origin"])
     return merged.select(
         REFERENCE, *SCOPE, SAMPLED_AT, RESULT_TEXT, MEASURE, "origin", "delivery_id"
     )
@@ -32,7 +33,8 @@ def refresh_scopes(spark: SparkSession, data_dir: str, destination: str | None =
     warehouse = _with_raw_table(spark, data_dir, destination)
     with warehouse.transaction() as change:
         scopes.reload_scopes(*_fetched(spark, data_dir), change, RAW_TABLE)
-    return warehouse.table(RAW_TABLE).select(REFERENCE, *SCOPE, SAMPLED_AT, MEASURE, "batch_id")
+    reloaded = warehouse.snapshot().with_lineage(RAW_TABLE)
+    return reloaded.select(REFERENCE, *SCOPE, SAMPLED_AT, MEASURE, "batch_id")
 
 
 def snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,6 +54,17 @@ def refresh_yearly_indicators(
     return indicators.refresh(results, read_table(spark, data_dir, "result_feed"), warehouse)
 
 
+def refresh_star_schema(
+    spark: SparkSession, data_dir: str, destination: str | None = None
+) -> DataFrame:
+    """Carry the feed through to the stored models, and list each analysis with its networks."""
+    warehouse = Warehouse(spark, destination)
+    if star_schema.STAGING not in warehouse.snapshot():
+        star_schema.build(spread(read_table(spark, data_dir, "raw_results"), SAMPLE), warehouse)
+    models.refresh(read_table(spark, data_dir, "result_feed"), warehouse)
+    return star_schema.labelled_analyses(warehouse.snapshot())
+
+
 def result_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each successive version of every delivered result, with its period of validity."""
     return history.result_versions(read_table(spark, data_dir, "result_feed"))

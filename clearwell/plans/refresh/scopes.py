@@ -26,7 +26,7 @@ def reload_scopes(batches: DataFrame, records: DataFrame, change: Transaction, t
     """Replace each scope's stored rows with its newest batch that has records and no bad one.
 
     Records of another scope than the one requested are left out, so that a scope is only ever
-    changed by its own batches. The new rows carry their ``batch_id``.
+    changed by its own batches. The lineage of the new rows has their ``batch_id``.
     """
     tallies = records.groupBy("batch_id").agg(
         F.count("*").alias("n_records"), F.count(rejection_reason(RESULT)).alias("n_bad")
@@ -40,9 +40,8 @@ def reload_scopes(batches: DataFrame, records: DataFrame, change: Transaction, t
     requests = chosen.select("batch_id", F.struct(*SCOPE).alias("requested"))
     typed = type_records(join_skewed(records, requests, ["batch_id"]), RESULT, requests.columns)
     fresh = typed.where(F.struct(*SCOPE) == F.col("requested")).drop("requested")
-    change.declare(table, fresh.schema)
-    change.delete(table, chosen.select(*SCOPE))
-    change.append(table, fresh)
+    change.declare(table, fresh.schema, as_lineage=True)
+    change.swap(table, chosen.select(*SCOPE), fresh)
 
 
 def preview_reload(results: DataFrame, batches: DataFrame, records: DataFrame) -> DataFrame:

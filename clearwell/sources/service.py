@@ -50,6 +50,7 @@ class FetchPolicy:
     timeout_seconds: float = 30.0
     attempts: int = 4
     pause_seconds: float = 1.0
+    scopes_per_commit: int = 2_000
 
 
 def http_get(url: str, timeout: float) -> tuple[int, str]:

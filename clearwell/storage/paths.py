@@ -28,12 +28,16 @@ class SharedPath:
         files, path = self._resolve()
         return files.exists(path)
 
-    def last_match(self, pattern: str) -> SharedPath | None:
-        """The child whose name sorts last among those that match a glob pattern."""
+    def qualified(self) -> str:
+        """The location with its file system and from its root, valid in any working directory."""
+        files, path = self._resolve()
+        return files.makeQualified(path).toString()
+
+    def children(self, pattern: str) -> list[str]:
+        """The names in this folder that match a glob pattern, in order."""
         literal = re.sub(r"([*?\[\]{}\\])", r"\\\1", self._location)
         files, glob = (SharedPath(self._context, literal) / pattern)._resolve()
-        in_order = files.globStatus(glob)
-        return self / in_order[-1].getPath().getName() if in_order else None
+        return [status.getPath().getName() for status in files.globStatus(glob) or ()]
 
     def read_text(self) -> str:
         files, path = self._resolve()

@@ -2,8 +2,8 @@
 
 An overwriting Spark write deletes the old files before it knows that the new ones can be made, so
 a failed load loses the table. Here Spark always writes to a new folder under ``data/``. Nothing is
-visible until a small file under ``commits/`` lists the new files, and the last such file is the
-state of the warehouse. Nothing is ever deleted, so a reader keeps the version it started with.
+visible until a small file under ``commits/`` lists the new folder, and the last such file is the
+state of the warehouse. A reader keeps the version it started with until that version is expired.
 """
 
 from __future__ import annotations
@@ -12,39 +12,85 @@ import json
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from copy import deepcopy
+from dataclasses import asdict, dataclass, field
 from functools import partial
+from itertools import takewhile
+from threading import Lock
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from clearwell.operators.joins import join_skewed
+from clearwell.functions.expressions import quoted
 from clearwell.session import side_by_side
+from clearwell.storage.layers import Layer, StoredTable, resolving_sql
 from clearwell.storage.paths import SharedPath
 from clearwell.storage.scratch import scratch_folder
 
+# A table's lineage is shown by a second view, whose name has this ending.
+LINEAGE_SUFFIX = "_lineage"
+
 _ROUTE = "routed_to"
+# So many layers of equally many merges are folded into one, which keeps their number logarithmic.
+_FOLD_LAYERS = 4
 
 
 class UnknownTableError(LookupError):
     """No commit has published a table of that name."""
 
 
+class UnknownVersionError(LookupError):
+    """That version was never published, or has expired."""
+
+
 class ConcurrentCommitError(RuntimeError):
     """Another writer changed the same table first; nothing of this transaction was published."""
 
 
+@dataclass(frozen=True)
+class Expiry:
+    """The versions kept and removed, and what earlier runs wrote that nothing needs any more."""
+
+    kept: list[int]
+    removed: list[int]
+    removable: list[str]
+
+
+@dataclass
+class _Commit:
+    version: int = 0
+    tables: dict[str, StoredTable] = field(default_factory=dict)
+    marks: dict[str, int] = field(default_factory=dict)
+
+    def folders(self) -> set[str]:
+        """The children of ``data/`` that this version needs."""
+        layers = [layer for table in self.tables.values() for layer in table.layers]
+        paths = (path for layer in layers for path in (*layer.folders, *layer.masks.values()))
+        return {path.partition("/")[0] for path in paths}
+
+
 class Warehouse:
     """The tables under one folder. Any session that opens the folder sees the same content."""
 
-    def __init__(self, spark: SparkSession, location: str | None = None) -> None:
-        """Open ``location``; without one, a new warehouse that lasts as long as the application."""
-        self.spark = spark
+    def __init__(
+        self, spark: SparkSession, location: str | None = None, dataset: str | None = None
+    ) -> None:
+        """Open ``location``; without one, a new warehouse that lasts as long as the application.
+
+        With a ``dataset``, Spark's catalog shows the last version of each table as
+        ``dataset.table``, where plain SQL in any session that shares the catalog finds it.
+        """
+        self.spark, self.dataset = spark, dataset
         self.root = SharedPath(spark.sparkContext, location or scratch_folder(spark))
+        self._last_seen = 0
+        self._written: set[str] = set()
+        self._bases: list[int] = []
+        self._catalogued, self._cataloguing = _Commit(), Lock()
+        self._update_catalog()
 
-    def snapshot(self) -> Snapshot:
-        """The tables as the last commit left them."""
-        return Snapshot(self, self._last_commit())
+    def snapshot(self, version: int | None = None) -> Snapshot:
+        """The tables as the last commit left them, or an earlier one."""
+        return Snapshot(self, self._last_commit() if version is None else self._commit(version))
 
     def table(self, name: str) -> DataFrame:
         return self.snapshot().table(name)
@@ -56,22 +102,12 @@ class Warehouse:
         return self.table(name)
 
     def register_views(self) -> None:
-        """Open the current version of every table to ``spark.sql``."""
+        """Open the current version of every table to this session's ``spark.sql``."""
         snapshot = self.snapshot()
         for name in snapshot.names():
             snapshot.table(name).createOrReplaceTempView(name)
-
-    def compact(self, name: str, order: Sequence[str]) -> None:
-        """Rewrite a table in even files sorted by ``order``.
-
-        This undoes the small files that appends leave, and lets filters and merges on the leading
-        columns skip most files.
-        """
-        with self.transaction() as change:
-            rows = change.table(name)
-            # The file of origin cuts through a value that is too frequent for one task.
-            clustered = rows.repartitionByRange(*order, "_metadata.file_path")
-            change.replace(name, clustered.sortWithinPartitions(*order))
+            if snapshot.stored(name).lineage:
+                snapshot.with_lineage(name).createOrReplaceTempView(name + LINEAGE_SUFFIX)
 
     @contextmanager
     def transaction(self) -> Iterator[Transaction]:
@@ -81,35 +117,116 @@ class Warehouse:
         """
         base = self._last_commit()
         changed = deepcopy(base)
-        yield Transaction(self, changed)
-        published = changed == base
-        while not published:
-            published = self._try_commit(_carry_over(base, changed, self._last_commit()))
-
-    def _try_commit(self, state: dict) -> bool:
-        """Publish ``state`` as the next version, unless another writer has just taken that."""
-        version = state["version"] + 1
-        draft = self.root / "commits" / f"{uuid4().hex}.draft"
-        draft.write_text(json.dumps(state | {"version": version}))
-        return draft.rename_if_free(self.root / "commits" / f"{version:012d}.json")
+        self._bases.append(base.version)
+        try:
+            yield Transaction(self, changed)
+            published = changed == base
+            while not published:
+                published = self._try_commit(_carry_over(base, changed, self._last_commit()))
+        finally:
+            self._bases.remove(base.version)
+        self._update_catalog()
+
+    def expire(self, keep: int) -> Expiry:
+        """Drop all versions but the last ``keep`` and those that an open transaction still reads.
+
+        Only what this object wrote is deleted. Paths found in a commit file are not trusted that
+        far, so what earlier runs left behind is listed as ``removable`` instead.
+        """
+        if keep < 1:
+            raise ValueError("the last version must be kept")
+        versions = self._versions()
+        first_kept = min([*versions[-keep:], *self._bases], default=0)
+        kept = [version for version in versions if version >= first_kept]
+        expired = [version for version in versions if version < first_kept]
+
+        def data_of(some: list[int]) -> set[str]:
+            return {f"data/{name}" for each in some for name in self._commit(each).folders()}
+
+        unused = data_of(expired) - data_of(kept)
+        # Readers find the last version by counting upwards, so the records must have no gap.
+        removed = list(takewhile(lambda version: _record(version) in self._written, expired))
+        for path in [*map(_record, removed), *(unused & self._written)]:
+            (self.root / path).remove()
+        left = [*map(_record, expired[len(removed) :]), *sorted(unused - self._written)]
+        return Expiry(kept, removed, [str(self.root / path) for path in left])
+
+    def new_folder(self, prefix: str) -> str:
+        """A name under ``data/`` that nothing uses."""
+        folder = f"{prefix}-{uuid4().hex}"
+        self._written.add(f"data/{folder}")
+        return folder
 
-    def _last_commit(self) -> dict:
-        commit = (self.root / "commits").last_match("*.json")
-        if commit is None:
-            return {"version": 0, "tables": {}, "marks": {}}
-        return json.loads(commit.read_text())
+    def _try_commit(self, commit: _Commit) -> bool:
+        """Publish ``commit`` as the next version, unless another writer has just taken that."""
+        commit.version += 1
+        draft = self.root / "commits" / f"{uuid4().hex}.draft"
+        draft.write_text(json.dumps(asdict(commit)))
+        if not draft.rename_if_free(self.root / _record(commit.version)):
+            draft.remove()
+            return False
+        self._written.add(_record(commit.version))
+        return True
+
+    def _versions(self) -> list[int]:
+        names = (self.root / "commits").children("*.json")
+        return [int(name.removesuffix(".json")) for name in names]
+
+    def _last_commit(self) -> _Commit:
+        """The folder of commits is listed once; from then on, only new versions are looked for."""
+        version = self._last_seen
+        if not (version and (self.root / _record(version)).exists()):
+            version = max(self._versions(), default=0)
+        while (self.root / _record(version + 1)).exists():
+            version += 1
+        self._last_seen = version
+        return self._commit(version) if version else _Commit()
+
+    def _commit(self, version: int) -> _Commit:
+        record = self.root / _record(version)
+        if not record.exists():
+            raise UnknownVersionError(version)
+        state = json.loads(record.read_text())
+        tables = {name: StoredTable.from_json(entry) for name, entry in state["tables"].items()}
+        return _Commit(version, tables, state["marks"])
+
+    def _update_catalog(self) -> None:
+        """Point the dataset's views at the last version. Altering a view is a single step."""
+        if self.dataset is None:
+            return
+        with self._cataloguing:
+            last, run = self._last_commit(), self.spark.sql
+            before, after = self._views(self._catalogued), self._views(last)
+            run(f"CREATE DATABASE IF NOT EXISTS {quoted(self.dataset)}")
+            for view in before.keys() - after.keys():
+                run(f"DROP VIEW IF EXISTS {view}")
+            for view, query in after.items() - before.items():
+                verb = "ALTER" if self.spark.catalog.tableExists(view) else "CREATE"
+                run(f"{verb} VIEW {view} AS {query}")
+            self._catalogued = last
+
+    def _views(self, commit: _Commit) -> dict[str, str]:
+        def relation(folders: Sequence[str]) -> str:
+            return "parquet." + quoted(f"{self.root.qualified()}/data/{{{','.join(folders)}}}")
+
+        views = {}
+        for name, table in commit.tables.items():
+            for suffix in ["", LINEAGE_SUFFIX] if table.lineage else [""]:
+                query = resolving_sql(table.layers, table.schema(bool(suffix)), relation)
+                views[f"{quoted(self.dataset)}.{name}{suffix}"] = query
+        return views
 
 
 class Snapshot:
     """One consistent version of all tables."""
 
-    def __init__(self, warehouse: Warehouse, state: dict) -> None:
-        self._spark = warehouse.spark
+    def __init__(self, warehouse: Warehouse, commit: _Commit) -> None:
+        self._warehouse, self._spark = warehouse, warehouse.spark
         self._data = warehouse.root / "data"
-        self._tables = state["tables"]
-        self.version: int = state["version"]
+        self._tables = commit.tables
+        self.version = commit.version
         # How far each writer has come, committed together with its rows.
-        self.marks: dict[str, int] = state["marks"]
+        self.marks = commit.marks
 
     def __contains__(self, name: str) -> bool:
         return name in self._tables
@@ -117,35 +234,61 @@ class Snapshot:
     def names(self) -> list[str]:
         return sorted(self._tables)
 
-    def table(self, name: str) -> DataFrame:
+    def stored(self, name: str) -> StoredTable:
         if name not in self:
             raise UnknownTableError(name)
-        return self._read(name, self._tables[name]["paths"])
+        return self._tables[name]
+
+    def table(self, name: str) -> DataFrame:
+        return self.with_lineage(name).drop(*self.stored(name).lineage)
+
+    def with_lineage(self, name: str) -> DataFrame:
+        """A table with the columns, if any, that say where each merged row came from."""
+        return self._resolve(name, self.stored(name).layers)
+
+    def files(self, name: str) -> DataFrame:
+        """The ``file_path`` and ``file_size`` of each file that holds rows of a table."""
+        folders = [folder for layer in self.stored(name).layers for folder in layer.folders]
+        rows = self._read(name, folders)
+        return rows.select("_metadata.file_path", "_metadata.file_size").distinct()
 
-    def _schema(self, name: str) -> StructType:
-        return StructType.fromJson(self._tables[name]["schema"])
+    def _resolve(self, name: str, layers: Sequence[Layer]) -> DataFrame:
+        if not any(layer.masks for layer in layers[1:]):
+            return self._read(name, [folder for layer in layers for folder in layer.folders])
+        scans = {}
 
-    def _read(self, name: str, paths: Sequence[str]) -> DataFrame:
-        reader = self._spark.read.schema(self._schema(name))
-        return reader.parquet(*(str(self._data / path) for path in paths))
+        def relation(folders: Sequence[str]) -> str:
+            scans[alias := f"scan{len(scans)}"] = self._read(name, folders)
+            return f"{{{alias}}}"
+
+        query = resolving_sql(layers, self.stored(name).schema(), relation)
+        return self._spark.sql(query, **scans)
+
+    def _read(self, name: str, folders: Sequence[str]) -> DataFrame:
+        reader = self._spark.read.schema(self.stored(name).schema())
+        return reader.parquet(*(str(self._data / folder) for folder in folders))
 
 
 class Transaction(Snapshot):
     """A version in the making. It reads its own changes; nobody else does before the commit."""
 
-    def declare(self, name: str, schema: StructType) -> None:
-        """Make sure that a table exists and has these columns. Older rows read new ones as null."""
+    def declare(self, name: str, schema: StructType, as_lineage: bool = False) -> None:
+        """Make sure that a table exists and has these columns. Older rows read new ones as null.
+
+        With ``as_lineage``, the columns that an existing table gains are kept out of its sight.
+        """
         if not (name.isidentifier() and name.isascii()):
             raise ValueError(f"a table name takes letters, digits and underscores: {name!r}")
-        entry = self._tables.setdefault(name, {"schema": schema.jsonValue(), "paths": []})
-        stored = self._schema(name)
-        added = [field for field in schema if field.name not in stored.names]
-        entry["schema"] = StructType([*stored, *added]).jsonValue()
+        table = self._tables.setdefault(name, StoredTable(schema.jsonValue()))
+        stored = table.schema()
+        added = [column for column in schema if column.name not in stored.names]
+        table.schema_json = StructType([*stored, *added]).jsonValue()
+        table.lineage += [column.name for column in added if as_lineage]
 
     def append(self, name: str, rows: DataFrame, **parquet_options: int | str) -> DataFrame:
         """Add rows to a table, creating it if need be, and read just those rows back."""
         folder = self._write(name, rows, **parquet_options)
-        self._tables[name]["paths"].append(folder)
+        self.stored(name).add(folder, rows.columns)
         return self._read(name, [folder])
 
     def append_routed(
@@ -157,14 +300,14 @@ class Transaction(Snapshot):
         """
         for name, shown in columns.items():
             self._admit(name, StructType([rows.schema[column] for column in shown]))
-        folder = f"routed-{uuid4().hex}"
+        folder = self._warehouse.new_folder("routed")
         rows.withColumn(_ROUTE, route).write.partitionBy(_ROUTE).parquet(str(self._data / folder))
         added = {}
-        for name in columns:
+        for name, shown in columns.items():
             path = f"{folder}/{_ROUTE}={name}"
-            paths = [path] if (self._data / path).exists() else []
-            self._tables[name]["paths"] += paths
-            added[name] = self._read(name, paths)
+            if has_rows := (self._data / path).exists():
+                self.stored(name).add(path, shown)
+            added[name] = self._read(name, [path] if has_rows else [])
         return added
 
     def drop(self, *names: str) -> None:
@@ -181,62 +324,64 @@ class Transaction(Snapshot):
         """Replace several tables that do not depend on each other, writing them side by side."""
         side_by_side(self._spark, (partial(self.replace, *table) for table in tables.items()))
 
-    def delete(self, name: str, keys: DataFrame) -> None:
-        """Take out the rows that equal a row of ``keys`` in its columns.
-
-        A scan of the key columns finds the files that hold such rows, and only those are rewritten.
-        """
-        if not self._tables[name]["paths"]:
-            return
-        stored = self.table(name)
-        # If the keys are few enough to broadcast, Spark joins before it looks for distinct rows.
-        holders = stored.select(*keys.columns, "_metadata.file_path").distinct()
-        hits = holders.join(keys, keys.columns, "left_semi").select("file_path").distinct()
-        touched = {_relative(file) for (file,) in hits.collect()}
-        if touched:
-            affected = self._read(name, sorted(touched))
-            survivors = join_skewed(affected, keys, keys.columns, "left_anti")
-            untouched = {_relative(file) for file in stored.inputFiles()} - touched
-            rewritten = self._write(name, survivors.select(*stored.columns))
-            self._tables[name]["paths"] = [*sorted(untouched), rewritten]
-
     def upsert(self, name: str, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """Append rows in place of all the stored rows that have their keys."""
+        """Put rows in place of all the stored rows that have their keys, and read them back."""
         folder = self._write(name, rows)
-        added = self._read(name, [folder])
-        self.delete(name, added.select(*keys))
-        self._tables[name]["paths"].append(folder)
-        return added
+        self._stack(name, Layer(rows.columns, [folder], {",".join(keys): folder}, merges=1))
+        return self._read(name, [folder])
+
+    def swap(self, name: str, keys: DataFrame, rows: DataFrame) -> None:
+        """Put ``rows`` in place of the stored rows that equal a row of ``keys`` in its columns."""
+        masks = {",".join(keys.columns): self._write(name, keys)}
+        self._stack(name, Layer(rows.columns, [self._write(name, rows)], masks, merges=1))
+
+    def delete(self, name: str, keys: DataFrame) -> None:
+        """Take out the rows that equal a row of ``keys`` in its columns."""
+        masks = {",".join(keys.columns): self._write(name, keys)}
+        self._stack(name, Layer([], [], masks, merges=1))
+
+    def _stack(self, name: str, layer: Layer) -> None:
+        layers = self.stored(name).layers
+        layers.append(layer)
+        # The bottom layer may be a full load, which only compaction rewrites.
+        top = layers[1:][-_FOLD_LAYERS:]
+        if [each.merges for each in top] == [layer.merges] * _FOLD_LAYERS:
+            rows, masks = self._resolve(name, top), {}
+            for keys in {keys for each in top for keys in each.masks}:
+                masked = self._read(name, [each.masks[keys] for each in top if keys in each.masks])
+                masks[keys] = self._write(name, masked.select(*keys.split(",")).distinct())
+            del layers[-_FOLD_LAYERS:]
+            folders = [self._write(name, rows.hint("rebalance"))]
+            self._stack(name, Layer(rows.columns, folders, masks, layer.merges * _FOLD_LAYERS))
 
     def _admit(self, name: str, schema: StructType) -> None:
         if name not in self:
             self.declare(name, schema)
-        stored = {field.simpleString() for field in self._schema(name)}
-        foreign = [field.simpleString() for field in schema if field.simpleString() not in stored]
+        stored = {column.simpleString() for column in self.stored(name).schema()}
+        foreign = [each.simpleString() for each in schema if each.simpleString() not in stored]
         if foreign:
             raise ValueError(f"table {name} has no column {', '.join(foreign)}")
 
     def _write(self, name: str, rows: DataFrame, **parquet_options: int | str) -> str:
         self._admit(name, rows.schema)
-        folder = f"{name}-{uuid4().hex}"
+        folder = self._warehouse.new_folder(name)
         rows.write.options(**parquet_options).parquet(str(self._data / folder))
         return folder
 
 
-def _carry_over(base: dict, changed: dict, latest: dict) -> dict:
+def _record(version: int) -> str:
+    return f"commits/{version:012d}.json"
+
+
+def _carry_over(base: _Commit, changed: _Commit, latest: _Commit) -> _Commit:
     """``latest`` with the tables and marks that a transaction has changed since ``base``."""
     for section in ("tables", "marks"):
-        for name in base[section].keys() | changed[section].keys():
-            before, after = base[section].get(name), changed[section].get(name)
-            if before == after:
+        old, new, current = (getattr(commit, section) for commit in (base, changed, latest))
+        for name in old.keys() | new.keys():
+            if old.get(name) == new.get(name):
                 continue
-            if latest[section].pop(name, None) != before:
+            if current.pop(name, None) != old.get(name):
                 raise ConcurrentCommitError(f"{name} was changed by another writer")
-            if after is not None:
-                latest[section][name] = after
+            if name in new:
+                current[name] = new[name]
     return latest
-
-
-def _relative(file_uri: str) -> str:
-    """A data file's path as commits list it, which stays valid if the warehouse is moved."""
-    return file_uri.rsplit("/data/", 1)[1]

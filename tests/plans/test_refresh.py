@@ -1,7 +1,13 @@
 """Incremental jobs applied twice, in pieces and out of order. The bad records are made up."""
 
+import pytest
+
+from clearwell.operators.checks import CheckFailedError
 from clearwell.plans.ingestion.loads import RAW_TABLE, replace_results
-from clearwell.plans.refresh import feed, indicators, scopes
+from clearwell.plans.modelling import star_schema
+from clearwell.plans.refresh import feed, indicators, models, scopes
+from clearwell.schema import RESULT
+from clearwell.storage.warehouse import Warehouse
 from tests.compare import rows_of
 from tests.samples import batch, delivery, frame, record, result, utc, wire
 
@@ -18,7 +24,9 @@ def test_the_feed_may_come_in_pieces_in_any_order(spark, warehouse):
     for piece in (later, earlier, later):
         with warehouse.transaction() as change:
             feed.merge_feed(frame(spark, "result_feed", piece), change, RAW_TABLE)
-    assert rows_of(warehouse.table(RAW_TABLE), "reference_analyse", "delivery_id", "origin") == [
+    assert warehouse.table(RAW_TABLE).schema == RESULT
+    merged = warehouse.snapshot().with_lineage(RAW_TABLE)
+    assert rows_of(merged, "reference_analyse", "delivery_id", "origin") == [
         (None, None, None),
         ("A1", 5, "updated"),
         ("A2", None, None),
@@ -37,8 +45,9 @@ def test_a_scope_is_reloaded_from_its_newest_usable_batch_only(spark, warehouse)
     for _ in range(2):
         with warehouse.transaction() as change:
             scopes.reload_scopes(batches, records, change, RAW_TABLE)
-    reloaded = rows_of(warehouse.table(RAW_TABLE), "reference_analyse", "batch_id")
-    assert reloaded == [("elsewhere", None), ("fresh", 1)]
+    assert warehouse.table(RAW_TABLE).schema == RESULT
+    reloaded = warehouse.snapshot().with_lineage(RAW_TABLE)
+    assert rows_of(reloaded, "reference_analyse", "batch_id") == [("elsewhere", None), ("fresh", 1)]
     unusable = warehouse.table(scopes.UNUSABLE_BATCHES)
     assert rows_of(unusable, "batch_id", "n_records", "n_bad") == [(2, 2, 1), (3, 0, 0)]
 
@@ -60,5 +69,47 @@ def test_corrections_lower_a_maximum_and_empty_a_group(spark, warehouse):
 
     second = [delivery(3, 1, "A3", **reading(2023, 6.0))]
     whole, arrivals = (frame(spark, "result_feed", rows) for rows in (first + second, second))
-    refreshed = indicators.refresh(results, whole, warehouse, arrivals)
+    refreshed = indicators.refresh(results, arrivals, warehouse)
     assert figures(refreshed) == [(2019, 1, 7.0), (2020, 2, 9.0), (2023, 1, 6.0)]
+
+    version = warehouse.snapshot().version
+    indicators.refresh(results, whole, warehouse)
+    assert warehouse.snapshot().version == version
+
+
+def test_a_small_merge_writes_only_its_own_rows(spark, warehouse):
+    stored = [result(f"A{number}", code_commune=f"C{number % 40}") for number in range(800)]
+    replace_results(frame(spark, "raw_results", stored).repartition(16), warehouse)
+    loaded = set(warehouse.table(RAW_TABLE).inputFiles())
+    batches = frame(spark, "record_batches", [batch(1, 1, "C7")])
+    records = frame(spark, "wire_records", wire({1: [record("fresh", code_commune="C7")]}))
+    deliveries = [delivery(number, 0, f"A{number * 40}") for number in range(20)]
+    with warehouse.transaction() as change:
+        scopes.reload_scopes(batches, records, change, RAW_TABLE)
+        feed.merge_feed(frame(spark, "result_feed", deliveries), change, RAW_TABLE)
+    files = set(warehouse.table(RAW_TABLE).inputFiles())
+    assert len(loaded) == 16 and loaded < files and warehouse.table(RAW_TABLE).count() == 781
+    assert spark.read.schema(RESULT).parquet(*files - loaded).count() == 20 + 1 + 1
+
+
+def test_refreshed_models_equal_a_rebuild_and_survive_a_failure(spark, warehouse, monkeypatch):
+    def contents(tables):
+        return {name: rows_of(tables.table(name)) for name in star_schema.MODELS}
+
+    moved = {"code_commune": "B", "code_prelevement": "S9", "reseaux": [{"code": "N9"}]}
+    named = {"nom_commune": "Ancienne", "date_prelevement": utc("2025-12-01")}
+    kept = [result(" A1", nom_commune="Actuelle"), result(None, code_prelevement="S1")]
+    stored = [result("A1", **named), result("A2", **moved), *kept]
+    winners = [delivery(3, 1, "A1"), delivery(4, 1, "A2"), delivery(5, 0, "A3", code_commune="C")]
+    losers = [delivery(9, 0, "A2", **moved), delivery(2, 0, None, code_commune="D")]
+    star_schema.build(frame(spark, "raw_results", stored), warehouse)
+    with monkeypatch.context() as patch, pytest.raises(CheckFailedError):
+        patch.setattr(models, "MODELS", {"fact_analyse": star_schema.MODELS["fact_analyse"]})
+        models.refresh(frame(spark, "result_feed", winners), warehouse)
+    assert warehouse.snapshot().version == 1
+
+    for piece in (winners, losers + winners):
+        models.refresh(frame(spark, "result_feed", piece), warehouse)
+    rebuilt = Warehouse(spark)
+    star_schema.build(frame(spark, "raw_results", kept + winners), rebuilt)
+    assert warehouse.snapshot().version == 2 and contents(warehouse) == contents(rebuilt)

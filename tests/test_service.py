@@ -2,13 +2,14 @@
 
 import gzip
 import io
-import re
+from dataclasses import replace
 from urllib.error import HTTPError
 from urllib.response import addinfourl
 
 import pytest
 
 from clearwell import cli
+from clearwell.plans.ingestion import fetching
 from clearwell.plans.ingestion.extracts import ingest
 from clearwell.plans.ingestion.fetching import PAGES, fetch_scopes
 from clearwell.sources import service
@@ -34,10 +35,17 @@ def scripted(answers):
     return transport
 
 
-def fetch(spark, warehouse, communes, answers):
+def fetch(spark, warehouse, communes, answers, policy=POLICY, run=None):
     scopes = [(commune, "1340") for commune in communes]
     scopes = spark.createDataFrame(scopes, "code_commune string, code_parametre string")
-    return fetch_scopes(scopes, ENDPOINT, warehouse, transport=scripted(answers), policy=POLICY)
+    return fetch_scopes(scopes, ENDPOINT, warehouse, 1000, scripted(answers), policy, run)
+
+
+def listing(folder, warehouse, communes):
+    """The options that fetch these communes from a file of scopes."""
+    scopes = folder / "scopes.csv"
+    scopes.write_text("code_commune,code_parametre\n" + ",1340\n".join([*communes, ""]))
+    return ["--endpoint", ENDPOINT, "--warehouse", str(warehouse.root), "--scopes", str(scopes)]
 
 
 def test_every_attempt_is_landed_once_and_one_bad_scope_stops_no_other(spark, warehouse):
@@ -64,6 +72,7 @@ def test_every_attempt_is_landed_once_and_one_bad_scope_stops_no_other(spark, wa
     report = ingest(extracts, pages, warehouse)
     assert rows_of(warehouse.table("raw_results"), "reference_analyse") == [("A1",), ("A2",)]
     assert rows_of(report.failures, "code_commune", "outcome") == [
+        (None, "blank_scope"),
         ("gone", "http_error"),
         ("loop", "loop"),
         ("mute", "http_error"),
@@ -77,6 +86,28 @@ def test_a_later_run_lands_under_higher_ids(spark, warehouse):
     assert earlier[1] < later[1] and earlier[2] < later[2]
 
 
+def test_a_stopped_fetch_asks_only_for_the_scopes_that_it_has_not_landed(
+    spark, warehouse, monkeypatch
+):
+    def stop_at_second_chunk(*arguments):
+        if not warehouse.table(PAGES).isEmpty():
+            raise InterruptedError
+        return service.fetch_pages(*arguments)
+
+    def run(status):
+        answers = {first(commune): [(status, "")] for commune in "ABCDEF"}
+        policy = replace(POLICY, scopes_per_commit=3)
+        return fetch(spark, warehouse, "ABCDEF", answers, policy=policy, run="nightly")
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(fetching, "fetch_pages", stop_at_second_chunk)
+        run(400)
+    n_landed = warehouse.table(PAGES).count()
+    extracts, pages = run(404)
+    assert 0 < n_landed < 6 and rows_of(extracts, "code_commune") == list(zip("ABCDEF"))
+    assert rows_of(pages, "http_status") == [(400,)] * n_landed + [(404,)] * (6 - n_landed)
+
+
 def test_the_web_transport_unzips_bodies_and_returns_error_pages(monkeypatch):
     def answer(request, timeout):
         assert timeout == 5
@@ -108,11 +139,9 @@ def test_the_command_line_ingests_a_scope_and_queries_it(warehouse, monkeypatch,
 
 
 def test_a_list_of_scopes_is_published_in_part_only_on_request(warehouse, monkeypatch, tmp_path):
-    scopes = tmp_path / "scopes.csv"
-    scopes.write_text("code_commune,code_parametre\n01004,1340\ngone,1340\n")
     answers = {first("01004"): [(200, page([record()]))], first("gone"): [(404, "")]}
     monkeypatch.setattr(service, "http_get", scripted(answers))
-    options = ["--endpoint", ENDPOINT, "--warehouse", str(warehouse.root), "--scopes", str(scopes)]
+    options = listing(tmp_path, warehouse, ["01004", "gone"])
     for flags, n_stored in (([], 0), (["--partial"], 1)):
         assert cli.main(["ingest", *options, *flags]) == 1
         assert warehouse.table("raw_results").count() == n_stored
@@ -124,10 +153,40 @@ def test_the_command_line_reviews_a_scope_without_loading_it(warehouse, monkeypa
         body = page([record("A1"), record(second)], count=2)
         monkeypatch.setattr(service, "http_get", scripted({first("45234"): [(200, body)]}))
         assert cli.main(arguments) == status
-    assert re.search(r"unique *\|1 *\|0 *\|false", capsys.readouterr().out)
+    assert "failed: 1 unique; each is listed in table review_checks" in capsys.readouterr().out
+    failed = warehouse.table("review_checks").where("NOT passed")
+    assert rows_of(failed, "check_name", "observed", "expected") == [("unique", 1, 0)]
     assert "raw_results" not in warehouse.snapshot()
 
 
+def test_a_review_of_many_scopes_stores_every_check(warehouse, monkeypatch, tmp_path, capsys):
+    communes = [f"C{number}" for number in range(30)]
+    answers = {first(one): [(200, page([record(code_commune=one)], count=1))] for one in communes}
+    monkeypatch.setattr(service, "http_get", scripted(answers))
+    assert cli.main(["review", *listing(tmp_path, warehouse, communes)]) == 0
+    assert "stored 240 checks" in capsys.readouterr().out
+    assert warehouse.table("review_checks").count() == 240
+    assert warehouse.table("review_summaries").count() == 30
+
+
+def test_a_blank_scope_is_reported_and_keeps_the_table(warehouse, monkeypatch, tmp_path, capsys):
+    monkeypatch.setattr(service, "http_get", scripted({first("A"): [(200, page([record()]))]}))
+    assert cli.main(["ingest", *listing(tmp_path, warehouse, ["A", "", " "])]) == 1
+    assert "failed: 2 blank_scope" in capsys.readouterr().out
+    assert warehouse.table("raw_results").isEmpty()
+
+
+def test_one_fetch_feeds_the_gate_and_a_failed_check_keeps_the_table(warehouse, monkeypatch):
+    arguments = ["ingest", "--gate", "--endpoint", ENDPOINT, "--warehouse", str(warehouse.root)]
+    for second, status in ((record("A2"), 0), (record("B1", code_commune="B"), 1)):
+        body = page([record("A1"), second], count=2)
+        monkeypatch.setattr(service, "http_get", scripted({first("45234"): [(200, body)]}))
+        assert cli.main(arguments) == status
+        assert rows_of(warehouse.table("raw_results"), "reference_analyse") == [("A1",), ("A2",)]
+    assert warehouse.table(PAGES).count() == 2 and warehouse.table("review_checks").count() == 18
+    assert rows_of(warehouse.table("ingest_receipts"), "outcome") == [("ok",), ("scope",)]
+
+
 def test_the_command_line_passes_settings_to_a_query(spark, folders, tmp_path):
     output = str(tmp_path / "result")
     arguments = ["--data", folders["awkward"], "--count", "3", "--output", output]

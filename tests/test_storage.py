@@ -1,10 +1,21 @@
+import random
+from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
 
-from clearwell.storage.scratch import materialize, scratch_folder
-from clearwell.storage.warehouse import ConcurrentCommitError, UnknownTableError, Warehouse
+from clearwell.storage import compaction
+from clearwell.storage.compaction import compact
+from clearwell.storage.scratch import materialize, release, scratch_folder
+from clearwell.storage.warehouse import (
+    ConcurrentCommitError,
+    Expiry,
+    UnknownTableError,
+    UnknownVersionError,
+    Warehouse,
+)
 from tests.compare import rows_of
 
 
@@ -49,19 +60,110 @@ def test_concurrent_writers_of_different_tables_both_succeed(spark, warehouse):
 
 def test_compaction_keeps_the_rows_in_fewer_files(spark, warehouse):
     before = warehouse.replace("numbers", spark.range(0, 40, 1, 20).selectExpr("id % 7 AS id"))
-    warehouse.compact("numbers", ["id"])
+    sizes = compact(warehouse, "numbers", ["id"])
     after = warehouse.table("numbers")
     assert after.columns == ["id"] and ids(after) == ids(before)
-    assert len(after.inputFiles()) < len(before.inputFiles())
+    assert [(size.n_files, size.n_rows) for size in sizes] == [(20, 40), (1, 40)]
 
 
-def test_an_upsert_rewrites_only_the_files_that_hold_its_keys(spark, warehouse):
+def test_compaction_cuts_only_large_groups_and_is_not_repeated(spark, warehouse):
+    key = "if(id % 3 = 0, NULL, id % 200) AS key"
+    warehouse.replace("numbers", spark.range(30_000).selectExpr("id", key, "md5(string(id)) AS x"))
+    with warehouse.transaction() as change:
+        change.delete("numbers", spark.range(10))
+    _, after = compact(warehouse, "numbers", ["key"], target_bytes=120_000)
+    assert after.n_rows == 29_990 and 80_000 < after.n_bytes / after.n_files < 160_000
+    files = warehouse.table("numbers").groupBy("key").agg(F.count_distinct("_metadata.file_path"))
+    assert [key for key, n_files in rows_of(files) if n_files > 1] == [None]
+
+    version = warehouse.snapshot().version
+    assert compact(warehouse, "numbers", ["key"], target_bytes=120_000) == (after, after)
+    assert warehouse.snapshot().version == version
+
+
+def test_a_compaction_that_loses_rows_is_not_published(spark, warehouse, monkeypatch):
+    warehouse.replace("numbers", spark.range(3))
+    monkeypatch.setattr(compaction, "_clustered", lambda rows, *_: rows.limit(2))
+    with pytest.raises(compaction.RowCountError):
+        compact(warehouse, "numbers", ["id"])
+    assert ids(warehouse.table("numbers")) == [0, 1, 2]
+
+
+def test_an_upsert_rewrites_no_stored_file(spark, warehouse):
     before = warehouse.replace("numbers", spark.range(0, 9, 1, 3).withColumn("age", F.lit("old")))
     with warehouse.transaction() as change:
         change.upsert("numbers", spark.range(8, 10).withColumn("age", F.lit("new")), ["id"])
     after = warehouse.table("numbers")
     assert rows_of(after) == [(number, "old" if number < 8 else "new") for number in range(10)]
-    assert len(set(before.inputFiles()) & set(after.inputFiles())) == 2
+    assert set(before.inputFiles()) < set(after.inputFiles())
+
+
+def test_many_merges_by_several_keys_fold_into_few_layers(spark, tmp_path):
+    warehouse, chance = Warehouse(spark, str(tmp_path), dataset="folded"), random.Random(1)
+    expected = []
+    for step in range(19):
+        low = chance.randrange(30)
+        rows = spark.range(low, low + 4, 1, 1).selectExpr("id", "id % 9 AS lot", f"{step} AS step")
+        added = [(number, number % 9, step) for number in range(low, low + 4)]
+        key = chance.choice([0, 0, 1])
+        with warehouse.transaction() as change:
+            if step % 7 == 5:
+                change.delete("numbers", rows.select(rows.columns[key]))
+            else:
+                change.upsert("numbers", rows, [rows.columns[key]])
+            if step % 5 == 1:
+                change.append("numbers", rows)
+        expected = [row for row in expected if row[key] not in {new[key] for new in added}]
+        expected += added * ((step % 7 != 5) + (step % 5 == 1))
+    assert rows_of(warehouse.table("numbers")) == sorted(expected)
+    assert rows_of(spark.newSession().table("folded.numbers")) == sorted(expected)
+    assert len(warehouse.snapshot().stored("numbers").layers) == 4
+
+
+def test_plain_sql_in_another_session_follows_the_last_whole_version(spark, tmp_path):
+    warehouse = Warehouse(spark, str(tmp_path / "eau potable"), dataset="published")
+    reader = spark.newSession()
+    for low in (0, 5):
+        warehouse.replace("numbers", spark.range(low, low + 2))
+        assert ids(reader.sql("SELECT * FROM published.numbers")) == [low, low + 1]
+    with pytest.raises(Exception, match="disk on fire"):
+        warehouse.replace("numbers", spark.range(9).where("id < 8 OR raise_error('disk on fire')"))
+
+    traced = spark.range(6, 8).withColumn("origin", F.lit("feed"))
+    with warehouse.transaction() as change:
+        change.declare("numbers", traced.schema, as_lineage=True)
+        change.upsert("numbers", traced, ["id"])
+        change.declare("nothing", traced.schema)
+    assert rows_of(reader.table("published.numbers")) == [(5,), (6,), (7,)]
+    assert rows_of(reader.table("published.numbers_lineage"))[:2] == [(5, None), (6, "feed")]
+    assert rows_of(reader.table("published.nothing")) == []
+
+
+def test_expiry_removes_only_what_no_kept_version_or_running_load_needs(spark, warehouse):
+    superseded = warehouse.replace("numbers", spark.range(1)).inputFiles()
+    warehouse.replace("others", spark.range(5, 6))
+    with warehouse.transaction() as running:
+        running.append("late", running.table("numbers"))
+        warehouse.replace("numbers", spark.range(2))
+        assert warehouse.expire(keep=1) == Expiry([2, 3], [1], [])
+        assert ids(running.table("numbers")) == [0]
+    assert warehouse.expire(keep=2) == Expiry([3, 4], [2], [])
+    assert warehouse.expire(keep=2) == Expiry([3, 4], [], [])
+
+    assert not any(Path(urlparse(file).path).exists() for file in superseded)
+    assert [ids(warehouse.table(name)) for name in ("others", "late")] == [[5], [0]]
+    assert ids(warehouse.snapshot(3).table("numbers")) == [0, 1]
+    with pytest.raises(UnknownVersionError):
+        warehouse.snapshot(2)
+
+
+def test_what_an_earlier_run_wrote_is_listed_but_not_deleted(spark, warehouse):
+    warehouse.replace("numbers", spark.range(1))
+    later = Warehouse(spark, str(warehouse.root))
+    later.replace("numbers", spark.range(2))
+    expiry = later.expire(keep=1)
+    assert expiry.removed == [] and len(expiry.removable) == 2
+    assert all(Path(path).exists() for path in expiry.removable)
 
 
 def test_routed_rows_reach_their_tables_and_can_be_deleted_there(spark, tmp_path):
@@ -92,9 +194,12 @@ def test_a_table_name_cannot_leave_the_warehouse(spark, warehouse):
         warehouse.replace("../elsewhere", spark.range(1))
 
 
-def test_intermediate_results_go_to_the_shared_folder(spark):
-    files = materialize(spark.range(3)).inputFiles()
+def test_intermediate_results_lie_in_the_shared_folder_until_they_are_released(spark):
+    rows = materialize(spark.range(3))
+    files = rows.inputFiles()
     assert files and all(spark.conf.get("spark.checkpoint.dir") in file for file in files)
+    release(rows)
+    assert not any(Path(urlparse(file).path).exists() for file in files)
 
 
 def test_a_cluster_without_a_shared_folder_is_refused():
