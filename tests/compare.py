@@ -1,9 +1,7 @@
 """Comparing a Spark result with rows computed some other way."""
 
-import io
 import math
 from collections.abc import Iterable, Sequence
-from contextlib import redirect_stdout
 from datetime import UTC, datetime
 from pathlib import Path
 
@@ -49,9 +47,8 @@ def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
 
 def plan_of(frame: DataFrame) -> str:
     """The physical plan as text; after an action on ``frame``, the final adaptive one."""
-    with redirect_stdout(io.StringIO()) as printed:
-        frame.explain("formatted")
-    return printed.getvalue()
+    explainer = frame.sparkSession._jvm.PythonSQLUtils
+    return explainer.explainString(frame._jdf.queryExecution(), "formatted")
 
 
 def _in_utc(value: object) -> object:

@@ -1,9 +1,14 @@
 """Every query against its SQL definition, on realistic, awkward and empty tables."""
 
+from collections import defaultdict
 from concurrent.futures import ThreadPoolExecutor
+from inspect import signature
 from itertools import product
+from typing import NamedTuple
 
+import pyarrow as pa
 import pytest
+from pyspark.sql import DataFrame, DataFrameWriter
 
 from clearwell import catalog
 from clearwell.plans.ingestion.loads import EmptyLoadError
@@ -13,6 +18,8 @@ QUERIES = catalog.queries()
 DEFINITIONS = catalog.sql_definitions()
 DATASETS = ("realistic", "awkward", "empty")
 EMPTY_LOAD = ("empty", "replace_raw_table")
+# A property that the threads and streams of a query inherit.
+LABEL = "test.query"
 
 WHOLE_ROW_PROFILES = (
     "raw_quality_summary",
@@ -36,13 +43,34 @@ SPLITTING = (
 )
 
 
+class Outcome(NamedTuple):
+    result: DataFrame
+    rows: pa.Table
+    written_plans: list[str]
+
+
+@pytest.fixture(scope="module")
+def written_plans(spark):
+    """The plan of every frame that is written, by the label of the query that writes it."""
+    plans, write = defaultdict(list), DataFrameWriter.parquet
+
+    def record_and_write(writer, *arguments, **options):
+        plans[spark.sparkContext.getLocalProperty(LABEL)].append(plan_of(writer._df))
+        write(writer, *arguments, **options)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataFrameWriter, "parquet", record_and_write)
+        yield plans
+
+
 @pytest.fixture(scope="module")
-def outcomes(request, spark, folders):
+def outcomes(request, spark, folders, written_plans):
     """The selected queries, a few at a time: on tables this small they mostly wait."""
 
     def run(dataset, name):
+        spark.sparkContext.setLocalProperty(LABEL, f"{dataset} {name}")
         result = QUERIES[name](spark, folders[dataset])
-        return result, result.toArrow()
+        return Outcome(result, result.toArrow(), written_plans[f"{dataset} {name}"])
 
     selected = (item for item in request.session.items if item.module is request.module)
     cases = [item.callspec.params for item in selected]
@@ -56,7 +84,7 @@ def outcomes(request, spark, folders):
     ("dataset", "name"), [case for case in product(DATASETS, DEFINITIONS) if case != EMPTY_LOAD]
 )
 def test_query_matches_its_sql(outcomes, folders, dataset, name):
-    _, rows = outcomes[dataset, name].result()
+    rows = outcomes[dataset, name].result().rows
     assert_matches_sql(rows, folders[dataset], DEFINITIONS[name])
     assert rows.num_rows > 0 or dataset == "empty"
 
@@ -64,7 +92,7 @@ def test_query_matches_its_sql(outcomes, folders, dataset, name):
 @pytest.mark.parametrize("name", SPLITTING)
 @pytest.mark.parametrize("dataset", ["skewed"])
 def test_a_heavy_key_is_split_off_and_gives_the_same_result(outcomes, folders, dataset, name):
-    result, rows = outcomes[dataset, name].result()
+    result, rows, _ = outcomes[dataset, name].result()
     assert "Union" in plan_of(result)
     assert_matches_sql(rows, folders[dataset], DEFINITIONS[name])
 
@@ -78,15 +106,16 @@ def test_an_empty_extract_is_refused(outcomes, dataset, name):
 @pytest.mark.parametrize("name", [name for name in QUERIES if name not in DEFINITIONS])
 @pytest.mark.parametrize("dataset", ["awkward", "empty"])
 def test_query_without_sql_copes_with_odd_tables(outcomes, dataset, name):
-    _, rows = outcomes[dataset, name].result()
+    rows = outcomes[dataset, name].result().rows
     assert rows.num_rows > 0 or dataset == "empty"
 
 
 @pytest.mark.parametrize("name", QUERIES)
 @pytest.mark.parametrize("dataset", ["realistic"])
-def test_plan_has_no_cross_join_or_row_at_a_time_python(outcomes, dataset, name):
-    result, _ = outcomes[dataset, name].result()
-    plan = plan_of(result)
+def test_no_plan_has_a_cross_join_or_row_at_a_time_python(outcomes, dataset, name):
+    result, _, written = outcomes[dataset, name].result()
+    assert written or "destination" not in signature(QUERIES[name]).parameters
+    plan = "".join([plan_of(result), *written])
     for operator in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"):
         assert operator not in plan
 
@@ -94,7 +123,7 @@ def test_plan_has_no_cross_join_or_row_at_a_time_python(outcomes, dataset, name)
 @pytest.mark.parametrize("name", [name for name in QUERIES if name not in WHOLE_ROW_PROFILES])
 @pytest.mark.parametrize("dataset", ["realistic"])
 def test_the_long_text_column_is_read_only_if_it_is_returned(outcomes, dataset, name):
-    result, _ = outcomes[dataset, name].result()
+    result = outcomes[dataset, name].result().result
     column = "conclusion_conformite_prelevement"
     scans = [line for line in plan_of(result).splitlines() if line.startswith("ReadSchema")]
     assert scans and (column in result.columns or not any(column in scan for scan in scans))
