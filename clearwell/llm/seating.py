@@ -15,7 +15,7 @@ import numpy as np
 from clearwell.functions.arrays import run_starts
 
 # Dishes with more customers are drawn from the limit law of the number of tables.
-EXACT_CUSTOMERS = 128
+EXACT_CUSTOMERS = 512
 
 # The values that a strength can take, all equally likely beforehand.
 STRENGTHS = np.geomspace(0.1, 10_000, 41)
