@@ -107,8 +107,9 @@ def _list_records(texts: DataFrame, ratio: Fraction, width: int, shard_bytes: in
     cores = texts.sparkSession.sparkContext.defaultParallelism
     n_shards = max(cores, ceil(n_bytes / shard_bytes))
     shingles = by_block(texts, partial(_deal_shingles, width, n_shards))
-    lists = by_shard(shingles, _name_lists, [_SHINGLES])
-    return by_shard(lists, partial(_assemble_records, ratio), [_BLOCK, _LISTS], _RECORDS)
+    lists = by_shard(shingles, n_shards, _name_lists, [_SHINGLES])
+    assemble = partial(_assemble_records, ratio)
+    return by_shard(lists, n_shards, assemble, [_BLOCK, _LISTS], _RECORDS)
 
 
 def _copies(records: DataFrame) -> DataFrame:

@@ -22,7 +22,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clearwell.functions.arrays import factorize, mix, offsets, run_starts, sum_by
+from clearwell.functions.arrays import distinct, factorize, mix, offsets, run_starts, sum_by
 from clearwell.llm import seating, shards
 from clearwell.llm.shards import Dealt, Records, Rows, Whole, by_shard, of_kind, shard_of
 from clearwell.llm.words import hash_all, split_words
@@ -116,12 +116,14 @@ def score_documents(
     with transient_shuffles(spark):
         frequent = spark.sparkContext.broadcast(_frequent_words(texts, n_bytes))
         tokens = shards.by_block(texts, partial(_deal_tokens, frequent, n_shards))
-        corpus = materialize(by_shard(tokens, _gather_cells, [_TOKENS]))
+        corpus = materialize(by_shard(tokens, n_shards, _gather_cells, [_TOKENS]))
         states, seatings = _sample(corpus, n_shards, burn_in, samples, seed)
 
     model = reduce(DataFrame.union, seatings, of_kind(corpus, _CELLS, _ASKERS))
-    answers = by_shard(model, partial(_answer, states, smoothing), [_CELLS, _ASKERS, _SAMPLE])
-    scores = by_shard(answers.union(of_kind(corpus, _BLOCK)), _add_up, [_BLOCK, _ANSWERS], _SCORES)
+    answer = partial(_answer, states, smoothing)
+    answers = by_shard(model, n_shards, answer, [_CELLS, _ASKERS, _SAMPLE])
+    answers = answers.union(of_kind(corpus, _BLOCK))
+    scores = by_shard(answers, n_shards, _add_up, [_BLOCK, _ANSWERS], _SCORES)
     return scores.withColumns(
         {
             "train_tokens": F.lit(states[0].n_tokens).cast("long"),
@@ -151,15 +153,17 @@ def _sample(
     for sweep in range(1 + burn_in + samples):
         state = state._replace(sweep=sweep)
         given = cells.union(of_kind(last, _REPLIES)) if sweep else cells
-        reports = by_shard(given, partial(_reseat_contexts, state, n_shards), [_CELLS, _REPLIES])
-        seated = materialize(by_shard(reports, partial(_reseat_root, state), [_REPORTS]))
+        reseat = partial(_reseat_contexts, state, n_shards)
+        reports = by_shard(given, n_shards, reseat, [_CELLS, _REPLIES])
+        seated = materialize(by_shard(reports, n_shards, partial(_reseat_root, state), [_REPORTS]))
         if sweep:
             release(last)
         state, last = _advance(state, shards.totals(seated)), seated
         states.append(state)
         if sweep > burn_in:
-            parts = of_kind(seated, _TABLES, _REPLIES)
-            kept.append(materialize(by_shard(parts, partial(_keep, sweep), [_TABLES, _REPLIES])))
+            parts = [_TABLES, _REPLIES]
+            sample = by_shard(of_kind(seated, *parts), n_shards, partial(_keep, sweep), parts)
+            kept.append(materialize(sample))
     release(last)
     return states, kept
 
@@ -221,17 +225,19 @@ def _deal_tokens(frequent: Broadcast, n_shards: int, number: int, block: pa.Reco
 
 def _gather_cells(shard: int, tokens: Records) -> Rows:
     """Count a shard's cells, in an order that does not depend on how its tokens arrived."""
-    words, slots = factorize(np.append(tokens.context, tokens.dish))
-    context, dish = np.argsort(np.argsort(words))[slots].reshape(2, -1)
-    keys = context * len(words) + dish
+    words = distinct(np.append(pc.unique(tokens.context), pc.unique(tokens.dish)))
+    keys = pc.index_in(tokens.context, pa.array(words)).to_numpy() * _I(len(words))
+    keys += pc.index_in(tokens.dish, pa.array(words)).to_numpy()
+    del tokens.context, tokens.dish
     order = np.argsort(keys)
     starts = run_starts(keys[order])
+    keys = keys[order[starts]]
     customers = np.add.reduceat(tokens.customers[order], starts)
     yield _CELLS.pack(
         shard,
-        words=np.sort(words),
-        per_context=np.bincount(context[order[starts]], minlength=len(words)),
-        dish=dish[order[starts]],
+        words=words,
+        per_context=np.bincount(keys // len(words), minlength=len(words)),
+        dish=keys % len(words),
         customers=customers,
     )
     blocks, block = factorize(tokens.block)

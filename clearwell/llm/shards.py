@@ -110,23 +110,32 @@ def by_block(documents: DataFrame, step: Callable[[int, pa.RecordBatch], Rows])
 
 
 def by_shard(
-    rows: DataFrame, step: Callable[..., Rows], reads: Sequence[Dealt | Whole], schema: str = SCHEMA
+    rows: DataFrame,
+    n_shards: int,
+    step: Callable[..., Rows],
+    reads: Sequence[Dealt | Whole],
+    schema: str = SCHEMA,
 ) -> DataFrame:
-    """Run ``step(shard, *records)`` on every shard that has rows of the kinds in ``reads``.
+    """Run ``step(shard, *records)`` on every shard or block that has rows of a kind in ``reads``.
 
-    Rows of any other kind are passed on unchanged.
+    Rows of any other kind are passed on unchanged. Each shard gets a task of its own, where hashing
+    would give some tasks several.
     """
     wanted = pa.array([kind.kind for kind in reads])
     output = to_arrow_schema(StructType.fromDDL(schema))
 
     def run(key: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
-        others = table.filter(pc.invert(pc.is_in(table["kind"], wanted)))
+        others = table.drop("task").filter(pc.invert(pc.is_in(table["kind"], wanted)))
         results = others.to_batches() if others.num_rows else []
         if others.num_rows < table.num_rows:
-            results += step(key[0].as_py(), *(kind.unpack(table) for kind in reads))
+            results += step(key[-1].as_py(), *(kind.unpack(table) for kind in reads))
+            pa.default_memory_pool().release_unused()
         return pa.Table.from_batches([batch.cast(output) for batch in results], output)
 
-    return rows.groupBy("shard").applyInArrow(run, schema)
+    shard = F.col("shard")
+    task = F.when(shard < n_shards, shard).otherwise(F.pmod(F.xxhash64(shard), n_shards))
+    dealt = rows.withColumn("task", task.cast("int")).repartitionById(n_shards, "task")
+    return dealt.groupBy("task", "shard").applyInArrow(run, schema)
 
 
 def _buffers(values: np.ndarray, bounds: np.ndarray) -> list[pa.Array]:

@@ -64,11 +64,16 @@ def fold_words(texts: pa.Array) -> Words:
 
 
 def cut_words(texts: pa.Array, starts_word: Callable[[np.ndarray], np.ndarray]) -> Words:
-    """The texts, unchanged, cut before each UTF-8 byte that ``starts_word`` marks."""
+    """The texts, unchanged, cut before each UTF-8 byte that ``starts_word`` marks.
+
+    The rule sees the texts end to end, so a mark on a text's last byte, which the next text may
+    have caused, is ignored.
+    """
     texts = texts.fill_null("")
     data = join_all(texts, "")[0].as_buffer()
     bounds = offsets(pc.binary_length(texts).to_numpy())
     is_cut = np.append(starts_word(np.frombuffer(data, np.uint8)), True)
+    is_cut[bounds - 1] = False
     is_cut[bounds] = True
     cuts = np.flatnonzero(is_cut)
     words = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), data)
@@ -95,6 +100,8 @@ def chunks(texts: pa.Array, limit: int = CHUNK_BYTES) -> Iterator[slice]:
     chunk = before[:-1] * n_chunks // (before[-1] + 1)
     for start, stop in pairwise([0, *(np.flatnonzero(np.diff(chunk)) + 1), len(texts)]):
         yield slice(start, stop)
+        # Arrow keeps freed memory for itself, where NumPy cannot use it.
+        pa.default_memory_pool().release_unused()
 
 
 def per_text(
