@@ -4,11 +4,9 @@ Only the histogram of piece lengths reaches the planner. Its plan says which seq
 the n-th piece of each length gets, so all that Spark has to do is number the pieces of each length.
 """
 
-import json
 from collections import Counter
 from collections.abc import Iterator
 from functools import partial
-from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -16,20 +14,14 @@ import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from clearwell.functions.arrays import offsets, ranges
 from clearwell.llm.packing_plan import Configuration, plan_sequences
-from clearwell.llm.words import chunks, cut_words
+from clearwell.llm.token_ids import TextEncoder, WordEncoder, keeps_words_apart
+from clearwell.llm.words import chunks
 from clearwell.session import shuffle_partitions
 from clearwell.storage.scratch import materialize
 
-# A larger chunk has a smaller share of distinct words, and only those are tokenized.
-_CHUNK_BYTES = 16 << 20
-_WORDS_PER_CALL = 500
-# The first UTF-8 bytes of the white space outside ASCII.
-_MAY_START_SPACE = (0xC2, 0xE1, 0xE2, 0xE3)
-
 _PIECES = "doc_id long, piece int, start long, length long, ids binary"
 _SLOT_COLUMNS = ["length", "low", "high", "copies", "first_sequence", "first_offset"]
 
@@ -49,7 +41,7 @@ def cut_pieces(
         raise ValueError("a sequence must hold at least one token")
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
     shared = documents.sparkSession.sparkContext.broadcast(definition)
-    cut = partial(_cut, shared, _keeps_words_apart(definition), capacity, end_id)
+    cut = partial(_cut, shared, keeps_words_apart(definition), capacity, end_id)
     return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(cut, _PIECES)
 
 
@@ -111,22 +103,6 @@ def _slots(plan: Counter[Configuration]) -> pa.Table:
     return pa.table(list(columns), _SLOT_COLUMNS)
 
 
-def _keeps_words_apart(definition: str) -> bool:
-    """Whether a token always begins at a space before a word, as in byte-level tokenizers."""
-    settings = json.loads(definition)
-    splitter = settings["pre_tokenizer"] or {}
-    return (
-        settings["normalizer"] is None
-        and splitter.get("type") == "ByteLevel"
-        and splitter.get("use_regex", True)
-        and not splitter["add_prefix_space"]
-        and not any(
-            " " in token["content"] or token["lstrip"] or token["rstrip"]
-            for token in settings["added_tokens"]
-        )
-    )
-
-
 def _cut(
     definition: Broadcast,
     by_word: bool,
@@ -134,48 +110,24 @@ def _cut(
     end_id: int,
     batches: Iterator[pa.RecordBatch],
 ) -> Iterator[pa.RecordBatch]:
-    tokenizer = Tokenizer.from_str(definition.value)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-    for batch in batches:
-        for chunk in chunks(batch["text"], _CHUNK_BYTES):
-            ids, sizes = _encode(tokenizer, batch["text"][chunk], by_word)
-            ids, sizes = np.insert(ids, offsets(sizes)[1:], end_id), sizes + 1
-            n_pieces = -(-sizes // capacity)
-            row = np.repeat(np.arange(len(sizes)), n_pieces)
-            piece = ranges(np.zeros_like(n_pieces), n_pieces)
-            end = sizes[row] - (n_pieces[row] - 1 - piece) * capacity
-            length = np.minimum(end, capacity)
-            buffers = [None, pa.py_buffer(offsets(length) * ids.itemsize), pa.py_buffer(ids)]
-            packed = pa.Array.from_buffers(pa.large_binary(), len(row), buffers)
-            yield pa.record_batch(
-                {
-                    "doc_id": batch["doc_id"][chunk].take(row),
-                    "piece": piece.astype(np.int32),
-                    "start": end - length,
-                    "length": length,
-                    "ids": packed.cast(pa.binary()),
-                }
-            )
-
-
-def _encode(tokenizer: Tokenizer, texts: pa.Array, by_word: bool) -> tuple[np.ndarray, np.ndarray]:
-    """The ids of all the texts end to end, and how many each has."""
-    is_visible = (np.arange(256) > ord(" ")) & ~np.isin(np.arange(256), _MAY_START_SPACE)
-
-    def starts_word(data: np.ndarray) -> np.ndarray:
-        starts = (data == ord(" ")) & by_word
-        starts[starts] = is_visible[np.roll(data, -1)[starts]]
-        return starts
-
-    words = cut_words(texts, starts_word)
-    ids, sizes = [np.empty(0, "<u4")], [np.empty(0, np.int64)]
-    for first in range(0, len(words.vocabulary), _WORDS_PER_CALL):
-        some = words.vocabulary[first : first + _WORDS_PER_CALL].to_numpy(zero_copy_only=False)
-        encoded = tokenizer.encode_batch_fast(some.tolist(), add_special_tokens=False)
-        each = [encoding.ids for encoding in encoded]
-        ids.append(np.fromiter(chain.from_iterable(each), "<u4"))
-        sizes.append(np.fromiter(map(len, each), np.int64))
-    sizes = np.concatenate(sizes)
-    per_word = pa.LargeListArray.from_arrays(offsets(sizes), np.concatenate(ids))
-    return per_word.take(words.codes).flatten().to_numpy(), words.total(sizes)
+    encoder = (WordEncoder if by_word else TextEncoder)(definition.value)
+    for block in (batch[chunk] for batch in batches for chunk in chunks(batch["text"])):
+        encoded = encoder.encode(block["text"])
+        ids = np.insert(np.asarray(encoded.values, "<u4"), encoded.offsets.to_numpy()[1:], end_id)
+        sizes = encoded.value_lengths().to_numpy() + 1
+        n_pieces = -(-sizes // capacity)
+        row = np.repeat(np.arange(len(sizes)), n_pieces)
+        piece = ranges(np.zeros_like(n_pieces), n_pieces)
+        end = sizes[row] - (n_pieces[row] - 1 - piece) * capacity
+        length = np.minimum(end, capacity)
+        buffers = [None, pa.py_buffer(offsets(length) * ids.itemsize), pa.py_buffer(ids)]
+        packed = pa.Array.from_buffers(pa.large_binary(), len(row), buffers)
+        yield pa.record_batch(
+            {
+                "doc_id": block["doc_id"].take(row),
+                "piece": piece.astype(np.int32),
+                "start": end - length,
+                "length": length,
+                "ids": packed.cast(pa.binary()),
+            }
+        )
