@@ -106,7 +106,7 @@ def _list_records(texts: DataFrame, ratio: Fraction, width: int, shard_bytes: in
     n_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     cores = texts.sparkSession.sparkContext.defaultParallelism
     n_shards = max(cores, ceil(n_bytes / shard_bytes))
-    shingles = by_block(texts, partial(_deal_shingles, width, n_shards))
+    shingles = by_block(texts, n_shards, partial(_deal_shingles, width, n_shards))
     lists = by_shard(shingles, n_shards, _name_lists, [_SHINGLES])
     assemble = partial(_assemble_records, ratio)
     return by_shard(lists, n_shards, assemble, [_BLOCK, _LISTS], _RECORDS)
@@ -221,7 +221,7 @@ def _deal_shingles(width: int, n_shards: int, number: int, block: pa.RecordBatch
     lengths = np.diff(starts, append=len(row))
     names = mix(mix(np.array([number])) + np.arange(len(block), dtype=_U))
     part = np.add.reduceat(names[row], starts)
-    yield _SHINGLES.pack(
+    yield _SHINGLES.send(
         shard_of(shingles, n_shards), shingle=shingles, part=part, length=lengths, block=number
     )
     parts, which = factorize(part)
@@ -248,7 +248,7 @@ def _name_lists(_shard: int, sent: Records) -> Rows:
     np.add.at(list_ids, shingle, part)
     pairs = mix(part) + list_ids[shingle]
     _, first, weight = np.unique(pairs, return_index=True, return_counts=True)
-    yield _LISTS.pack(
+    yield _LISTS.send(
         sent.block[shared[first]],
         part=part[first],
         list_id=list_ids[shingle[first]],

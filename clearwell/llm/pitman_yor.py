@@ -115,7 +115,7 @@ def score_documents(
 
     with transient_shuffles(spark):
         frequent = spark.sparkContext.broadcast(_frequent_words(texts, n_bytes))
-        tokens = shards.by_block(texts, partial(_deal_tokens, frequent, n_shards))
+        tokens = shards.by_block(texts, n_shards, partial(_deal_tokens, frequent, n_shards))
         corpus = materialize(by_shard(tokens, n_shards, _gather_cells, [_TOKENS]))
         states, seatings = _sample(corpus, n_shards, burn_in, samples, seed)
 
@@ -213,7 +213,7 @@ def _deal_tokens(frequent: Broadcast, n_shards: int, number: int, block: pa.Reco
     context, dish = ids[context], ids[dish]
     # A cell follows its rarer word, so that few words are needed in more than one shard.
     rarer = np.maximum(context, dish)
-    yield _TOKENS.pack(
+    yield _TOKENS.send(
         shard_of(np.where(rarer < shards.WIDE, mix(context) + dish, rarer), n_shards),
         context=context,
         dish=dish,
@@ -265,7 +265,7 @@ def _reseat_contexts(
     else:
         tables = np.rint(cells.customers**state.discount).astype(_I)
     yield _TABLES.pack(shard, tables=tables)
-    yield _REPORTS.pack(
+    yield _REPORTS.send(
         shard_of(cells.words, n_shards),
         word=cells.words,
         origin=shard,
@@ -293,7 +293,7 @@ def _reseat_root(state: _State, home: int, reports: Records) -> Rows:
         root_tables = seating.draw_tables(at_root, rates, state.root_discount, random)
     else:
         root_tables = np.minimum(at_root, 1)
-    yield _REPLIES.pack(
+    yield _REPLIES.send(
         reports.origin,
         slot=reports.slot,
         rate=seating.draw_table_rates(opened, state.discount, state.strength, random)[word],
@@ -343,7 +343,7 @@ def _answer(
     def per_asker(per_cell: np.ndarray) -> np.ndarray:
         return np.bincount(asker, np.repeat(per_cell, askers.per_cell))
 
-    yield _ANSWERS.pack(
+    yield _ANSWERS.send(
         askers.blocks[who >> 32],
         asker=who & 0xFFFFFFFF,
         unknown=per_asker((count == 0)[cells.dish]),

@@ -2,11 +2,14 @@
 
 A task packs all the records that it has for one shard into a single row of column buffers. Spark
 groups those rows by shard, and the task that receives them sees plain arrays again. With very many
-shards the rows hold few records each, and the cost tends to that of an ordinary shuffle.
+shards such rows would hold a record or two, so records then travel by way of a relay, and no task
+deals to more than the square root of the number of shards.
 """
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from math import isqrt
 from types import SimpleNamespace
+from typing import NamedTuple, Self
 
 import numpy as np
 import pyarrow as pa
@@ -20,14 +23,17 @@ from pyspark.sql.types import StructType
 
 from clearwell.functions.arrays import mix, offsets, run_starts
 from clearwell.llm.words import chunks
+from clearwell.session import shuffle_partitions
 
 SCHEMA = "kind string, shard long, buffers array<binary>, sums array<double>"
 
 # Integers travel in two bytes. This value stands for one that follows in full, in a second buffer.
 WIDE = 0xFFFF
 
+# The most shards that a task deals to directly.
+DIRECT_SHARDS = 20_000
+
 Records = SimpleNamespace
-Rows = Iterable[pa.RecordBatch]
 
 
 class Dealt:
@@ -36,8 +42,16 @@ class Dealt:
     def __init__(self, kind: str, **types: type) -> None:
         self.kind, self._types = kind, types
 
+    def send(self, shards: np.ndarray, **columns: np.ndarray | int) -> "Parcel":
+        """Records with the shard or block that each is for. A column may be a single number."""
+        return Parcel(self, shards, columns)
+
+    def addressed(self) -> Self:
+        """This kind on its way to a relay, where each record names its ``target``."""
+        return type(self)(self.kind, **self._types, target=np.int64)
+
     def pack(self, shards: np.ndarray, **columns: np.ndarray | int) -> pa.RecordBatch:
-        """One row for each shard that has records. A column may be a single number."""
+        """One row for each shard that has records."""
         narrow = shards.astype(np.min_scalar_type(shards.max(initial=0)))
         order = np.argsort(narrow, kind="stable")
         bounds = np.append(run_starts(narrow[order]), len(order))
@@ -74,6 +88,15 @@ class Whole:
         return [_records(self._types, map(zstandard.decompress, row)) for row in packed]
 
 
+class Parcel(NamedTuple):
+    kind: Dealt
+    shards: np.ndarray
+    columns: dict[str, np.ndarray | int]
+
+
+Rows = Iterable[pa.RecordBatch | Parcel]
+
+
 def tally(*figures: float) -> pa.RecordBatch:
     """A row of figures for ``totals`` to add up."""
     row = _rows("tally", np.array([0]), [pa.array([b""])])
@@ -94,17 +117,18 @@ def shard_of(keys: np.ndarray, n_shards: int) -> np.ndarray:
     return (((mix(keys) >> np.uint64(32)) * np.uint64(n_shards)) >> np.uint64(32)).astype(np.int64)
 
 
-def by_block(documents: DataFrame, step: Callable[[int, pa.RecordBatch], Rows]) -> DataFrame:
+def by_block(documents: DataFrame, n_shards: int, step: Callable[..., Rows]) -> DataFrame:
     """Cut documents into blocks of bounded size and run ``step(block number, block)`` on each.
 
     Answers find their way back by the number of the block. Partitions are sorted first, so that a
     task which runs again after a loss cuts the very same blocks.
     """
+    side = _relays_per_side(n_shards)
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Rows:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         blocks = (batch[chunk] for batch in batches for chunk in chunks(batch["text"]))
         for number, block in enumerate(blocks, (TaskContext.get().partitionId() + 1) << 32):
-            yield from step(number, block)
+            yield from _packed(step(number, block), number, side)
 
     return documents.sortWithinPartitions(*documents.columns).mapInArrow(run, SCHEMA)
 
@@ -118,9 +142,40 @@ def by_shard(
 ) -> DataFrame:
     """Run ``step(shard, *records)`` on every shard or block that has rows of a kind in ``reads``.
 
-    Rows of any other kind are passed on unchanged. Each shard gets a task of its own, where hashing
-    would give some tasks several.
+    Rows of any other kind are passed on unchanged.
     """
+    side, dealt = _relays_per_side(n_shards), [kind for kind in reads if isinstance(kind, Dealt)]
+
+    def forward(_relay: int, *arrived: Records) -> Iterator[pa.RecordBatch]:
+        return (kind.pack(records.target, **vars(records)) for kind, records in zip(dealt, arrived))
+
+    def run(shard: int, *arrived: Records | list[Records]) -> Iterator[pa.RecordBatch]:
+        return _packed(step(shard, *arrived), shard, side)
+
+    if side and dealt:
+        rows = _grouped(rows, n_shards, forward, [kind.addressed() for kind in dealt], SCHEMA)
+    return _grouped(rows, n_shards, run, reads, schema)
+
+
+def _relays_per_side(n_shards: int) -> int:
+    """Relays form a square: the target picks the row and the sender the column. 0 means none."""
+    return isqrt(n_shards) if n_shards > DIRECT_SHARDS else 0
+
+
+def _packed(results: Rows, sender: int, side: int) -> Iterator[pa.RecordBatch]:
+    for result in results:
+        if isinstance(result, pa.RecordBatch):
+            yield result
+        elif side:
+            relays = shard_of(result.shards, side) * side + shard_of(np.array([sender]), side)
+            yield result.kind.addressed().pack(relays, target=result.shards, **result.columns)
+        else:
+            yield result.kind.pack(result.shards, **result.columns)
+
+
+def _grouped(
+    rows: DataFrame, n_shards: int, step: Callable, reads: Sequence[Dealt | Whole], schema: str
+) -> DataFrame:
     wanted = pa.array([kind.kind for kind in reads])
     output = to_arrow_schema(StructType.fromDDL(schema))
 
@@ -132,9 +187,10 @@ def by_shard(
             pa.default_memory_pool().release_unused()
         return pa.Table.from_batches([batch.cast(output) for batch in results], output)
 
-    shard = F.col("shard")
-    task = F.when(shard < n_shards, shard).otherwise(F.pmod(F.xxhash64(shard), n_shards))
-    dealt = rows.withColumn("task", task.cast("int")).repartitionById(n_shards, "task")
+    # Shards are dealt to the tasks in turn, where hashing would give some tasks many.
+    n_tasks, shard = min(n_shards, 2 * shuffle_partitions(rows)), F.col("shard")
+    task = F.pmod(F.when(shard < n_shards, shard).otherwise(F.xxhash64(shard)), n_tasks)
+    dealt = rows.withColumn("task", task.cast("int")).repartitionById(n_tasks, "task")
     return dealt.groupBy("task", "shard").applyInArrow(run, schema)
 
 

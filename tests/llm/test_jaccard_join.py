@@ -7,7 +7,7 @@ from itertools import combinations
 
 import pytest
 
-from clearwell.llm import definitions, queries
+from clearwell.llm import definitions, queries, shards
 from clearwell.llm.divide_skip import merge_skip
 from clearwell.llm.jaccard_join import drop_near_duplicates, near_duplicate_groups
 from tests.compare import rows_of
@@ -57,9 +57,13 @@ def test_the_skipping_merge_finds_what_counting_finds():
 
 
 @pytest.mark.parametrize(
-    ("threshold", "width", "slice_entries"), [("0.8", 5, 10**6), ("0.8", 5, 600), ("0.93", 1, 900)]
+    ("threshold", "width", "slice_entries", "direct_shards"),
+    [("0.8", 5, 10**6, 10**6), ("0.8", 5, 600, 1), ("0.93", 1, 900, 10**6)],
 )
-def test_no_link_is_lost_however_the_index_is_sliced(spark, threshold, width, slice_entries):
+def test_no_link_is_lost_however_the_work_is_dealt_out(
+    spark, monkeypatch, threshold, width, slice_entries, direct_shards
+):
+    monkeypatch.setattr(shards, "DIRECT_SHARDS", direct_shards)
     texts = drifting_texts(random.Random(slice_entries), 400)
     expected = by_all_pairs(texts, threshold, width)
     assert 30 < len({group for *_, group in expected}) < 300

@@ -11,7 +11,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from clearwell.llm import queries, seating
+from clearwell.llm import queries, seating, shards
 from clearwell.llm.pitman_yor import score_documents
 from tests.compare import assert_same_rows, rows_of
 from tests.llm.corpora import ODD_TEXTS, documents, prose, table
@@ -104,6 +104,15 @@ def test_odd_rows_are_counted_exactly_however_they_are_sharded(spark):
         assert row.score < 0 and row.perplexity == pytest.approx(10 ** (-row.score / row.n_tokens))
 
 
+def test_scores_depend_on_neither_partitions_nor_relays(spark, monkeypatch):
+    chance = random.Random(5)
+    texts = documents(spark, [prose(chance, 30, "ab") for _ in range(60)])
+    direct = score_documents(texts, F.col("doc_id") > 9, **BRIEFLY).collect()
+    monkeypatch.setattr(shards, "DIRECT_SHARDS", 1)
+    relayed = score_documents(texts.repartition(7), F.col("doc_id") > 9, **BRIEFLY).collect()
+    assert np.array(sorted(relayed)) == pytest.approx(np.array(sorted(direct)), rel=1e-5)
+
+
 def test_nothing_to_learn_from_gives_zero_and_no_rows_give_none(spark):
     scores = score_documents(documents(spark, ["a b", None]), F.lit(False), **BRIEFLY)
     assert rows_of(scores, "n_known", "base_score", "score") == [(0, 0, 0)] * 2
