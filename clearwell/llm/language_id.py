@@ -21,6 +21,8 @@ from clearwell.operators.joins import join_skewed
 from clearwell.storage.scratch import materialize, release
 
 UNDETERMINED = "und"
+# With the default number of slots, the filter takes half a megabyte per language.
+MAX_LANGUAGES = 512
 
 _ORDERS = (3, 4)
 _HASHES = 3
@@ -61,33 +63,34 @@ class LanguageFilter:
 
 
 def fit_language_filter(
-    examples: DataFrame, min_share: float = 2e-6, dominance: float = 0.2, bits_per_gram: int = 8
+    examples: DataFrame, min_share: float = 2e-6, dominance: float = 0.2, n_slots: int = 1 << 22
 ) -> LanguageFilter:
     """Learn from the ``text`` of all rows that have a ``lang``; a repeated row counts each time.
 
     An n-gram is typical of a language if it makes up ``min_share`` of its n-grams, and at least
-    ``dominance`` times its share in any other language. The first bounds the filter: a language
-    holds at most 1 / ``min_share`` n-grams. The second keeps quotations and boilerplate out.
+    ``dominance`` times its share in any other language. The first keeps the filter sparse, as a
+    language holds at most 1 / ``min_share`` n-grams. The second keeps quotations and boilerplate
+    out. More than ``MAX_LANGUAGES`` languages are refused.
     """
     labelled = examples.select("lang", "text").dropna()
     partial_counts = labelled.mapInArrow(_count_grams, "lang string, gram long, n long")
     counts = materialize(partial_counts.groupBy("lang", "gram").agg(F.sum("n").alias("n")))
     totals = counts.groupBy("lang").agg(F.sum("n").alias("total"))
+    if totals.count() > MAX_LANGUAGES:
+        raise ValueError(f"lang names more than {MAX_LANGUAGES} languages")
     share = F.col("n") / F.col("total")
     common = join_skewed(counts, totals, ["lang"]).where(share >= min_share)
     typical = common.withColumn("highest", F.max(share).over(Window.partitionBy("gram")))
     typical = typical.where(share >= dominance * F.col("highest"))
-    profiles = typical.groupBy("lang", "total").agg(F.collect_list("gram").alias("grams")).toArrow()
+    per_language = typical.groupBy("lang").applyInArrow(
+        lambda grams: _bit_slice(grams, n_slots), "lang string, total long, bits binary"
+    )
+    profiles = per_language.toArrow().sort_by([("total", "descending"), ("lang", "ascending")])
     release(counts)
 
-    profiles = profiles.sort_by([("total", "descending"), ("lang", "ascending")])
-    members = [grams.values.to_numpy() for grams in profiles["grams"]]
-    n_slots = 1 << (bits_per_gram * max(map(len, members), default=0) + 63).bit_length()
-    slots = np.zeros((n_slots, len(members) // 8 + 1), np.uint8)
-    rates = np.zeros(len(members))
-    for bit, grams in enumerate(members):
-        is_set = np.zeros(n_slots, np.uint8)
-        is_set[np.concatenate(_places(grams, n_slots))] = 1
+    slots, rates = np.zeros((n_slots, len(profiles) // 8 + 1), np.uint8), np.zeros(len(profiles))
+    for bit, packed in enumerate(profiles["bits"]):
+        is_set = np.unpackbits(np.frombuffer(packed.as_buffer(), np.uint8), count=n_slots)
         slots[:, bit // 8] |= is_set << bit % 8
         rates[bit] = is_set.mean() ** _HASHES
     return LanguageFilter(profiles["lang"].to_pylist(), slots, rates)
@@ -121,6 +124,14 @@ def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 )
 
 
+def _bit_slice(typical: pa.Table, n_slots: int) -> pa.Table:
+    """One language with the bits of its Bloom filter."""
+    is_set = np.zeros(n_slots, bool)
+    is_set[np.concatenate(_places(typical["gram"].to_numpy(), n_slots))] = True
+    bits = pa.array([np.packbits(is_set).tobytes()])
+    return typical.select(["lang", "total"])[:1].append_column("bits", bits)
+
+
 def _grams(words: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The distinct n-grams of words with a space at each end; which one occurs; and in which word.
 
@@ -145,4 +156,4 @@ def _grams(words: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 def _places(grams: np.ndarray, n_slots: int) -> list[np.ndarray]:
     """The slots of each n-gram, by double hashing."""
     hashed = mix(grams).view(np.int64)
-    return [(hashed + probe * (hashed >> 32 | 1)) & (n_slots - 1) for probe in range(_HASHES)]
+    return [(hashed + probe * (hashed >> 32 | 1)) % n_slots for probe in range(_HASHES)]

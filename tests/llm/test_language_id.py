@@ -23,7 +23,7 @@ def model(spark):
     chance = random.Random(1)
     rows = [(lang, prose(chance, 2000, letters)) for lang, letters in ALPHABETS.items()]
     rows += [rows[3], rows[3], (None, "ωψω ψωψ"), ("mute", None), ("mute", "12 34")]
-    return fit_language_filter(table(spark, EXAMPLES, rows), bits_per_gram=3)
+    return fit_language_filter(table(spark, EXAMPLES, rows), n_slots=2048)
 
 
 def test_short_texts_of_many_similar_languages_are_told_apart(model):
