@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clearwell.functions.arrays import mix, offsets, ranges
+from clearwell.functions.arrays import mix, offsets, ranges, run_starts
 from clearwell.llm.words import Words, fold_words, hash_all, per_text
 from clearwell.storage.scratch import materialize
 
@@ -23,6 +23,7 @@ ERROR_RATE = 0.2
 # About how much benchmark text is broadcast at a time. Each block takes one pass over the corpus.
 BLOCK_BYTES = 16 << 20
 
+_HITS_PER_BATCH = 200_000
 _FIELDS = ("item_id", "item_words", "distance", "start_word", "end_word")
 _MATCHES = pa.list_(pa.struct(dict.fromkeys(_FIELDS, pa.int64())))
 
@@ -128,8 +129,8 @@ class _PieceIndex:
             word = self.words[self.starts[item[longer]] + first[longer] + depth]
             keys[longer] = mix(keys[longer]) + word if depth else word
             self.begun[self._slots(keys[longer])] = True
-        order = np.argsort(keys)
-        self.keys, self.piece_item, self.piece_start = keys[order], item[order], first[order]
+        self.keys, self.piece_key = np.unique(keys, return_inverse=True)
+        self.piece_item, self.piece_start, self.first_piece = item, first, offsets(n_pieces)
 
     def search(self, texts: pa.Array) -> pa.Array:
         """For each text, the list of the items in it."""
@@ -150,31 +151,42 @@ class _PieceIndex:
     def _slots(self, keys: np.ndarray) -> np.ndarray:
         return keys.view(np.int64) & (len(self.begun) - 1)
 
-    def _hits(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Each occurrence of a piece: which piece, and where it starts."""
+    def _hits(self, hashes: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """The occurrences of pieces, as the piece and where it starts, for some items at a time.
+
+        Many items may share a common phrase, so places are found per distinct piece first.
+        """
         places, keys = np.arange(len(hashes)), hashes
-        pieces, starts = [places[:0]], [places[:0]]
+        found, starts = [places[:0]], [places[:0]]
         for length in range(1, max(self.lengths, default=0) + 1):
             alive = np.flatnonzero(self.begun[self._slots(keys)])
             places, keys = places[alive], keys[alive]
             if length in self.lengths:
-                low, high = (self.keys.searchsorted(keys, side) for side in ("left", "right"))
-                pieces.append(ranges(low, high - low))
-                starts.append(np.repeat(places, high - low))
+                which = self.keys.searchsorted(keys)
+                is_piece = self.keys.take(which, mode="clip") == keys
+                found.append(which[is_piece])
+                starts.append(places[is_piece])
             keys = mix(keys) + hashes.take(places + length, mode="clip")
-        return np.concatenate(pieces), np.concatenate(starts)
 
-    def _windows(self, words: Words, hashes: np.ndarray) -> list[list[int]]:
+        found = np.concatenate(found)
+        starts = np.concatenate(starts)[np.argsort(found)]
+        per_key = np.bincount(found, minlength=len(self.keys))
+        first_hit, n_hits = offsets(per_key)[self.piece_key], per_key[self.piece_key]
+        batch = offsets(n_hits)[self.first_piece[self.piece_item]] // _HITS_PER_BATCH
+        for some in np.split(np.arange(len(batch)), run_starts(batch)[1:]):
+            yield np.repeat(some, n_hits[some]), starts[ranges(first_hit[some], n_hits[some])]
+
+    def _windows(self, words: Words, hashes: np.ndarray) -> Iterator[list[int]]:
         """Text, item and word range of each stretch to verify. Overlapping ones are merged."""
-        pieces, places = self._hits(hashes)
         bounds = offsets(words.per_text)
-        rows = bounds.searchsorted(places, "right") - 1
-        items, starts = self.piece_item[pieces], places - self.piece_start[pieces]
-        lows = np.maximum(starts - self.budgets[items], bounds[rows])
-        highs = np.minimum(starts + self.sizes[items] + self.budgets[items], bounds[rows + 1])
-        order = np.lexsort((starts, rows, items))
-        rows, items, lows, highs = rows[order], items[order], lows[order], highs[order]
-        opens = np.ones(len(order), bool)
-        opens[1:] = (items[1:] != items[:-1]) | (lows[1:] >= highs[:-1])
-        merged = (rows[opens], items[opens], lows[opens], highs[np.roll(opens, -1)])
-        return np.column_stack(merged).tolist()
+        for pieces, places in self._hits(hashes):
+            rows = bounds.searchsorted(places, "right") - 1
+            items, starts = self.piece_item[pieces], places - self.piece_start[pieces]
+            lows = np.maximum(starts - self.budgets[items], bounds[rows])
+            highs = np.minimum(starts + self.sizes[items] + self.budgets[items], bounds[rows + 1])
+            order = np.lexsort((starts, rows, items))
+            rows, items, lows, highs = rows[order], items[order], lows[order], highs[order]
+            opens = np.ones(len(order), bool)
+            opens[1:] = (items[1:] != items[:-1]) | (lows[1:] >= highs[:-1])
+            merged = (rows[opens], items[opens], lows[opens], highs[np.roll(opens, -1)])
+            yield from np.column_stack(merged).tolist()

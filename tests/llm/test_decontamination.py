@@ -68,6 +68,13 @@ def test_odd_rows_are_clean_and_a_disguised_item_at_the_end_of_a_long_text_is_no
     assert rows_of(clean) == rows_of(given.where(f"doc_id < {first}"))
 
 
+def test_a_phrase_that_all_items_share_does_not_hide_any_of_them(spark):
+    items = [f"{'la ' * 6} first{number} second{number} third{number}" for number in range(40)]
+    given = documents(spark, ["la " * 12_000, *items])
+    leaks = find_leaks(given, table(spark, ITEMS, enumerate(items)))
+    assert rows_of(leaks, "doc_id", "item_id") == [(number + 1, number) for number in range(40)]
+
+
 def test_empty_tables_have_no_leaks(spark):
     assert find_leaks(documents(spark, ODD_TEXTS), table(spark, ITEMS, [])).count() == 0
     assert find_leaks(documents(spark, []), table(spark, ITEMS, [(1, QUESTION)])).count() == 0
