@@ -9,17 +9,14 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from clearwell.sources.tables import SCHEMAS
-
 
 def run_sql(data_dir: str | Path, sql: str) -> pa.Table:
-    """Run DuckDB over the input tables in a folder."""
+    """Run DuckDB over the tables in a folder that the SQL mentions."""
     with duckdb.connect() as database:
-        for name in SCHEMAS:
-            path = Path(data_dir, f"{name}.parquet")
-            if path.exists():
+        for path in Path(data_dir).glob("*.parquet"):
+            if path.stem in sql:
                 files = path / "*.parquet" if path.is_dir() else path
-                database.read_parquet(str(files)).create_view(name)
+                database.read_parquet(str(files)).create_view(path.stem)
         return database.sql(sql).to_arrow_table()
 
 
