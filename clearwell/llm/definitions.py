@@ -32,15 +32,18 @@ QUALIFY row_number() OVER (PARTITION BY page_id ORDER BY length(rules.host || ru
 """
 
 NEAR_DUPLICATES_SQL = f"""
-WITH RECURSIVE texts AS ({_WORDS}), sets AS (
-    SELECT doc_id, list_distinct(list_transform(
-        range(greatest(len(words) - 4, least(len(words), 1))),
-        lambda place: array_to_string(words[place + 1:place + 5], ' ')
-    )) AS shingles
-    FROM texts
-), postings AS (
-    SELECT doc_id, len(shingles) AS size, unnest(shingles) AS shingle FROM sets
-), links AS (
+WITH RECURSIVE tokens AS (
+    SELECT doc_id, len(words) AS n_words, unnest(words) AS word, unnest(range(len(words))) AS place
+    FROM ({_WORDS})
+), shingles AS (
+    SELECT DISTINCT doc_id, string_agg(word, ' ') OVER (
+        PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 4 FOLLOWING
+    ) AS shingle
+    FROM tokens
+    QUALIFY place <= greatest(n_words - 5, 0)
+), postings AS MATERIALIZED (
+    SELECT doc_id, shingle, count(*) OVER (PARTITION BY doc_id) AS size FROM shingles
+), links AS MATERIALIZED (
     SELECT a.doc_id AS a, b.doc_id AS b
     FROM postings a JOIN postings b USING (shingle)
     GROUP BY a.doc_id, b.doc_id, a.size, b.size
@@ -50,7 +53,7 @@ WITH RECURSIVE texts AS ({_WORDS}), sets AS (
     UNION
     SELECT doc_id, b FROM reached JOIN links ON other = a
 )
-SELECT doc_id, any_value(len(shingles)) AS n_shingles, min(other) AS component_id
-FROM sets JOIN reached USING (doc_id)
+SELECT doc_id, coalesce(any_value(size), 0) AS n_shingles, min(other) AS component_id
+FROM reached LEFT JOIN (SELECT DISTINCT doc_id, size FROM postings) USING (doc_id)
 GROUP BY doc_id
 """

@@ -4,14 +4,13 @@ import random
 from collections.abc import Iterable, Sequence
 from pathlib import Path
 
-import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from clearwell.llm.tables import SCHEMAS
+from tests.compare import run_sql
 
 # Texts that operators tend to trip over: nothing, only space, odd space, odd case, no letters.
 ODD_TEXTS = (
@@ -46,9 +45,5 @@ def prose(chance: random.Random, n_words: int, letters: str = "aeiklmnost") -> s
     )
 
 
-def run_sql(data_dir: str | Path, sql: str) -> list[tuple]:
-    """Run DuckDB over the corpus tables in a folder."""
-    with duckdb.connect() as database:
-        for name in SCHEMAS:
-            database.read_parquet(str(Path(data_dir, f"{name}.parquet"))).create_view(name)
-        return database.sql(sql).fetchall()
+def sql_rows(data_dir: str | Path, sql: str) -> list[tuple]:
+    return [tuple(row.values()) for row in run_sql(data_dir, sql).to_pylist()]

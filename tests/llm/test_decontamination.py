@@ -7,7 +7,7 @@ import pytest
 from clearwell.llm import queries
 from clearwell.llm.decontamination import closest_end, drop_leaks, find_leaks
 from tests.compare import plan_of, rows_of
-from tests.llm.corpora import ODD_TEXTS, documents, prose, run_sql, table
+from tests.llm.corpora import ODD_TEXTS, documents, prose, sql_rows, table
 
 ITEMS = "item_id long, text string"
 QUESTION = "Which river runs past the old mill of Varn in spring?"
@@ -84,4 +84,4 @@ def test_the_corpus_is_searched_once_and_its_quoted_items_are_found(spark, corpu
     quoted = "SELECT doc_id, item_id FROM documents d JOIN benchmark b ON contains(d.text, b.text)"
     leaks = queries.benchmark_leaks(spark, corpus)
     assert plan_of(leaks).count(") ArrowEvalPython") == 1
-    assert rows_of(leaks, "doc_id", "item_id") == sorted(run_sql(corpus, quoted)) != []
+    assert rows_of(leaks, "doc_id", "item_id") == sorted(sql_rows(corpus, quoted)) != []

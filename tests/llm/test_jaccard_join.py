@@ -11,7 +11,7 @@ from clearwell.llm import definitions, queries, shards
 from clearwell.llm.divide_skip import merge_skip
 from clearwell.llm.jaccard_join import drop_near_duplicates, near_duplicate_groups
 from tests.compare import rows_of
-from tests.llm.corpora import ODD_TEXTS, documents, prose, run_sql, table
+from tests.llm.corpora import ODD_TEXTS, documents, prose, sql_rows, table
 
 
 def by_all_pairs(texts, threshold="0.8", width=5):
@@ -94,5 +94,5 @@ def test_no_documents_give_no_groups(spark):
 
 
 def test_the_corpus_is_grouped_as_its_sql_says(spark, corpus):
-    expected = sorted(run_sql(corpus, definitions.NEAR_DUPLICATES_SQL))
+    expected = sorted(sql_rows(corpus, definitions.NEAR_DUPLICATES_SQL))
     assert rows_of(queries.near_duplicates(spark, corpus)) == expected

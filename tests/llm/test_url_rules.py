@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from clearwell.llm import definitions, queries
 from clearwell.llm.url_rules import judge_urls
 from tests.compare import assert_same_rows, plan_of, rows_of
-from tests.llm.corpora import run_sql, table
+from tests.llm.corpora import sql_rows, table
 
 RULES = "verdict string, host string, path string"
 JUDGED = ("url", "host", "path", "rule", "verdict")
@@ -84,4 +84,4 @@ def test_empty_tables_give_the_default_and_no_rows(spark):
 def test_the_pages_are_judged_as_their_sql_says_without_python(spark, corpus):
     verdicts = queries.url_verdicts(spark, corpus)
     assert not re.search("Python|Arrow|Pandas|RDD|NestedLoop|Cartesian|html", plan_of(verdicts))
-    assert_same_rows(verdicts.collect(), run_sql(corpus, definitions.URL_VERDICTS_SQL))
+    assert_same_rows(verdicts.collect(), sql_rows(corpus, definitions.URL_VERDICTS_SQL))
