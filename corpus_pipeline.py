@@ -4,8 +4,11 @@ Each stage takes the session, all the documents that the stage before has kept,
 input tables. The first four remove documents and leave the others as they are, so repeated rows and
 extra columns pass through. The last returns the token pieces with their places in the sequences.
 An empty input gives an empty result at every stage.
+
+    spark-submit --conf spark.checkpoint.dir=SHARED corpus_pipeline.py TABLES OUTPUT
 """
 
+from argparse import ArgumentParser
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +16,7 @@ from pyspark.sql import functions as F
 
 from clearwell.llm import decontamination, jaccard_join, language_id, queries, toxicity
 from clearwell.llm.tables import read_table
+from clearwell.session import build_session
 from clearwell.sources.tables import spread
 from clearwell.storage.scratch import materialize, release
 
@@ -70,5 +74,17 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
+def main() -> None:
+    parser = ArgumentParser(description="Filter a corpus and pack it into training sequences.")
+    parser.add_argument("tables", help="folder with documents, labels and benchmark")
+    parser.add_argument("output", help="new folder for the packed pieces, as Parquet")
+    options = parser.parse_args()
+    run(build_session(), options.tables).write.parquet(options.output)
+
+
 def _unused_name() -> str:
     return f"verdict_{uuid4().hex}"
+
+
+if __name__ == "__main__":
+    main()
