@@ -3,10 +3,11 @@ import re
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from clearwell.llm import shards
 from clearwell.llm.words import chunks, cut_words, fold_words, split_words
-from tests.llm.corpora import ODD_TEXTS
+from tests.llm.corpora import ODD_TEXTS, documents
 
 
 def spelt(words):
@@ -52,3 +53,18 @@ def test_dealt_records_reach_their_shards_unchanged():
     for place, shard in enumerate(rows["shard"].to_pylist()):
         for name, values in vars(kind.unpack(rows.slice(place, 1))).items():
             assert values.tolist() == columns[name][targets == shard].tolist()
+
+
+def test_a_partition_gives_the_same_blocks_in_whatever_order_its_rows_arrive(spark, settings):
+    settings({"spark.sql.execution.arrow.maxRecordsPerBatch": "4"})
+    kind = shards.Whole("ids", doc_id=np.int64)
+
+    def step(number, block):
+        yield kind.pack(number, doc_id=block["doc_id"])
+
+    def blocks(order):
+        arriving = documents(spark, ODD_TEXTS * 5).sortWithinPartitions(order)
+        arrived = arriving.mapInArrow(lambda batches: batches, arriving.schema)
+        return shards.by_block(arrived, 1, step).collect()
+
+    assert blocks(F.desc("doc_id")) == blocks(F.hash("doc_id"))
