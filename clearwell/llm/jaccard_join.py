@@ -1,8 +1,8 @@
 """Groups of near duplicates by the exact Jaccard similarity of word shingles.
 
 1. Shingles are shuffled once, to learn the inverted list of each. Shingles with the same documents
-   become one weighted list, named by the sum of its documents' hashes. Blocks of documents add
-   their part of that sum before the shuffle, so no list is ever gathered, however long it is.
+   become one weighted list, named by the sum of the hashes of its parts, one per block of
+   documents. A part is a single entry in the shuffle, so no list is gathered, however long it is.
 2. Documents that share too little are settled at once, and documents with equal sets are searched
    as one. The others are indexed in slices of bounded size, likely partners in the same slice.
 3. Each is sent as a query to the slices where one of its short lists is also short for a member,
@@ -27,23 +27,25 @@ from clearwell.llm.shards import Dealt, Records, Rows, Whole, by_block, by_shard
 from clearwell.llm.words import hash_all, split_words
 from clearwell.operators.graphs import connected_components
 from clearwell.operators.joins import join_skewed, where_id_in
+from clearwell.operators.rows import stack
 from clearwell.session import shuffle_partitions
 from clearwell.storage.scratch import materialize, transient_shuffles
 
 SHINGLE_WORDS = 5
 THRESHOLD = 0.8
 # The bytes of text whose shingles one task counts, and the list entries that one task indexes.
-SHARD_BYTES = 8 << 20
+SHARD_BYTES = 12 << 20
 SLICE_ENTRIES = 1_000_000
 
 # What a record costs a task besides its list entries, in entries.
 _RECORD_COST = 50
+_MIN_TASKS_PER_CORE = 4
 
 _I, _U = np.int64, np.uint64
-# A *part* is the share of an inverted list that lies in one block.
-_BLOCK = Whole("block", doc_id=_I, size=_I, min_hash=_I, parts=_U, per_part=_I, members=_I)
-_SHINGLES = Dealt("shingles", shingle=_U, part=_U, length=_I, block=_I)
-_LISTS = Dealt("lists", part=_U, list_id=_U, length=_I, weight=_I)
+# A *part* is the share of an inverted list that lies in one block, which numbers its parts.
+_BLOCK = Whole("block", doc_id=_I, size=_I, min_hash=_I, per_part=_I, members=_I)
+_SHINGLES = Dealt("shingles", shingle=_U, part=_I, length=_I, block=_I)
+_LISTS = Dealt("lists", part=_I, list_id=_U, length=_I, weight=_I)
 
 _RECORDS = (
     "doc_id long, size long, min_hash long, n_shared long, lists array<long>, weights array<long>, "
@@ -73,9 +75,12 @@ def near_duplicate_groups(
     texts = documents.select(F.col("doc_id").cast("long"), "text").dropna(subset="doc_id")
     with transient_shuffles(documents.sparkSession):
         records = materialize(_list_records(texts, ratio, shingle_words, shard_bytes))
-        copies = materialize(_copies(records.where("n_probed > 0")))
-        searched = _sliced(copies.where("doc_id = original"), slice_entries)
-        links = copies.where("doc_id != original").select("original", "doc_id").toDF("a", "b")
+        contenders = records.where(F.isnotnull("content"))
+        originals = materialize(_sliced_originals(contenders, slice_entries))
+        searched = materialize(_with_records(originals, contenders))
+        named = originals.select("content", F.col("doc_id").alias("a"))
+        copies = join_skewed(contenders.select("content", "doc_id"), named, ["content"])
+        links = copies.where("a != doc_id").select("a", "doc_id").toDF("a", "b")
 
         members = searched.withColumn("component", F.col("doc_id"))
         visited = materialize(_first_routes(members))
@@ -101,47 +106,54 @@ def _list_records(texts: DataFrame, ratio: Fraction, width: int, shard_bytes: in
     """Each document with the inverted lists that it shares with others, the shortest first.
 
     A partner that is no larger must be in one of the first ``n_probed``, and one that is no smaller
-    in one of the first ``n_indexed``. A document that can have no partner is given no lists.
+    in one of the first ``n_indexed``. Equal sets have the same ``content``. A document that can
+    have no partner is given neither lists nor content.
     """
     n_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    cores = texts.sparkSession.sparkContext.defaultParallelism
-    n_shards = max(cores, ceil(n_bytes / shard_bytes))
+    n_shards = _n_tasks(texts, n_bytes / shard_bytes)
     shingles = by_block(texts, n_shards, partial(_deal_shingles, width, n_shards))
     lists = by_shard(shingles, n_shards, _name_lists, [_SHINGLES])
     assemble = partial(_assemble_records, ratio)
-    return by_shard(lists, n_shards, assemble, [_BLOCK, _LISTS], _RECORDS)
-
-
-def _copies(records: DataFrame) -> DataFrame:
-    """The records, each with its ``original``: the least id that has the very same set."""
+    records = by_shard(lists, n_shards, assemble, [_BLOCK, _LISTS], _RECORDS)
     own = F.when(F.col("n_shared") < F.col("size"), F.struct("doc_id", "size"))
     content = F.unhex(F.sha2(F.to_json(F.struct("lists", own.alias("own"))), 256))
-    keyed = records.withColumn("content", content)
-    originals = keyed.groupBy("content").agg(F.min("doc_id").alias("original"))
-    return join_skewed(keyed, originals, ["content"]).drop("content")
+    return records.withColumn("content", F.when(F.col("n_probed") > 0, content))
+
 
+def _n_tasks(rows: DataFrame, full_tasks: float) -> int:
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return max(_MIN_TASKS_PER_CORE * cores, ceil(full_tasks))
 
-def _sliced(records: DataFrame, slice_entries: int) -> DataFrame:
-    """The records with their ``cost`` and ``slice``. Near copies mostly share their least hash."""
-    costed = records.withColumn("cost", F.size("lists") + _RECORD_COST)
-    total = costed.agg(F.sum("cost")).first()[0] or 0
-    cores = records.sparkSession.sparkContext.defaultParallelism
-    n_slices = max(cores, ceil(2 * total / slice_entries))
-    families = costed.groupBy("min_hash").agg(F.ceil(F.sum("cost") / slice_entries).alias("cuts"))
-    cut = F.pmod(F.xxhash64("doc_id"), F.col("cuts"))
-    placed = join_skewed(costed, families, ["min_hash"])
-    return materialize(placed.withColumn("slice", F.pmod(F.xxhash64("min_hash", cut), n_slices)))
 
+def _sliced_originals(records: DataFrame, slice_entries: int) -> DataFrame:
+    """The least ``doc_id`` of each ``content``, with its ``cost`` and its ``slice``.
+
+    Near copies mostly have the same least shingle hash, so that is what they are sliced by.
+    """
+    cost = (F.size("lists") + _RECORD_COST).alias("cost")
+    originals = records.groupBy("content", "min_hash", cost).agg(F.min("doc_id").alias("doc_id"))
+    n_slices = _n_tasks(records, 2 * (records.agg(F.sum(cost)).first()[0] or 0) / slice_entries)
+    cuts = F.ceil(F.sum("cost") / slice_entries).alias("cuts")
+    placed = join_skewed(originals, originals.groupBy("min_hash").agg(cuts), ["min_hash"])
+    lot = F.xxhash64("min_hash", F.pmod(F.xxhash64("doc_id"), F.col("cuts")))
+    return placed.select("content", "doc_id", "cost", F.pmod(lot, n_slices).alias("slice"))
 
-def _prefixes(members: DataFrame, length: str) -> DataFrame:
-    list_id = F.explode(F.slice("lists", 1, F.col(length))).alias("list_id")
-    return members.select("doc_id", "component", "slice", list_id)
+
+def _with_records(originals: DataFrame, records: DataFrame) -> DataFrame:
+    """The originals with their lists, and the leading ones again as ``probed`` and ``indexed``."""
+    key = ["content", "doc_id"]
+    prefixes = {name: F.slice("lists", 1, F.col(f"n_{name}")) for name in ("probed", "indexed")}
+    return records.dropDuplicates(key).join(originals, key).withColumns(prefixes)
+
+
+def _prefixes(members: DataFrame, which: str) -> DataFrame:
+    return members.select("doc_id", "component", "slice", F.explode(which).alias("list_id"))
 
 
 def _first_routes(members: DataFrame) -> DataFrame:
     """Each document's own slice, and the first slice of each of its short lists."""
-    firsts = _prefixes(members, "n_indexed").groupBy("list_id").agg(F.min("slice").alias("slice"))
-    others = join_skewed(_prefixes(members, "n_probed").drop("slice"), firsts, ["list_id"])
+    firsts = _prefixes(members, "indexed").groupBy("list_id").agg(F.min("slice").alias("slice"))
+    others = join_skewed(_prefixes(members, "probed").drop("slice"), firsts, ["list_id"])
     return members.select("doc_id", "slice").union(others.select("doc_id", "slice")).distinct()
 
 
@@ -150,9 +162,9 @@ def _routes_between_components(members: DataFrame) -> DataFrame:
 
     Lists and slices are matched per component, not per document, so a huge group counts once.
     """
-    directory = _prefixes(members, "n_indexed").groupBy("list_id", "slice")
+    directory = _prefixes(members, "indexed").groupBy("list_id", "slice")
     directory = directory.agg(F.min("component").alias("low"), F.max("component").alias("high"))
-    probes = _prefixes(members, "n_probed").drop("slice")
+    probes = _prefixes(members, "probed").drop("slice")
     leads = join_skewed(probes.select("list_id", "component").distinct(), directory, ["list_id"])
     leads = leads.where("component != low OR component != high")
     return join_skewed(probes, leads, ["list_id", "component"]).select("doc_id", "slice").distinct()
@@ -160,16 +172,12 @@ def _routes_between_components(members: DataFrame) -> DataFrame:
 
 def _search(members: DataFrame, routes: DataFrame, ratio: Fraction, lane_cost: int) -> DataFrame:
     """Links ``a``, ``b`` between components. A slice with many queries serves them in lanes."""
-    queries = routes.join(members.select(*Record._fields, "cost"), "doc_id")
+    queries = routes.join(members.select("doc_id", "cost"), "doc_id")
     lanes = queries.groupBy("slice").agg(F.ceil(F.sum("cost") / lane_cost).alias("n_lanes"))
-    own_lane = F.pmod(F.xxhash64("doc_id"), F.col("n_lanes")).alias("lane")
-    every_lane = F.explode(F.sequence(F.lit(0), F.col("n_lanes") - 1)).alias("lane")
-    asking, indexed = (
-        join_skewed(rows, lanes, ["slice"]).select(
-            "slice", lane, F.lit(rows is queries).alias("is_query"), *Record._fields
-        )
-        for rows, lane in ((queries, own_lane), (members, every_lane))
-    )
+    visits = stack({True: routes, False: members.select("doc_id", "slice").distinct()}, "is_query")
+    own_lane = F.array(F.pmod(F.xxhash64("doc_id"), F.col("n_lanes")))
+    wanted = F.when(F.col("is_query"), own_lane).otherwise(F.expr("sequence(0, n_lanes - 1)"))
+    visits = join_skewed(visits, lanes, ["slice"]).withColumn("lane", F.explode(wanted))
 
     def link(table: pa.Table) -> pa.Table:
         table = table.sort_by([("size", "ascending"), ("doc_id", "ascending")])
@@ -180,7 +188,8 @@ def _search(members: DataFrame, routes: DataFrame, ratio: Fraction, lane_cost: i
         a, b = np.array(links, np.int64).reshape(-1, 2).T
         return pa.table({"a": a, "b": b})
 
-    dealt = asking.union(indexed).repartition(shuffle_partitions(members), "slice", "lane")
+    records = visits.join(members.select(*Record._fields), "doc_id")
+    dealt = records.repartition(shuffle_partitions(members), "slice", "lane")
     return dealt.groupBy("slice", "lane").applyInArrow(link, "a long, b long")
 
 
@@ -219,20 +228,17 @@ def _deal_shingles(width: int, n_shards: int, number: int, block: pa.RecordBatch
     postings = distinct(shingle << 32 | row)
     row, starts = postings & 0xFFFFFFFF, run_starts(postings >> 32)
     lengths = np.diff(starts, append=len(row))
-    names = mix(mix(np.array([number])) + np.arange(len(block), dtype=_U))
-    part = np.add.reduceat(names[row], starts)
+    parts, part = factorize(np.add.reduceat(mix(np.arange(len(block)))[row], starts))
     yield _SHINGLES.send(
         shard_of(shingles, n_shards), shingle=shingles, part=part, length=lengths, block=number
     )
-    parts, which = factorize(part)
     example = np.empty(len(parts), _I)
-    example[which] = np.arange(len(which))
+    example[part] = np.arange(len(part))
     yield _BLOCK.pack(
         number,
         doc_id=block["doc_id"],
         size=np.bincount(row, minlength=len(block)),
         min_hash=min_hash,
-        parts=parts,
         per_part=lengths[example],
         members=row[ranges(starts[example], lengths[example])],
     )
@@ -243,13 +249,13 @@ def _name_lists(_shard: int, sent: Records) -> Rows:
     shingles, shingle = factorize(sent.shingle)
     lengths = sum_by(shingle, sent.length, len(shingles))
     shared = np.flatnonzero(lengths[shingle] > 1)
-    shingle, part = shingle[shared], sent.part[shared]
-    list_ids = np.zeros(len(shingles), _U)
-    np.add.at(list_ids, shingle, part)
-    pairs = mix(part) + list_ids[shingle]
+    shingle, block, part = shingle[shared], sent.block[shared], sent.part[shared]
+    names, list_ids = mix(mix(block) + part.view(_U)), np.zeros(len(shingles), _U)
+    np.add.at(list_ids, shingle, names)
+    pairs = mix(names) + list_ids[shingle]
     _, first, weight = np.unique(pairs, return_index=True, return_counts=True)
     yield _LISTS.send(
-        sent.block[shared[first]],
+        block[first],
         part=part[first],
         list_id=list_ids[shingle[first]],
         length=lengths[shingle[first]],
@@ -264,8 +270,7 @@ def _assemble_records(ratio: Fraction, _number: int, stored: list[Records], told
     list_ids, first, which = np.unique(told.list_id, return_index=True, return_inverse=True)
     weights = sum_by(which, told.weight, len(list_ids))
     by_length = np.argsort(told.length[first], kind="stable")
-    by_name = np.argsort(block.parts)
-    part = by_name[np.searchsorted(block.parts[by_name], told.part[first[by_length]])]
+    part = told.part[first[by_length]]
     row = block.members[ranges(offsets(block.per_part)[part], block.per_part[part])]
     entry = np.repeat(by_length, block.per_part[part])
 
