@@ -36,8 +36,12 @@ def none_null(*columns: str) -> Column:
 
 def text_array(texts: Iterable[str]) -> Column:
     """A constant array, built in one call to the JVM where ``lit`` makes several per element."""
-    escaped = (text.replace("\\", "\\\\").replace("'", "\\'") for text in texts)
-    return F.expr("array(" + ", ".join(f"'{text}'" for text in escaped) + ")")
+    return F.expr(f"array({', '.join(map(text_literal, texts))})")
+
+
+def text_literal(text: str) -> str:
+    """A constant text as it must be written in SQL."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
 def quoted(name: str) -> str:

@@ -9,6 +9,7 @@ state of the warehouse. A reader keeps the version it started with until that ve
 from __future__ import annotations
 
 import json
+import logging
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from copy import deepcopy
@@ -21,7 +22,7 @@ from uuid import uuid4
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from clearwell.functions.expressions import quoted
+from clearwell.functions.expressions import quoted, text_literal
 from clearwell.session import side_by_side
 from clearwell.storage.layers import Layer, StoredTable, resolving_sql
 from clearwell.storage.paths import SharedPath
@@ -34,6 +35,8 @@ _ROUTE = "routed_to"
 # So many layers of equally many merges are folded into one, which keeps their number logarithmic.
 _FOLD_LAYERS = 4
 
+_log = logging.getLogger(__name__)
+
 
 class UnknownTableError(LookupError):
     """No commit has published a table of that name."""
@@ -149,6 +152,7 @@ class Warehouse:
         for path in [*map(_record, removed), *(unused & self._written)]:
             (self.root / path).remove()
         left = [*map(_record, expired[len(removed) :]), *sorted(unused - self._written)]
+        _log.info("%s: kept versions %s, removed %s", self.root, kept, removed)
         return Expiry(kept, removed, [str(self.root / path) for path in left])
 
     def new_folder(self, prefix: str) -> str:
@@ -197,7 +201,8 @@ class Warehouse:
         with self._cataloguing:
             last, run = self._last_commit(), self.spark.sql
             before, after = self._views(self._catalogued), self._views(last)
-            run(f"CREATE DATABASE IF NOT EXISTS {quoted(self.dataset)}")
+            home = text_literal((self.root / "catalog").qualified())
+            run(f"CREATE DATABASE IF NOT EXISTS {quoted(self.dataset)} LOCATION {home}")
             for view in before.keys() - after.keys():
                 run(f"DROP VIEW IF EXISTS {view}")
             for view, query in after.items() - before.items():
