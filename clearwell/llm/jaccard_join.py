@@ -18,6 +18,7 @@ from math import ceil
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -219,15 +220,29 @@ def _shingles(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
     return hashes[ranges(starts[:-1], counts)], np.repeat(np.arange(len(texts)), counts)
 
 
+def _first_places(hashes: np.ndarray) -> np.ndarray:
+    """Where each value first occurs. Nearly all differ, so a hash table would be far larger."""
+    order = np.argsort(hashes)
+    starts = run_starts(hashes[order])
+    first = np.empty_like(order)
+    first[order] = np.repeat(np.minimum.reduceat(order, starts), np.diff(starts, append=len(order)))
+    return first
+
+
+def _local_lists(hashes: np.ndarray, row: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct shingles in order of appearance, how many rows have each, and those rows."""
+    postings = distinct(_first_places(hashes) << 32 | row)
+    starts = run_starts(postings >> 32)
+    lengths = np.diff(starts, append=len(postings))
+    return hashes[postings[starts] >> 32], lengths, postings & 0xFFFFFFFF
+
+
 def _deal_shingles(width: int, n_shards: int, number: int, block: pa.RecordBatch) -> Rows:
     """Send each distinct shingle of a block to its shard, with the block's part of its list."""
-    hashes, row = _shingles(block["text"], width)
+    shingles, lengths, row = _local_lists(*_shingles(block["text"], width))
+    starts = offsets(lengths)[:-1]
     min_hash = np.full(len(block), np.iinfo(_I).max)
-    np.minimum.at(min_hash, row, hashes.view(_I))
-    shingles, shingle = factorize(hashes)
-    postings = distinct(shingle << 32 | row)
-    row, starts = postings & 0xFFFFFFFF, run_starts(postings >> 32)
-    lengths = np.diff(starts, append=len(row))
+    np.minimum.at(min_hash, row, np.repeat(shingles.view(_I), lengths))
     parts, part = factorize(np.add.reduceat(mix(np.arange(len(block)))[row], starts))
     yield _SHINGLES.send(
         shard_of(shingles, n_shards), shingle=shingles, part=part, length=lengths, block=number
@@ -246,10 +261,12 @@ def _deal_shingles(width: int, n_shards: int, number: int, block: pa.RecordBatch
 
 def _name_lists(_shard: int, sent: Records) -> Rows:
     """Tell each block which lists of several documents its parts belong to, and how often."""
-    shingles, shingle = factorize(sent.shingle)
-    lengths = sum_by(shingle, sent.length, len(shingles))
-    shared = np.flatnonzero(lengths[shingle] > 1)
-    shingle, block, part = shingle[shared], sent.block[shared], sent.part[shared]
+    ordered = np.sort(sent.shingle)
+    repeated = pa.array(distinct(ordered[1:][ordered[1:] == ordered[:-1]]))
+    shared = np.flatnonzero(np.asarray(pc.is_in(sent.shingle, repeated)) | (sent.length > 1))
+    shingles, shingle = np.unique(sent.shingle[shared], return_inverse=True)
+    lengths = sum_by(shingle, sent.length[shared], len(shingles))
+    block, part = sent.block[shared], sent.part[shared]
     names, list_ids = mix(mix(block) + part.view(_U)), np.zeros(len(shingles), _U)
     np.add.at(list_ids, shingle, names)
     pairs = mix(names) + list_ids[shingle]

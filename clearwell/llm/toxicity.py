@@ -88,14 +88,10 @@ def fit_toxicity_model(
     texts = documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
     terms = per_text(texts, n_buckets, _hashed_terms, "array<int>")
     examples = materialize(texts.select("toxic", terms.alias("terms")).distinct())
-    lot = F.xxhash64(F.lit(seed), "terms", "toxic").alias("lot")
-    n_terms = examples.agg(F.sum(F.size("terms"))).first()[0] or 1
-    sample = examples.select("*", lot).where(F.pmod("lot", n_terms) < max_terms).toArrow()
+    model = _train(*_collected(examples, max_terms, seed), n_buckets, rank, epochs, seed)
     release(examples)
-
-    sample = sample.sort_by("lot")
-    bags = sample["terms"].combine_chunks()
-    return _train(bags, sample["toxic"].to_numpy(), n_buckets, rank, epochs, seed)
+    pa.default_memory_pool().release_unused()
+    return model
 
 
 def score_toxicity(
@@ -122,6 +118,14 @@ def _hashed_terms(n_buckets: int, texts: pa.Array) -> pa.Array:
     return pa.ListArray.from_arrays(bounds, (keys % n_buckets).astype(np.int32))
 
 
+def _collected(examples: DataFrame, max_terms: int, seed: int) -> tuple[pa.ListArray, np.ndarray]:
+    """The bags of terms and the labels of a bounded sample, in a repeatable order."""
+    lot = F.xxhash64(F.lit(seed), "terms", "toxic")
+    n_terms = examples.agg(F.sum(F.size("terms"))).first()[0] or 1
+    sample = examples.where(F.pmod(lot, n_terms) < max_terms).orderBy(lot).toArrow()
+    return sample["terms"].combine_chunks(), sample["toxic"].to_numpy()
+
+
 def _train(
     bags: pa.ListArray, toxic: np.ndarray, n_buckets: int, rank: int, epochs: int, seed: int
 ) -> FactorizationMachine:
@@ -172,7 +176,8 @@ def _relevance(
     A weight learns at this share of the full rate. A few telling words then win over the hundreds
     of rare ones by which a small sample could be memorised.
     """
-    holding = np.bincount(terms, minlength=n_buckets)
+    holding = np.zeros(n_buckets, np.int64)
+    np.add.at(holding, terms, 1)
     in_toxic = np.bincount(terms[np.repeat(toxic, sizes)], minlength=n_buckets)
 
     def fit(hits: np.ndarray, total: np.ndarray) -> np.ndarray:

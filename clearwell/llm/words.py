@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from clearwell.functions.arrays import offsets, ranges
 
 # How much text a task works on at a time. A longer text is still taken whole.
-CHUNK_BYTES = 6 << 20
+CHUNK_BYTES = 4 << 20
 
 _NOT_IN_WORDS = r"[^\pL\pM\pN\n]+"
 _WRITTEN_WITHOUT_SPACES = r"[\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}]"
