@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from clearwell.functions.arrays import offsets, ranges
 from clearwell.llm.packing_plan import Configuration, plan_sequences
 from clearwell.llm.token_ids import TextEncoder, WordEncoder, keeps_words_apart
-from clearwell.llm.words import chunks
+from clearwell.llm.words import chunks, valid_text
 from clearwell.session import shuffle_partitions
 from clearwell.storage.scratch import materialize
 
@@ -42,7 +42,7 @@ def cut_pieces(
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
     shared = documents.sparkSession.sparkContext.broadcast(definition)
     cut = partial(_cut, shared, keeps_words_apart(definition), capacity, end_id)
-    return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(cut, _PIECES)
+    return documents.select(F.col("doc_id").cast("long"), valid_text()).mapInArrow(cut, _PIECES)
 
 
 def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:

@@ -104,6 +104,11 @@ def chunks(texts: pa.Array, limit: int = CHUNK_BYTES) -> Iterator[slice]:
         pa.default_memory_pool().release_unused()
 
 
+def valid_text() -> Column:
+    """The column ``text``, with U+FFFD for any bytes that are not UTF-8."""
+    return F.make_valid_utf8("text").alias("text")
+
+
 def per_text(
     documents: DataFrame, model: Any, apply: Callable[[Any, pa.Array], pa.Array], returns: str
 ) -> Column:
@@ -119,4 +124,4 @@ def per_text(
         for texts in batches:
             yield pa.concat_arrays([compute(texts[chunk]) for chunk in chunks(texts)])
 
-    return F.arrow_udf(by_chunk, returns)("text")
+    return F.arrow_udf(by_chunk, returns)(valid_text())

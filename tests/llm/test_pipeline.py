@@ -47,6 +47,8 @@ def test_each_stage_removes_its_case_and_passes_other_rows_and_columns_on(spark,
     clashing = ("toxicity", "language", "score", "toxic", "component_id", "_bits", "length")
     docs = read_table(spark, planted, "documents").withColumns(dict.fromkeys(clashing, F.lit("x")))
     nameless = docs.where("doc_id = 8").withColumn("doc_id", F.lit(None).cast("long"))
+    # The copy without an id also ends in a byte that is not UTF-8.
+    nameless = nameless.withColumn("text", F.concat("text", F.lit(b"\xff").cast("string")))
     docs = given = materialize(docs.union(docs.where("doc_id = 7")).union(nameless))
     for name, stage in corpus_pipeline.STAGES[:-1]:
         kept = materialize(stage(spark, docs, planted))
