@@ -18,7 +18,6 @@ from math import ceil
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -35,7 +34,7 @@ from clearwell.storage.scratch import materialize, transient_shuffles
 SHINGLE_WORDS = 5
 THRESHOLD = 0.8
 # The bytes of text whose shingles one task counts, and the list entries that one task indexes.
-SHARD_BYTES = 12 << 20
+SHARD_BYTES = 8 << 20
 SLICE_ENTRIES = 1_000_000
 
 # What a record costs a task besides its list entries, in entries.
@@ -259,11 +258,18 @@ def _deal_shingles(width: int, n_shards: int, number: int, block: pa.RecordBatch
     )
 
 
+def _is_repeated(hashes: np.ndarray) -> np.ndarray:
+    order = np.argsort(hashes)
+    ordered = hashes[order]
+    ties = np.flatnonzero(ordered[1:] == ordered[:-1])
+    repeated = np.zeros(len(hashes), bool)
+    repeated[order[ties]] = repeated[order[ties + 1]] = True
+    return repeated
+
+
 def _name_lists(_shard: int, sent: Records) -> Rows:
     """Tell each block which lists of several documents its parts belong to, and how often."""
-    ordered = np.sort(sent.shingle)
-    repeated = pa.array(distinct(ordered[1:][ordered[1:] == ordered[:-1]]))
-    shared = np.flatnonzero(np.asarray(pc.is_in(sent.shingle, repeated)) | (sent.length > 1))
+    shared = np.flatnonzero(_is_repeated(sent.shingle) | (sent.length > 1))
     shingles, shingle = np.unique(sent.shingle[shared], return_inverse=True)
     lengths = sum_by(shingle, sent.length[shared], len(shingles))
     block, part = sent.block[shared], sent.part[shared]

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clearwell.functions.arrays import factorize, mix, sum_by
-from clearwell.llm.words import chunks, fold_words, join_all, per_text, valid_text
+from clearwell.llm.words import chunks, fold_words, join_all, limit_batches, per_text, valid_text
 from clearwell.operators.joins import join_skewed
 from clearwell.storage.scratch import materialize, release
 
@@ -72,6 +72,7 @@ def fit_language_filter(
     language holds at most 1 / ``min_share`` n-grams. The second keeps quotations and boilerplate
     out. More than ``MAX_LANGUAGES`` languages are refused.
     """
+    limit_batches(examples)
     labelled = examples.dropna(subset=["lang", "text"]).select("lang", valid_text())
     partial_counts = labelled.mapInArrow(_count_grams, "lang string, gram long, n long")
     counts = materialize(partial_counts.groupBy("lang", "gram").agg(F.sum("n").alias("n")))

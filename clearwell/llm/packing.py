@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from clearwell.functions.arrays import offsets, ranges
 from clearwell.llm.packing_plan import Configuration, plan_sequences
 from clearwell.llm.token_ids import TextEncoder, WordEncoder, keeps_words_apart
-from clearwell.llm.words import chunks, valid_text
+from clearwell.llm.words import chunks, limit_batches, valid_text
 from clearwell.session import shuffle_partitions
 from clearwell.storage.scratch import materialize
 
@@ -39,6 +39,7 @@ def cut_pieces(
     """
     if capacity < 1:
         raise ValueError("a sequence must hold at least one token")
+    limit_batches(documents)
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
     shared = documents.sparkSession.sparkContext.broadcast(definition)
     cut = partial(_cut, shared, keeps_words_apart(definition), capacity, end_id)

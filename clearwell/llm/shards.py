@@ -22,7 +22,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from clearwell.functions.arrays import mix, offsets, run_starts
-from clearwell.llm.words import chunks
+from clearwell.llm.words import chunks, limit_batches
 from clearwell.session import shuffle_partitions
 
 SCHEMA = "kind string, shard long, buffers array<binary>, sums array<double>"
@@ -123,6 +123,7 @@ def by_block(documents: DataFrame, n_shards: int, step: Callable[..., Rows]) ->
     Answers find their way back by the number of the block. Partitions are sorted first, so that a
     task which runs again after a loss cuts the very same blocks.
     """
+    limit_batches(documents)
     side = _relays_per_side(n_shards)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -18,6 +18,7 @@ from clearwell.functions.arrays import offsets, ranges
 # How much text a task works on at a time. A longer text is still taken whole.
 CHUNK_BYTES = 4 << 20
 
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _NOT_IN_WORDS = r"[^\pL\pM\pN\n]+"
 _WRITTEN_WITHOUT_SPACES = r"[\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}]"
 
@@ -104,6 +105,16 @@ def chunks(texts: pa.Array, limit: int = CHUNK_BYTES) -> Iterator[slice]:
         pa.default_memory_pool().release_unused()
 
 
+def limit_batches(documents: DataFrame) -> None:
+    """Have Spark send Python two chunks of text at a time, unless the session says otherwise.
+
+    Its default batch is eight times as large, and is held several times over outside the heap.
+    """
+    settings = documents.sparkSession.conf
+    if settings.get(_BATCH_BYTES, None) is None:
+        settings.set(_BATCH_BYTES, int(1.9 * CHUNK_BYTES))
+
+
 def valid_text() -> Column:
     """The column ``text``, with U+FFFD for any bytes that are not UTF-8."""
     return F.make_valid_utf8("text").alias("text")
@@ -116,6 +127,7 @@ def per_text(
 
     Only the text goes to Python, a chunk at a time; the other columns stay where they are.
     """
+    limit_batches(documents)
     # A broadcast names classes rather than carrying them, which executors may be unable to import.
     shared = documents.sparkSession.sparkContext.broadcast(cloudpickle.dumps(partial(apply, model)))
 
