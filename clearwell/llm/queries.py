@@ -85,12 +85,21 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packing_manifest(documents: DataFrame, tokenizers: str | None = None) -> DataFrame:
     """The packed pieces of any documents, with the checksum ``ids_crc32`` in place of their ids."""
-    tokenizer = _tokenizer_file(tokenizers, PACKING_TOKENIZER)
-    pieces = packing.cut_pieces(documents, tokenizer, SEQUENCE_TOKENS, END_OF_DOCUMENT)
-    digested = pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
+    digested = _pieces(documents, tokenizers).withColumn("ids_crc32", F.crc32("ids")).drop("ids")
     return packing.pack_pieces(digested, SEQUENCE_TOKENS)
 
 
+def training_sequences(documents: DataFrame, tokenizers: str | None = None) -> DataFrame:
+    """The packed sequences of any documents, with the token ids that a trainer reads."""
+    packed = packing.pack_pieces(_pieces(documents, tokenizers), SEQUENCE_TOKENS)
+    return packing.assemble_sequences(packed)
+
+
+def _pieces(documents: DataFrame, tokenizers: str | None) -> DataFrame:
+    tokenizer = _tokenizer_file(tokenizers, PACKING_TOKENIZER)
+    return packing.cut_pieces(documents, tokenizer, SEQUENCE_TOKENS, END_OF_DOCUMENT)
+
+
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(read_table(spark, data_dir, "documents"), "doc_id")
 
