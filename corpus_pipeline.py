@@ -1,14 +1,17 @@
 """From raw documents to packed training sequences.
 
 Each stage takes the session, all the documents that the stage before has kept, and the folder of
-input tables. The first four remove documents and leave the others as they are, so repeated rows and
-extra columns pass through. The last returns the token pieces with their places in the sequences.
-An empty input gives an empty result at every stage.
+input tables. The first four remove documents and leave the others as they are, extra columns
+included; a repeated row is kept once by the search for near duplicates. The last returns the token
+pieces with their places in the sequences. An empty input gives an empty result at every stage.
+
+Submitted as a job, it writes the sequences themselves, with their token ids:
 
     spark-submit --conf spark.checkpoint.dir=SHARED corpus_pipeline.py TABLES OUTPUT
 """
 
 from argparse import ArgumentParser
+from collections.abc import Callable, Sequence
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,6 +26,8 @@ from clearwell.storage.scratch import materialize, release
 # A text with a smaller share of n-grams that are typical of its best language is in none of them.
 MIN_LANGUAGE_SCORE = 0.2
 
+Stage = tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]
+
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove what a model of the labelled documents finds toxic. Without labels, all stay."""
@@ -66,20 +71,29 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to ``documents``. Each is written to shared storage and read back."""
-    docs = read_table(spark, sf_dir, "documents")
-    for number, (_, stage) in enumerate(STAGES):
-        given, docs = docs, materialize(stage(spark, docs, sf_dir))
-        if number:
-            release(given)
-    return docs
+    return _apply(STAGES, spark, sf_dir)
+
+
+def build_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Filter ``documents`` as ``run`` does, and return the sequences with their token ids."""
+    return queries.training_sequences(spread(_apply(STAGES[:-1], spark, sf_dir), "doc_id"))
 
 
 def main() -> None:
     parser = ArgumentParser(description="Filter a corpus and pack it into training sequences.")
     parser.add_argument("tables", help="folder with documents, labels and benchmark")
-    parser.add_argument("output", help="new folder for the packed pieces, as Parquet")
+    parser.add_argument("output", help="new folder for the training sequences, as Parquet")
     options = parser.parse_args()
-    run(build_session(), options.tables).write.parquet(options.output)
+    build_sequences(build_session(), options.tables).write.parquet(options.output)
+
+
+def _apply(stages: Sequence[Stage], spark: SparkSession, sf_dir: str) -> DataFrame:
+    docs = read_table(spark, sf_dir, "documents")
+    for number, (_, stage) in enumerate(stages):
+        given, docs = docs, materialize(stage(spark, docs, sf_dir))
+        if number:
+            release(given)
+    return docs
 
 
 def _unused_name() -> str:
