@@ -96,9 +96,17 @@ def near_duplicate_groups(
 
 
 def drop_near_duplicates(documents: DataFrame, **options: float) -> DataFrame:
-    """The rows, with all their columns, of the least ``doc_id`` of each group, or without an id."""
+    """The rows, with all their columns, of the least ``doc_id`` of each group, or without an id.
+
+    Of rows with the same id and text, any one stays. Only the rows of repeated ids are compared.
+    """
     groups = near_duplicate_groups(documents, **options)
-    kept = where_id_in(documents, groups.where("doc_id = component_id"), "doc_id")
+    least = materialize(groups.where("doc_id = component_id").groupBy("doc_id").count())
+    kept = where_id_in(documents, least.where("count = 1"), "doc_id")
+    repeated = least.where("count > 1")
+    if not repeated.isEmpty():
+        copies = where_id_in(documents, repeated, "doc_id")
+        kept = kept.unionByName(copies.dropDuplicates(["doc_id", "text"]))
     return kept.union(documents.where(F.isnull("doc_id")))
 
 

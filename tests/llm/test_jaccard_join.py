@@ -86,7 +86,7 @@ def test_one_document_of_each_group_stays_with_its_columns(spark):
     rows = [(-3, "a b", "x"), (-3, "a b", "x"), (2**62, "A B", "y"), (None, "a b", "z")]
     rows += [(5, None, None), (6, None, None)]
     given = table(spark, "doc_id long, text string, _word string", rows)
-    assert rows_of(drop_near_duplicates(given)) == [rows[3], rows[0], rows[1], rows[4], rows[5]]
+    assert rows_of(drop_near_duplicates(given)) == [rows[3], rows[0], rows[4], rows[5]]
 
 
 def test_no_documents_give_no_groups(spark):
@@ -96,3 +96,11 @@ def test_no_documents_give_no_groups(spark):
 def test_the_corpus_is_grouped_as_its_sql_says(spark, corpus):
     expected = sorted(sql_rows(corpus, definitions.NEAR_DUPLICATES_SQL))
     assert rows_of(queries.near_duplicates(spark, corpus)) == expected
+
+
+def test_a_row_that_is_stored_many_times_stays_once(spark):
+    rows = [(1, "one text")] * 300 + [(2, "one text"), (3, "a second"), (3, "a third"), (4, "last")]
+    given = table(spark, "doc_id long, text string", [*rows, (5, None), (5, None)])
+    kept = drop_near_duplicates(given.selectExpr("*", "map('in', 'the way') AS count"))
+    assert kept.columns == ["doc_id", "text", "count"]
+    assert rows_of(kept, "doc_id", "text") == [(1, "one text"), *rows[-3:], (5, None)]

@@ -2,10 +2,13 @@
 
 import random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 import corpus_pipeline
+from clearwell.llm.queries import END_OF_DOCUMENT, PACKING_TOKENIZER, SEQUENCE_TOKENS
 from clearwell.llm.tables import SCHEMAS, read_table
 from clearwell.storage.scratch import materialize
 from tests.compare import rows_of
@@ -54,7 +57,8 @@ def test_each_stage_removes_its_case_and_passes_other_rows_and_columns_on(spark,
         kept = materialize(stage(spark, docs, planted))
         assert kept.columns == docs.columns and ids(docs) - ids(kept) == PLANTED[name]
         docs = kept
-    assert rows_of(docs) == rows_of(given.where(f"doc_id IS NULL OR doc_id < {N_CLEAN}"))
+    clean = given.where(f"doc_id IS NULL OR doc_id < {N_CLEAN}")
+    assert rows_of(docs) == rows_of(clean.distinct())
     assert ids(corpus_pipeline.pack_sequences(spark, docs, planted)) == ids(docs)
 
 
@@ -62,6 +66,24 @@ def test_the_whole_run_packs_the_clean_documents(spark, planted):
     assert ids(corpus_pipeline.run(spark, planted)) == set(range(N_CLEAN))
 
 
+def test_the_sequences_hold_every_token_of_the_clean_documents(spark, planted, tokenizers):
+    pieces, tokens = {}, {}
+    for sequence in corpus_pipeline.build_sequences(spark, planted).collect():
+        held = np.frombuffer(sequence.ids, "<u4").tolist()
+        assert sum(piece.length for piece in sequence.pieces) == len(held) <= SEQUENCE_TOKENS
+        for piece in sequence.pieces:
+            pieces[piece.doc_id, piece.piece] = held[piece.offset : piece.offset + piece.length]
+    for (number, _), held in sorted(pieces.items()):
+        tokens.setdefault(number, []).extend(held)
+
+    encode = Tokenizer.from_file(str(tokenizers / PACKING_TOKENIZER)).encode
+    clean = read_table(spark, planted, "documents").where(f"doc_id < {N_CLEAN}")
+    assert tokens == {
+        number: [*encode(text, add_special_tokens=False).ids, END_OF_DOCUMENT]
+        for number, text in rows_of(clean, "doc_id", "text")
+    }
+
+
 def test_an_empty_corpus_passes_through(spark, tmp_path):
     for name in ("documents", "labels", "benchmark"):
         table(spark, SCHEMAS[name], []).write.parquet(str(tmp_path / f"{name}.parquet"))
