@@ -14,9 +14,16 @@ from pyspark.sql import functions as F
 
 from clearwell.functions.expressions import ColumnOrName, as_column
 from clearwell.operators.joins import join_skewed
+from clearwell.session import shuffle_partitions
+from clearwell.storage.scratch import materialize
 
 BITS = 64
-RADIUS = 3
+# Texts at a Jaccard similarity of 0.8 differ in about 10 bits, and unrelated ones in about 32. This
+# radius holds five in six of the former and one in four million of the latter; each further bit
+# would let in about four times as many unrelated pairs.
+RADIUS = 12
+# That makes 91 tables. A third key block would make 455, each with a row per fingerprint.
+KEY_BLOCKS = 2
 # A bucket with more fingerprints is searched in slices of about this size.
 SLICE_ROWS = 2_000
 
@@ -68,58 +75,91 @@ def likeness(first: ColumnOrName, second: ColumnOrName) -> Column:
 
 
 def close_pairs(
-    fingerprints: DataFrame, radius: int = RADIUS, key_blocks: int = 3, slice_rows: int = SLICE_ROWS
+    fingerprints: DataFrame,
+    radius: int = RADIUS,
+    key_blocks: int = KEY_BLOCKS,
+    slice_rows: int = SLICE_ROWS,
 ) -> DataFrame:
     """Each pair ``a`` < ``b`` of distinct ``fingerprint`` values with a ``distance`` in the radius.
 
     Copies are one value and nulls are ignored. The bits are cut into ``radius + key_blocks``
     blocks; more key blocks make more tables with smaller buckets, and the same result.
     """
-    if radius < 0 or key_blocks < 1 or radius + key_blocks > BITS:
-        raise ValueError(f"the radius and at least one key block must fit in {BITS} bits")
-    masks = _table_masks(radius + key_blocks, key_blocks)
-    values = fingerprints.select("fingerprint").dropna().distinct()
-    entries = values.withColumn("mask", F.explode(F.lit(masks).cast("array<long>")))
-    entries = entries.withColumn("key", F.col("fingerprint").bitwiseAND(F.col("mask")))
-    sizes = entries.groupBy("mask", "key").count().where(F.col("count") > 1)
-    crowded = join_skewed(entries, sizes, ["mask", "key"])
-
-    n_slices = F.ceil(F.col("count") / slice_rows)
-    own, every = F.pmod(F.xxhash64("fingerprint"), n_slices), F.sequence(F.lit(0), n_slices - 1)
-    left = crowded.select("mask", "key", own.alias("slice"), F.col("fingerprint").alias("a"))
-    right = crowded.select(
-        "mask", "key", F.explode(every).alias("slice"), F.col("fingerprint").alias("b")
-    )
-    differing = F.col("a").bitwiseXOR(F.col("b"))
-    # A pair is reported only by the first table in which it meets.
-    first_table = F.coalesce(*(F.when(differing.bitwiseAND(mask) == 0, mask) for mask in masks))
-    is_close = (F.col("a") < F.col("b")) & (F.bit_count(differing) <= radius)
-    met = left.join(right, ["mask", "key", "slice"]).where(is_close)
-    return met.where(first_table == F.col("mask")).select(
-        "a", "b", F.bit_count(differing).alias("distance")
-    )
+    met = _within_radius(fingerprints, radius, key_blocks, slice_rows)
+    return met.where("a < b").select("a", "b", "distance")
 
 
-def count_neighbours(fingerprints: DataFrame, radius: int = RADIUS) -> DataFrame:
+def count_neighbours(
+    fingerprints: DataFrame, radius: int = RADIUS, key_blocks: int = KEY_BLOCKS
+) -> DataFrame:
     """Every row with ``n_neighbours``: the other rows whose ``fingerprint`` is within the radius.
 
     It is null for a null fingerprint, and replaces any column of that name. The input is read
-    several times, so it should be a stored table.
+    several times, so it should be a stored table. Pairs are summed where they meet, not shuffled.
     """
-    copies = fingerprints.groupBy(F.col("fingerprint").alias("other")).count()
-    both_ways = F.expr("stack(2, a, b, b, a) AS (fingerprint, other)")
-    near = join_skewed(close_pairs(fingerprints, radius).select(both_ways), copies, ["other"])
-    around = near.select("fingerprint", "count").union(copies).groupBy("fingerprint")
-    totals = around.agg((F.sum("count") - 1).alias("n_neighbours"))
+    met = _within_radius(fingerprints, radius, key_blocks, SLICE_ROWS)
+    around = met.groupBy(F.col("a").alias("fingerprint"))
+    totals = around.agg((F.sum("copies") - 1).alias("n_neighbours"))
     return join_skewed(fingerprints.drop("n_neighbours"), totals, ["fingerprint"], "left")
 
 
-def _table_masks(n_blocks: int, key_blocks: int) -> list[int]:
-    """The leading bits of each permuted table, as signed longs.
+def _within_radius(
+    fingerprints: DataFrame, radius: int, key_blocks: int, slice_rows: int
+) -> DataFrame:
+    """Each value ``a`` with every ``b`` in the radius, itself too, and the ``copies`` of ``b``."""
+    if radius < 0 or key_blocks < 1 or radius + key_blocks > BITS:
+        raise ValueError(f"the radius and at least one key block must fit in {BITS} bits")
+    blocks = _blocks(radius + key_blocks)
+    masks = [sum(chosen) for chosen in combinations(blocks, key_blocks)]
+
+    def key(table: str, value: str) -> Column:
+        # A masked fingerprint meets the same rows as the front of a permuted copy would.
+        return F.col(value).bitwiseAND(_longs(masks)[F.col(table)])
+
+    present = fingerprints.select("fingerprint").dropna()
+    values = present.groupBy("fingerprint").agg(F.count("*").alias("copies"))
+    values = materialize(values.repartition(shuffle_partitions(values)))
+    entries = values.withColumn("table", F.explode(F.sequence(F.lit(0), F.lit(len(masks) - 1))))
+    entries = entries.withColumn("key", key("table", "fingerprint"))
+    sizes = entries.groupBy("table", "key").agg(F.ceil(F.count("*") / slice_rows).alias("n_slices"))
+    sized = join_skewed(entries, materialize(sizes.where("n_slices > 1")), ["table", "key"], "left")
+
+    n_slices = F.coalesce("n_slices", F.lit(1))
+    own, every = F.pmod(F.xxhash64("fingerprint"), n_slices), F.sequence(F.lit(0), n_slices - 1)
+    left = sized.select("fingerprint", "table", F.explode(every)).toDF("a", "table", "slice")
+    right = sized.select("fingerprint", "table", own, "copies")
+    right = right.toDF("b", "b_table", "b_slice", "copies")
+    same_key = key("table", "a") == key("b_table", "b")
+    # Spark sizes a side before it is multiplied by the tables, and would broadcast it.
+    met = left.join(right.hint("merge"), same_key & F.expr("table = b_table AND slice = b_slice"))
+
+    differing = F.col("a").bitwiseXOR(F.col("b"))
+    is_close = F.bit_count(differing) <= radius
+    once = met.where(is_close & _is_first_meeting(differing, F.col("table"), blocks, masks))
+    return once.select("a", "b", F.bit_count(differing).alias("distance"), "copies")
+
+
+def _is_first_meeting(
+    differing: Column, table: Column, blocks: list[int], masks: list[int]
+) -> Column:
+    """Whether no earlier table holds a pair: it differs in every block that this key passes over.
 
-    A join on a masked fingerprint meets the same rows as one on the front of a permuted copy.
+    Adding ones to the lower bits of a block carries into its top bit if any of them is set, so one
+    sum tests all blocks. No key passes over the last block, which keeps the sum from overflowing.
     """
+    tops = [1 << (block.bit_length() - 1) for block in blocks[:-1]]
+    lower = sum(blocks[:-1]) - sum(tops)
+    carried = (differing.bitwiseAND(lower) + lower).bitwiseOR(differing)
+    passed = _longs([sum(top for top in tops if top < mask) & ~mask for mask in masks])[table]
+    return carried.bitwiseAND(passed) == passed
+
+
+def _blocks(n_blocks: int) -> list[int]:
+    """The bits of each block, from the lowest up."""
     edges = [BITS * block // n_blocks for block in range(n_blocks + 1)]
-    blocks = [(1 << high) - (1 << low) for low, high in pairwise(edges)]
-    masks = map(sum, combinations(blocks, key_blocks))
-    return [mask - (mask >> (BITS - 1) << BITS) for mask in masks]
+    return [(1 << high) - (1 << low) for low, high in pairwise(edges)]
+
+
+def _longs(patterns: list[int]) -> Column:
+    """Bit patterns as an array of signed longs."""
+    return F.lit([bits - (bits >> (BITS - 1) << BITS) for bits in patterns]).cast("array<long>")

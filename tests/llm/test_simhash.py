@@ -70,12 +70,35 @@ def test_the_tables_find_each_close_pair_once(spark, radius, blocks, slice_rows)
     assert not re.search("NestedLoop|Cartesian", plan_of(found))
 
 
-def test_copies_count_as_neighbours(spark):
+@pytest.mark.parametrize(("radius", "options"), [(3, {"radius": 3}), (12, {})])
+def test_copies_count_as_neighbours(spark, radius, options):
     values = clustered_fingerprints()
     rows = [(value, "in the way") for value in [None, *values]]
-    counted = count_neighbours(table(spark, "fingerprint long, n_neighbours string", rows))
-    expected = [(own, sum(distance(own, other) <= 3 for other in values) - 1) for own in values]
-    assert rows_of(counted) == [(None, None), *sorted(expected)]
+    given = table(spark, "fingerprint long, n_neighbours string", rows)
+    expected = [(own, sum(distance(own, each) <= radius for each in values) - 1) for own in values]
+    assert rows_of(count_neighbours(given, **options)) == [(None, None), *sorted(expected)]
+
+
+def test_the_default_tables_are_exact_on_both_sides_of_the_radius(spark):
+    chance = random.Random(4)
+    flips = [sum(1 << bit for bit in chance.sample(range(64), count % 15)) for count in range(300)]
+    values = sorted({signed(chance.choice([0, 2**64 - 1]) ^ flipped) for flipped in flips})
+    pairs = [(*pair, distance(*pair)) for pair in combinations(values, 2)]
+    assert {12, 13} < {pair[2] for pair in pairs}
+    found = close_pairs(table(spark, "fingerprint long", zip(values)), slice_rows=20)
+    assert rows_of(found) == [pair for pair in pairs if pair[2] <= 12]
+
+
+@pytest.mark.parametrize(("similarity", "recall"), [(0.8, 0.75), (0.9, 0.97)])
+def test_near_copies_are_neighbours_and_unrelated_texts_are_not(spark, similarity, recall):
+    chance = random.Random(5)
+    texts = [prose(chance, 204) for _ in range(400)]
+    # A text has 200 shingles, so the share that its copy keeps is their Jaccard similarity.
+    copies = [" ".join(text.split()[: round(200 * similarity) + 4]) for text in texts[:300]]
+    counted = count_neighbours(fingerprint_texts(documents(spark, texts + copies)))
+    counts = [count for _, count in rows_of(counted, "doc_id", "n_neighbours")]
+    assert counts[:300].count(1) >= 300 * recall
+    assert counts[400:] == counts[:300] and not any(counts[300:400])
 
 
 def test_no_documents_give_no_rows(spark):
