@@ -109,6 +109,18 @@ class SliceIndex:
         Records that are in its component already are skipped, so a group of near copies costs a few
         probes per member rather than one per pair.
         """
+        for other in self._similar(query, lambda place: self._next_outside(query.component, place)):
+            low, high = sorted((self._root(query.component), self._root(other.component)))
+            self._parents[high] = low
+            yield low, high
+
+    def pairs(self, query: Record) -> Iterator[tuple[int, int]]:
+        """The id of every similar record before the query, in any component, with the query's."""
+        for other in self._similar(query, lambda place: place):
+            yield other.doc_id, query.doc_id
+
+    def _similar(self, query: Record, next_wanted: Callable[[int], int]) -> Iterator[Record]:
+        """The similar records before the query, at the places that ``next_wanted`` stops at."""
         first = bisect_left(self._order, (smallest_partner(query.size, self._threshold),))
         span = range(first, bisect_left(self._order, query[:2]))
         if not span:
@@ -120,7 +132,7 @@ class SliceIndex:
             query.weights[: len(short)].tolist(),
             overlap - int(overlap * self._long_share),
             span,
-            lambda place: self._next_outside(query.component, place),
+            next_wanted,
         )
         probes = None
         for place in candidates:
@@ -132,9 +144,7 @@ class SliceIndex:
             other = self._records[place]
             needed = required_overlap(query.size, other.size, self._threshold)
             if weights @ (found == probes + place) >= needed:
-                low, high = sorted((self._root(query.component), self._root(other.component)))
-                self._parents[high] = low
-                yield low, high
+                yield other
 
     def _n_short(self, record: Record, overlap: int) -> int:
         """How many lists are left once the longest have taken their share of ``overlap``."""

@@ -12,6 +12,7 @@
 Shingles and lists are identified by 64-bit hashes; there is no other approximation.
 """
 
+from collections.abc import Callable, Iterator
 from fractions import Fraction
 from functools import partial
 from math import ceil
@@ -69,10 +70,7 @@ def near_duplicate_groups(
     Rows with the same integer ``doc_id`` are one node with the links of them all. A row without an
     id cannot be named in a group and is left out. Other columns are ignored.
     """
-    if not 0 < threshold <= 1 or shingle_words < 1:
-        raise ValueError("the threshold must be above 0 and at most 1, and shingles need a word")
-    ratio = Fraction(threshold).limit_denominator(1_000_000)
-    texts = documents.select(F.col("doc_id").cast("long"), "text").dropna(subset="doc_id")
+    ratio, texts = _checked_ratio(threshold, shingle_words), _named_texts(documents)
     with transient_shuffles(documents.sparkSession):
         records = materialize(_list_records(texts, ratio, shingle_words, shard_bytes))
         contenders = records.where(F.isnotnull("content"))
@@ -95,6 +93,46 @@ def near_duplicate_groups(
     return grouped.toDF("doc_id", "n_shingles", "component_id")
 
 
+def count_near_duplicates(
+    documents: DataFrame,
+    threshold: float = THRESHOLD,
+    shingle_words: int = SHINGLE_WORDS,
+    shard_bytes: int = SHARD_BYTES,
+    slice_entries: int = SLICE_ENTRIES,
+) -> DataFrame:
+    """Each row's ``doc_id``, ``n_shingles`` and ``n_links``: how many other rows it links with.
+
+    Links are those of ``near_duplicate_groups``, but all of them, not just enough to connect a
+    group. Equal sets are searched as one and count once per row; different sets cost time by the
+    pair. Rows with the same id count separately, and a row without an id is left out.
+    """
+    ratio, texts = _checked_ratio(threshold, shingle_words), _named_texts(documents)
+    with transient_shuffles(documents.sparkSession):
+        records = materialize(_list_records(texts, ratio, shingle_words, shard_bytes))
+        # Different sets may share an id, so the search goes by row numbers.
+        numbered = records.withColumn("doc_id", F.monotonically_increasing_id())
+        contenders = materialize(numbered.where(F.isnotnull("content")))
+        originals = materialize(_sliced_originals(contenders, slice_entries))
+        searched = materialize(_with_records(originals, contenders))
+        members = searched.withColumn("component", F.col("doc_id"))
+        routes = materialize(_routes_between_components(members))
+        pairs = _search(members, routes, ratio, slice_entries, SliceIndex.pairs)
+
+        copies = searched.join(contenders.groupBy("content").count(), "content")
+        copies = materialize(copies.select("content", "doc_id", "size", "n_shared", "count"))
+        both_ways = pairs.selectExpr("stack(2, a, b, b, a) AS (doc_id, other)")
+        weighted = join_skewed(both_ways, copies.selectExpr("doc_id AS other", "count"), ["other"])
+        around = weighted.groupBy("doc_id").agg(F.sum("count").alias("n_others"))
+        # Rows with one id and one content may still differ in the shingles that they do not share.
+        n_either = 2 * F.col("size") - F.col("n_shared")
+        are_alike = F.col("n_shared") * ratio.denominator >= n_either * ratio.numerator
+        n_copies = F.when(are_alike, F.col("count") - 1).otherwise(0)
+        n_links = (n_copies + F.coalesce("n_others", F.lit(0))).alias("n_links")
+        totals = materialize(copies.join(around, "doc_id", "left").select("content", n_links))
+    counted = join_skewed(records.select("doc_id", "size", "content"), totals, ["content"], "left")
+    return counted.selectExpr("doc_id", "size AS n_shingles", "coalesce(n_links, 0) AS n_links")
+
+
 def drop_near_duplicates(documents: DataFrame, **options: float) -> DataFrame:
     """The rows, with all their columns, of the least ``doc_id`` of each group, or without an id.
 
@@ -110,6 +148,16 @@ def drop_near_duplicates(documents: DataFrame, **options: float) -> DataFrame:
     return kept.union(documents.where(F.isnull("doc_id")))
 
 
+def _checked_ratio(threshold: float, shingle_words: int) -> Fraction:
+    if not 0 < threshold <= 1 or shingle_words < 1:
+        raise ValueError("the threshold must be above 0 and at most 1, and shingles need a word")
+    return Fraction(threshold).limit_denominator(1_000_000)
+
+
+def _named_texts(documents: DataFrame) -> DataFrame:
+    return documents.select(F.col("doc_id").cast("long"), "text").dropna(subset="doc_id")
+
+
 def _list_records(texts: DataFrame, ratio: Fraction, width: int, shard_bytes: int) -> DataFrame:
     """Each document with the inverted lists that it shares with others, the shortest first.
 
@@ -178,8 +226,14 @@ def _routes_between_components(members: DataFrame) -> DataFrame:
     return join_skewed(probes, leads, ["list_id", "component"]).select("doc_id", "slice").distinct()
 
 
-def _search(members: DataFrame, routes: DataFrame, ratio: Fraction, lane_cost: int) -> DataFrame:
-    """Links ``a``, ``b`` between components. A slice with many queries serves them in lanes."""
+def _search(
+    members: DataFrame,
+    routes: DataFrame,
+    ratio: Fraction,
+    lane_cost: int,
+    find: Callable[[SliceIndex, Record], Iterator[tuple[int, int]]] = SliceIndex.link,
+) -> DataFrame:
+    """Links ``a``, ``b`` from ``find``. A slice with many queries serves them in lanes."""
     queries = routes.join(members.select("doc_id", "cost"), "doc_id")
     lanes = queries.groupBy("slice").agg(F.ceil(F.sum("cost") / lane_cost).alias("n_lanes"))
     visits = stack({True: routes, False: members.select("doc_id", "slice").distinct()}, "is_query")
@@ -192,7 +246,7 @@ def _search(members: DataFrame, routes: DataFrame, ratio: Fraction, lane_cost: i
         columns = (table[name].to_numpy().tolist() for name in Record._fields)
         rows = list(zip(table["is_query"].to_pylist(), map(Record, *columns)))
         index = SliceIndex([record for is_query, record in rows if not is_query], ratio)
-        links = [pair for is_query, record in rows if is_query for pair in index.link(record)]
+        links = [pair for is_query, record in rows if is_query for pair in find(index, record)]
         a, b = np.array(links, np.int64).reshape(-1, 2).T
         return pa.table({"a": a, "b": b})
 

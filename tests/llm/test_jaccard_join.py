@@ -9,17 +9,26 @@ import pytest
 
 from clearwell.llm import definitions, queries, shards
 from clearwell.llm.divide_skip import merge_skip
-from clearwell.llm.jaccard_join import drop_near_duplicates, near_duplicate_groups
+from clearwell.llm.jaccard_join import (
+    count_near_duplicates,
+    drop_near_duplicates,
+    near_duplicate_groups,
+)
 from tests.compare import rows_of
 from tests.llm.corpora import ODD_TEXTS, documents, prose, sql_rows, table
 
 
-def by_all_pairs(texts, threshold="0.8", width=5):
+def shingle_sets(texts, width=5):
     sets = []
     for text in texts:
         words = (text or "").encode().lower().split()
         starts = range(max(len(words) - width + 1, bool(words)))
         sets.append({tuple(words[start : start + width]) for start in starts})
+    return sets
+
+
+def by_all_pairs(texts, threshold="0.8", width=5):
+    sets = shingle_sets(texts, width)
     group = list(range(len(sets)))
     for (a, first), (b, second) in combinations(enumerate(sets), 2):
         shared = len(first & second)
@@ -104,3 +113,20 @@ def test_a_row_that_is_stored_many_times_stays_once(spark):
     kept = drop_near_duplicates(given.selectExpr("*", "map('in', 'the way') AS count"))
     assert kept.columns == ["doc_id", "text", "count"]
     assert rows_of(kept, "doc_id", "text") == [(1, "one text"), *rows[-3:], (5, None)]
+
+
+def test_every_link_is_counted_and_not_only_those_that_connect_a_group(spark):
+    chance = random.Random(3)
+    common, stem = prose(chance, 100), prose(chance, 89)
+    texts = [*drifting_texts(chance, 300), *ODD_TEXTS, *(f"{common} {n % 9}" for n in range(20))]
+    # Ids repeat, and the last two rows share much but too little.
+    rows = [(number % 250, text) for number, text in enumerate(texts)]
+    rows += [(-1, f"{stem} {prose(chance, 15)}") for _ in range(2)]
+    sets, n_links = shingle_sets(text for _, text in rows), Counter()
+    for (a, first), (b, second) in combinations(enumerate(sets), 2):
+        if first and 5 * len(first & second) >= 4 * len(first | second):
+            n_links.update([a, b])
+    assert n_links[len(texts) - 1] == 19 and n_links[len(texts)] == 0
+    expected = [(row[0], len(sets[place]), n_links[place]) for place, row in enumerate(rows)]
+    given = table(spark, "doc_id long, text string", rows)
+    assert rows_of(count_near_duplicates(given, slice_entries=600)) == sorted(expected)
