@@ -39,7 +39,7 @@ _ARROW_RESPONSE = pa.schema(
 )
 
 # Client errors that are worth another attempt: request timeout and too many requests.
-_PASSING_ERRORS = (408, 429)
+PASSING_ERRORS = (408, 429)
 
 
 @dataclass(frozen=True)
@@ -133,4 +133,4 @@ def _sound_page(status: int | None, body: str | None) -> dict | None:
 
 
 def _is_refusal(status: int | None) -> bool:
-    return status is not None and 400 <= status < 500 and status not in _PASSING_ERRORS
+    return status is not None and 400 <= status < 500 and status not in PASSING_ERRORS
