@@ -1,14 +1,20 @@
 """One shuffle for the ordinary keys, and a plan that splits them only for the heavy ones."""
 
 from collections.abc import Callable, Sequence
+from math import ceil
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clearwell.functions.expressions import quoted
+from clearwell.session import shuffle_partitions
 
 Job = Callable[[DataFrame], DataFrame]
 
+# Each sort and aggregation of a job holds its own copy of a task's rows. Together they take about
+# a hundred times the compressed size by which Spark would choose the number of tasks.
+ROWS_PER_TASK = 200_000
+
 _SAMPLED_SHARE = 0.01
 
 # Fewer sampled rows than this say nothing about a key, except that it is small.
@@ -25,23 +31,31 @@ def per_key(
     A job that copes with a huge key groups by ever coarser parts of it, and shuffles each time. If
     its input is partitioned by key beforehand, Spark finds all those shuffles needless. So that is
     done for ordinary keys, while the keys that would overload a task go through the job as it is,
-    or through ``heavy_job``. Which way a key goes changes the cost, never the result.
+    or through ``heavy_job``. Which way a key goes changes the cost, never the result. More rows
+    make more tasks for the ordinary keys, not larger ones.
     """
     key_hash = f"xxhash64({', '.join(map(quoted, keys))})"
-    heavy = _heavy_hashes(rows.selectExpr(f"{key_hash} AS key"))
+    n_rows, key_sizes = _estimate_sizes(rows.selectExpr(f"{key_hash} AS key"))
+    task_rows = min(n_rows / shuffle_partitions(rows), ROWS_PER_TASK)
+    heavy = [key for key, size in key_sizes.items() if size > task_rows / 4]
     if not heavy:
-        return job(rows.repartition(*keys))
+        return job(_by_key(rows, keys, n_rows))
     is_heavy = F.expr(f"{key_hash} IN ({', '.join(f'{found}L' for found in heavy)})")
-    ordinary = job(rows.where(~is_heavy).repartition(*keys))
+    ordinary = job(_by_key(rows.where(~is_heavy), keys, n_rows))
     return ordinary.unionByName((heavy_job or job)(rows.where(is_heavy)))
 
 
-def _heavy_hashes(hashes: DataFrame) -> list[int]:
-    """The keys that, going by a sample, would fill more than a quarter of a shuffle partition."""
-    partitions = int(hashes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    most = min(4 * partitions, _MOST_HEAVY_KEYS)
+def _estimate_sizes(hashes: DataFrame) -> tuple[float, dict[int, float]]:
+    """The number of rows, and that of each of the largest keys, going by a sample."""
     counts = hashes.sample(_SAMPLED_SHARE, seed=0).rollup("key").count()
     notable = counts.where(F.col("count") >= _FEWEST_SAMPLED).orderBy(F.desc("count"))
-    leaders = dict(notable.take(most + 1))
-    total = leaders.pop(None, 0)
-    return [key for key, count in leaders.items() if count * most > total]
+    sizes = {key: count / _SAMPLED_SHARE for key, count in notable.take(_MOST_HEAVY_KEYS + 1)}
+    return sizes.pop(None, 0), sizes
+
+
+def _by_key(rows: DataFrame, keys: Sequence[str], n_rows: float) -> DataFrame:
+    """Partition by key into tasks of a bounded size, equally many for each core."""
+    if n_rows <= ROWS_PER_TASK:
+        return rows.repartition(*keys)
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(ceil(n_rows / ROWS_PER_TASK / cores) * cores, *keys)

@@ -19,3 +19,11 @@ def test_a_heavy_key_stays_spread_over_tasks_even_if_it_is_null(spark):
     placed = per_key(rows, ["key"], lambda part: part.withColumn("task", F.spark_partition_id()))
     by_key = placed.groupBy("key").agg(F.count("*"), F.count_distinct("task"))
     assert rows_of(by_key) == [(None, 20_000, 6), *((key, 80, 1) for key in range(500))]
+
+
+def test_more_rows_make_more_tasks_and_not_larger_ones(spark, settings):
+    settings({"spark.sql.shuffle.partitions": "1"})
+    rows = spark.range(0, 3_000_000, 1, 6).selectExpr("if(id % 8 = 0, -1, id % 5000) AS key")
+    placed = per_key(rows, ["key"], lambda part: part)
+    sizes = [size for _, size in rows_of(placed.groupBy(F.spark_partition_id()).count())]
+    assert sum(sizes) == 3_000_000 and max(sizes) < 250_000
