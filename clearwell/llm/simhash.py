@@ -85,58 +85,78 @@ def close_pairs(
     Copies are one value and nulls are ignored. The bits are cut into ``radius + key_blocks``
     blocks; more key blocks make more tables with smaller buckets, and the same result.
     """
-    met = _within_radius(fingerprints, radius, key_blocks, slice_rows)
-    return met.where("a < b").select("a", "b", "distance")
+    tables = _Tables(radius, key_blocks)
+    met = tables.join(*tables.sides(fingerprints, slice_rows), "inner")
+    return met.where("a < b").selectExpr("a", "b", "bit_count(a ^ b) AS distance")
 
 
 def count_neighbours(
-    fingerprints: DataFrame, radius: int = RADIUS, key_blocks: int = KEY_BLOCKS
+    fingerprints: DataFrame,
+    radius: int = RADIUS,
+    key_blocks: int = KEY_BLOCKS,
+    slice_rows: int = SLICE_ROWS,
 ) -> DataFrame:
     """Every row with ``n_neighbours``: the other rows whose ``fingerprint`` is within the radius.
 
     It is null for a null fingerprint, and replaces any column of that name. The input is read
-    several times, so it should be a stored table. Pairs are summed where they meet, not shuffled.
+    several times, so it should be a stored table. Pairs are compared but never become rows: a
+    value gets one row for each slice in which it has neighbours, and counts them all there.
     """
-    met = _within_radius(fingerprints, radius, key_blocks, SLICE_ROWS)
-    around = met.groupBy(F.col("a").alias("fingerprint"))
-    totals = around.agg((F.sum("copies") - 1).alias("n_neighbours"))
+    tables, place = _Tables(radius, key_blocks), ["table", "key", "slice"]
+    left, right = tables.sides(fingerprints, slice_rows)
+    hits = tables.join(left, right, "left_semi").withColumn("key", tables.key("table", "a"))
+    by_slice = right.groupBy("b_table", tables.key("b_table", "b"), "b_slice")
+    slices = by_slice.agg(F.collect_list(F.struct("b", "copies"))).toDF(*place, "members")
+
+    found = F.filter("members", lambda member: tables.finds(member["b"]))
+    n_found = F.aggregate(found["copies"], F.lit(0).cast("long"), lambda total, more: total + more)
+    counts = join_skewed(hits, slices.hint("merge"), place).select("a", n_found.alias("n_found"))
+    around = counts.groupBy(F.col("a").alias("fingerprint"))
+    totals = around.agg((F.sum("n_found") - 1).alias("n_neighbours"))
     return join_skewed(fingerprints.drop("n_neighbours"), totals, ["fingerprint"], "left")
 
 
-def _within_radius(
-    fingerprints: DataFrame, radius: int, key_blocks: int, slice_rows: int
-) -> DataFrame:
-    """Each value ``a`` with every ``b`` in the radius, itself too, and the ``copies`` of ``b``."""
-    if radius < 0 or key_blocks < 1 or radius + key_blocks > BITS:
-        raise ValueError(f"the radius and at least one key block must fit in {BITS} bits")
-    blocks = _blocks(radius + key_blocks)
-    masks = [sum(chosen) for chosen in combinations(blocks, key_blocks)]
+class _Tables:
+    """The block tables in which each value ``a`` meets every ``b`` in the radius, itself too."""
+
+    def __init__(self, radius: int, key_blocks: int) -> None:
+        if radius < 0 or key_blocks < 1 or radius + key_blocks > BITS:
+            raise ValueError(f"the radius and at least one key block must fit in {BITS} bits")
+        self.radius, self.blocks = radius, _blocks(radius + key_blocks)
+        self.masks = [sum(chosen) for chosen in combinations(self.blocks, key_blocks)]
 
-    def key(table: str, value: str) -> Column:
+    def key(self, table: str, value: str) -> Column:
         # A masked fingerprint meets the same rows as the front of a permuted copy would.
-        return F.col(value).bitwiseAND(_longs(masks)[F.col(table)])
-
-    present = fingerprints.select("fingerprint").dropna()
-    values = present.groupBy("fingerprint").agg(F.count("*").alias("copies"))
-    values = materialize(values.repartition(shuffle_partitions(values)))
-    entries = values.withColumn("table", F.explode(F.sequence(F.lit(0), F.lit(len(masks) - 1))))
-    entries = entries.withColumn("key", key("table", "fingerprint"))
-    sizes = entries.groupBy("table", "key").agg(F.ceil(F.count("*") / slice_rows).alias("n_slices"))
-    sized = join_skewed(entries, materialize(sizes.where("n_slices > 1")), ["table", "key"], "left")
-
-    n_slices = F.coalesce("n_slices", F.lit(1))
-    own, every = F.pmod(F.xxhash64("fingerprint"), n_slices), F.sequence(F.lit(0), n_slices - 1)
-    left = sized.select("fingerprint", "table", F.explode(every)).toDF("a", "table", "slice")
-    right = sized.select("fingerprint", "table", own, "copies")
-    right = right.toDF("b", "b_table", "b_slice", "copies")
-    same_key = key("table", "a") == key("b_table", "b")
-    # Spark sizes a side before it is multiplied by the tables, and would broadcast it.
-    met = left.join(right.hint("merge"), same_key & F.expr("table = b_table AND slice = b_slice"))
-
-    differing = F.col("a").bitwiseXOR(F.col("b"))
-    is_close = F.bit_count(differing) <= radius
-    once = met.where(is_close & _is_first_meeting(differing, F.col("table"), blocks, masks))
-    return once.select("a", "b", F.bit_count(differing).alias("distance"), "copies")
+        return F.col(value).bitwiseAND(_longs(self.masks)[F.col(table)])
+
+    def sides(self, fingerprints: DataFrame, slice_rows: int) -> tuple[DataFrame, DataFrame]:
+        """Each value as ``a`` in all slices of its buckets, and as ``b`` with ``copies`` in one."""
+        present = fingerprints.select("fingerprint").dropna()
+        values = present.groupBy("fingerprint").agg(F.count("*").alias("copies"))
+        values = materialize(values.repartition(shuffle_partitions(values)))
+        numbers, bucket = F.sequence(F.lit(0), F.lit(len(self.masks) - 1)), ["table", "key"]
+        entries = values.withColumn("table", F.explode(numbers))
+        entries = entries.withColumn("key", self.key("table", "fingerprint"))
+        sizes = entries.groupBy(*bucket).agg(F.ceil(F.count("*") / slice_rows).alias("n_slices"))
+        sized = join_skewed(entries, materialize(sizes.where("n_slices > 1")), bucket, "left")
+
+        n_slices = F.coalesce("n_slices", F.lit(1))
+        own, every = F.pmod(F.xxhash64("fingerprint"), n_slices), F.sequence(F.lit(0), n_slices - 1)
+        left = sized.select("fingerprint", "table", F.explode(every)).toDF("a", "table", "slice")
+        right = sized.select("fingerprint", "table", own, "copies")
+        return left, right.toDF("b", "b_table", "b_slice", "copies")
+
+    def join(self, left: DataFrame, right: DataFrame, how: str) -> DataFrame:
+        same_key = self.key("table", "a") == self.key("b_table", "b")
+        same_slice = same_key & F.expr("table = b_table AND slice = b_slice")
+        # Spark sizes a side before it is multiplied by the tables, and would broadcast it.
+        return left.join(right.hint("merge"), same_slice & self.finds(F.col("b")), how)
+
+    def finds(self, other: Column) -> Column:
+        """Whether ``other`` is in the radius of ``a``, and ``table`` the first one to hold both."""
+        differing = F.col("a").bitwiseXOR(other)
+        is_close = F.bit_count(differing) <= self.radius
+        return is_close & _is_first_meeting(differing, F.col("table"), self.blocks, self.masks)
 
 
 def _is_first_meeting(

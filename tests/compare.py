@@ -48,6 +48,19 @@ def plan_of(frame: DataFrame) -> str:
     return explainer.explainString(frame._jdf.queryExecution(), "formatted")
 
 
+def joined_rows(frame: DataFrame) -> list[int]:
+    """After an action on ``frame``, the number of rows that each of its joins made."""
+    counts, pending = [], [frame._jdf.queryExecution().executedPlan().executedPlan()]
+    while pending:
+        node = pending.pop()
+        if "Join" in node.nodeName():
+            counts.append(node.longMetric("numOutputRows").value())
+        if node.nodeName().endswith("QueryStage"):
+            pending.append(node.plan())
+        pending += [node.children().apply(place) for place in range(node.children().size())]
+    return counts
+
+
 def _in_utc(value: object) -> object:
     return value.astimezone(UTC) if isinstance(value, datetime) else value
 

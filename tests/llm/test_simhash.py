@@ -8,7 +8,7 @@ import pytest
 import xxhash
 
 from clearwell.llm.simhash import close_pairs, count_neighbours, fingerprint_texts, likeness
-from tests.compare import plan_of, rows_of
+from tests.compare import joined_rows, plan_of, rows_of
 from tests.llm.corpora import ODD_TEXTS, documents, prose, table
 
 # The seed with which Spark starts a hash of several columns.
@@ -79,6 +79,26 @@ def test_copies_count_as_neighbours(spark, radius, options):
     assert rows_of(count_neighbours(given, **options)) == [(None, None), *sorted(expected)]
 
 
+def near_copies(count):
+    chance = random.Random(6)
+    flips = [sum(1 << bit for bit in chance.sample(range(64), each % 9)) for each in range(count)]
+    values = [signed(0x0123456789ABCDEF ^ flipped) for flipped in flips]
+    return sorted((own, sum(distance(own, each) <= 12 for each in values) - 1) for own in values)
+
+
+def test_near_copies_are_counted_without_a_row_for_each_pair(spark):
+    expected = near_copies(800)
+    counted = count_neighbours(table(spark, "fingerprint long", [row[:1] for row in expected]))
+    assert rows_of(counted) == expected
+    assert max(joined_rows(counted)) <= 91 * 800
+
+
+def test_neighbours_add_up_over_the_slices_of_a_bucket(spark):
+    expected = near_copies(200)
+    given = table(spark, "fingerprint long", [row[:1] for row in expected])
+    assert rows_of(count_neighbours(given, slice_rows=20)) == expected
+
+
 def test_the_default_tables_are_exact_on_both_sides_of_the_radius(spark):
     chance = random.Random(4)
     flips = [sum(1 << bit for bit in chance.sample(range(64), count % 15)) for count in range(300)]
