@@ -1,7 +1,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from clearwell.operators.joins import join_skewed, where_id_in
+from clearwell.operators.joins import join_skewed, sift, where_id_in
 from tests.compare import plan_of, rows_of
 
 
@@ -37,3 +37,16 @@ def test_packed_ids_are_broadcast_only_within_the_limit(spark, settings, limit,
     kept = where_id_in(rows, listed, "id", limit)
     assert rows_of(kept) == [(number,) for number in sorted([*wanted, 63])]
     assert ("BroadcastHashJoin" in plan_of(kept)) == is_broadcast
+
+
+def test_a_sieve_loses_no_row_and_misses_no_key_however_full_it_is(spark, settings):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    rows = spark.range(20_000).selectExpr("id", "nullif(string(id DIV 2), '1') AS key")
+    wanted = spark.range(0, 10_000, 10).selectExpr("string(id) AS key")
+    for options, most in (({}, 2_500), ({"sieve_words": 2}, 20_000)):
+        suspects, spared = sift(rows, wanted, **options)
+        found = rows_of(suspects)
+        assert sorted(found + rows_of(spared)) == rows_of(rows) and len(found) <= most
+        assert {number for number in range(20_000) if number % 20 < 2} <= dict(found).keys()
+        assert "SortMergeJoin" not in plan_of(suspects)
+    assert [part.count() for part in sift(rows, wanted.limit(0))] == [0, 20_000]

@@ -1,5 +1,7 @@
 """Incremental jobs applied twice, in pieces and out of order. The bad records are made up."""
 
+import re
+
 import pytest
 
 from clearwell.operators.checks import CheckFailedError
@@ -7,8 +9,8 @@ from clearwell.plans.ingestion.loads import RAW_TABLE, replace_results
 from clearwell.plans.modelling import star_schema
 from clearwell.plans.refresh import feed, indicators, models, scopes
 from clearwell.schema import RESULT
-from clearwell.storage.warehouse import Warehouse
-from tests.compare import rows_of
+from clearwell.storage.warehouse import Transaction, Warehouse
+from tests.compare import plan_of, rows_of
 from tests.samples import batch, delivery, frame, record, result, utc, wire
 
 
@@ -113,3 +115,22 @@ def test_refreshed_models_equal_a_rebuild_and_survive_a_failure(spark, warehouse
     rebuilt = Warehouse(spark)
     star_schema.build(frame(spark, "raw_results", kept + winners), rebuilt)
     assert warehouse.snapshot().version == 2 and contents(warehouse) == contents(rebuilt)
+
+
+def test_staging_is_not_shuffled_again_for_each_model(spark, warehouse, settings, monkeypatch):
+    plans, swap = {}, Transaction.swap
+
+    def record_and_swap(change, name, keys, rows):
+        plans[name] = plan_of(rows)
+        swap(change, name, keys, rows)
+
+    stored = [result(f"A{number}", code_commune="A") for number in range(3000)]
+    news = [delivery(number, 0, f"A{number}", code_commune="B") for number in range(2900, 3100)]
+    star_schema.build(frame(spark, "raw_results", stored), warehouse)
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    monkeypatch.setattr(Transaction, "swap", record_and_swap)
+    models.refresh(frame(spark, "result_feed", news), warehouse)
+    assert plans.keys() == star_schema.MODELS.keys()
+    assert not re.search("hashpartitioning.*source_reference", "".join(plans.values()))
+    communes = warehouse.table("fact_analyse").groupBy("code_commune").count()
+    assert rows_of(communes) == [("A", 2900), ("B", 200)]
