@@ -45,6 +45,22 @@ def per_key(
     return ordinary.unionByName((heavy_job or job)(rows.where(is_heavy)))
 
 
+def per_key_distinct(
+    rows: DataFrame, keys: Sequence[str], job: Job, heavy_job: Job | None = None
+) -> DataFrame:
+    """``per_key`` over the distinct rows.
+
+    Left to itself, Spark first drops copies in the task that reads them, which then holds all the
+    rows that heavy keys have in its part of the input. So those rows are dealt out beforehand, each
+    as its own key. Only a row with very many copies is still reduced where it is read.
+    """
+
+    def heavy(part: DataFrame) -> DataFrame:
+        return (heavy_job or job)(per_key(part, part.columns, lambda copies: copies.distinct()))
+
+    return per_key(rows, keys, lambda part: job(part.distinct()), heavy)
+
+
 def _estimate_sizes(hashes: DataFrame) -> tuple[float, dict[int, float]]:
     """The number of rows, and that of each of the largest keys, going by a sample."""
     counts = hashes.sample(_SAMPLED_SHARE, seed=0).rollup("key").count()

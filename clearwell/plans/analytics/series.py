@@ -20,7 +20,7 @@ from clearwell.operators.sequences import (
     with_previous,
     with_running,
 )
-from clearwell.operators.skew import per_key
+from clearwell.operators.skew import per_key, per_key_distinct
 from clearwell.plans.common import READING, measured, per_series, reading_figures
 from clearwell.schema import MEASURE, REFERENCE, SAMPLED_AT, SCOPE, SERIES, UNIT
 
@@ -46,12 +46,12 @@ def sampling_gaps(results: DataFrame) -> DataFrame:
     """Each instant at which a scope was sampled, with the previous one and the days between."""
 
     def link(rows: DataFrame) -> DataFrame:
-        instants = slice_by_time(rows.distinct(), SAMPLED_AT)
+        instants = slice_by_time(rows, SAMPLED_AT)
         return with_previous(instants, SCOPE, SAMPLED_AT, "previous_at")
 
     dated = results.select(*SCOPE, SAMPLED_AT).where(none_null(*SCOPE, SAMPLED_AT))
     elapsed = F.unix_micros(SAMPLED_AT) - F.unix_micros("previous_at")
-    return per_key(dated, SCOPE, link).withColumn("gap_days", elapsed / _MICROS_PER_DAY)
+    return per_key_distinct(dated, SCOPE, link).withColumn("gap_days", elapsed / _MICROS_PER_DAY)
 
 
 def latest(results: DataFrame) -> DataFrame:

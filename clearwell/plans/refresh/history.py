@@ -18,7 +18,7 @@ from clearwell.operators.sequences import (
     unsliced,
     with_running,
 )
-from clearwell.operators.skew import per_key
+from clearwell.operators.skew import per_key_distinct
 from clearwell.plans.refresh.feed import DELIVERY_ORDER
 from clearwell.schema import COMMUNE, PARAMETER, REFERENCE, RESULT_TEXT, SAMPLED_AT
 
@@ -35,14 +35,14 @@ def result_versions(feed: DataFrame) -> DataFrame:
     key = [REFERENCE]
 
     def number(rows: DataFrame, cut: Callable[..., DataFrame]) -> DataFrame:
-        stretches = runs(cut(rows.distinct(), key, "arrival"), key, "arrival", RESULT_TEXT)
+        stretches = runs(cut(rows, key, "arrival"), key, "arrival", RESULT_TEXT)
         return with_running(cut(stretches, key, "first"), key, "first", "n_earlier", F.lit(1), SUM)
 
     arrival = F.struct(*DELIVERY_ORDER).alias("arrival")
     deliveries = feed.where(F.isnotnull(REFERENCE)).select(REFERENCE, RESULT_TEXT, arrival)
     # Any number of deliveries can share an instant, so the calendar would not split a heavy key.
     ordinary, heavy = (partial(number, cut=cut) for cut in (unsliced, slice_by_range))
-    return per_key(deliveries, key, ordinary, heavy).select(
+    return per_key_distinct(deliveries, key, ordinary, heavy).select(
         REFERENCE,
         (F.col("n_earlier") + 1).cast("int").alias("version"),
         RESULT_TEXT,

@@ -1,6 +1,6 @@
 from pyspark.sql import functions as F
 
-from clearwell.operators.skew import per_key
+from clearwell.operators.skew import per_key, per_key_distinct
 from tests.compare import plan_of, rows_of
 
 
@@ -27,3 +27,21 @@ def test_more_rows_make_more_tasks_and_not_larger_ones(spark, settings):
     placed = per_key(rows, ["key"], lambda part: part)
     sizes = [size for _, size in rows_of(placed.groupBy(F.spark_partition_id()).count())]
     assert sum(sizes) == 3_000_000 and max(sizes) < 250_000
+
+
+def test_a_heavy_key_stored_together_drops_its_copies_in_bounded_tasks(spark, settings):
+    settings({"spark.sql.shuffle.partitions": "1"})
+    rows = spark.range(0, 600_000, 1, 1).selectExpr("id div 600000 AS key", "id % 500000 AS value")
+    placed = per_key_distinct(rows, ["key"], lambda part: part)
+    sizes = [size for _, size in rows_of(placed.groupBy(F.spark_partition_id()).count())]
+    assert sum(sizes) == 500_000 and max(sizes) < 250_000
+
+
+def test_a_much_copied_row_is_split_off_and_kept_once_whatever_the_sign_of_its_zero(spark):
+    rows = spark.range(0, 60_000, 1, 6).selectExpr(
+        "nullif(id % 2, 0) AS key",
+        "if(id < 1000, double(id), if(id % 4 < 2, 0D, double('-0.0'))) AS value",
+    )
+    counts = per_key_distinct(rows, ["key"], lambda part: part.groupBy("key").count())
+    assert plan_of(counts).count(") Range") == 3
+    assert rows_of(counts) == [(None, 500), (1, 501)]

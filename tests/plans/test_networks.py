@@ -1,7 +1,10 @@
+import re
+from itertools import pairwise
+
 from pyspark.sql import functions as F
 
 from clearwell.plans.analytics import networks
-from tests.compare import rows_of
+from tests.compare import plan_of, rows_of
 
 
 def test_the_readings_of_a_task_are_bounded_however_many_networks_share_them(spark, settings):
@@ -20,3 +23,20 @@ def test_the_readings_of_a_task_are_bounded_however_many_networks_share_them(spa
     assert [row[1:] for row in rows] == [(1000, 3, 2.0)] * 500
     tasks = [row[0] for row in rows]
     assert max(map(tasks.count, tasks)) * 1000 < 250_000
+
+
+def test_the_readings_of_large_networks_are_dealt_out_before_any_task_holds_them(spark):
+    results = spark.range(0, 60_000, 1, 1).selectExpr(
+        "string(id % 30000) AS reference_analyse",
+        "string(id % 3) AS code_commune",
+        "'1340' AS code_parametre",
+        "'U01' AS code_unite",
+        "timestamp_seconds(id % 30000) AS date_prelevement",
+        "double(id % 2) AS resultat_numerique",
+        "transform(array('N1', 'N2', 'N1'), code -> named_struct('code', code)) AS reseaux",
+    )
+    yearly = networks.yearly_results(results)
+    steps = re.findall(r"^\(\d+\) (Generate|Exchange|HashAggregate)", plan_of(yearly), re.MULTILINE)
+    assert {after for step, after in pairwise(steps) if step == "Generate"} == {"Exchange"}
+    figures = ("1340", "U01", 1970, 30_000, 3, 0.5, 1.0)
+    assert rows_of(yearly) == [("N1", *figures), ("N2", *figures)]
