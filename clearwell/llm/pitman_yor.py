pitman_yor_scores: sweep only word pairs that can be reseated

Symptom: Scoring 0.51 GB of documents wrote and read 5602 MB of shuffle, 11 times the input.
Fix: Sum those fixed tables once per word and sweep only the pairs seen more often. Each shard gets the figures of all kept sweeps in one final exchange. The random draws are the same.
Effect: at 0.6 GB of input CPU 999 -> 772 s, shuffle 6.09 -> 3.42 GB, spill 0.00 -> 0.00 GB, read 9.03 -> 6.10 GB, longest task 20 -> 11 s, peak JVM execution memory of a task 102 -> 102 MB; at 6 GB of input CPU 6422 -> 4570 s, shuffle 55.91 -> 37.09 GB, spill 0.00 -> 0.00 GB, read 81.76 -> 54.56 GB, longest task 30 -> 26 s, peak JVM execution memory of a task 808 -> 808 MB; with hot keys, at 0.6 GB of input CPU 417 -> 483 s, shuffle 2.04 -> 1.07 GB, spill 0.00 -> 0.00 GB, read 2.80 -> 1.89 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 68 -> 68 MB.

@@ -9,6 +9,9 @@ Nothing is pruned, and the model is never in one place. A *cell* is a context an
 spread over shards of bounded size, and each word has a *home* shard that adds up what the others
 report about it. A sweep is one round trip from cells to homes and back, so within a sweep the
 contexts see the root as the sweep before left it.
+
+A lone customer always has one table, and most cells have no more than that. Homes are told of those
+tables once, so only the *shared* cells, which have several customers, make the round trips.
 """
 
 from functools import partial, reduce
@@ -46,13 +49,22 @@ _TOKENS = Dealt("tokens", context=_U, dish=_U, customers=_I, block=_I, asker=_I)
 _ASKERS = Whole("askers", per_cell=_I, blocks=_I, block=_I, asker=_I)
 _ANSWERS = Dealt("answers", asker=_I, unknown=_I, base=np.float64, score=np.float32)
 # A shard's cells are ordered by context, and name their words by slots in its list of words.
-_CELLS = Whole("cells", words=_U, per_context=_I, dish=_I, customers=_I)
-_TABLES = Whole("tables", tables=_I)
-# Of a word: its count, the tables of its own restaurant, and its customers and tables at the root.
-_REPORTS = Dealt("reports", word=_U, origin=_I, slot=_I, count=_I, opened=_I, at_root=_I)
-_WORD_TOTALS = {"count": _I, "opened": _I, "at_root": _I, "root_tables": _I}
-_REPLIES = Dealt("replies", slot=_I, rate=np.float32, **_WORD_TOTALS)
+_CELLS = Whole("cells", per_context=_I, dish=_I, customers=_I)
+_SHARED = Whole("shared", words=_U, per_context=_I, dish=_I, customers=_I)
+_TABLES = Whole("tables", sweep=_I, tables=_I)
+# Of a word: its count, and the lone customers of which it is the context and the dish.
+_WORD_COUNTS = {"count": _I, "lone_context": _I, "lone_dish": _I}
+_COUNTS = Dealt("counts", word=_U, origin=_I, slot=_I, **_WORD_COUNTS)
+# A home's words in the order of their ids, and the shards that use each.
+_WORDS = Whole("words", **_WORD_COUNTS)
+_USERS = Whole("users", per_word=_I, origin=_I, slot=_I)
+# Of a word: the tables of its own restaurant, and its customers and tables at the root.
+_WORD_TOTALS = {"opened": _I, "at_root": _I, "root_tables": _I}
+_REPORTS = Dealt("reports", word=_U, origin=_I, slot=_I, opened=_I, at_root=_I)
+_REPLIES = Dealt("replies", slot=_I, rate=np.float32, at_root=_I, root_tables=_I)
+_TOTALS = Whole("totals", sweep=_I, **_WORD_TOTALS)
 _SAMPLE = Whole("sample", sweep=_I, tables=_I, **_WORD_TOTALS)
+_SIZES = Whole("sizes", count=_I)
 
 _SCORES = (
     "doc_id long, learned boolean, n_tokens long, n_known long, base_score double, score double"
@@ -116,12 +128,13 @@ def score_documents(
     with transient_shuffles(spark):
         frequent = spark.sparkContext.broadcast(_frequent_words(texts, n_bytes))
         tokens = shards.by_block(texts, n_shards, partial(_deal_tokens, frequent, n_shards))
-        corpus = materialize(by_shard(tokens, n_shards, _gather_cells, [_TOKENS]))
+        gather = partial(_gather_cells, n_shards)
+        corpus = materialize(by_shard(tokens, n_shards, gather, [_TOKENS]))
         states, seatings = _sample(corpus, n_shards, burn_in, samples, seed)
 
     model = reduce(DataFrame.union, seatings, of_kind(corpus, _CELLS, _ASKERS))
     answer = partial(_answer, states, smoothing)
-    answers = by_shard(model, n_shards, answer, [_CELLS, _ASKERS, _SAMPLE])
+    answers = by_shard(model, n_shards, answer, [_CELLS, _ASKERS, _SIZES, _SAMPLE])
     answers = answers.union(of_kind(corpus, _BLOCK))
     scores = by_shard(answers, n_shards, _add_up, [_BLOCK, _ANSWERS], _SCORES)
     return scores.withColumns(
@@ -144,28 +157,41 @@ def _sample(
     corpus: DataFrame, n_shards: int, burn_in: int, samples: int, seed: int
 ) -> tuple[list[_State], list[DataFrame]]:
     """The shared figures after each sweep, and the seatings that are kept. Sweep 0 is a guess."""
-    cells = of_kind(corpus, _CELLS)
     rarest = shards.totals(corpus)
     if not len(rarest):
         return [_State(seed, 0, 0.5)], []
+    # The shared cells are stored again with the words, so that no sweep has to scan the corpus.
+    counts = of_kind(corpus, _COUNTS, _SHARED)
+    fixed = materialize(by_shard(counts, n_shards, _gather_words, [_COUNTS]))
+    cells, words = of_kind(fixed, _SHARED), of_kind(fixed, _WORDS)
     state = _State(seed, 0, seating.estimate_discount(*rarest))
-    states, kept, last = [], [], None
+    states, kept, last = [], {}, None
     for sweep in range(1 + burn_in + samples):
         state = state._replace(sweep=sweep)
         given = cells.union(of_kind(last, _REPLIES)) if sweep else cells
         reseat = partial(_reseat_contexts, state, n_shards)
-        reports = by_shard(given, n_shards, reseat, [_CELLS, _REPLIES])
-        seated = materialize(by_shard(reports, n_shards, partial(_reseat_root, state), [_REPORTS]))
-        if sweep:
+        reports = by_shard(given, n_shards, reseat, [_SHARED, _REPLIES]).union(words)
+        reseat = partial(_reseat_root, state)
+        seated = materialize(by_shard(reports, n_shards, reseat, [_WORDS, _REPORTS]))
+        if sweep and not kept:
             release(last)
         state, last = _advance(state, shards.totals(seated)), seated
         states.append(state)
         if sweep > burn_in:
-            parts = [_TABLES, _REPLIES]
-            sample = by_shard(of_kind(seated, *parts), n_shards, partial(_keep, sweep), parts)
-            kept.append(materialize(sample))
-    release(last)
-    return states, kept
+            kept[sweep] = seated
+    sampled = materialize(_samples(of_kind(fixed, _WORDS, _USERS), kept, n_shards))
+    release(fixed, *kept.values())
+    return states, [sampled]
+
+
+def _samples(homes: DataFrame, kept: dict[int, DataFrame], n_shards: int) -> DataFrame:
+    """Tell each shard about all its words, in one record a word for all the kept sweeps."""
+    columns = {f"{name}_{sweep}": _I for sweep in kept for name in _WORD_TOTALS}
+    figures = Dealt("figures", slot=_I, count=_I, **columns)
+    seatings = reduce(DataFrame.union, kept.values())
+    given = homes.union(of_kind(seatings, _TOTALS, _TABLES))
+    sent = by_shard(given, n_shards, partial(_hand_out, figures), [_WORDS, _USERS, _TOTALS])
+    return by_shard(sent, n_shards, _keep, [_TABLES, figures])
 
 
 def _advance(state: _State, totals: np.ndarray) -> _State:
@@ -223,7 +249,7 @@ def _deal_tokens(frequent: Broadcast, n_shards: int, number: int, block: pa.Reco
     )
 
 
-def _gather_cells(shard: int, tokens: Records) -> Rows:
+def _gather_cells(n_shards: int, shard: int, tokens: Records) -> Rows:
     """Count a shard's cells, in an order that does not depend on how its tokens arrived."""
     words = distinct(np.append(pc.unique(tokens.context), pc.unique(tokens.dish)))
     keys = pc.index_in(tokens.context, pa.array(words)).to_numpy() * _I(len(words))
@@ -233,14 +259,8 @@ def _gather_cells(shard: int, tokens: Records) -> Rows:
     starts = run_starts(keys[order])
     keys = keys[order[starts]]
     customers = np.add.reduceat(tokens.customers[order], starts)
-    yield _CELLS.pack(
-        shard,
-        words=words,
-        per_context=np.bincount(keys // len(words), minlength=len(words)),
-        dish=keys % len(words),
-        customers=customers,
-    )
     blocks, block = factorize(tokens.block)
+    del tokens.customers, tokens.block
     yield _ASKERS.pack(
         shard,
         per_cell=np.diff(starts, append=len(order)),
@@ -248,13 +268,62 @@ def _gather_cells(shard: int, tokens: Records) -> Rows:
         block=block[order],
         asker=tokens.asker[order],
     )
+    del tokens.asker, block, order, starts
+    yield from _file_cells(n_shards, shard, words, *np.divmod(keys, len(words)), customers)
     yield shards.tally(np.sum(customers == 1), np.sum(customers == 2))
 
 
+def _file_cells(
+    n_shards: int,
+    shard: int,
+    words: np.ndarray,
+    context: np.ndarray,
+    dish: np.ndarray,
+    customers: np.ndarray,
+) -> Rows:
+    """All of a shard's cells for scoring, its fixed counts for the homes, and its shared cells."""
+    n_words = len(words)
+    per_context = np.bincount(context, minlength=n_words)
+    yield _CELLS.pack(shard, per_context=per_context, dish=dish, customers=customers)
+    is_lone, is_shared = customers == 1, customers > 1
+    yield _COUNTS.send(
+        shard_of(words, n_shards),
+        word=words,
+        origin=shard,
+        slot=np.arange(n_words),
+        count=sum_by(dish, customers, n_words),
+        lone_context=np.bincount(context[is_lone], minlength=n_words),
+        lone_dish=np.bincount(dish[is_lone], minlength=n_words),
+    )
+    context, dish = context[is_shared], dish[is_shared]
+    slots = distinct(np.append(context, dish))
+    yield _SHARED.pack(
+        shard,
+        words=words[slots],
+        per_context=np.bincount(context, minlength=n_words)[slots],
+        dish=np.searchsorted(slots, dish),
+        customers=customers[is_shared],
+    )
+
+
+def _gather_words(home: int, counts: Records) -> Rows:
+    """Add up what no sweep changes about the words of one home, and note who uses them."""
+    order = np.argsort(counts.word)
+    starts = run_starts(counts.word[order])
+    sums = {name: np.add.reduceat(getattr(counts, name)[order], starts) for name in _WORD_COUNTS}
+    yield _WORDS.pack(home, **sums)
+    yield _USERS.pack(
+        home,
+        per_word=np.diff(starts, append=len(order)),
+        origin=counts.origin[order],
+        slot=counts.slot[order],
+    )
+
+
 def _reseat_contexts(
     state: _State, n_shards: int, shard: int, stored: list[Records], replies: Records
 ) -> Rows:
-    """Draw the tables of a shard's cells, and report its sums per word to the words' homes."""
+    """Draw the tables of a shard's shared cells, and report the sums per word to their homes."""
     [cells] = stored
     n_words = len(cells.words)
     context = np.repeat(np.arange(n_words), cells.per_context)
@@ -264,41 +333,44 @@ def _reseat_contexts(
         tables = seating.draw_tables(cells.customers, rates, state.discount, state.random(1, shard))
     else:
         tables = np.rint(cells.customers**state.discount).astype(_I)
-    yield _TABLES.pack(shard, tables=tables)
+    yield _TABLES.pack(shard, sweep=[state.sweep], tables=tables)
     yield _REPORTS.send(
         shard_of(cells.words, n_shards),
         word=cells.words,
         origin=shard,
         slot=np.arange(n_words),
-        count=sum_by(cells.dish, cells.customers, n_words),
         opened=sum_by(context, tables, n_words),
         at_root=sum_by(cells.dish, tables, n_words),
     )
 
 
-def _reseat_root(state: _State, home: int, reports: Records) -> Rows:
-    """Draw the root's tables for the words of one home, and reply to the shards that use them.
+def _reseat_root(state: _State, home: int, stored: list[Records], reports: Records) -> Rows:
+    """Draw the root's tables for the words of one home, and reply to each report.
 
     Every token is followed by another, so a word's count is also the size of its own restaurant.
+    The words that are reported are thus those with fewer lone customers than that, on either side.
     """
-    words, word = np.unique(reports.word, return_inverse=True)
-    count, opened, at_root = (
-        sum_by(word, part, len(words)) for part in (reports.count, reports.opened, reports.at_root)
-    )
+    [words] = stored
+    count, n_words = words.count, len(words.count)
+    reported = np.flatnonzero(np.minimum(words.lone_context, words.lone_dish) < count)
+    word = reported[np.unique(reports.word, return_inverse=True)[1]]
+    opened = words.lone_context + sum_by(word, reports.opened, n_words)
+    at_root = words.lone_dish + sum_by(word, reports.at_root, n_words)
     random = state.random(2, home)
     if state.sweep:
         root = (state.root_tables, state.root_discount, state.root_strength)
         rate = seating.draw_table_rates(*root, state.random(3)) / (state.n_types + 1)
-        rates = np.full(len(words), rate)
+        rates = np.full(n_words, rate)
         root_tables = seating.draw_tables(at_root, rates, state.root_discount, random)
     else:
         root_tables = np.minimum(at_root, 1)
+    yield _TOTALS.pack(
+        home, sweep=[state.sweep], opened=opened, at_root=at_root, root_tables=root_tables
+    )
     yield _REPLIES.send(
         reports.origin,
         slot=reports.slot,
         rate=seating.draw_table_rates(opened, state.discount, state.strength, random)[word],
-        count=count[word],
-        opened=opened[word],
         at_root=at_root[word],
         root_tables=root_tables[word],
     )
@@ -308,8 +380,25 @@ def _reseat_root(state: _State, home: int, reports: Records) -> Rows:
     )
 
 
-def _keep(sweep: int, shard: int, stored: list[Records], replies: Records) -> Rows:
-    yield _SAMPLE.pack(shard, sweep=[sweep], tables=stored[0].tables, **vars(_by_slot(replies)))
+def _hand_out(
+    figures: Dealt, _home: int, stored: list[Records], used: list[Records], totals: list[Records]
+) -> Rows:
+    [words], [users] = stored, used
+    word = np.repeat(np.arange(len(words.count)), users.per_word)
+    columns = {
+        f"{name}_{each.sweep[0]}": getattr(each, name)[word]
+        for each in totals
+        for name in _WORD_TOTALS
+    }
+    yield figures.send(users.origin, slot=users.slot, count=words.count[word], **columns)
+
+
+def _keep(shard: int, seatings: list[Records], figures: Records) -> Rows:
+    words = _by_slot(figures)
+    yield _SIZES.pack(shard, count=words.count)
+    for each in seatings:
+        totals = {name: getattr(words, f"{name}_{each.sweep[0]}") for name in _WORD_TOTALS}
+        yield _SAMPLE.pack(shard, sweep=each.sweep, tables=each.tables, **totals)
 
 
 def _by_slot(replies: Records) -> Records:
@@ -323,19 +412,22 @@ def _answer(
     _shard: int,
     stored: list[Records],
     asked: list[Records],
+    sizes: list[Records],
     samples: list[Records],
 ) -> Rows:
     """Work out the probability of each cell of a shard, and send every asker its sums."""
-    [cells], [askers] = stored, asked
-    context = np.repeat(np.arange(len(cells.words)), cells.per_context)
+    [cells], [askers], count = stored, asked, sizes[0].count
+    context = np.repeat(np.arange(len(count)), cells.per_context)
+    shared = np.flatnonzero(cells.customers > 1)
     probability = np.zeros(len(context))
     for sample in sorted(samples, key=lambda sample: sample.sweep[0]):
         state = states[sample.sweep[0]]
-        own = cells.customers - state.discount * sample.tables
+        own = cells.customers * (1 - state.discount)
+        own[shared] = cells.customers[shared] - state.discount * sample.tables
         spare = (state.strength + state.discount * sample.opened)[context]
         inherited = spare * state.root_probabilities(sample)[cells.dish]
-        probability += (own + inherited) / (state.strength + sample.count)[context]
-    count, corpus = samples[0].count, states[0]
+        probability += (own + inherited) / (state.strength + count)[context]
+    corpus = states[0]
     base = (count + smoothing) / (corpus.n_tokens + smoothing * (corpus.n_types + 1))
 
     who, asker = factorize((askers.block << 32) + askers.asker)

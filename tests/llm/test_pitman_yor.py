@@ -11,7 +11,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from clearwell.llm import queries, seating, shards
+from clearwell.llm import pitman_yor, queries, seating, shards
 from clearwell.llm.pitman_yor import score_documents
 from tests.compare import assert_same_rows, rows_of
 from tests.llm.corpora import ODD_TEXTS, documents, prose, table
@@ -113,6 +113,37 @@ def test_scores_depend_on_neither_partitions_nor_relays(spark, monkeypatch):
     assert np.array(sorted(relayed)) == pytest.approx(np.array(sorted(direct)), rel=1e-5)
 
 
+def test_sweeps_leave_out_the_word_pairs_seen_once(spark, monkeypatch):
+    moved = Counter()
+
+    def weighing(rows, n_shards, step, *rest):
+        [(n_bytes,)] = rows.select(F.explode("buffers")).agg(F.sum(F.length("col"))).collect()
+        moved[getattr(step, "func", step)] += n_bytes
+        return shards.by_shard(rows, n_shards, step, *rest)
+
+    monkeypatch.setattr(pitman_yor, "by_shard", weighing)
+    texts = [prose(random.Random(6), 20_000), *["again and again"] * 9]
+    score_documents(documents(spark, texts), F.lit(True), **BRIEFLY)
+    in_sweeps = moved[pitman_yor._reseat_contexts] + moved[pitman_yor._reseat_root]
+    assert 0 < in_sweeps < moved.total() / 10
+
+
+def test_a_seed_fixes_the_scores_of_null_empty_and_repeated_rows(spark):
+    rows = [
+        (None, "to and fro " * 300, -7.369431),
+        (1, None, -0.580606),
+        (2, "", -0.580606),
+        (3, "to and fro once", -3.308240),
+        *[(4, "fro and to and", -7.302053)] * 2,
+        (5, "lone words only", -1.676502),
+        (6, "to and never", -5.030755),
+    ]
+    given = table(spark, "doc_id long, text string", rows)
+    scores = score_documents(given, ~F.col("doc_id").eqNullSafe(6), burn_in=1, samples=2)
+    expected = [(number, pytest.approx(score, abs=1e-5)) for number, _, score in rows]
+    assert rows_of(scores, "doc_id", "score") == expected
+
+
 def test_nothing_to_learn_from_gives_zero_and_no_rows_give_none(spark):
     scores = score_documents(documents(spark, ["a b", None]), F.lit(False), **BRIEFLY)
     assert rows_of(scores, "n_known", "base_score", "score") == [(0, 0, 0)] * 2
