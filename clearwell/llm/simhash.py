@@ -85,8 +85,8 @@ def close_pairs(
     Copies are one value and nulls are ignored. The bits are cut into ``radius + key_blocks``
     blocks; more key blocks make more tables with smaller buckets, and the same result.
     """
-    tables = _Tables(radius, key_blocks)
-    met = tables.join(*tables.sides(fingerprints, slice_rows), "inner")
+    tables = _Tables(fingerprints, radius, key_blocks, slice_rows)
+    met = tables.join(*tables.sides(), "inner")
     return met.where("a < b").selectExpr("a", "b", "bit_count(a ^ b) AS distance")
 
 
@@ -102,49 +102,66 @@ def count_neighbours(
     several times, so it should be a stored table. Pairs are compared but never become rows: a
     value gets one row for each slice in which it has neighbours, and counts them all there.
     """
-    tables, place = _Tables(radius, key_blocks), ["table", "key", "slice"]
-    left, right = tables.sides(fingerprints, slice_rows)
-    hits = tables.join(left, right, "left_semi").withColumn("key", tables.key("table", "a"))
-    by_slice = right.groupBy("b_table", tables.key("b_table", "b"), "b_slice")
-    slices = by_slice.agg(F.collect_list(F.struct("b", "copies"))).toDF(*place, "members")
+    tables = _Tables(fingerprints, radius, key_blocks, slice_rows)
+    met = tables.join(*tables.sides(), "left_semi").withColumnRenamed("a", "fingerprint")
+    placed = tables.place(join_skewed(met, tables.values.hint("merge"), ["fingerprint"]))
+    hits = materialize(placed.withColumnRenamed("fingerprint", "a"))
+
+    # Closeness is mutual: what a value finds in a slice has itself a hit in that value's own slice.
+    # So only hits are gathered, under their two slices swapped, and not the whole tables.
+    place = ["table", "key", "own_slice", "slice"]
+    by_slice = hits.groupBy("table", "key", "slice", "own_slice")
+    members = F.collect_list(F.struct(F.col("a").alias("b"), "copies"))
+    slices = by_slice.agg(members).toDF(*place, "members")
 
     found = F.filter("members", lambda member: tables.finds(member["b"]))
     n_found = F.aggregate(found["copies"], F.lit(0).cast("long"), lambda total, more: total + more)
-    counts = join_skewed(hits, slices.hint("merge"), place).select("a", n_found.alias("n_found"))
-    around = counts.groupBy(F.col("a").alias("fingerprint"))
-    totals = around.agg((F.sum("n_found") - 1).alias("n_neighbours"))
+    counts = join_skewed(hits, slices.hint("merge"), place).select("a", n_found)
+    around = tables.values.union(counts).groupBy("fingerprint")
+    totals = around.agg((F.sum("copies") - 1).alias("n_neighbours"))
     return join_skewed(fingerprints.drop("n_neighbours"), totals, ["fingerprint"], "left")
 
 
 class _Tables:
-    """The block tables in which each value ``a`` meets every ``b`` in the radius, itself too."""
+    """The block tables in which each value ``a`` meets every other ``b`` in the radius."""
 
-    def __init__(self, radius: int, key_blocks: int) -> None:
+    def __init__(
+        self, fingerprints: DataFrame, radius: int, key_blocks: int, slice_rows: int
+    ) -> None:
         if radius < 0 or key_blocks < 1 or radius + key_blocks > BITS:
             raise ValueError(f"the radius and at least one key block must fit in {BITS} bits")
         self.radius, self.blocks = radius, _blocks(radius + key_blocks)
         self.masks = [sum(chosen) for chosen in combinations(self.blocks, key_blocks)]
 
+        present = fingerprints.select("fingerprint").dropna()
+        values = present.groupBy("fingerprint").agg(F.count("*").alias("copies"))
+        self.values = materialize(values.repartition(shuffle_partitions(values)))
+        numbers = F.sequence(F.lit(0), F.lit(len(self.masks) - 1))
+        self._entries = self.values.withColumn("table", F.explode(numbers))
+        buckets = self._entries.groupBy("table", self.key("table", "fingerprint").alias("key"))
+        sizes = buckets.agg(F.ceil(F.count("*") / slice_rows).alias("n_slices"))
+        self._large_buckets = materialize(sizes.where("n_slices > 1"))
+
     def key(self, table: str, value: str) -> Column:
         # A masked fingerprint meets the same rows as the front of a permuted copy would.
         return F.col(value).bitwiseAND(_longs(self.masks)[F.col(table)])
 
-    def sides(self, fingerprints: DataFrame, slice_rows: int) -> tuple[DataFrame, DataFrame]:
-        """Each value as ``a`` in all slices of its buckets, and as ``b`` with ``copies`` in one."""
-        present = fingerprints.select("fingerprint").dropna()
-        values = present.groupBy("fingerprint").agg(F.count("*").alias("copies"))
-        values = materialize(values.repartition(shuffle_partitions(values)))
-        numbers, bucket = F.sequence(F.lit(0), F.lit(len(self.masks) - 1)), ["table", "key"]
-        entries = values.withColumn("table", F.explode(numbers))
-        entries = entries.withColumn("key", self.key("table", "fingerprint"))
-        sizes = entries.groupBy(*bucket).agg(F.ceil(F.count("*") / slice_rows).alias("n_slices"))
-        sized = join_skewed(entries, materialize(sizes.where("n_slices > 1")), bucket, "left")
-
+    def place(self, entries: DataFrame) -> DataFrame:
+        """Each ``fingerprint`` of a ``table`` with its ``key``, ``n_slices`` and ``own_slice``."""
+        keyed = entries.withColumn("key", self.key("table", "fingerprint"))
+        sized = join_skewed(keyed, self._large_buckets, ["table", "key"], "left")
         n_slices = F.coalesce("n_slices", F.lit(1))
-        own, every = F.pmod(F.xxhash64("fingerprint"), n_slices), F.sequence(F.lit(0), n_slices - 1)
-        left = sized.select("fingerprint", "table", F.explode(every)).toDF("a", "table", "slice")
-        right = sized.select("fingerprint", "table", own, "copies")
-        return left, right.toDF("b", "b_table", "b_slice", "copies")
+        own = F.pmod(F.xxhash64("fingerprint"), n_slices)
+        return sized.withColumns({"n_slices": n_slices, "own_slice": own})
+
+    def sides(self) -> tuple[DataFrame, DataFrame]:
+        """Each value as ``a`` in all slices of its buckets, and as ``b`` in its own."""
+        # Rows compress better in a shuffle with their small numbers side by side.
+        placed = self.place(self._entries).select("fingerprint", "table", "n_slices", "own_slice")
+        every = F.sequence(F.lit(0), F.col("n_slices") - 1)
+        left = placed.select("fingerprint", "table", F.explode(every)).toDF("a", "table", "slice")
+        right = placed.select("fingerprint", "table", "own_slice")
+        return left, right.toDF("b", "b_table", "b_slice")
 
     def join(self, left: DataFrame, right: DataFrame, how: str) -> DataFrame:
         same_key = self.key("table", "a") == self.key("b_table", "b")
@@ -153,9 +170,9 @@ class _Tables:
         return left.join(right.hint("merge"), same_slice & self.finds(F.col("b")), how)
 
     def finds(self, other: Column) -> Column:
-        """Whether ``other`` is in the radius of ``a``, and ``table`` the first one to hold both."""
+        """Whether ``other`` is near ``a`` but not equal, and ``table`` the first to hold both."""
         differing = F.col("a").bitwiseXOR(other)
-        is_close = F.bit_count(differing) <= self.radius
+        is_close = (F.bit_count(differing) <= self.radius) & (differing != 0)
         return is_close & _is_first_meeting(differing, F.col("table"), self.blocks, self.masks)
 
 

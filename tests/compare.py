@@ -1,6 +1,7 @@
 """Comparing a Spark result with rows computed some other way."""
 
 import math
+import re
 from collections.abc import Iterable, Sequence
 from datetime import UTC, datetime
 from pathlib import Path
@@ -50,11 +51,20 @@ def plan_of(frame: DataFrame) -> str:
 
 def joined_rows(frame: DataFrame) -> list[int]:
     """After an action on ``frame``, the number of rows that each of its joins made."""
+    return _metrics(frame, "Join", "numOutputRows")
+
+
+def shuffled_rows(frame: DataFrame) -> list[int]:
+    """After an action on ``frame``, the number of rows that each of its shuffles wrote."""
+    return _metrics(frame, "^Exchange", "shuffleRecordsWritten")
+
+
+def _metrics(frame: DataFrame, nodes: str, metric: str) -> list[int]:
     counts, pending = [], [frame._jdf.queryExecution().executedPlan().executedPlan()]
     while pending:
         node = pending.pop()
-        if "Join" in node.nodeName():
-            counts.append(node.longMetric("numOutputRows").value())
+        if re.search(nodes, node.nodeName()):
+            counts.append(node.longMetric(metric).value())
         if node.nodeName().endswith("QueryStage"):
             pending.append(node.plan())
         pending += [node.children().apply(place) for place in range(node.children().size())]

@@ -7,8 +7,10 @@ from itertools import combinations
 import pytest
 import xxhash
 
+from clearwell.llm import simhash
 from clearwell.llm.simhash import close_pairs, count_neighbours, fingerprint_texts, likeness
-from tests.compare import joined_rows, plan_of, rows_of
+from clearwell.storage.scratch import materialize
+from tests.compare import joined_rows, plan_of, rows_of, shuffled_rows
 from tests.llm.corpora import ODD_TEXTS, documents, prose, table
 
 # The seed with which Spark starts a hash of several columns.
@@ -86,11 +88,39 @@ def near_copies(count):
     return sorted((own, sum(distance(own, each) <= 12 for each in values) - 1) for own in values)
 
 
-def test_near_copies_are_counted_without_a_row_for_each_pair(spark):
+@pytest.fixture
+def stored_steps(monkeypatch):
+    """The frames that the search stores on its way, each run so that its plan has figures."""
+    steps = []
+
+    def run_and_store(rows):
+        rows.collect()
+        steps.append(rows)
+        return materialize(rows)
+
+    monkeypatch.setattr(simhash, "materialize", run_and_store)
+    return steps
+
+
+def test_near_copies_are_counted_without_a_row_for_each_pair(spark, stored_steps):
     expected = near_copies(800)
     counted = count_neighbours(table(spark, "fingerprint long", [row[:1] for row in expected]))
     assert rows_of(counted) == expected
-    assert max(joined_rows(counted)) <= 91 * 800
+    assert max(n for step in [*stored_steps, counted] for n in joined_rows(step)) <= 91 * 800
+
+
+def test_fingerprints_without_neighbours_are_not_gathered(spark):
+    chance = random.Random(7)
+    expected = [(0, 1), (1, 1), *((signed(chance.getrandbits(64)), 0) for _ in range(300))]
+    counted = count_neighbours(table(spark, "fingerprint long", [row[:1] for row in expected]))
+    assert rows_of(counted) == sorted(expected)
+    assert "collect_list" in plan_of(counted) and max(shuffled_rows(counted)) < 2 * len(expected)
+
+
+@pytest.mark.parametrize("radius", [0, 12])
+def test_nulls_and_copies_are_counted_when_no_two_values_are_close(spark, radius):
+    given = table(spark, "fingerprint long", zip([None, None, -1, 0, 0, 0]))
+    assert rows_of(count_neighbours(given, radius)) == [*[(None, None)] * 2, (-1, 0), *[(0, 2)] * 3]
 
 
 def test_neighbours_add_up_over_the_slices_of_a_bucket(spark):
